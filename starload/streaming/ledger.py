@@ -1,0 +1,53 @@
+"""Matching two streams: store transactions and the ledger postings that follow them."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from starload.functions.measures import MICROS_PER_SECOND, as_instant
+from starload.storage.warehouse import ParquetWarehouse
+from starload.streaming.batches import Progress
+
+LEDGER_MATCHES = "LEDGER_MATCHES"
+
+
+def match_postings(store: DataFrame, ledger: DataFrame, within: timedelta, disorder: timedelta) -> DataFrame:
+    """Each posting, once, with its transaction, if it was posted no later than ``within`` after it.
+
+    Both streams must advance in time, give or take ``disorder``. That lets Spark forget rows that can
+    no longer match, so the state holds a few days of trade however long the streams run.
+    """
+    delay = f"{int(disorder.total_seconds())} seconds"
+    sales = store.select(
+        F.col("txn_id").alias("sale_id"), F.col("amount").alias("source_amount"), as_instant("created_at").alias("created")
+    ).withWatermark("created", delay)
+    postings = (
+        ledger.dropna(subset=["txn_id", "posted_at"])
+        .select("id", "txn_id", "amount", as_instant("posted_at").alias("posted"))
+        .withWatermark("posted", delay)
+        .dropDuplicates(["id", "posted"])
+    )
+    # Spark adds intervals by the session's calendar, in which a day can be short. So the join is a
+    # little generous, and the exact limit is applied to the elapsed time.
+    reach = int((within + timedelta(hours=2)).total_seconds())
+    follows = F.expr(f"txn_id = sale_id AND posted >= created AND posted <= created + INTERVAL {reach} SECONDS")
+    lag = "(unix_micros(posted) - unix_micros(created))"
+    matched = postings.join(sales, follows).where(f"{lag} <= {within // timedelta(microseconds=1)}")
+    return matched.selectExpr(
+        "id AS posting_id", "txn_id", "source_amount", "amount AS posted_amount", f"{lag} DIV {MICROS_PER_SECOND} AS lag_seconds"
+    )
+
+
+def start_ledger_match(
+    store: DataFrame,
+    ledger: DataFrame,
+    warehouse: ParquetWarehouse,
+    progress: Progress,
+    name: str = LEDGER_MATCHES,
+    within: timedelta = timedelta(days=7),
+    disorder: timedelta = timedelta(days=1),
+) -> StreamingQuery:
+    """Append every match to a table once."""
+    return progress.start(match_postings(store, ledger, within, disorder), warehouse.table(name).append)
