@@ -1 +1 @@
-"""Summary tables and reports. Transactions are always summed before they are joined or ranked."""
+"""Summary tables and reports. Transactions are summed before they are ranked or joined to consumers."""

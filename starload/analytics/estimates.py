@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.measures import count_total, month_of
+from starload.operators.sketches import quantiles
 from starload.retail.tables import RetailTables
 from starload.storage.warehouse import Warehouse, publish
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB.
 _HLL_PRECISION = 14
-# A KLL sketch of this size misplaces a quantile by about 0.04% of the rows.
-_QUANTILE_SKETCH_SIZE = 8192
 
 PERCENTILES = (50, 90, 99)
 
@@ -37,18 +36,14 @@ def active_consumers(sketches: DataFrame) -> DataFrame:
 
 def amount_percentiles(transactions: DataFrame) -> DataFrame:
     """Percentiles of sales per feed and month. Whole cents are sketched, so each is a real amount."""
-    sketch = F.kll_sketch_agg_bigint((F.col("amount") * 100).cast("bigint"), _QUANTILE_SKETCH_SIZE)
-    shares = F.lit([percentile / 100 for percentile in PERCENTILES])
-    sketched = (
-        transactions.where("amount > 0 AND txn_date IS NOT NULL")
-        .groupBy("feed", month_of("txn_date").alias("month"))
-        .agg(F.count("*").alias("txns"), F.kll_sketch_get_quantile_bigint(sketch, shares).alias("cents"))
-    )
+    sales = transactions.where("amount > 0 AND txn_date IS NOT NULL").withColumn("month", month_of("txn_date"))
+    shares = [percentile / 100 for percentile in PERCENTILES]
+    cents = quantiles(sales, ["feed", "month"], F.col("amount") * 100, shares)
     amounts = (
-        (F.col("cents")[place].cast("decimal(18,0)") / 100).cast("decimal(18,2)").alias(f"p{percentile}")
+        (F.col("quantiles")[place].cast("decimal(18,0)") / 100).cast("decimal(18,2)").alias(f"p{percentile}")
         for place, percentile in enumerate(PERCENTILES)
     )
-    return sketched.select("feed", "month", "txns", *amounts)
+    return cents.select("feed", "month", F.col("count").alias("txns"), *amounts)
 
 
 def approx_active_consumers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

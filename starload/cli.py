@@ -41,6 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run_plan(spark: SparkSession, arguments: argparse.Namespace) -> None:
     plan = build_plan(spark, read_config(*arguments.config))
     if arguments.command == "check":
+        plan.check()
         print(f"the plan is valid: {len(plan.sources)} sources, {len(plan.targets)} targets")
     else:
         _print_report(PLAN_COMMANDS[arguments.command](plan, arguments.load_date, arguments.run_id, arguments.preview))

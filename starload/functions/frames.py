@@ -1,6 +1,7 @@
-"""Small DataFrame conveniences."""
+"""Small DataFrame and session conveniences."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -19,3 +20,19 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change Spark SQL settings until the block ends. A stream started inside it keeps them."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

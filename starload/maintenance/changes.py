@@ -38,15 +38,23 @@ class TransactionTable:
     when parts of the log can arrive out of order, or an older entry would bring it back.
     """
 
-    def __init__(self, warehouse: ParquetWarehouse, name: str = "STORE_TXNS", keep_deleted: bool = True):
-        self.table = warehouse.table(name, Layout.by_key(warehouse.spark, "txn_id"))
+    def __init__(
+        self,
+        warehouse: ParquetWarehouse,
+        name: str = "STORE_TXNS",
+        keep_deleted: bool = True,
+        buckets: int | None = None,
+    ):
+        self.table = warehouse.table(name, Layout.by_key(warehouse.spark, "txn_id", buckets))
         self.keep_deleted = keep_deleted
+        self.buckets = buckets
 
     def load(self, transactions: DataFrame) -> None:
         """Start from a full copy of the source."""
         spark = self.table.spark
         rows = transactions.selectExpr("txn_id", "CAST(NULL AS BIGINT) AS last_change_id", "false AS deleted", *VALUES)
-        ParquetTable(spark, self.table.path, Layout.by_key(spark, "txn_id", rows.count())).replace(rows)
+        layout = Layout.by_key(spark, "txn_id", self.buckets, rows.count())
+        ParquetTable(spark, self.table.path, layout).replace(rows)
 
     def current(self) -> DataFrame:
         return self.table.read().where("NOT deleted").select("txn_id", *VALUES, "last_change_id")

@@ -4,8 +4,8 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ class LogisticModel:
     terms: list[tuple[str, str, float]]
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Mapping[str, str], label: str, ridge: float = 5.0) -> "LogisticModel":
+    def fit(cls, examples: DataFrame, features: Mapping[str, str], label: str, ridge: float = 2.0) -> "LogisticModel":
         """Learn from all examples. The ``ridge`` penalty is a fixed amount, so it fades as they grow.
 
         Without examples of both outcomes, the model is just the smoothed base rate.
@@ -34,7 +34,9 @@ class LogisticModel:
             positives, negatives = measured["positives"], measured["rows"] - measured["positives"]
             if not (positives and negatives):
                 return cls([("intercept", "1", math.log((positives + 1) / (negatives + 1)))])
-            fitted = LogisticRegression(regParam=ridge / measured["rows"], maxIter=100).fit(training)
+            # With few features, Newton steps need far fewer passes over the data than gradient steps.
+            learner = GeneralizedLinearRegression(family="binomial", regParam=ridge / measured["rows"], tol=1e-4)
+            fitted = learner.fit(training)
         weighted = zip(features, features.values(), map(float, fitted.coefficients))
         return cls([("intercept", "1", fitted.intercept), *weighted])
 

@@ -18,13 +18,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     which shrinks any graph, long chains included, by a constant factor (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020). A node linked only to itself is left out.
     """
-    edges, measured = materialize_measured(_distinct_edges(links))
-    merges = [materialize(_leaders(edges, 0))]
-    while measured["rows"]:
-        ends = edges.join(merges[-1].toDF("a", "new_a"), "a").join(merges[-1].toDF("b", "new_b"), "b")
-        edges, measured = materialize_measured(_distinct_edges(ends.select("new_a", "new_b")))
-        if measured["rows"]:
-            merges.append(materialize(_leaders(edges, len(merges))))
+    merges = []
+    while True:
+        edges = _distinct_edges(links if merges else materialize(links))
+        leaders = _leaders(edges, seed=len(merges))
+        merged, measured = materialize_measured(
+            edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b"),
+            remaining=F.count_if(F.expr("new_a <> new_b")),
+        )
+        merges.append(merged.selectExpr("stack(2, a, new_a, b, new_b) AS (node, leader)").distinct())
+        if not measured["remaining"]:
+            break
+        links = merged.select("new_a", "new_b")
 
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -36,17 +41,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _distinct_edges(links: DataFrame) -> DataFrame:
-    ends = links.toDF("a", "b").where("a <> b")
-    return ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return links.toDF("x", "y").where("x <> y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str):
-        return F.xxhash64(F.lit(seed), node)
-
-    first = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("leader"))
+    """For each node, whichever of itself and its neighbours has the smallest hash."""
+    first = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{first} AS offer")
+    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS leader"))
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:

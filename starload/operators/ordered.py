@@ -95,12 +95,12 @@ class OrderedGroups:
         if not self._most_cuts:
             window = Window.partitionBy(*self._key).orderBy(*self._order)
             return rows.withColumns({name: each.within(window) for name, each in calculations.items()})
-        chunked = self._with_chunks(rows)
+        chunked = self._with_chunks(rows, "left")
         window = Window.partitionBy(*self._key, "_chunk").orderBy(*self._order)
         local = chunked.withColumns({name: each.within(window) for name, each in calculations.items()})
         same_chunk = (self._group == F.col("_group")) & (F.col("_chunk") == F.col("_carry_to"))
         # Only groups that were cut have summaries, so there are at most two for each cut.
-        joined = local.join(F.broadcast(self._carries(chunked, calculations)), same_chunk, "left")
+        joined = local.join(F.broadcast(self._carries(rows, calculations)), same_chunk, "left")
         return joined.select(
             *rows.columns,
             *(each.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, each in calculations.items()),
@@ -124,10 +124,10 @@ class OrderedGroups:
         )
         return cuts, measured["most"] or 0
 
-    def _with_chunks(self, rows: DataFrame) -> DataFrame:
-        """Add ``_chunk``, the number of cuts before the row; it is null in groups that were not cut."""
+    def _with_chunks(self, rows: DataFrame, how: str) -> DataFrame:
+        """Add ``_chunk``, the number of cuts before the row. A left join keeps uncut groups, with null."""
         # The sample has a fixed size, which leaves about MAX_CHUNKS cuts at most for any input.
-        placed = rows.join(F.broadcast(self._cuts), self._group == F.col("_group"), "left")
+        placed = rows.join(F.broadcast(self._cuts), self._group == F.col("_group"), how)
         placed = placed.withColumn("_chunk", F.when(F.col("_cuts").isNotNull(), 0))
         chunk = F.col("_chunk")
         # A binary search, unrolled so that it stays in generated code.
@@ -136,9 +136,10 @@ class OrderedGroups:
             placed = placed.withColumn("_chunk", F.when(beyond, chunk + 2**bit).otherwise(chunk))
         return placed.drop("_group", "_cuts")
 
-    def _carries(self, chunked: DataFrame, calculations: dict[str, Calculation]) -> DataFrame:
+    def _carries(self, rows: DataFrame, calculations: dict[str, Calculation]) -> DataFrame:
         summaries = (
-            chunked.groupBy(F.when(F.col("_chunk").isNotNull(), self._group).alias("_group"), "_chunk")
+            self._with_chunks(rows, "inner")
+            .groupBy(self._group.alias("_group"), "_chunk")
             .agg(*(each.summary(self._position).alias(name) for name, each in calculations.items()))
         )
         across = Window.partitionBy("_group").orderBy("_chunk")

@@ -6,6 +6,8 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.errors import ParseException
+
 from starload.plans.runs import Load, RunReport, Written, run_loads
 from starload.plans.sources import Source
 from starload.plans.targets import Target
@@ -22,7 +24,7 @@ class PlanError(ValueError):
 
 @dataclass(frozen=True)
 class LoadPlan:
-    """Sources to stage and targets to load, each in list order. A plan that exists has been checked."""
+    """Sources to stage and targets to load, each in list order. Names and order are checked on creation."""
 
     staging: StagingArea
     warehouse: Warehouse | None = None
@@ -45,31 +47,36 @@ class LoadPlan:
                 if later.destination.lower() in inputs:
                     raise PlanError(f"target {target.name} is listed before {later.name}, which it reads")
 
-    def ingest(
-        self, load_date: date | None = None, run_id: str | None = None, preview: bool = False
-    ) -> RunReport:
+    def check(self, after_ingest: bool = True) -> None:
+        """Refuse a target whose SQL doesn't parse, or that reads a dataset which won't have been staged."""
+        coming = {source.name for source in self.sources} if after_ingest else set()
+        for target in self.targets:
+            for name in target.staged_views.values():
+                if name not in coming and not self.staging.holds(name):
+                    raise PlanError(f"target {target.name} reads {name}, which is not staged")
+            try:
+                # Only a syntax error makes EXPLAIN raise; the views need not exist yet.
+                self.staging.spark.sql(f"EXPLAIN {target.query}")
+            except ParseException as error:
+                raise PlanError(f"target {target.name}: {error}") from error
+
+    def ingest(self, load_date: date | None = None, run_id: str | None = None, preview: bool = False) -> RunReport:
         """Read every source, stamp it with the load date (today by default) and stage it uncleaned."""
-        return run_loads(self.staging, self._source_loads(), load_date, run_id, preview)
+        return run_loads(self.staging, [*map(self._source_load, self.sources)], load_date, run_id, preview)
 
     def refresh_mart(
         self, load_date: date | None = None, run_id: str | None = None, preview: bool = False
     ) -> RunReport:
         """Rebuild every target from the staged datasets and the tables stored before it."""
-        return run_loads(self.staging, self._target_loads(), load_date, run_id, preview)
+        self.check(after_ingest=False)
+        return run_loads(self.staging, [*map(self._target_load, self.targets)], load_date, run_id, preview)
 
-    def run(
-        self, load_date: date | None = None, run_id: str | None = None, preview: bool = False
-    ) -> RunReport:
+    def run(self, load_date: date | None = None, run_id: str | None = None, preview: bool = False) -> RunReport:
         """Ingest and then, if every source was staged, refresh the mart."""
-        loads = self._source_loads() + self._target_loads()
+        self.check()
+        loads = [*map(self._source_load, self.sources), *map(self._target_load, self.targets)]
         return run_loads(self.staging, loads, load_date, run_id, preview)
 
-    def _source_loads(self) -> list[Load]:
-        return [self._source_load(source) for source in self.sources]
-
-    def _target_loads(self) -> list[Load]:
-        return [self._target_load(target) for target in self.targets]
-
     def _source_load(self, source: Source) -> Load:
         def write(load_date: date) -> Written:
             rows, rejected = source.extract(self.staging.spark)

@@ -9,17 +9,12 @@ from pyspark.sql import functions as F
 from starload.functions.frames import local_frame, stack
 from starload.functions.measures import count_total
 from starload.functions.text import quoted
+from starload.operators.sketches import frequent_values, quantiles
 from starload.retail.tables import ONLINE_FORMS, REGISTRATION_FORMS, RetailTables
 from starload.storage.staging import LOAD_DATE, StagingArea, stamp
 
 JOIN_KEYS = ("consumer_id", "merchant_id", "product_id")
 
-# A frequent-items sketch of this size miscounts a value by less than 0.1% of the rows.
-_TRACKED_VALUES = 4000
-_COUNT_ERROR = 0.001
-# A KLL sketch of this size misplaces a quantile by about 0.04% of the rows.
-_QUANTILE_SKETCH_SIZE = 8192
-
 
 def profile_columns(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts, the greatest length and the commonest value of each text column of each source.
@@ -62,40 +57,15 @@ def staged_fill_counts(staging: StagingArea, names: Sequence[str], load_date: da
     return stamp(stack(map(counts, names)), load_date).select("source", "column_name", LOAD_DATE, "row_count", "filled_count")
 
 
-def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """The values of ``columns`` that hold at least ``share`` of the rows, and perhaps some just short of it.
-
-    One scan fills a sketch of fixed size per column; no key is shuffled.
-    """
-    if share <= 2 * _COUNT_ERROR:
-        raise ValueError(f"shares of {2 * _COUNT_ERROR} or less are within the sketch's error")
-    threshold = share - _COUNT_ERROR
-    most = int(1 / (threshold - _COUNT_ERROR)) + 2
-    sketches = [
-        F.struct(
-            F.lit(name).alias("key_column"),
-            F.expr(f"approx_top_k({quoted(name)}, {most}, {max(most, _TRACKED_VALUES)})").alias("top"),
-        )
-        for name in columns
-    ]
-    return (
-        rows.agg(F.array(*sketches).alias("sketches"), F.count("*").alias("table_rows"))
-        .select(F.inline("sketches"), "table_rows")
-        .select("key_column", F.inline("top").alias("key_value", "estimated_rows"), "table_rows")
-        .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= threshold * F.col("table_rows")))
-    )
-
-
 def key_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     """Consecutive ranges of an integer key with nearly equal, exactly counted numbers of rows.
 
-    The ``first_id`` values serve as the ``cut_points`` of a database extract. A sketch of whole
-    numbers proposes the bounds, so keys too large for a double are still told apart.
+    The ``first_id`` values serve as the ``cut_points`` of a database extract. One scan estimates the
+    bounds and a second counts the rows between them; nothing is sorted.
     """
     keys = rows.select(F.col(key).cast("bigint").alias("id")).dropna()
-    shares = F.array(*(F.lit(step / ranges) for step in range(1, ranges + 1)))
-    quantiles = F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint("id", _QUANTILE_SKETCH_SIZE), shares)
-    last_ids = sorted(set(keys.agg(F.when(F.count("*") > 0, quantiles)).first()[0] or [0]))
+    shares = [step / ranges for step in range(1, ranges + 1)]
+    last_ids = sorted(set(quantiles(keys, [], F.col("id"), shares).first().quantiles or [0]))
     return keys.groupBy(F.expr(_range_no(last_ids, 0, len(last_ids) - 1)).alias("range_no")).agg(
         F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("row_count")
     )
@@ -115,9 +85,10 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns({"OL": tables.raw("ol_txns"), "1CP": tables.raw("cp_registrations")})
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consumers, merchants and products with 1% of the store rows or more, which skew joins."""
-    return hot_keys(RetailTables(spark, data_dir).store(), JOIN_KEYS)
+def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """The consumers, merchants and products that hold enough of the store rows to skew a join."""
+    found = frequent_values(RetailTables(spark, data_dir).store(), JOIN_KEYS, share)
+    return found.toDF("key_column", "key_value", "estimated_rows", "table_rows")
 
 
 def balanced_split_bounds(spark: SparkSession, data_dir: str, ranges: int = 16) -> DataFrame:

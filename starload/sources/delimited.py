@@ -106,10 +106,9 @@ class DelimitedFeed(ABC):
         slots = [f"field_{place}" for place in range(1 + max((row.last_place for row in found), default=0))]
         places = F.array(*((F.array_position("names", name) - 1).cast("int") for name in columns))
         placed = self.records(slots).join(layouts.select(FILE_PATH, places.alias("places")), FILE_PATH)
-        fields = F.array(*slots)
-        return placed.select(
-            FILE_NAME, *(F.get(fields, F.col("places")[i]).alias(name) for i, name in enumerate(columns))
-        )
+        values = (f"get(fields, places[{number}])" for number in range(len(columns)))
+        aligned = placed.withColumn("fields", F.array(*slots)).selectExpr(FILE_NAME, *values)
+        return aligned.toDF(*_usable_names([FILE_NAME, *columns]))
 
     def _first_header(self) -> tuple[str, list[str]]:
         first = (

@@ -9,37 +9,50 @@ from starload.sources.delimited import FILE_NAME, source_file_name
 
 BROKEN_TEXT = "_corrupt_record"
 
+_BYTE_ORDER_MARK = "\ufeff"
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_json(spark: SparkSession, path: str, multi_line: bool = True, **options) -> DataFrame:
+def read_json(spark: SparkSession, path: str, multi_line: bool = True, values_as_text: bool = False) -> DataFrame:
     """The records at ``path`` with an inferred nested schema, and the name of each one's file.
 
-    A broken file gives one row, which holds its text in ``BROKEN_TEXT``. Without ``multi_line``
-    every line is a document of its own. ``options`` go to Spark's JSON reader.
+    A broken file gives one row, which holds its text in ``BROKEN_TEXT``. Without ``multi_line`` every
+    line is a document of its own. With ``values_as_text`` only the nesting is inferred.
     """
-    reader = spark.read.options(**{**_STRICT_SYNTAX, **options})
-    rows = reader.json(path, multiLine=multi_line, mode="PERMISSIVE", columnNameOfCorruptRecord=BROKEN_TEXT)
-    if rows.columns == [BROKEN_TEXT]:
-        # Spark refuses a scan of this column alone, which is what it infers if no record has a field.
-        files = spark.read.options(**options).text(path, wholetext=multi_line)
-        parsed = parse_documents(files.withColumn(FILE_NAME, source_file_name()), "none string", "value")
-        texts = F.when(F.col("broken"), F.array("value")).otherwise(F.col("records.none"))
-        return parsed.select(F.explode(texts).alias(BROKEN_TEXT), FILE_NAME)
-    rows = rows.withColumn(FILE_NAME, source_file_name())
-    return rows if BROKEN_TEXT in rows.columns else rows.withColumn(BROKEN_TEXT, F.lit(None).cast("string"))
+    files = spark.read.text(path, wholetext=multi_line).select(
+        source_file_name().alias(FILE_NAME), F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("body")
+    )
+    parsed = parse_documents(files, _infer_schema(files.select("body"), values_as_text))
+    marked = parsed.select("records", F.when(F.col("broken"), F.col("body")).alias(BROKEN_TEXT), FILE_NAME)
+    records = F.when(F.col(BROKEN_TEXT).isNull(), F.col("records")).otherwise(F.array(F.lit(None)))
+    return marked.withColumn("record", F.explode(records)).select("record.*", BROKEN_TEXT, FILE_NAME)
+
+
+def _infer_schema(texts: DataFrame, values_as_text: bool) -> T.StructType:
+    """Spark's own inference, over all of the texts.
+
+    Its multi-line file reader would do the same, but packs small files into one task and spends
+    milliseconds of set-up on each. PySpark has no wrapper for the reader that takes a column of texts.
+    """
+    spark = texts.sparkSession
+    reader = spark.read.options(
+        primitivesAsString=values_as_text, columnNameOfCorruptRecord=BROKEN_TEXT, **_STRICT_SYNTAX
+    )
+    strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    inferred = DataFrame(reader._jreader.json(strings), spark).schema
+    return T.StructType([field for field in inferred if field.name != BROKEN_TEXT])
 
 
-def parse_documents(files: DataFrame, record_schema: str, body: str = "body") -> DataFrame:
-    """Add ``records`` and ``broken`` to a table with the text of one JSON file per row.
+def parse_documents(files: DataFrame, record_schema: T.StructType | str) -> DataFrame:
+    """Add ``records`` and ``broken`` to a table with the ``body`` of one JSON file per row.
 
     ``records`` is null for a file that is blank or broken, so nothing is taken from a cut-off file.
     """
-    schema = T.ArrayType(T.StructType.fromDDL(record_schema))
-    parsed = files.withColumn("records", F.from_json(body, schema, _STRICT_SYNTAX))
-    whole = F.coalesce(F.forall("records", lambda record: record.isNotNull()), F.lit(False))
+    record = T.StructType.fromDDL(record_schema) if isinstance(record_schema, str) else record_schema
+    parsed = files.withColumn("records", F.from_json("body", T.ArrayType(record), _STRICT_SYNTAX))
+    whole = F.expr("coalesce(forall(records, record -> record IS NOT NULL), false)")
     return parsed.withColumns(
-        {"records": F.when(whole, F.col("records")), "broken": ~whole & F.col(body).rlike(r"[^ \t\r\n]")}
+        {"records": F.when(whole, F.col("records")), "broken": ~whole & F.col("body").rlike(r"[^ \t\r\n]")}
     )
 
 

@@ -47,6 +47,9 @@ class StagingArea:
         Folder(self.spark, dataset.path).write_json(_LOAD_DATES, sorted({str(day) for day in (*kept, load_date)}))
         return row_count
 
+    def holds(self, name: str) -> bool:
+        return name in Folder(self.spark, self.root).entries()
+
     def load_dates(self, name: str) -> list[date]:
         """The dates whose loads the dataset holds, oldest first. Unlike its folders, they include empty loads."""
         days = Folder(self.spark, self._dataset(name).path).read_json(_LOAD_DATES) or []

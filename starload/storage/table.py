@@ -50,7 +50,7 @@ class Layout:
         return cls("month", f"trunc(CAST({quoted(day_column)} AS DATE), 'month')", appendable)
 
     @classmethod
-    def by_key(cls, spark: SparkSession, key: str, rows: int = 0, buckets: int | None = None) -> "Layout":
+    def by_key(cls, spark: SparkSession, key: str, buckets: int | None = None, rows: int = 0) -> "Layout":
         """Deal runs of consecutive integer keys to buckets, by default one bucket per core.
 
         With about ``rows`` sequential keys each bucket holds one run, so changes to recent rows

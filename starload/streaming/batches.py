@@ -1,13 +1,17 @@
 """Running a stream batch by batch from saved progress."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starload.functions.frames import session_settings
 from starload.storage.scratch import scratch_scope
 
+# No stream here holds output back for a watermark, so old state can wait for the next real batch.
+_DEFAULT_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def read_deliveries(
     spark: SparkSession, folder: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
@@ -27,11 +31,13 @@ class Progress:
     """Where a stream saves what it has done, on storage that outlives the job.
 
     With an ``interval`` such as "5 minutes" the stream keeps running. Without one it takes in what has
-    arrived and stops, and the next start goes on from there.
+    arrived and stops, and the next start goes on from there. ``settings`` are Spark SQL settings for
+    this stream alone, such as its shuffle partitions or its state store.
     """
 
     folder: str
     interval: str | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(
         self, stream: DataFrame, store: Callable[[DataFrame, str], object], output_mode: str = "append"
@@ -46,4 +52,5 @@ class Progress:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.folder)
-        return writer.trigger(**trigger).foreachBatch(store_batch).start()
+        with session_settings(stream.sparkSession, {**_DEFAULT_SETTINGS, **self.settings}):
+            return writer.trigger(**trigger).foreachBatch(store_batch).start()

@@ -12,6 +12,8 @@ from starload.streaming.batches import Progress
 
 LEDGER_MATCHES = "LEDGER_MATCHES"
 
+_REACHES_PER_PERIOD = 4
+
 
 def match_postings(store: DataFrame, ledger: DataFrame, within: timedelta, disorder: timedelta) -> DataFrame:
     """Each posting, once, with its transaction, if it was posted no later than ``within`` after it.
@@ -20,23 +22,37 @@ def match_postings(store: DataFrame, ledger: DataFrame, within: timedelta, disor
     no longer match, so the state holds a few days of trade however long the streams run.
     """
     delay = f"{int(disorder.total_seconds())} seconds"
-    sales = store.select(
-        F.col("txn_id").alias("sale_id"), F.col("amount").alias("source_amount"), as_instant("created_at").alias("created")
-    ).withWatermark("created", delay)
+    # Spark adds intervals by the session's calendar, in which a day can be short. So the join is a
+    # little generous, and the exact limit is applied to the elapsed time.
+    reach = int((within + timedelta(hours=2)).total_seconds())
+    # The period is part of the join key, so an id that is posted to again and again does not keep
+    # all its rows in one state partition. A sale is offered to each period that it can reach.
+    period = _REACHES_PER_PERIOD * reach
+    periods = f"sequence(unix_seconds(created) DIV {period}, (unix_seconds(created) + {reach}) DIV {period})"
+    sales = (
+        store.withColumn("created", as_instant("created_at"))
+        .selectExpr("txn_id AS sale_id", "amount AS source_amount", "created", f"explode({periods}) AS sale_period")
+        .withWatermark("created", delay)
+    )
     postings = (
         ledger.dropna(subset=["txn_id", "posted_at"])
         .select("id", "txn_id", "amount", as_instant("posted_at").alias("posted"))
         .withWatermark("posted", delay)
         .dropDuplicates(["id", "posted"])
+        .withColumn("period", F.expr(f"unix_seconds(posted) DIV {period}"))
     )
-    # Spark adds intervals by the session's calendar, in which a day can be short. So the join is a
-    # little generous, and the exact limit is applied to the elapsed time.
-    reach = int((within + timedelta(hours=2)).total_seconds())
-    follows = F.expr(f"txn_id = sale_id AND posted >= created AND posted <= created + INTERVAL {reach} SECONDS")
+    follows = f"posted >= created AND posted <= created + INTERVAL {reach} SECONDS"
     lag = "(unix_micros(posted) - unix_micros(created))"
-    matched = postings.join(sales, follows).where(f"{lag} <= {within // timedelta(microseconds=1)}")
-    return matched.selectExpr(
-        "id AS posting_id", "txn_id", "source_amount", "amount AS posted_amount", f"{lag} DIV {MICROS_PER_SECOND} AS lag_seconds"
+    return (
+        postings.join(sales, F.expr(f"txn_id = sale_id AND period = sale_period AND {follows}"))
+        .where(f"{lag} <= {within // timedelta(microseconds=1)}")
+        .selectExpr(
+            "id AS posting_id",
+            "txn_id",
+            "source_amount",
+            "amount AS posted_amount",
+            f"{lag} DIV {MICROS_PER_SECOND} AS lag_seconds",
+        )
     )
 
 

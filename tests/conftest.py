@@ -2,7 +2,8 @@ import pytest
 
 from starload.storage.staging import StagingArea
 from starload.storage.warehouse import ParquetWarehouse
-from tests.support import new_session
+from tests.awkward import write_awkward_tables
+from tests.support import data_dir, new_session
 
 
 @pytest.fixture(scope="session")
@@ -18,3 +19,8 @@ def staging(spark, tmp_path):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return ParquetWarehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_tables(data_dir("sf0.001"), tmp_path_factory.mktemp("awkward"))

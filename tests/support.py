@@ -26,6 +26,7 @@ def new_session(scratch: Path) -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
         # A zone with clock changes, which no result may depend on.
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -105,3 +106,12 @@ def plan_of(frame: DataFrame) -> str:
     """The physical plan, after running the frame so that adaptive choices show."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def edit_distance(a: str, b: str) -> int:
+    costs = list(range(len(b) + 1))
+    for place, letter in enumerate(a, start=1):
+        above, costs = costs, [place]
+        for column, other in enumerate(b):
+            costs.append(min(above[column] + (letter != other), above[column + 1] + 1, costs[-1] + 1))
+    return costs[-1]
