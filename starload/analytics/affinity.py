@@ -12,11 +12,12 @@ def pair_affinity(store: DataFrame, min_receipts: int) -> DataFrame:
     lines = store.where("amount > 0").selectExpr("receipt_id AS basket", "product_id AS item").dropna()
     pairs, receipts = frequent_pairs(lines, min_receipts)
     lift = F.col("together").cast("double") * receipts / (F.col("with_a").cast("double") * F.col("with_b"))
-    return pairs.withColumn("lift", lift).toDF("product_a", "product_b", "receipts_both", "receipts_a", "receipts_b", "lift")
+    names = ["product_a", "product_b", "receipts_both", "receipts_a", "receipts_b", "lift"]
+    return pairs.withColumn("lift", lift).toDF(*names)
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str, min_receipts: int = 3) -> DataFrame:
-    """The products that share store receipts, with their lift."""
+    """Find the products that share store receipts, with their lift."""
     return pair_affinity(RetailTables(spark, data_dir).store(), min_receipts)
 
 

@@ -10,7 +10,7 @@ from starload.functions.measures import MONEY, money, money_total, month_of
 from starload.operators.ordered import OrderedGroups, running_total
 from starload.retail.tables import AS_OF, RetailTables, purchases
 from starload.retail.typed_sql import READINGS, month, total
-from starload.storage.scratch import materialize
+from starload.storage.scratch import materialize_measured
 from starload.storage.warehouse import Warehouse, publish
 
 
@@ -54,17 +54,24 @@ def consumer_summary(transactions: DataFrame, registrations: DataFrame) -> DataF
 
 def cohort_retention(transactions: DataFrame, registrations: DataFrame) -> DataFrame:
     """For each month's registrants, how many of them bought in that month and in each later one."""
-    cohorts = registrations.groupBy("consumer_id").agg(month_of(F.min("registered_on")).alias("cohort_month")).dropna()
+    dated = registrations.where("registered_on IS NOT NULL")
+    cohorts = dated.groupBy("consumer_id").agg(month_of(F.min("registered_on")).alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
-    buying_months = purchases(transactions).select("consumer_id", month_of("txn_date").alias("month")).distinct()
     active = (
-        buying_months.join(cohorts, "consumer_id")
+        purchases(transactions)
+        .select("consumer_id", month_of("txn_date").alias("month"))
+        .distinct()
+        .join(cohorts, "consumer_id")
         .where("month >= cohort_month")
         .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
         .agg(F.count("*").alias("active_consumers"))
     )
     return active.join(sizes, "cohort_month").selectExpr(
-        "cohort_month", "months_since", "cohort_size", "active_consumers", "active_consumers / cohort_size AS retention"
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_consumers",
+        "active_consumers / cohort_size AS retention",
     )
 
 
@@ -98,36 +105,42 @@ def with_rank_scores(rows: DataFrame, measures: Mapping[str, Column], grades: in
     Instead of ranking the rows, this counts up the distinct values to find the few at which the grade
     changes. Equal values get equal grades.
     """
-    rows = materialize(rows)
-    count = rows.count()
-    values = F.array(*(F.struct(F.lit(name).alias("score"), value.cast(MONEY).alias("value")) for name, value in measures.items()))
-    tally = materialize(rows.select(F.inline(values)).groupBy("score", "value").count())
-    counted = OrderedGroups(tally, ["score"], ["value"]).calculate(tally, up_to=running_total(F.col("count")))
+    rows, population = materialize_measured(rows)
+    values = [value.cast(MONEY).alias(name) for name, value in measures.items()]
+    tally, measured = materialize_measured(
+        rows.unpivot([], values, "score", "value").groupBy("score", "value").count()
+    )
+    ascending = OrderedGroups(tally, ["score"], ["value"], measured["rows"])
+    counted = ascending.calculate(tally, up_to=running_total(F.col("count")))
     # The grade above a value follows from the rows up to it, and its own from the rows below it.
-    rise = F.expr(f"{grades} * up_to DIV {count} - {grades} * (up_to - count) DIV {count}")
+    everyone = population["rows"]
+    rise = F.expr(f"{grades} * up_to DIV {everyone} - {grades} * (up_to - count) DIV {everyone}")
+    # The rises of a measure add up to the number of grades, so there are no more steps than that.
     steps = counted.select("score", "value", rise.alias("rise")).where("rise > 0").collect()
 
-    def grade(name: str) -> Column:
-        rises = (F.when(measures[name] > step.value, step.rise).otherwise(0) for step in steps if step.score == name)
-        return sum(rises, F.lit(1))
-
-    return rows.withColumns({name: grade(name) for name in measures})
+    scores = dict.fromkeys(measures, F.lit(1))
+    for step in steps:
+        scores[step.score] += F.when(measures[step.score] > step.value, step.rise).otherwise(0)
+    return rows.withColumns(scores)
 
 
-def consumer_summary_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the summary of every registered consumer."""
+def consumer_summary_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store one row per registered consumer that sums up children and trade in both channels."""
     tables = RetailTables(spark, data_dir)
-    return publish(consumer_summary(tables.transactions(), tables.registrations()), "CONSUMER_SUMMARY", warehouse)
+    summary = consumer_summary(tables.transactions(), tables.registrations())
+    return publish(summary, "CONSUMER_SUMMARY", warehouse)
 
 
 def registration_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each month's registrants who buy in each later month."""
+    """Follow each month's registrants: the share of them who buy in each later month."""
     tables = RetailTables(spark, data_dir)
     return cohort_retention(tables.transactions(), tables.registrations())
 
 
 def channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each month's buyers divide between stores and the online shop."""
+    """Show how each month's buyers divide between stores and the online shop."""
     return buyers_by_channel(RetailTables(spark, data_dir).transactions())
 
 
@@ -139,7 +152,11 @@ def consumer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
         F.count_distinct("txn_date").alias("frequency"),
         money_total("amount").alias("spend"),
     )
-    merits = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("frequency"), "spend_score": F.col("spend")}
+    merits = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("frequency"),
+        "spend_score": F.col("spend"),
+    }
     return with_rank_scores(buyers, merits)
 
 
@@ -148,7 +165,8 @@ WITH {READINGS},
 families AS (SELECT consumer_id, count(DISTINCT child_no) AS children FROM registrations GROUP BY 1),
 favourites AS (
     SELECT consumer_id, merchant_id AS top_merchant_id FROM transactions WHERE merchant_id IS NOT NULL
-    GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY consumer_id ORDER BY count(*) DESC, merchant_id) = 1)
+    GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY consumer_id ORDER BY count(*) DESC, merchant_id) = 1)
 SELECT consumer_id, families.children, count(feed) AS txns, count(DISTINCT txn_date) AS active_days,
        {total("CASE WHEN feed = 'SB' THEN amount END")} AS store_revenue,
        {total("CASE WHEN feed = 'OL' THEN amount END")} AS online_revenue,

@@ -36,7 +36,7 @@ def active_consumers(sketches: DataFrame) -> DataFrame:
 
 def amount_percentiles(transactions: DataFrame) -> DataFrame:
     """Percentiles of sales per feed and month. Whole cents are sketched, so each is a real amount."""
-    sales = transactions.where("amount > 0 AND txn_date IS NOT NULL").withColumn("month", month_of("txn_date"))
+    sales = transactions.withColumn("month", month_of("txn_date")).where("amount > 0 AND month IS NOT NULL")
     shares = [percentile / 100 for percentile in PERCENTILES]
     cents = quantiles(sales, ["feed", "month"], F.col("amount") * 100, shares)
     amounts = (
@@ -46,11 +46,14 @@ def amount_percentiles(transactions: DataFrame) -> DataFrame:
     return cents.select("feed", "month", F.col("count").alias("txns"), *amounts)
 
 
-def approx_active_consumers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def approx_active_consumers(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store a sketch of each merchant's monthly buyers, and answer every grain from the stored table."""
-    return active_consumers(publish(buyer_sketches(RetailTables(spark, data_dir).store()), "BUYER_SKETCHES", warehouse))
+    sketches = buyer_sketches(RetailTables(spark, data_dir).store())
+    return active_consumers(publish(sketches, "BUYER_SKETCHES", warehouse))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile of sale amounts per feed and month."""
+    """Estimate the median, 90th and 99th percentile of sale amounts per feed and month."""
     return amount_percentiles(RetailTables(spark, data_dir).transactions())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.measures import count_total, money_total
+from starload.operators.joins import salted_join
 from starload.retail.preferences import PREFERENCES_SQL, current_consents
 from starload.retail.tables import RetailTables, current_children, current_profiles, purchases
 from starload.retail.typed_sql import READINGS, total
@@ -25,12 +26,15 @@ def spend_by_age(transactions: DataFrame, children: DataFrame, categories: DataF
     born = F.col("child_birth_year")
     eras = F.sequence(F.floor(born / _ERA_YEARS), F.floor((born + OLDEST_CHILD) / _ERA_YEARS))
     birth_years = (
-        children.withColumn("era", F.explode(eras)).groupBy("consumer_id", "era").agg(F.collect_set(born).alias("born"))
+        children.withColumn("era", F.explode(eras))
+        .groupBy("consumer_id", "era")
+        .agg(F.collect_set(born).alias("born"))
     )
     year = F.col("year")
+    needed = ["consumer_id", "txn_date", "amount"]
+    sales = transactions.select("product_id", *needed).dropna(subset=needed)
     yearly = (
-        transactions.dropna(subset=["consumer_id", "txn_date", "amount"])
-        .join(categories, "product_id", "left")
+        salted_join(sales, categories, ["product_id"], "left")
         .groupBy("consumer_id", F.year("txn_date").alias("year"), "category")
         .agg(F.count("*").alias("txns"), F.sum("amount").alias("revenue"))
     )
@@ -49,12 +53,17 @@ def spend_by_age(transactions: DataFrame, children: DataFrame, categories: DataF
 
 
 def lapsed_parents(
-    transactions: DataFrame, registrations: DataFrame, consents: DataFrame, born: tuple[int, int], quiet_since: date
+    transactions: DataFrame,
+    registrations: DataFrame,
+    consents: DataFrame,
+    born: tuple[int, int],
+    quiet_since: date,
 ) -> DataFrame:
     """Parents of children born in the given years who allow email and haven't bought since a day."""
     young = current_children(registrations).where(F.col("child_birth_year").between(*born))
     parents = young.groupBy("consumer_id").agg(F.count("*").alias("young_children"))
-    last_purchases = purchases(transactions).groupBy("consumer_id").agg(F.max("txn_date").alias("last_purchase"))
+    by_buyer = purchases(transactions).groupBy("consumer_id")
+    last_purchases = by_buyer.agg(F.max("txn_date").alias("last_purchase"))
     return (
         current_profiles(registrations)
         .join(parents, "consumer_id")
@@ -75,13 +84,21 @@ def lapsed_parent_audience(
     spark: SparkSession,
     data_dir: str,
     folder: str | None = None,
-    born: tuple[int, int] = (2019, 2024),
+    born_from: int = 2019,
+    born_to: int = 2024,
     quiet_since: date = date(2023, 11, 1),
 ) -> DataFrame:
-    """Export the win-back audience to a new ``folder`` as pipe-delimited files with headers."""
+    """Export a win-back audience: parents of small children who allow email and haven't bought lately.
+
+    It is written to a new ``folder`` as pipe-delimited files with headers, for the mailing tool.
+    """
     tables = RetailTables(spark, data_dir)
     consents = current_consents(tables.raw("profile_files"))
-    audience = materialize(lapsed_parents(tables.transactions(), tables.registrations(), consents, born, quiet_since))
+    audience = materialize(
+        lapsed_parents(
+            tables.transactions(), tables.registrations(), consents, (born_from, born_to), quiet_since
+        )
+    )
     audience.write.csv(
         folder or scratch_folder(spark, "audience"),
         sep="|",
@@ -111,6 +128,7 @@ SELECT * FROM (
            (SELECT count(*) FROM children c
             WHERE c.consumer_id = p.consumer_id AND child_birth_year BETWEEN 2019 AND 2024) AS young_children,
            (SELECT max(txn_date) FROM purchases b WHERE b.consumer_id = p.consumer_id) AS last_purchase
-    FROM profiles p WHERE consumer_id IN (SELECT consumer_id FROM consents WHERE channel = 'email' AND granted))
+    FROM profiles p
+    WHERE consumer_id IN (SELECT consumer_id FROM consents WHERE channel = 'email' AND granted))
 WHERE young_children > 0 AND (last_purchase IS NULL OR last_purchase < DATE '2023-11-01')
 """

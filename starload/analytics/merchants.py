@@ -19,6 +19,8 @@ def daily_snapshot(store: DataFrame) -> DataFrame:
         store.dropna(subset=["merchant_id", "txn_date", "amount"])
         .groupBy("merchant_id", "txn_date")
         .agg(F.count("*").alias("txns"), F.sum("amount").alias("revenue"))
+        # One task per core, since Spark would size the tasks by the rows before quiet days are added.
+        .repartition(store.sparkSession.sparkContext.defaultParallelism, "merchant_id")
     )
     merchant = Window.partitionBy("merchant_id")
     quiet_until = F.coalesce(F.date_sub(F.lead("txn_date").over(merchant.orderBy("txn_date")), 1), "txn_date")
@@ -34,17 +36,17 @@ def daily_snapshot(store: DataFrame) -> DataFrame:
         )
     )
     in_order = merchant.orderBy("snapshot_date")
-    return all_days.withColumns(
-        {
-            "revenue_7d": money(F.sum("revenue").over(in_order.rowsBetween(-6, 0))),
-            "running_revenue": money(F.sum("revenue").over(in_order.rowsBetween(Window.unboundedPreceding, 0))),
-        }
-    )
+    so_far = money(F.sum("revenue").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    running = F.col("running_revenue")
+    week = money(running - F.lag(running, 7, 0).over(in_order))
+    summed = all_days.withColumn("running_revenue", so_far)
+    return summed.select(*all_days.columns, week.alias("revenue_7d"), running)
 
 
 def rollup_by_owner(store: DataFrame, merchants: DataFrame) -> DataFrame:
     """Each merchant's own revenue, and the totals of all that it owns at any depth, itself included."""
-    trade = store.groupBy(F.col("merchant_id").alias("node")).agg(F.count("*").alias("txns"), F.sum("amount").alias("amount"))
+    by_merchant = store.groupBy(F.col("merchant_id").alias("node"))
+    trade = by_merchant.agg(F.count("*").alias("txns"), F.sum("amount").alias("amount"))
     owners = ancestry(merchants.selectExpr("id AS node", "parent_id AS parent"))
     return (
         owners.join(trade, "node", "left")
@@ -58,13 +60,15 @@ def rollup_by_owner(store: DataFrame, merchants: DataFrame) -> DataFrame:
     )
 
 
-def merchant_daily_snapshot(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the gapless daily snapshot of every merchant."""
+def merchant_daily_snapshot(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store a gapless daily snapshot of every merchant, with seven-day and running revenue."""
     return publish(daily_snapshot(RetailTables(spark, data_dir).store()), "MERCHANT_DAILY", warehouse)
 
 
 def merchant_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store revenue rolled up to areas, chains and groups."""
+    """Roll store revenue up to the areas, chains and groups that own the outlets."""
     tables = RetailTables(spark, data_dir)
     return rollup_by_owner(tables.store(), tables.raw("merchants"))
 
@@ -75,7 +79,8 @@ WITH sales AS (
     WHERE merchant_id IS NOT NULL AND txn_date IS NOT NULL AND amount IS NOT NULL),
 calendar AS (
     SELECT merchant_id,
-           CAST(unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY)) AS DATE) AS snapshot_date
+           CAST(unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY)) AS DATE)
+               AS snapshot_date
     FROM sales GROUP BY merchant_id),
 daily AS (
     SELECT merchant_id, snapshot_date, count(amount) AS txns, {total("amount")} AS revenue

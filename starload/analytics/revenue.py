@@ -15,9 +15,10 @@ def cube_of(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     A consumer has one country and segment, so exact distinct counts simply add up along those two.
     Across feeds, each consumer is counted in one feed only. The cube itself then sees a few rows.
     """
-    by_consumer = transactions.groupBy("consumer_id", "feed").agg(F.count("*").alias("txns"), F.sum("amount").alias("revenue"))
     cells = (
-        by_consumer.withColumn("first_feed", F.expr("min(feed) OVER (PARTITION BY consumer_id)"))
+        transactions.groupBy("consumer_id", "feed")
+        .agg(F.count("*").alias("txns"), F.sum("amount").alias("revenue"))
+        .withColumn("first_feed", F.expr("min(feed) OVER (PARTITION BY consumer_id)"))
         .join(profiles, "consumer_id", "left")
         .groupBy("country", "segment", "feed")
         .agg(
@@ -39,20 +40,24 @@ def cube_of(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def top_consumers(transactions: DataFrame, profiles: DataFrame, places: int) -> DataFrame:
     """The registered consumers with the highest revenue in each country; ties go to the smaller id."""
-    priced = transactions.where("amount IS NOT NULL")
-    trade = priced.groupBy("consumer_id").agg(F.count("*").alias("txns"), money_total("amount").alias("revenue"))
-    ranked = top_per_key(trade.join(profiles, "consumer_id"), ["country"], [F.desc("revenue"), "consumer_id"], places)
+    candidates = (
+        transactions.where("amount IS NOT NULL")
+        .groupBy("consumer_id")
+        .agg(F.count("*").alias("txns"), money_total("amount").alias("revenue"))
+        .join(profiles, "consumer_id")
+    )
+    ranked = top_per_key(candidates, ["country"], [F.desc("revenue"), "consumer_id"], places)
     return ranked.select("country", "place", "consumer_id", "consumer_name", "txns", "revenue")
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions, distinct consumers and revenue over every combination of country, segment and feed."""
+    """Total transactions, consumers and revenue over every combination of country, segment and feed."""
     tables = RetailTables(spark, data_dir)
     return cube_of(tables.transactions(), current_profiles(tables.registrations()))
 
 
 def top_consumers_by_country(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """The best customers of each country, across stores and the online shop."""
+    """Find the best customers of each country, across stores and the online shop."""
     tables = RetailTables(spark, data_dir)
     return top_consumers(tables.transactions(), current_profiles(tables.registrations()), places)
 

@@ -1,21 +1,32 @@
 """The command line: ``python -m starload``."""
 
 import argparse
+import inspect
 import logging
-import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Any, get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from starload.plans.config import build_plan, read_config
-from starload.plans.plan import LoadPlan, PlanError
-from starload.plans.runs import LoadFailed, RunReport
+from starload.jobs import JOBS
+from starload.plans.config import build_plan, build_staging, build_warehouse, read_config
+from starload.plans.plan import LoadPlan
+from starload.plans.runs import LoadFailed, PlanError, RunReport
+from starload.retail.ledger import scan_warehouse
+from starload.storage.scratch import scratch_scope
 
 log = logging.getLogger("starload")
 
 PLAN_COMMANDS = {"ingest": LoadPlan.ingest, "mart": LoadPlan.refresh_mart, "nightly": LoadPlan.run}
 
+# A job's parameters become its options, except the places, which come from configuration.
+_OPTION_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
+_PLACES = {"staging": build_staging, "warehouse": build_warehouse}
+
+_CONFIG_HELP = "TOML or JSON files, combined in order"
+_OUTPUT_HELP = "a new Parquet folder for the result; without it, 20 rows are shown"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Returns 0 on success, 1 if a load failed and 2 if the command or configuration is wrong."""
@@ -24,10 +35,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"starload {arguments.command}").getOrCreate()
     try:
-        if arguments.command == "job":
-            _run_job(spark, arguments)
-        else:
-            _run_plan(spark, arguments)
+        with scratch_scope(spark):
+            arguments.run(spark, read_config(*arguments.config), arguments)
     except PlanError as error:
         log.error("%s", error)
         return 2
@@ -38,19 +47,39 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _run_plan(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    plan = build_plan(spark, read_config(*arguments.config))
-    if arguments.command == "check":
-        plan.check()
-        print(f"the plan is valid: {len(plan.sources)} sources, {len(plan.targets)} targets")
-    else:
-        _print_report(PLAN_COMMANDS[arguments.command](plan, arguments.load_date, arguments.run_id, arguments.preview))
+def _run_plan(spark: SparkSession, config: dict[str, Any], arguments: argparse.Namespace) -> None:
+    run = PLAN_COMMANDS[arguments.command]
+    _print_report(run(build_plan(spark, config), arguments.load_date, arguments.run_id, arguments.preview))
+
+
+def _check_plan(spark: SparkSession, config: dict[str, Any], _: argparse.Namespace) -> None:
+    plan = build_plan(spark, config)
+    plan.check()
+    print(f"the plan is valid: {len(plan.sources)} sources, {len(plan.targets)} targets")
+
 
+def _run_scan(spark: SparkSession, config: dict[str, Any], arguments: argparse.Namespace) -> None:
+    _deliver(scan_warehouse(spark, config, arguments.query), arguments.output)
 
-def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = arguments.function(spark, arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+
+def _run_job(spark: SparkSession, config: dict[str, Any], arguments: argparse.Namespace) -> None:
+    options = {}
+    for parameter in _job_parameters(arguments.job):
+        name, wanted = parameter.name, _type_of(parameter)
+        if name not in _PLACES:
+            options[name] = getattr(arguments, name)
+        elif name in config:
+            options[name] = _PLACES[name](spark, config[name])
+            if not isinstance(options[name], wanted):
+                raise PlanError(f"{arguments.job.__name__} works on a {wanted.__name__} only")
+        elif parameter.default is parameter.empty:
+            raise PlanError(f"{arguments.job.__name__} needs --config with a [{name}] section")
+    _deliver(arguments.job(spark, arguments.data_dir, **options), arguments.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output, mode="errorifexists")
     else:
         result.show(truncate=False)
 
@@ -67,27 +96,63 @@ def _print_report(report: RunReport) -> None:
             print("   " + " | ".join(map(str, row)))
 
 
-def _job_function(name: str):
-    try:
-        return pkgutil.resolve_name(f"starload.{name}")
-    except (ImportError, AttributeError, ValueError) as error:
-        raise argparse.ArgumentTypeError(f"there is no job {name}") from error
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starload", description="Load and analyse a star schema on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    config_help = "TOML or JSON files, combined in order"
+
+    def configured(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.add_argument("config", nargs="+", help=_CONFIG_HELP)
+        command.set_defaults(run=run)
+        return command
+
     for name, method in PLAN_COMMANDS.items():
-        command = commands.add_parser(name, help=method.__doc__)
-        command.add_argument("config", nargs="+", help=config_help)
-        command.add_argument("--load-date", type=date.fromisoformat, help="yyyy-mm-dd; today by default")
-        command.add_argument("--run-id", help="names the run; the id of a stopped run resumes it")
-        command.add_argument("--preview", action="store_true", help="print up to 20 stored rows per load")
-    check = commands.add_parser("check", help="Validate the configuration without reading or writing data.")
-    check.add_argument("config", nargs="+", help=config_help)
-    job = commands.add_parser("job", help="Run one of the retail jobs on a folder of raw tables.")
-    job.add_argument("function", type=_job_function, help="such as analytics.revenue.revenue_cube")
-    job.add_argument("data_dir")
-    job.add_argument("--output", help="a new Parquet folder for the result; without it, 20 rows are shown")
+        load = configured(name, _run_plan, _summary(method))
+        load.add_argument("--load-date", type=date.fromisoformat, help="yyyy-mm-dd; today by default")
+        load.add_argument("--run-id", help="names the run; the id of a stopped run resumes it")
+        load.add_argument("--preview", action="store_true", help="print up to 20 stored rows per load")
+    configured("check", _check_plan, "Validate the configuration without reading or writing data.")
+    scan = configured("scan", _run_scan, _summary(scan_warehouse))
+    scan.add_argument("--query", help="SQL in the warehouse's dialect, in place of the configured query")
+    scan.add_argument("--output", help=_OUTPUT_HELP)
+
+    job = commands.add_parser("job", help="Run an upkeep, quality, report, model or streaming job.")
+    names = job.add_subparsers(metavar="NAME", required=True)
+    for function in JOBS:
+        command = names.add_parser(
+            function.__name__,
+            help=_summary(function),
+            description=inspect.getdoc(function),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        _add_job_arguments(command, function)
     return parser
+
+
+def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
+    command.set_defaults(run=_run_job, job=job)
+    command.add_argument("data_dir", help="the folder of the job's input")
+    command.add_argument("--config", nargs="+", default=[], help=f"{_CONFIG_HELP}, that name the places")
+    command.add_argument("--output", help=_OUTPUT_HELP)
+    for parameter in _job_parameters(job):
+        if parameter.name not in _PLACES:
+            command.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                type=_OPTION_PARSERS[_type_of(parameter)],
+                default=parameter.default,
+                help="default: %(default)s",
+            )
+
+
+def _job_parameters(job: Callable) -> list[inspect.Parameter]:
+    """The parameters after the session and the input folder."""
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
+def _type_of(parameter: inspect.Parameter) -> type:
+    """The annotated type, without its ``| None``."""
+    return next(iter(get_args(parameter.annotation)), parameter.annotation)
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).partition("\n")[0]

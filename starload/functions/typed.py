@@ -21,19 +21,20 @@ class TextForm:
 
     def sql(self, text: str) -> str:
         """SQL for the typed value of the SQL expression ``text``."""
-        whole = rf"\A *{self.pattern} *\z"
-        return f"CASE WHEN {text} RLIKE r'{whole}' THEN try_cast(trim({text}) AS {self.sql_type}) END"
+        whole = rf"\A *+{self.pattern} *+\z"
+        return f"CASE WHEN {text} RLIKE r'{whole}' THEN try_cast({text} AS {self.sql_type}) END"
 
     def __call__(self, text: str) -> Column:
+        """The typed value of the column named ``text``."""
         return F.expr(self.sql(text))
 
 
 DAY_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_PATTERN = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
-ID = TextForm("id", "BIGINT", r"[0-9]{1,18}")
-INT = TextForm("int", "INT", r"-?[0-9]{1,9}")
-AMOUNT = TextForm("amount", "DECIMAL(18,2)", r"-?[0-9]{1,16}(?:\.[0-9]{1,2})?")
+ID = TextForm("id", "BIGINT", r"[0-9]{1,18}+")
+INT = TextForm("int", "INT", r"-?[0-9]{1,9}+")
+AMOUNT = TextForm("amount", "DECIMAL(18,2)", r"-?[0-9]{1,16}+(?:\.[0-9]{1,2})?")
 DATE = TextForm("date", "DATE", DAY_PATTERN)
 TIME = TextForm("time", "TIMESTAMP_NTZ", f"{DAY_PATTERN} {CLOCK_PATTERN}")
 

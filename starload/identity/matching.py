@@ -1,186 +1,168 @@
-"""Probabilistic record linkage: which registrations are one person, learned without labels.
+"""Probabilistic record linkage: which registrations are one person.
 
-Pairs that share a contact, or a postal code and nearly a name, are compared field by field. A mixture
-model in the manner of Fellegi and Sunter (1969) explains the patterns of agreement by three kinds of
-pair: one person, two people of one household, and strangers. How often strangers agree by chance is
-measured on random pairs; the rest is learned by expectation maximisation from the pattern counts,
-of which there are a few hundred at most, whatever the number of consumers.
+Pairs of accounts that share a contact, or a postal code and nearly a name, are compared field by
+field. A model learned from those comparisons gives each pair a probability. Accounts that probable
+matches connect become one person, and the person's row takes the latest value of each column.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.frames import local_frame
 from starload.functions.text import digits_of, folded
-from starload.identity.links import MAX_HOLDERS, addressed_names, contacts, namesakes, shared_values
+from starload.identity.links import CONTACT, addressed_names, contacts, namesakes, without_placeholders
+from starload.identity.match_model import (
+    CLOSE,
+    DIFFERENT,
+    EQUAL,
+    FIELDS,
+    MISSING,
+    PERSON,
+    MatchModel,
+    fit_match_model,
+)
 from starload.operators.graph import connected_components
 from starload.operators.similarity import MAX_EDITS
 from starload.retail.tables import RetailTables
-from starload.storage.scratch import materialize, materialize_measured
+from starload.session import concurrently
+from starload.storage.scratch import materialize
 from starload.storage.warehouse import Warehouse, publish, scratch_warehouse
 
-FIELDS = ("name", "email", "phone", "postal_code", "children")
-LEVELS = ("missing", "different", "close", "equal")
-KINDS = ("person", "household", "strangers")
-MISSING, DIFFERENT, CLOSE, EQUAL = range(len(LEVELS))
-PERSON, HOUSEHOLD, STRANGERS = range(len(KINDS))
-
 MERGED_COLUMNS = ("consumer_name", "email", "phone", "postal_code", "country", "segment")
 
-# First guesses at the chance of different, close and equal values.
-_NAME_OF_ONE_PERSON = (0.02, 0.49, 0.49)
-_ANY_OTHER_FIELD = (0.4, 0.0, 0.6)
-# The guesses weigh as much as this share of the related pairs. They are what tells a person from a
-# household, since the two can share contacts equally often.
-_GUESS_WEIGHT = 0.1
-_MAX_ITERATIONS = 500
-
-
-class MatchModel(NamedTuple):
-    pairs: np.ndarray
-    """The expected number of pairs of each kind."""
-    chances: np.ndarray
-    """The chance of each level, by kind and field. A missing value says nothing, so its chance is 1."""
-
-    def posterior(self, patterns: np.ndarray) -> np.ndarray:
-        """The probability of each kind (rows) for each pattern of levels (columns)."""
-        weights = self.pairs[:, None] * self.chances[:, np.arange(len(FIELDS)), patterns].prod(axis=2)
-        return weights / weights.sum(axis=0)
-
-
-def fit_match_model(patterns: np.ndarray, candidates: np.ndarray, random: np.ndarray, consumers: int) -> MatchModel:
-    """Learn from how many ``candidates`` and how many ``random`` pairs show each pattern."""
-    shows = np.eye(len(LEVELS))[patterns][:, :, DIFFERENT:]
-
-    def chances_from(counts: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
-        tally = np.einsum("p,pfl->fl", counts, shows) + prior
-        return np.hstack([np.ones((len(FIELDS), 1)), tally / tally.sum(axis=1, keepdims=True)])
-
-    name = FIELDS.index("name")
-    guess = np.array([_NAME_OF_ONE_PERSON if field == "name" else _ANY_OTHER_FIELD for field in FIELDS])
-    strangers = chances_from(random, 0.5)
-    related = np.zeros((2, len(patterns)))
-    pairs = np.array([candidates.sum() / 2 + 1, candidates.sum() / 2 + 1, consumers**2 / 2 + 1])
-    for _ in range(_MAX_ITERATIONS):
-        person, household = (chances_from(counts, guess * (1 + _GUESS_WEIGHT * related.sum())) for counts in related)
-        household[name] = strangers[name]
-        model = MatchModel(pairs, np.stack([person, household, strangers]))
-        earlier, related = related, model.posterior(patterns)[:STRANGERS] * candidates
-        pairs = np.append(related.sum(axis=1) + 1, pairs[STRANGERS])
-        if np.allclose(earlier, related, atol=1e-4):
-            break
-    return model
+
+def account_records(registrations: DataFrame) -> DataFrame:
+    """One row per consumer id: the first and the latest filled value of each column, with their times.
+
+    ``children`` has a bit for each birth year, which keeps the row small however many edits there are.
+    """
+    dated = {
+        name: F.expr(f"IF(trim({name}) <> '', struct(updated_at, trim({name}) AS value), NULL)")
+        for name in MERGED_COLUMNS
+    }
+    return registrations.groupBy("consumer_id").agg(
+        *(F.min(value).alias(f"first_{name}") for name, value in dated.items()),
+        *(F.max(value).alias(f"latest_{name}") for name, value in dated.items()),
+        F.expr("bit_or(shiftleft(1L, pmod(child_birth_year, 64)))").alias("children"),
+        F.min("registered_on").alias("registered_on"),
+    )
 
 
 def candidate_pairs(registrations: DataFrame) -> DataFrame:
-    """The pairs ``a`` < ``b`` that have something in common. Placeholders, names included, don't count."""
-    holders = shared_values(contacts(registrations)).select("value", "consumer_id")
-    by_contact = holders.toDF("value", "a").join(holders.toDF("value", "b"), "value").where("a < b")
+    """The pairs ``a`` < ``b`` that have something in common, and whether they share an email or a phone.
+
+    Placeholders, names included, identify nobody. So every group that is paired out is small.
+    """
+    shared = without_placeholders(contacts(registrations), CONTACT).where("holders > 1")
+    holders = shared.select(*CONTACT, "consumer_id")
+    by_contact = holders.toDF(*CONTACT, "a").join(holders.toDF(*CONTACT, "b"), CONTACT)
     names = addressed_names(registrations)
-    placeholders = names.groupBy("block", "text").count().where(F.col("count") > MAX_HOLDERS)
-    by_name = namesakes(names.join(placeholders, ["block", "text"], "left_anti").select(*names.columns))
-    return by_contact.select("a", "b").union(by_name.drop("distance")).distinct()
+    by_name = namesakes(without_placeholders(names, ["block", "text"]).select(*names.columns))
+    links = by_contact.where("a < b").select("a", "b", "kind")
+    links = links.union(by_name.selectExpr("consumer_a", "consumer_b", "'name'"))
+    return links.groupBy("a", "b").agg(
+        F.bool_or(F.col("kind") == "email").alias("shares_email"),
+        F.bool_or(F.col("kind") == "phone").alias("shares_phone"),
+    )
 
 
-def match_probabilities(registrations: DataFrame) -> tuple[DataFrame, MatchModel]:
+def match_probabilities(candidates: DataFrame, accounts: DataFrame) -> tuple[DataFrame, MatchModel]:
     """Each candidate pair with the ``probability`` that it is one person, and the model that says so."""
-    records, measured = materialize_measured(_comparable(registrations))
-    pairs = candidate_pairs(registrations).withColumn("is_candidate", F.lit(True))
-    pairs = pairs.union(_random_pairs(records, measured["rows"]).withColumn("is_candidate", F.lit(False)))
-    compared = materialize(_compare(pairs, records))
+    consumers = accounts.count()
+    pairs = candidates.withColumn("is_candidate", F.lit(True))
+    pairs = pairs.union(_random_pairs(accounts, consumers).selectExpr("a", "b", "false", "false", "false"))
+    compared = materialize(_compare(pairs, accounts))
 
-    tally = compared.groupBy(*FIELDS).agg(F.count_if("is_candidate"), F.count_if(~F.col("is_candidate"))).collect()
-    counts = np.array(sorted(tally), dtype=np.int64).reshape(-1, len(FIELDS) + 2)
+    tally = compared.groupBy(*FIELDS).agg(F.count_if("is_candidate"), F.count_if(~F.col("is_candidate")))
+    counts = np.array(sorted(tally.collect()), dtype=np.int64).reshape(-1, len(FIELDS) + 2)
     patterns = counts[:, : len(FIELDS)]
-    model = fit_match_model(patterns, counts[:, -2], counts[:, -1], measured["rows"])
+    model = fit_match_model(patterns, counts[:, -2], counts[:, -1], consumers)
     verdicts = local_frame(
-        registrations.sparkSession,
-        ((*levels, probability) for levels, probability in zip(patterns.tolist(), model.posterior(patterns)[PERSON])),
+        accounts.sparkSession,
+        zip(*patterns.T.tolist(), model.posterior(patterns)[PERSON]),
         ", ".join(f"{field} int" for field in FIELDS) + ", probability double",
     )
-    return compared.where("is_candidate").join(verdicts, list(FIELDS)).select("a", "b", "probability"), model
+    # One verdict per pattern of levels, so their number is fixed.
+    scored = compared.where("is_candidate").join(F.broadcast(verdicts), list(FIELDS))
+    return scored.select("a", "b", "probability"), model
 
 
-def assign_persons(registrations: DataFrame, matches: DataFrame) -> DataFrame:
+def assign_persons(accounts: DataFrame, matches: DataFrame) -> DataFrame:
     """Each consumer's ``person_id``, the smallest id among its matches, and its strongest match."""
     persons = connected_components(matches.select("a", "b")).selectExpr("node AS consumer_id", "component")
     ends = matches.select(F.explode(F.array("a", "b")).alias("consumer_id"), "probability")
+    strongest = ends.groupBy("consumer_id").agg(F.max("probability").alias("match_probability"))
     return (
-        registrations.select("consumer_id")
-        .distinct()
-        .join(persons, "consumer_id", "left")
-        .join(ends.groupBy("consumer_id").agg(F.max("probability").alias("match_probability")), "consumer_id", "left")
+        accounts.join(persons, "consumer_id", "left")
+        .join(strongest, "consumer_id", "left")
         .selectExpr("consumer_id", "coalesce(component, consumer_id) AS person_id", "match_probability")
     )
 
 
-def person_dimension(registrations: DataFrame, assignments: DataFrame) -> DataFrame:
+def person_dimension(accounts: DataFrame, assignments: DataFrame) -> DataFrame:
     """One row per person, with the latest filled value of each column from any of the person's accounts."""
-
-    def latest(name: str) -> Column:
-        return F.max(F.when(F.trim(name) != "", F.struct("updated_at", F.trim(name).alias("value"))))["value"]
-
     return (
-        registrations.join(assignments, "consumer_id")
+        accounts.join(assignments, "consumer_id")
         .groupBy("person_id")
         .agg(
-            F.count_distinct("consumer_id").alias("accounts"),
-            *(latest(name).alias(name) for name in MERGED_COLUMNS),
+            F.count("*").alias("accounts"),
+            *(F.max(f"latest_{name}")["value"].alias(name) for name in MERGED_COLUMNS),
             F.min("registered_on").alias("registered_on"),
             F.min("match_probability").alias("match_probability"),
         )
     )
 
 
-def _comparable(registrations: DataFrame) -> DataFrame:
-    """Per consumer, the first and the latest value of each field, and a bit for each child's birth year."""
-    values = {
-        "name": folded("consumer_name"),
-        "email": folded("email"),
-        "phone": digits_of("phone"),
-        "postal_code": folded("postal_code"),
-    }
-    dated = {field: F.when(value.isNotNull(), F.struct("updated_at", value.alias("value"))) for field, value in values.items()}
-    return registrations.groupBy("consumer_id").agg(
-        *(F.array(F.min(value)["value"], F.max(value)["value"]).alias(field) for field, value in dated.items()),
-        F.expr("bit_or(shiftleft(1L, pmod(child_birth_year, 64)))").alias("children"),
-    )
+def _random_pairs(accounts: DataFrame, consumers: int) -> DataFrame:
+    """About one pair per consumer: those that land on the same slot in two independent draws."""
 
+    def draw(side: str) -> DataFrame:
+        slot = f"pmod(xxhash64('{side}', consumer_id), {consumers + 1})"
+        return accounts.selectExpr(f"consumer_id AS {side}", f"{slot} AS slot")
 
-def _random_pairs(records: DataFrame, consumers: int) -> DataFrame:
-    """About one pair per consumer: those that land on the same slot in two independent draws."""
-    draws = [
-        records.select(F.col("consumer_id").alias(side), F.pmod(F.xxhash64(F.lit(side), "consumer_id"), F.lit(consumers + 1)).alias("slot"))
-        for side in "ab"
-    ]
-    return draws[0].join(draws[1], "slot").where("a <> b").drop("slot")
+    return draw("a").join(draw("b"), "slot").where("a <> b").drop("slot")
 
 
-def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    sides = records.select("consumer_id", F.struct(*FIELDS))
-    both = pairs.join(sides.toDF("a", "x"), "a").join(sides.toDF("b", "y"), "b")
+def _compare(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each pair's level of agreement in every field."""
+
+    def spellings(name: str, standard=folded) -> Column:
+        return F.array(standard(f"first_{name}.value"), standard(f"latest_{name}.value"))
+
+    values = F.struct(
+        spellings("consumer_name").alias("name"),
+        spellings("email").alias("email"),
+        spellings("phone", digits_of).alias("phone"),
+        spellings("postal_code").alias("postal_code"),
+        "children",
+    )
+    sides = accounts.select("consumer_id", values)
     x, y = F.col("x"), F.col("y")
 
+    def overlap(field: str) -> Column:
+        return F.arrays_overlap(x[field], y[field])
+
     def level(equal: Column) -> Column:
         return F.when(equal, EQUAL).when(~equal, DIFFERENT).otherwise(MISSING)
 
-    edits = F.greatest(*(F.levenshtein(x["name"][i], y["name"][j], MAX_EDITS) for i in (0, 1) for j in (0, 1)))
-    levels = {field: level(F.arrays_overlap(x[field], y[field])) for field in FIELDS if field != "children"}
-    levels["name"] = F.when((levels["name"] == DIFFERENT) & (edits > 0), CLOSE).otherwise(levels["name"])
-    levels["children"] = level(x["children"].bitwiseAND(y["children"]) != 0)
-    return both.select(*pairs.columns, *(levels[field].alias(field) for field in FIELDS))
+    def contact_level(kind: str) -> Column:
+        """Equal values that don't count as shared are placeholders, and say nothing."""
+        return F.when(F.col(f"shares_{kind}"), EQUAL).when(~overlap(kind), DIFFERENT).otherwise(MISSING)
 
-
-def _model_table(spark: SparkSession, model: MatchModel) -> DataFrame:
-    rows = (
-        (KINDS[kind], float(model.pairs[kind]), FIELDS[field], LEVELS[level], float(chance))
-        for (kind, field, level), chance in np.ndenumerate(model.chances)
-        if level != MISSING
+    edits = [F.levenshtein(x["name"][i], y["name"][j], MAX_EDITS) for i in (0, 1) for j in (0, 1)]
+    nearly_equal = ~overlap("name") & (F.greatest(*edits) > 0)
+    both = pairs.join(sides.toDF("a", "x"), "a").join(sides.toDF("b", "y"), "b")
+    return both.select(
+        "a",
+        "b",
+        "is_candidate",
+        F.when(nearly_equal, CLOSE).otherwise(level(overlap("name"))).alias("name"),
+        contact_level("email").alias("email"),
+        contact_level("phone").alias("phone"),
+        level(overlap("postal_code")).alias("postal_code"),
+        level(x["children"].bitwiseAND(y["children"]) != 0).alias("children"),
     )
-    return local_frame(spark, rows, "kind string, expected_pairs double, field string, level string, chance double")
 
 
 def probabilistic_consumer_match(
@@ -191,10 +173,14 @@ def probabilistic_consumer_match(
     Also stores the model, and the table that leads from each consumer id to its person.
     """
     warehouse = warehouse or scratch_warehouse(spark)
-    used = ["consumer_id", "updated_at", "registered_on", "child_birth_year", *MERGED_COLUMNS]
-    registrations = materialize(RetailTables(spark, data_dir).registrations().select(*used))
-    scored, model = match_probabilities(registrations)
-    warehouse.replace("PERSON_MATCH_MODEL", _model_table(spark, model))
-    assignments = assign_persons(registrations, scored.where(F.col("probability") >= threshold))
+    registrations = RetailTables(spark, data_dir).registrations()
+    preparations = [
+        lambda: materialize(account_records(registrations)),
+        lambda: materialize(candidate_pairs(registrations)),
+    ]
+    accounts, candidates = concurrently(spark, preparations)
+    scored, model = match_probabilities(candidates, accounts)
+    warehouse.replace("PERSON_MATCH_MODEL", model.to_frame(spark))
+    assignments = assign_persons(accounts, scored.where(F.col("probability") >= threshold))
     assignments = publish(assignments, "CONSUMER_PERSON", warehouse)
-    return publish(person_dimension(registrations, assignments), "PERSON_DIM", warehouse)
+    return publish(person_dimension(accounts, assignments), "PERSON_DIM", warehouse)

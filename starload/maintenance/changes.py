@@ -1,22 +1,23 @@
 """Applying the store database's change log to stored transactions and to a summary of them."""
 
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.frames import stack
-from starload.functions.measures import money, money_total
+from starload.functions.measures import count_total, money, money_total
 from starload.operators.latest import latest_per_key
-from starload.operators.merge import upsert, with_stored
-from starload.retail.tables import RetailTables, start_of
+from starload.operators.merge import upsert, upsert_stored, with_stored
+from starload.retail.tables import RetailTables
 from starload.retail.typed_sql import total
+from starload.session import concurrently
 from starload.storage.files import Folder
 from starload.storage.table import Layout, ParquetTable
 from starload.storage.warehouse import ParquetWarehouse, scratch_warehouse
 
 VALUES = ["consumer_id", "txn_date", "amount", "merchant_id"]
-DAY = ["merchant_id", "txn_date"]
+MERCHANT_DAY = ["merchant_id", "txn_date"]
 
 
 def final_states(log: DataFrame) -> DataFrame:
@@ -52,95 +53,124 @@ class TransactionTable:
     def load(self, transactions: DataFrame) -> None:
         """Start from a full copy of the source."""
         spark = self.table.spark
-        rows = transactions.selectExpr("txn_id", "CAST(NULL AS BIGINT) AS last_change_id", "false AS deleted", *VALUES)
+        untouched = ["CAST(NULL AS BIGINT) AS last_change_id", "false AS deleted"]
+        rows = transactions.selectExpr("txn_id", *untouched, *VALUES)
         layout = Layout.by_key(spark, "txn_id", self.buckets, rows.count())
         ParquetTable(spark, self.table.path, layout).replace(rows)
 
     def current(self) -> DataFrame:
+        """The transactions that haven't been deleted."""
         return self.table.read().where("NOT deleted").select("txn_id", *VALUES, "last_change_id")
 
-    def news_in(self, log: DataFrame) -> DataFrame:
+    def newer_states(self, log: DataFrame) -> DataFrame:
         """The states in ``log`` that are newer than the table's, each with the ``stored`` row it replaces."""
         compared = with_stored(self.table, final_states(log), ["txn_id"])
         return compared.where("stored.last_change_id IS NULL OR last_change_id > stored.last_change_id")
 
-    def store(self, news: DataFrame) -> int:
-        if self.keep_deleted:
-            return upsert(self.table, news.drop("stored"), ["txn_id"])
-        effective = news.where("NOT deleted OR stored IS NOT NULL").drop("stored")
-        return upsert(self.table, effective, ["txn_id"], remove=F.col("deleted"))
-
     def merge(self, log: DataFrame) -> int:
         """Apply inserts, updates and deletes, and return the number of transactions that changed."""
-        return self.store(self.news_in(log))
+        states = self.newer_states(log)
+        if self.keep_deleted:
+            return upsert(self.table, states.drop("stored"), ["txn_id"])
+        effective = states.where("NOT deleted OR stored IS NOT NULL").drop("stored")
+        return upsert(self.table, effective, ["txn_id"], remove=F.col("deleted"))
 
 
 class DailySummary:
     """Count and revenue per merchant and day, corrected by the difference that each change makes.
 
-    A batch has to update two tables. Its outcome for both is therefore written down first, as final
-    values that can be stored any number of times; after a stop, the next call finishes that work.
+    A batch has to update two tables: the summary, and the transactions that say which day a changed
+    row leaves. Its outcome for both is therefore written down first, as final values that can be
+    stored any number of times. After a stop, the next call finishes that work.
     """
 
     def __init__(self, warehouse: ParquetWarehouse, name: str = "DAILY_SUMMARY"):
+        self.spark = warehouse.spark
         self.transactions = TransactionTable(warehouse, f"{name}_TXNS")
         self.table = warehouse.table(name, Layout.by_month("txn_date"))
-        self._pending = Folder(warehouse.spark, f"{warehouse.root}/_pending/{name}")
-        self._pending_news = ParquetTable(warehouse.spark, f"{self._pending.uri}/news")
-        self._pending_days = ParquetTable(warehouse.spark, f"{self._pending.uri}/days")
+        self._notes = Folder(self.spark, f"{warehouse.root}/_pending/{name}")
+        self._pending_states = ParquetTable(self.spark, f"{self._notes.uri}/states")
+        self._pending_days = ParquetTable(self.spark, f"{self._notes.uri}/days")
+
+    def is_loaded(self) -> bool:
+        """Whether both tables were stored in full."""
+        return self._notes.read_json("phase") in ("settled", "pending")
 
     def load(self, transactions: DataFrame) -> None:
-        self._pending.write_json("unfinished", False)
-        self.transactions.load(transactions)
-        self.table.replace(transactions.groupBy(*DAY).agg(F.count("*").alias("txns"), money_total("amount").alias("revenue")))
+        """Start from a full copy of the source."""
+        self._notes.write_json("phase", "loading")
+        days = _day_totals(transactions.withColumn("txns", F.lit(1)))
+        writes = [partial(self.transactions.load, transactions), partial(self.table.replace, days)]
+        concurrently(self.spark, writes)
+        self._notes.write_json("phase", "settled")
 
     def apply(self, log: DataFrame) -> None:
         """Apply any part of the change log, in any order. Entries seen before change nothing."""
         self._finish_pending()
-        if not self._pending_news.replace(self.transactions.news_in(log)):
+        if not self._pending_states.replace(self.transactions.newer_states(log)):
             return
-        corrected = with_stored(self.table, _differences(self._pending_news.read()), DAY).select(
-            *DAY,
+        differences = _differences(self._pending_states.read())
+        corrected = with_stored(self.table, differences, MERCHANT_DAY).select(
+            *MERCHANT_DAY,
             (F.coalesce("stored.txns", F.lit(0)) + F.col("txns")).alias("txns"),
             money(money("stored.revenue") + F.col("revenue")).alias("revenue"),
         )
         self._pending_days.replace(corrected)
-        self._pending.write_json("unfinished", True)
+        self._notes.write_json("phase", "pending")
         self._finish_pending()
 
     def _finish_pending(self) -> None:
-        if self._pending.read_json("unfinished"):
-            upsert(self.table, self._pending_days.read(), DAY, remove=F.col("txns") == 0)
-            self.transactions.store(self._pending_news.read())
-            self._pending.write_json("unfinished", False)
+        if self._notes.read_json("phase") != "pending":
+            return
+        days, states = self._pending_days.read(), self._pending_states.read().drop("stored")
+        writes = [
+            partial(upsert_stored, self.table, days, MERCHANT_DAY, remove=F.col("txns") == 0),
+            partial(upsert_stored, self.transactions.table, states, ["txn_id"]),
+        ]
+        concurrently(self.spark, writes)
+        self._notes.write_json("phase", "settled")
 
 
-def _differences(news: DataFrame) -> DataFrame:
+def _differences(states: DataFrame) -> DataFrame:
     """What each day gains by the new states and loses by the ones they replace."""
-    gained = news.where("NOT deleted").selectExpr(*DAY, "1 AS txns", "amount")
-    lost = news.select("stored.*").where("NOT deleted").selectExpr(*DAY, "-1 AS txns", "-amount AS amount")
-    return stack([gained, lost]).groupBy(*DAY).agg(F.sum("txns").alias("txns"), money_total("amount").alias("revenue"))
+    gained = states.where("NOT deleted").selectExpr(*MERCHANT_DAY, "1 AS txns", "amount")
+    replaced = states.select("stored.*").where("NOT deleted")
+    lost = replaced.selectExpr(*MERCHANT_DAY, "-1 AS txns", "-amount AS amount")
+    return _day_totals(stack([gained, lost]))
 
 
-def txn_change_merge(spark: SparkSession, data_dir: str, warehouse: ParquetWarehouse | None = None) -> DataFrame:
-    """Store the transactions, merge the week's change log into them, and return the table."""
+def _day_totals(rows: DataFrame) -> DataFrame:
+    by_day = rows.groupBy(*MERCHANT_DAY)
+    return by_day.agg(count_total("txns").alias("txns"), money_total("amount").alias("revenue"))
+
+
+def txn_change_merge(
+    spark: SparkSession, data_dir: str, warehouse: ParquetWarehouse | None = None
+) -> DataFrame:
+    """Merge the change log into the stored transactions instead of reloading them, and return them.
+
+    The first run stores the whole store table to start from. Logs must be merged in their order.
+    """
     tables = RetailTables(spark, data_dir)
     transactions = TransactionTable(warehouse or scratch_warehouse(spark), keep_deleted=False)
-    transactions.load(tables.store())
+    if not transactions.table.exists():
+        transactions.load(tables.store())
     transactions.merge(tables.raw("sb_txn_changes"))
     return transactions.current()
 
 
-def daily_summary_maintenance(
-    spark: SparkSession, data_dir: str, second_batch_from: date = date(2024, 2, 4)
+def daily_summary_update(
+    spark: SparkSession, data_dir: str, warehouse: ParquetWarehouse | None = None
 ) -> DataFrame:
-    """Store the daily summary, apply the change log in two batches, and return the summary."""
+    """Correct the stored totals per merchant and day for the change log, and return them.
+
+    The first run sums up the whole store table to start from.
+    """
     tables = RetailTables(spark, data_dir)
-    summary = DailySummary(scratch_warehouse(spark))
-    summary.load(tables.store())
-    log, is_early = tables.raw("sb_txn_changes"), F.col("changed_at") < start_of(second_batch_from)
-    summary.apply(log.where(is_early))
-    summary.apply(log.where(~is_early))
+    summary = DailySummary(warehouse or scratch_warehouse(spark))
+    if not summary.is_loaded():
+        summary.load(tables.store())
+    summary.apply(tables.raw("sb_txn_changes"))
     return summary.table.read()
 
 

@@ -1,11 +1,11 @@
 """A registration dimension whose keys last, so that facts never have to be reloaded."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starload.operators.joins import side_by_side
+from starload.functions.frames import local_frame
+from starload.operators.joins import salted_join, side_by_side
 from starload.operators.merge import upsert, with_stored
 from starload.retail.tables import (
     FEED_COLUMNS,
@@ -13,15 +13,20 @@ from starload.retail.tables import (
     TRANSACTION,
     RetailTables,
     current_profiles,
-    start_of,
     typed_registrations,
 )
-from starload.retail.typed_sql import FEED_FILES, IS_LATEST_EDIT, READINGS, accepted_records, readings
+from starload.retail.typed_sql import FEED_FILES, READINGS, accepted_records, readings
 from starload.storage.scratch import materialize
 from starload.storage.table import Layout
-from starload.storage.warehouse import ParquetWarehouse, publish, scratch_warehouse
+from starload.storage.warehouse import ParquetWarehouse, publish
+
+CONSUMER_DIM = "CONSUMER_DIM"
+STORE_TXN_FACT = "STORE_TXN_FACT"
 
-SECOND_BATCH_FROM = date(2023, 7, 1)
+_COLUMNS = (
+    "regis_key string, consumer_id bigint, consumer_name string, country string, segment string, "
+    "updated_at timestamp_ntz, registered boolean"
+)
 
 
 class RegistrationDimension:
@@ -30,145 +35,120 @@ class RegistrationDimension:
     A buyer who hasn't registered can be given a placeholder row, which has ``registered`` false.
     """
 
-    def __init__(self, warehouse: ParquetWarehouse, name: str = "CONSUMER_DIM", buckets: int | None = None):
+    def __init__(self, warehouse: ParquetWarehouse, name: str = CONSUMER_DIM, buckets: int | None = None):
         self.table = warehouse.table(name, Layout.by_key(warehouse.spark, "consumer_id", buckets))
+        self._schema = StructType.fromDDL(_COLUMNS)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """The stored rows; none before the first merge."""
+        return self.table.read() if self.table.exists() else local_frame(self.table.spark, [], self._schema)
 
     def merge(self, registrations: DataFrame) -> int:
         """Take in typed registrations and return the number of rows added or changed.
 
         An edit only replaces a stored one that ranks lower, so the order of batches doesn't matter.
         """
+        edits = current_profiles(registrations).withColumn("registered", F.lit(True)).to(self._schema)
         rank = ["registered", "updated_at", *PROFILE]
-        edits = current_profiles(registrations).selectExpr(
-            "uuid() AS regis_key", "consumer_id", *PROFILE, "updated_at", "true AS registered"
-        )
-        compared = with_stored(self.table, edits, ["consumer_id"])
-        newer = compared.where(F.struct(*rank) > F.struct(*(F.col("stored")[name].alias(name) for name in rank)))
-        keyed = newer.withColumn("regis_key", F.coalesce("stored.regis_key", "regis_key"))
+        outranks = F.struct(*rank) > F.struct(*(f"stored.{name}" for name in rank))
+        newer = with_stored(self.table, edits, ["consumer_id"]).where(outranks)
+        keyed = newer.withColumn("regis_key", F.expr("coalesce(stored.regis_key, uuid())"))
         return upsert(self.table, keyed.drop("stored"), ["consumer_id"])
 
     def add_placeholders(self, transactions: DataFrame) -> int:
         """Give each buyer whom the dimension lacks a row and a key, and return their number."""
         buyers = transactions.select("consumer_id").dropna().distinct()
-        if self.table.exists():
-            buyers = buyers.join(self.read(), "consumer_id", "left_anti")
-        placeholders = buyers.selectExpr(
-            "uuid() AS regis_key",
-            "consumer_id",
-            *(f"CAST(NULL AS STRING) AS {name}" for name in PROFILE),
-            "CAST(NULL AS TIMESTAMP_NTZ) AS updated_at",
-            "false AS registered",
-        )
-        return upsert(self.table, placeholders, ["consumer_id"])
+        unknown = buyers.join(self.read(), "consumer_id", "left_anti")
+        placeholders = unknown.selectExpr("uuid() AS regis_key", "consumer_id", "false AS registered")
+        return upsert(self.table, placeholders.to(self._schema), ["consumer_id"])
 
 
 def with_keys(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
     """Make fact rows: each gets a random key of its own and its consumer's stored key, if any."""
-    keyed = transactions.join(dimension.select("consumer_id", "regis_key"), "consumer_id", "left")
+    keyed = salted_join(transactions, dimension.select("consumer_id", "regis_key"), ["consumer_id"], "left")
     return keyed.selectExpr("uuid() AS txn_key", "regis_key", *transactions.columns)
 
 
-def profile_differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The consumers who are 'added', 'removed' or 'changed' between two snapshots, with both sides."""
-    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
-    differing = side_by_side(old, new, ["consumer_id"], PROFILE).where(~F.col("old").eqNullSafe(F.col("new")))
-    values = (
-        F.col(side)[name].alias(f"{side}_{name.removeprefix('consumer_')}") for name in PROFILE for side in ("old", "new")
+def merge_with_outcome(dimension: RegistrationDimension, registrations: DataFrame) -> DataFrame:
+    """Merge, and return every consumer as 'inserted', 'updated' or 'unchanged', and if its key was kept."""
+    earlier = dimension.read().select("consumer_id", "regis_key", F.struct(*PROFILE))
+    before = materialize(earlier.toDF("consumer_id", "old_key", "old"))
+    dimension.merge(registrations)
+    action = (
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.col("old") == F.struct(*PROFILE), "unchanged")
+        .otherwise("updated")
     )
-    return differing.select("consumer_id", change.alias("change"), *values)
+    key_kept = F.col("regis_key").eqNullSafe(F.col("old_key"))
+    compared = dimension.read().join(before, "consumer_id", "left")
+    return compared.select("consumer_id", *PROFILE, action.alias("action"), key_kept.alias("key_kept"))
 
 
-def _two_batches(registrations: DataFrame, second_from: date) -> tuple[DataFrame, DataFrame]:
-    is_later = F.coalesce(F.col("updated_at") >= start_of(second_from), F.lit(False))
-    return registrations.where(~is_later), registrations.where(is_later)
+def resolve_placeholders(warehouse: ParquetWarehouse, registrations: DataFrame) -> DataFrame:
+    """Merge registrations that came after the fact was loaded. The fact is read but not rewritten.
 
-
-def regis_dim_upsert(spark: SparkSession, data_dir: str, second_batch_from: date = SECOND_BATCH_FROM) -> DataFrame:
-    """Store the dimension as of a day, merge the later edits, and report what became of each row and key."""
-    earlier, later = _two_batches(RetailTables(spark, data_dir).registrations(), second_batch_from)
-    dimension = RegistrationDimension(scratch_warehouse(spark))
-    dimension.merge(earlier)
-    before = materialize(dimension.read().select("consumer_id", F.col("regis_key").alias("old_key"), F.struct(*PROFILE).alias("old")))
-    dimension.merge(later)
-    action = F.when(F.col("old").isNull(), "inserted").when(F.col("old") == F.struct(*PROFILE), "unchanged")
-    return (
-        dimension.read()
-        .join(before, "consumer_id", "left")
-        .select(
-            "consumer_id",
-            *PROFILE,
-            action.otherwise("updated").alias("action"),
-            F.col("regis_key").eqNullSafe(F.col("old_key")).alias("key_kept"),
-        )
-    )
-
-
-def late_registration_load(spark: SparkSession, data_dir: str, late_from: date = SECOND_BATCH_FROM) -> DataFrame:
-    """Load the store fact before the later registrations arrive, then merge those in.
-
-    Returns each consumer as 'known' from the start, 'resolved' from a placeholder, still a
-    'placeholder' or 'new', with the number of fact rows that hold the consumer's final key.
+    Returns each consumer as 'known' before, 'resolved' from a placeholder, still a 'placeholder' or
+    'new', with the number of fact rows that hold the consumer's key.
     """
-    tables, warehouse = RetailTables(spark, data_dir), scratch_warehouse(spark)
-    earlier, late = _two_batches(tables.registrations(), late_from)
-    sales = tables.store().select(*TRANSACTION)
     dimension = RegistrationDimension(warehouse)
-    dimension.merge(earlier)
-    dimension.add_placeholders(sales)
-    fact = publish(with_keys(sales, dimension.read()), "STORE_TXN_FACT", warehouse)
-    before = materialize(dimension.read().select("consumer_id", F.col("registered").alias("was_registered")))
-    dimension.merge(late)
-
+    before = materialize(dimension.read().selectExpr("consumer_id", "registered AS was_registered"))
+    dimension.merge(registrations)
     state = (
         F.when(F.col("was_registered").isNull(), "new")
         .when(F.col("was_registered"), "known")
         .when(F.col("registered"), "resolved")
         .otherwise("placeholder")
     )
+    txns = F.coalesce("count", F.lit(0))
     return (
         dimension.read()
         .join(before, "consumer_id", "left")
-        .join(fact.groupBy("regis_key").count(), "regis_key", "left")
-        .select("consumer_id", state.alias("state"), "updated_at", F.coalesce("count", F.lit(0)).alias("txns"))
+        .join(warehouse.read(STORE_TXN_FACT).groupBy("regis_key").count(), "regis_key", "left")
+        .select("consumer_id", state.alias("state"), "updated_at", txns.alias("txns"))
     )
 
 
+def profile_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The consumers who are 'added', 'removed' or 'changed' between two snapshots, with both sides."""
+    differing = side_by_side(old, new, ["consumer_id"], PROFILE).where("old IS DISTINCT FROM new")
+    return differing.selectExpr(
+        "consumer_id",
+        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change",
+        "old.consumer_name AS old_name",
+        "new.consumer_name AS new_name",
+        "old.country AS old_country",
+        "new.country AS new_country",
+        "old.segment AS old_segment",
+        "new.segment AS new_segment",
+    )
+
+
+def registration_merge(spark: SparkSession, data_dir: str, warehouse: ParquetWarehouse) -> DataFrame:
+    """Upsert delivered registrations into the dimension, and report what became of each row and key."""
+    registrations = RetailTables(spark, data_dir).registrations()
+    return merge_with_outcome(RegistrationDimension(warehouse), registrations)
+
+
+def placeholder_fact_load(spark: SparkSession, data_dir: str, warehouse: ParquetWarehouse) -> DataFrame:
+    """Load the store fact, giving each unregistered buyer a placeholder row and key in the dimension."""
+    sales = RetailTables(spark, data_dir).store().select(*TRANSACTION)
+    dimension = RegistrationDimension(warehouse)
+    dimension.add_placeholders(sales)
+    return publish(with_keys(sales, dimension.read()), STORE_TXN_FACT, warehouse)
+
+
+def placeholder_resolution(spark: SparkSession, data_dir: str, warehouse: ParquetWarehouse) -> DataFrame:
+    """Fill in placeholders from delivered registrations, so that earlier sales find their buyers."""
+    return resolve_placeholders(warehouse, RetailTables(spark, data_dir).registrations())
+
+
 def regis_dim_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a full refresh from the newest delivery of registration files would change."""
+    """Show what a full refresh from the newest delivery of registration files would change."""
     tables = RetailTables(spark, data_dir)
     delivered = typed_registrations(tables.delivery("1cp").accept(FEED_COLUMNS["1cp"]).records)
     return profile_differences(current_profiles(tables.registrations()), current_profiles(delivered))
 
 
-_IS_EARLIER = f"(updated_at IS NULL OR updated_at < '{SECOND_BATCH_FROM}')"
-_PROFILES_DIFFER = " OR ".join(f"o.{name} IS DISTINCT FROM n.{name}" for name in PROFILE)
-
-UPSERT_OUTCOME_SQL = f"""
-WITH {READINGS},
-earlier AS (SELECT * FROM registrations WHERE {_IS_EARLIER} QUALIFY {IS_LATEST_EDIT})
-SELECT n.consumer_id, n.consumer_name, n.country, n.segment,
-       CASE WHEN o.consumer_id IS NULL THEN 'inserted' WHEN {_PROFILES_DIFFER} THEN 'updated'
-            ELSE 'unchanged' END AS action,
-       o.consumer_id IS NOT NULL AS key_kept
-FROM profiles n LEFT JOIN earlier o ON o.consumer_id = n.consumer_id
-"""
-
-REGISTRATION_STATES_SQL = f"""
-WITH {READINGS},
-registered AS (
-    SELECT consumer_id, bool_or({_IS_EARLIER}) AS early, max(updated_at) AS updated_at
-    FROM registrations GROUP BY 1),
-buyers AS (SELECT consumer_id, count(*) AS bought FROM sb_txns WHERE consumer_id IS NOT NULL GROUP BY 1)
-SELECT consumer_id,
-       CASE WHEN early THEN 'known' WHEN early IS NULL THEN 'placeholder'
-            WHEN bought IS NULL THEN 'new' ELSE 'resolved' END AS state,
-       updated_at, coalesce(bought, 0) AS txns
-FROM registered FULL JOIN buyers USING (consumer_id)
-"""
-
 PROFILE_DIFFERENCES_SQL = f"""
 WITH {FEED_FILES},
 delivered AS ({accepted_records("1cp", FEED_COLUMNS["1cp"])}),
@@ -180,5 +160,7 @@ SELECT coalesce(o.consumer_id, n.consumer_id) AS consumer_id,
        o.consumer_name AS old_name, n.consumer_name AS new_name, o.country AS old_country,
        n.country AS new_country, o.segment AS old_segment, n.segment AS new_segment
 FROM o FULL JOIN n ON o.consumer_id = n.consumer_id
-WHERE o.consumer_id IS NULL OR n.consumer_id IS NULL OR {_PROFILES_DIFFER}
+WHERE o.consumer_id IS NULL OR n.consumer_id IS NULL
+   OR o.consumer_name IS DISTINCT FROM n.consumer_name
+   OR o.country IS DISTINCT FROM n.country OR o.segment IS DISTINCT FROM n.segment
 """

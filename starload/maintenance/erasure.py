@@ -1,64 +1,85 @@
 """Forgetting consumers: their dimension rows go, and their sales stay without a name."""
 
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.frames import stack
-from starload.retail.mart import CHILD_DIM, REGIS_DIM, RTL_TXN_FACT, configured_targets, raw_table_plan
+from starload.operators.joins import salted_join
+from starload.retail.mart import CHILD_DIM, REGIS_DIM, RTL_TXN_FACT, load_mart
 from starload.retail.preferences import PREFERENCES_SQL, erasure_requests, report_broken_files
-from starload.retail.tables import AS_OF, RetailTables
+from starload.retail.tables import RetailTables
 from starload.retail.typed_sql import READINGS
+from starload.session import concurrently
 from starload.storage.scratch import materialize, scratch_scope
+from starload.storage.table import ParquetTable
 from starload.storage.warehouse import ParquetWarehouse
 
 
-def erase_consumers(warehouse: ParquetWarehouse, consumers: DataFrame) -> dict[str, int]:
-    """Erase the distinct ``consumer_id`` values from the mart; return the rows affected per table.
+class Erasure(NamedTuple):
+    """A table's rows before an erasure, and how many of them were deleted or changed."""
+
+    rows_before: int
+    rows_affected: int
+
+
+def erase_consumers(warehouse: ParquetWarehouse, consumers: DataFrame) -> dict[str, Erasure]:
+    """Erase the distinct ``consumer_id`` values from the three tables of the star schema.
 
     Only partitions that hold such a row are rewritten, in place, so no earlier copy of them is left.
     Staged data and the sources are not part of the mart: erase again after every full refresh.
     """
-    treatments = {RTL_TXN_FACT: _anonymised, CHILD_DIM: _without, REGIS_DIM: _without}
-    affected = {}
+    treatments = {REGIS_DIM: _without_erased, CHILD_DIM: _without_erased, RTL_TXN_FACT: _anonymised}
     with scratch_scope(warehouse.spark):
-        consumers = materialize(consumers)
-        for name, treat in treatments.items():
-            table = warehouse.table(name)
-            theirs = table.read().join(consumers, "consumer_id", "left_semi")
-            rows_by_partition = dict(theirs.groupBy(table.layout.partition).count().collect())
-            if rows_by_partition:
-                rows = table.read(rows_by_partition)
-                table.rewrite(treat(rows, consumers).select(*rows.columns), rows_by_partition)
-            affected[name] = sum(rows_by_partition.values())
-    return affected
+        requests = materialize(consumers.select("consumer_id", F.lit(True).alias("erased")))
+        erasures = [partial(_erase, warehouse.table(name), requests, how) for name, how in treatments.items()]
+        return dict(zip(treatments, concurrently(warehouse.spark, erasures)))
+
 
+def _erase(table: ParquetTable, requests: DataFrame, treat: Callable[[DataFrame], DataFrame]) -> Erasure:
+    def marked(rows: DataFrame) -> DataFrame:
+        return salted_join(rows, requests, ["consumer_id"], "left")
 
-def _without(dimension: DataFrame, consumers: DataFrame) -> DataFrame:
-    return dimension.join(consumers, "consumer_id", "left_anti")
+    owners = table.read().select("consumer_id", table.layout.partition.alias("partition"))
+    tallies = marked(owners).groupBy("partition").agg(F.count("*"), F.count("erased")).collect()
+    affected = {partition: erased for partition, _, erased in tallies if erased}
+    if affected:
+        rows = table.read(affected)
+        table.rewrite(treat(marked(rows)).select(*rows.columns), affected)
+    return Erasure(sum(row_count for _, row_count, _ in tallies), sum(affected.values()))
 
 
-def _anonymised(fact: DataFrame, consumers: DataFrame) -> DataFrame:
-    marked = fact.join(consumers.withColumn("erased", F.lit(True)), "consumer_id", "left")
+def _without_erased(dimension: DataFrame) -> DataFrame:
+    return dimension.where("erased IS NULL")
+
+
+def _anonymised(fact: DataFrame) -> DataFrame:
     stays = F.col("erased").isNull()
-    return marked.withColumns({name: F.when(stays, F.col(name)) for name in ("consumer_id", "regis_key")})
+    return fact.withColumns({name: F.when(stays, F.col(name)) for name in ("consumer_id", "regis_key")})
 
 
-def consumer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the mart, carry out the requests in the profile files, and account for each table."""
-    plan = raw_table_plan(spark, data_dir, configured_targets())
-    rows_before = {load.name: load.row_count for load in plan.run(AS_OF).loads}
+def consumer_erasure(
+    spark: SparkSession, data_dir: str, warehouse: ParquetWarehouse | None = None
+) -> DataFrame:
+    """Carry out the requests to be forgotten in the profile files, and account for each table.
+
+    Without a ``warehouse``, the mart is first loaded into scratch space, which shows what would go.
+    """
+    warehouse = warehouse or load_mart(spark, data_dir)
     files = RetailTables(spark, data_dir).raw("profile_files")
-    report_broken_files(files, plan.warehouse)
-    affected = erase_consumers(plan.warehouse, erasure_requests(files))
+    report_broken_files(files, warehouse)
     return stack(
-        plan.warehouse.read(name).agg(
+        warehouse.read(name).agg(
             F.lit(name).alias("target"),
-            F.lit(rows_before[name]).cast("bigint").alias("rows_before"),
-            F.lit(rows_affected).cast("bigint").alias("rows_affected"),
+            F.lit(erasure.rows_before).cast("bigint").alias("rows_before"),
+            F.lit(erasure.rows_affected).cast("bigint").alias("rows_affected"),
             F.count("*").alias("rows_after"),
             F.count_distinct("consumer_id").alias("consumers_after"),
         )
-        for name, rows_affected in affected.items()
+        for name, erasure in erase_consumers(warehouse, erasure_requests(files)).items()
     )
 
 

@@ -1,103 +1,51 @@
-"""Staging over time: a snapshot per day, or only the rows that are new since the last run."""
+"""Staging the store table over time: a snapshot per day, or only the rows that are new."""
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.measures import money_total
-from starload.retail.tables import AS_OF, RetailTables, start_of
-from starload.retail.typed_sql import total
-from starload.storage.scratch import scratch_folder
-from starload.storage.staging import LOAD_DATE, StagingArea
+from starload.functions.measures import money_total, start_of
+from starload.retail.tables import RetailTables
+from starload.storage.increments import IncrementalExtract
+from starload.storage.staging import LOAD_DATE, StagingArea, today
 
-MONTHLY_RUNS = (date(2023, 12, 1), date(2024, 1, 1), AS_OF)
+STORE = "SB"
 
 
-class IncrementalExtract:
-    """Adds to a staged dataset the rows created from the saved mark until the load date begins.
+def stage_snapshot(staging: StagingArea, store: DataFrame, load_date: date) -> int:
+    """Stage the store rows that had been created when the load date began, and return their number."""
+    return staging.stage(STORE, store.where(F.col("created_at") < start_of(load_date)), load_date)
 
-    A run's rows are the whole partition of its load date, so writing them again repeats nothing.
-    A run that stopped before it saved its mark is completed by whichever run comes next.
-    """
 
-    def __init__(self, staging: StagingArea, name: str, created_column: str):
-        self.staging = StagingArea(staging.spark, staging.root, keep_history=True)
-        self.name = name
-        self.created = F.col(created_column)
-        self._marks = staging.control_folder("marks", name)
-        self._attempts = staging.control_folder("attempts", name)
-
-    @property
-    def mark(self) -> date | None:
-        """The day before which every row is staged."""
-        return max(map(date.fromisoformat, self._marks.entries()), default=None)
-
-    def run(self, source: DataFrame, load_date: date) -> int:
-        """Stage the new rows, save the mark and return the number of rows."""
-        row_count = self.write_rows(source, load_date)
-        self._marks.write_json(load_date.isoformat(), {})
-        return row_count
-
-    def write_rows(self, source: DataFrame, load_date: date) -> int:
-        """The first half of a run. The time filter reaches the source, which sends only the new rows."""
-        mark = self.mark
-        stopped = max(map(date.fromisoformat, self._attempts.entries()), default=None)
-        if stopped not in (None, mark, load_date):
-            self.run(source, stopped)
-            mark = stopped
-        if mark and load_date <= mark:
-            return 0
-        self._attempts.write_json(load_date.isoformat(), {})
-        rows = source.where(self.created < start_of(load_date))
-        return self.staging.stage(self.name, rows.where(self.created >= start_of(mark)) if mark else rows, load_date)
-
-
-def incremental_table_extract(
-    spark: SparkSession, data_dir: str, load_dates: Sequence[date] = MONTHLY_RUNS, stopped_on: date = MONTHLY_RUNS[1]
-) -> DataFrame:
-    """Stage the store table run by run, and return each transaction with the load date that took it.
+def staged_tender_totals(staging: StagingArea) -> DataFrame:
+    """The rows and money that are staged, per load date and tender."""
+    by_tender = staging.read(STORE).groupBy(LOAD_DATE, "tender")
+    return by_tender.agg(F.count("*").alias("row_count"), money_total("amount").alias("total_amount"))
 
-    As a restart drill, the run of ``stopped_on`` first ends after its rows but before its mark.
-    """
-    store = RetailTables(spark, data_dir).store()
-    extract = IncrementalExtract(StagingArea(spark, scratch_folder(spark, "staging")), "SB", "created_at")
-    for load_date in load_dates:
-        if load_date == stopped_on:
-            extract.write_rows(store, load_date)
-        extract.run(store, load_date)
-    return extract.staging.read("SB").select("txn_id", "txn_date", "amount", "created_at", LOAD_DATE)
+
+def store_extract(staging: StagingArea) -> IncrementalExtract:
+    """The extract of the store table. It goes by creation time, so a late row is never missed."""
+    return IncrementalExtract(staging, STORE, "created_at")
 
 
-def staging_daily_history(spark: SparkSession, data_dir: str, last_day: date = AS_OF) -> DataFrame:
-    """Stage three daily snapshots, redo the second with card rows only, and withdraw the first.
+def store_snapshot_staging(
+    spark: SparkSession, data_dir: str, staging: StagingArea, load_date: date | None = None
+) -> DataFrame:
+    """Stage the store table as it stood on a day; with history kept, only that day is replaced.
 
-    Returns the rows and money per load date and tender that remain.
+    The load date is today by default. Returns the rows and money now staged per date and tender.
     """
-    store = RetailTables(spark, data_dir).store()
-    staging = StagingArea(spark, scratch_folder(spark, "staging"), keep_history=True)
-    days = first, second, _ = [last_day - timedelta(back) for back in (2, 1, 0)]
-    snapshots = {day: store.where(F.col("created_at") < start_of(day)) for day in days}
-    for day, snapshot in snapshots.items():
-        staging.stage("SB", snapshot, day)
-    staging.stage("SB", snapshots[second].where("tender = 'CARD'"), second)
-    staging.stage("SB", store.where(F.lit(False)), first)
-    by_tender = staging.read("SB").groupBy(LOAD_DATE, "tender")
-    return by_tender.agg(F.count("*").alias("row_count"), money_total("amount").alias("total_amount"))
+    stage_snapshot(staging, RetailTables(spark, data_dir).store(), load_date or today(spark))
+    return staged_tender_totals(staging)
 
 
-EXTRACTED_TRANSACTIONS_SQL = """
-SELECT txn_id, txn_date, amount, created_at,
-       CASE WHEN created_at < '2023-12-01' THEN DATE '2023-12-01'
-            WHEN created_at < '2024-01-01' THEN DATE '2024-01-01' ELSE DATE '2024-02-01' END AS ins_ts
-FROM sb_txns WHERE created_at < '2024-02-01'
-"""
-
-REMAINING_SNAPSHOTS_SQL = f"""
-SELECT ins_ts, tender, count(*) AS row_count, {total("amount")} AS total_amount
-FROM (SELECT DATE '2024-01-31' AS ins_ts, * FROM sb_txns WHERE created_at < '2024-01-31' AND tender = 'CARD'
-      UNION ALL
-      SELECT DATE '2024-02-01', * FROM sb_txns WHERE created_at < '2024-02-01')
-GROUP BY ins_ts, tender
-"""
+def store_increment_staging(
+    spark: SparkSession, data_dir: str, staging: StagingArea, load_date: date | None = None
+) -> DataFrame:
+    """Stage the store rows created since the last run, exactly once even if that run stopped.
+
+    The load date is today by default. Returns every staged transaction with the date that took it.
+    """
+    store_extract(staging).run(RetailTables(spark, data_dir).store(), load_date or today(spark))
+    return staging.read(STORE).select("txn_id", "txn_date", "amount", "created_at", LOAD_DATE)

@@ -7,7 +7,7 @@ from starload.operators.latest import latest_per_key
 from starload.operators.ordered import OrderedGroups, as_of_join, next_row, previous_row, running_total
 from starload.retail.tables import RetailTables
 from starload.retail.typed_sql import READINGS
-from starload.storage.scratch import materialize
+from starload.storage.scratch import materialize_measured
 from starload.storage.warehouse import Warehouse, publish, scratch_warehouse
 
 HISTORY = "REGIS_HISTORY"
@@ -20,8 +20,8 @@ def profile_versions(registrations: DataFrame) -> DataFrame:
     ``valid_to`` is the next version's ``valid_from``, or null for the current version.
     """
     dated = registrations.where("updated_at IS NOT NULL")
-    edits = materialize(latest_per_key(dated, ["consumer_id", "updated_at"], TRACKED))
-    timelines = OrderedGroups(edits, ["consumer_id"], ["updated_at"])
+    edits, measured = materialize_measured(latest_per_key(dated, ["consumer_id", "updated_at"], TRACKED))
+    timelines = OrderedGroups(edits, ["consumer_id"], ["updated_at"], measured["rows"])
     compared = timelines.calculate(edits, before=previous_row(*TRACKED))
     changes = compared.where(~F.struct(*TRACKED).eqNullSafe(F.col("before"))).drop("before")
     versions = timelines.calculate(changes, version=running_total(F.lit(1)), after=next_row("updated_at"))
@@ -38,7 +38,9 @@ def profile_versions(registrations: DataFrame) -> DataFrame:
 def with_version_of_the_day(transactions: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the version that was in force at the end of each transaction's business day."""
     closing = versions.where("valid_to IS NULL OR CAST(valid_to AS DATE) > CAST(valid_from AS DATE)")
-    by_day = closing.selectExpr("consumer_id", "CAST(valid_from AS DATE) AS day", "version_key", "version", *TRACKED)
+    by_day = closing.selectExpr(
+        "consumer_id", "CAST(valid_from AS DATE) AS day", "version_key", "version", *TRACKED
+    )
     return as_of_join(transactions, by_day, "consumer_id", "txn_date", "day", event_id="txn_id")
 
 
@@ -48,13 +50,16 @@ def regis_dim_history(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return publish(versions, HISTORY, warehouse).drop("version_key")
 
 
-def fact_point_in_time_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def fact_point_in_time_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store each store transaction with the profile that its consumer had on the business day."""
     warehouse = warehouse or scratch_warehouse(spark)
     tables = RetailTables(spark, data_dir)
     versions = publish(profile_versions(tables.registrations()), HISTORY, warehouse)
     sales = tables.store().select("txn_id", "consumer_id", "txn_date", "amount")
-    return publish(with_version_of_the_day(sales, versions), "POINT_IN_TIME_FACT", warehouse).drop("version_key")
+    fact = with_version_of_the_day(sales, versions)
+    return publish(fact, "POINT_IN_TIME_FACT", warehouse).drop("version_key")
 
 
 PROFILE_VERSIONS_SQL = f"""
@@ -76,6 +81,7 @@ FROM changes WINDOW v AS (PARTITION BY consumer_id ORDER BY updated_at)
 POINT_IN_TIME_FACT_SQL = f"""
 SELECT t.txn_id, t.consumer_id, t.txn_date, t.amount, v.version, v.country, v.segment
 FROM sb_txns t
-LEFT JOIN ({PROFILE_VERSIONS_SQL}) v ON v.consumer_id = t.consumer_id AND CAST(v.valid_from AS DATE) <= t.txn_date
+LEFT JOIN ({PROFILE_VERSIONS_SQL}) v
+    ON v.consumer_id = t.consumer_id AND CAST(v.valid_from AS DATE) <= t.txn_date
 QUALIFY row_number() OVER (PARTITION BY t.txn_id ORDER BY v.version DESC) = 1
 """

@@ -1,21 +1,19 @@
 """A fact stored by month, to which late and overlapping deliveries are added."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.frames import stack
+from starload.functions.frames import local_frame, stack
 from starload.functions.measures import count_total, money_total, month_of
 from starload.operators.merge import insert_missing
-from starload.retail.tables import TRANSACTION, RetailTables, start_of
-from starload.retail.typed_sql import month, total
+from starload.retail.tables import TRANSACTION, RetailTables
 from starload.storage.scratch import materialize
 from starload.storage.table import Layout, ParquetTable
-from starload.storage.warehouse import ParquetWarehouse, scratch_warehouse
+from starload.storage.warehouse import ParquetWarehouse
 
 
-def monthly_fact(warehouse: ParquetWarehouse, name: str = "STORE_TXN_FACT") -> ParquetTable:
+def monthly_fact(warehouse: ParquetWarehouse, name: str = "MONTHLY_TXN_FACT") -> ParquetTable:
+    """The fact table, with one partition for each business month."""
     return warehouse.table(name, Layout.by_month("txn_date", appendable=True))
 
 
@@ -24,44 +22,35 @@ def add_delivery(fact: ParquetTable, delivery: DataFrame) -> int:
 
     A transaction delivered again must keep its date; one that moves is a case for a change merge.
     """
-    return insert_missing(fact, delivery, ["txn_id"])
-
+    return insert_missing(fact, delivery.select(*TRANSACTION, "created_at"), ["txn_id"])
 
-def file_inventory(fact: ParquetTable) -> DataFrame:
-    """The rows and money in each of the fact's files."""
-    located = fact.read().select(month_of("txn_date").alias("month"), F.col("_metadata.file_path").alias("file"), "amount")
-    return located.groupBy("month", "file").agg(F.count("*").alias("row_count"), F.sum("amount").alias("revenue"))
 
-
-def compare_inventories(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per month: its earlier rows, the rows added, its revenue now, and whether its files differ."""
-    earlier = before.select("month", "file", F.col("row_count").alias("rows_before"))
-    files = stack([earlier, after]).groupBy("month", "file").agg(
+def add_delivery_with_report(fact: ParquetTable, delivery: DataFrame) -> DataFrame:
+    """Add a delivery; return each month's earlier and added rows, its revenue, and if its files changed."""
+    before = materialize(_file_inventory(fact))
+    add_delivery(fact, delivery)
+    both = stack([before.selectExpr("month", "file", "row_count AS rows_before"), _file_inventory(fact)])
+    files = both.groupBy("month", "file").agg(
         *(F.sum(name).alias(name) for name in ("rows_before", "row_count", "revenue")),
-        (F.count("*") == 1).alias("differs"),
+        (F.count("*") == 1).alias("added_or_gone"),
     )
     return files.groupBy("month").agg(
         count_total("rows_before").alias("rows_before"),
         (count_total("row_count") - count_total("rows_before")).alias("rows_added"),
         money_total("revenue").alias("revenue"),
-        F.bool_or("differs").alias("touched"),
+        F.bool_or("added_or_gone").alias("touched"),
     )
 
 
-def fact_partition_reload(
-    spark: SparkSession, data_dir: str, loaded_until: date = date(2024, 1, 1), delivered_from: date = date(2023, 12, 25)
-) -> DataFrame:
-    """Load the fact, add a delivery that overlaps it, and report what that did to each month."""
-    store = RetailTables(spark, data_dir).store().select(*TRANSACTION, "created_at")
-    fact = monthly_fact(scratch_warehouse(spark))
-    fact.replace(store.where(F.col("created_at") < start_of(loaded_until)))
-    before = materialize(file_inventory(fact))
-    add_delivery(fact, store.where(F.col("created_at") >= start_of(delivered_from)))
-    return compare_inventories(before, file_inventory(fact))
+def _file_inventory(fact: ParquetTable) -> DataFrame:
+    """The rows and money in each of the fact's files."""
+    if not fact.exists():
+        return local_frame(fact.spark, [], "month date, file string, row_count bigint, revenue decimal(28,2)")
+    file = F.col("_metadata.file_path").alias("file")
+    files = fact.read().groupBy(month_of("txn_date").alias("month"), file)
+    return files.agg(F.count("*").alias("row_count"), F.sum("amount").alias("revenue"))
 
 
-MONTHS_AFTER_DELIVERY_SQL = f"""
-SELECT {month("txn_date")} AS month, count(*) FILTER (created_at < '2024-01-01') AS rows_before,
-       count(*) - rows_before AS rows_added, {total("amount")} AS revenue, rows_added > 0 AS touched
-FROM sb_txns GROUP BY 1
-"""
+def monthly_fact_delivery(spark: SparkSession, data_dir: str, warehouse: ParquetWarehouse) -> DataFrame:
+    """Add the delivered store rows that the monthly fact lacks, and report what that did to each month."""
+    return add_delivery_with_report(monthly_fact(warehouse), RetailTables(spark, data_dir).store())

@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.measures import start_of
 from starload.models.logistic import LogisticModel
-from starload.retail.tables import RetailTables, start_of
+from starload.operators.joins import salted_join
+from starload.retail.tables import RetailTables
 from starload.storage.scratch import materialize_measured
 from starload.storage.warehouse import Warehouse, publish, scratch_warehouse
 
@@ -33,11 +35,14 @@ def decided_postings(ledger: DataFrame, store: DataFrame) -> DataFrame:
     """Each dated posting that was settled or charged back, once, with what is known of its sale."""
     postings = (
         ledger.where("posted_at IS NOT NULL AND status IN ('SETTLED', 'CHARGEBACK')")
-        .selectExpr("id AS posting_id", "txn_id", "merchant_id", "posted_at", "amount", "status = 'CHARGEBACK' AS chargeback")
+        .withColumn("chargeback", F.col("status") == "CHARGEBACK")
+        .selectExpr("id AS posting_id", "txn_id", "merchant_id", "posted_at", "amount", "chargeback")
         .distinct()
     )
-    sales = store.selectExpr("txn_id", "consumer_id IS NULL AS guest", "promo", "hour(created_at) AS sale_hour")
-    return postings.join(sales, "txn_id", "left").drop("txn_id")
+    sales = store.selectExpr(
+        "txn_id", "consumer_id IS NULL AS guest", "promo", "hour(created_at) AS sale_hour"
+    )
+    return salted_join(postings, sales, ["txn_id"], "left").drop("txn_id")
 
 
 def merchant_risks(training: DataFrame, base_rate: float) -> DataFrame:
@@ -57,7 +62,10 @@ def merchant_risks(training: DataFrame, base_rate: float) -> DataFrame:
 def chargeback_risk_model(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: date = date(2023, 10, 1)
 ) -> DataFrame:
-    """Learn from the postings before ``cutoff``; store the model and the ``score`` of each later one."""
+    """Learn which card payments end in a chargeback, and score the later ones.
+
+    Only postings before ``cutoff`` are learned from. The model and the scores are stored.
+    """
     warehouse = warehouse or scratch_warehouse(spark)
     tables = RetailTables(spark, data_dir)
     is_past = F.col("posted_at") < start_of(cutoff)
@@ -67,7 +75,8 @@ def chargeback_risk_model(
         base_rate=F.avg(F.when(is_past, F.col("chargeback").cast("int"))),
     )
     risks = merchant_risks(postings.where(is_past), measured["base_rate"] or 0.0)
-    postings = postings.join(publish(risks, "CHARGEBACK_MERCHANT_RISK", warehouse), ["merchant_id", "fold"], "left")
+    risks = publish(risks, "CHARGEBACK_MERCHANT_RISK", warehouse)
+    postings = salted_join(postings, risks, ["merchant_id", "fold"], "left")
     model = LogisticModel.fit(postings.where(is_past), FEATURES, "chargeback")
     warehouse.replace("CHARGEBACK_MODEL", model.to_frame(spark))
     scores = postings.where(~is_past).select("posting_id", "chargeback", model.probability.alias("score"))

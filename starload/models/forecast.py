@@ -26,15 +26,18 @@ _MIN_WEEKS = 4
 
 
 def daily_revenue(store: DataFrame) -> DataFrame:
-    dated = store.dropna(subset=["merchant_id", "txn_date", "amount"])
-    return dated.groupBy("merchant_id", "txn_date").agg(F.count("*").alias("txns"), F.sum("amount").alias("revenue"))
+    """Transactions and revenue of each merchant's days with trade."""
+    by_day = store.dropna(subset=["merchant_id", "txn_date", "amount"]).groupBy("merchant_id", "txn_date")
+    return by_day.agg(F.count("*").alias("txns"), F.sum("amount").alias("revenue"))
 
 
 def candidate_forecasts(daily: DataFrame, origin: date) -> DataFrame:
     """Per merchant and day from ``origin``: the ``actual`` revenue, and ``forecasts`` with each half-life."""
     history = daily.where(F.col("txn_date") < origin)
     revenue, weekday = F.col("revenue").cast("double"), F.weekday("txn_date")
-    takings = F.array(*(F.sum(F.when((weekday == day) & (revenue > 0), revenue).otherwise(0.0)) for day in _WEEKDAYS))
+    takings = F.array(
+        *(F.expr(f"sum(IF(weekday(txn_date) = {day} AND revenue > 0, revenue, 0D))") for day in _WEEKDAYS)
+    )
     overall = history.agg(takings.alias("takings"), F.sum("txns").alias("txns"))
     common = overall.select(*(_shrunk_share(F.lit(day), F.lit(1 / 7)) for day in _WEEKDAYS)).first()
 
@@ -47,7 +50,9 @@ def candidate_forecasts(daily: DataFrame, origin: date) -> DataFrame:
         return F.sum(revenue * F.pow(decay, weeks_ago)) * (1 - decay) / (1 - F.pow(decay, weeks))
 
     merchants = history.groupBy("merchant_id").agg(
-        F.array(*map(weekly_level, HALF_LIVES_IN_WEEKS)).alias("levels"), takings.alias("takings"), F.sum("txns").alias("txns")
+        F.array(*map(weekly_level, HALF_LIVES_IN_WEEKS)).alias("levels"),
+        takings.alias("takings"),
+        F.sum("txns").alias("txns"),
     )
     last_day = origin + timedelta(HORIZON_DAYS - 1)
     days = merchants.withColumn("txn_date", F.explode(F.sequence(F.lit(origin), F.lit(last_day))))
@@ -73,13 +78,15 @@ def forecast_revenue(store: DataFrame, origin: date) -> DataFrame:
     daily = materialize(daily_revenue(store))
     trial = candidate_forecasts(daily, origin - timedelta(HORIZON_DAYS))
     choices = range(len(HALF_LIVES_IN_WEEKS))
-    errors = trial.agg(*(F.sum((F.col("forecasts")[choice] - F.col("actual")) ** 2) for choice in choices)).first()
+    forecasts = F.col("forecasts")
+    errors = trial.agg(*(F.sum((forecasts[choice] - F.col("actual")) ** 2) for choice in choices)).first()
     best = min(reversed(choices), key=lambda choice: errors[choice] or 0.0)
-    return candidate_forecasts(daily, origin).withColumn("forecast", F.col("forecasts")[best]).drop("forecasts")
+    return candidate_forecasts(daily, origin).withColumn("forecast", forecasts[best]).drop("forecasts")
 
 
 def merchant_revenue_forecast(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, origin: date = date(2024, 1, 1)
 ) -> DataFrame:
     """Store four weeks of daily forecasts per merchant, beside the revenue that really came."""
-    return publish(forecast_revenue(RetailTables(spark, data_dir).store(), origin), "REVENUE_FORECAST", warehouse)
+    forecasts = forecast_revenue(RetailTables(spark, data_dir).store(), origin)
+    return publish(forecasts, "REVENUE_FORECAST", warehouse)

@@ -20,7 +20,9 @@ class LogisticModel:
     terms: list[tuple[str, str, float]]
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Mapping[str, str], label: str, ridge: float = 2.0) -> "LogisticModel":
+    def fit(
+        cls, examples: DataFrame, features: Mapping[str, str], label: str, ridge: float = 2.0
+    ) -> "LogisticModel":
         """Learn from all examples. The ``ridge`` penalty is a fixed amount, so it fades as they grow.
 
         Without examples of both outcomes, the model is just the smoothed base rate.
@@ -35,20 +37,23 @@ class LogisticModel:
             if not (positives and negatives):
                 return cls([("intercept", "1", math.log((positives + 1) / (negatives + 1)))])
             # With few features, Newton steps need far fewer passes over the data than gradient steps.
-            learner = GeneralizedLinearRegression(family="binomial", regParam=ridge / measured["rows"], tol=1e-4)
-            fitted = learner.fit(training)
+            penalty = ridge / measured["rows"]
+            fitted = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-4).fit(training)
         weighted = zip(features, features.values(), map(float, fitted.coefficients))
         return cls([("intercept", "1", fitted.intercept), *weighted])
 
     @classmethod
     def from_frame(cls, table: DataFrame) -> "LogisticModel":
+        """The model that a stored table of terms describes."""
         return cls([tuple(term) for term in table.collect()])
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The terms as a table, one row each."""
         return local_frame(spark, self.terms, "feature string, expression string, weight double")
 
     @property
     def probability(self) -> Column:
+        """The score of a row that has the columns which the features use."""
         log_odds = sum(weight * _number(expression) for _, expression, weight in self.terms)
         return 1 / (1 + F.exp(-log_odds))
 

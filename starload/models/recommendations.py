@@ -10,10 +10,11 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.frames import stack
+from starload.operators.joins import salted_join
 from starload.operators.latest import top_per_key
 from starload.retail.tables import RetailTables, purchases
 from starload.storage.scratch import materialize_measured
@@ -30,37 +31,42 @@ _SCORES_AT_ONCE = 2_000_000
 
 def recommend(history: DataFrame, products: DataFrame, places: int) -> DataFrame:
     """For each buyer in ``history``, the best ``places`` products that only others have bought."""
-    traits = products.select(F.col("id").alias("product_id"), *(F.xxhash64(trait).alias(trait) for trait in TRAITS))
+    traits = products.selectExpr("id AS product_id", *(f"xxhash64({trait}) AS {trait}" for trait in TRAITS))
     bought, measured = materialize_measured(
-        history.groupBy("consumer_id", "product_id").count().join(traits, "product_id"),
+        salted_join(history.groupBy("consumer_id", "product_id").count(), traits, ["product_id"]),
         purchases=F.sum("count"),
         products=F.approx_count_distinct("product_id"),
     )
-    offers = bought.groupBy("product_id", *TRAITS).agg((F.sum("count") / (measured["purchases"] or 1)).alias("share"))
-    for trait in TRAITS:
-        shares = bought.groupBy(trait).agg((F.sum("count") / (measured["purchases"] or 1)).alias(f"{trait}_share"))
-        offers = offers.join(shares, trait)
+    all_purchases = measured["purchases"] or 1
+    sold = bought.groupBy("product_id", *TRAITS).agg(F.sum("count").alias("sold"))
+    offers = sold.withColumn("share", F.col("sold") / all_purchases).withColumns(
+        {f"{trait}_share": F.sum("sold").over(Window.partitionBy(trait)) / all_purchases for trait in TRAITS}
+    )
 
     # A buyer has one entry per product, so no list is longer than the catalogue.
-    buyers = bought.groupBy("consumer_id").agg(F.collect_list(F.struct("product_id", "count", *TRAITS)).alias("bought"))
-    parts = measured["products"] // PRODUCTS_PER_PART + 1
-    part_of_product = F.pmod(F.hash("product_id"), F.lit(parts))
-    best = [_best_offers(buyers, offers.where(part_of_product == part).toArrow(), places) for part in range(parts)]
-    if parts == 1:
+    entries = F.collect_list(F.struct("product_id", "count", *TRAITS))
+    buyers = bought.groupBy("consumer_id").agg(entries.alias("bought"))
+    part_count = measured["products"] // PRODUCTS_PER_PART + 1
+    parts = (offers.where(f"pmod(hash(product_id), {part_count}) = {part}") for part in range(part_count))
+    best = [_best_offers(buyers, part.toArrow(), places) for part in parts]
+    if part_count == 1:
         return best[0]
     merged = top_per_key(stack(best).drop("place"), ["consumer_id"], [F.desc("score"), "product_id"], places)
     return merged.select(*best[0].columns)
 
 
 def _best_offers(buyers: DataFrame, offers: pa.Table, places: int) -> DataFrame:
+    """Score one part of the catalogue. The helpers are nested so that executors need only NumPy and Arrow."""
     offers = offers.sort_by("product_id")
-    shared = buyers.sparkSession.sparkContext.broadcast({name: offers[name].to_numpy() for name in offers.column_names})
+    columns = {name: offers[name].to_numpy() for name in offers.column_names}
+    shared = buyers.sparkSession.sparkContext.broadcast(columns)
     buyers_at_once = max(1, _SCORES_AT_ONCE // max(1, len(offers)))
 
     def tally(owner, values, weights, known, rows):
         """A matrix of each buyer's summed weights for each of the sorted ``known`` values."""
         column = np.searchsorted(known, values).clip(max=len(known) - 1)
-        sums = np.bincount(owner * len(known) + column, weights * (known[column] == values), rows * len(known))
+        is_known = known[column] == values
+        sums = np.bincount(owner * len(known) + column, weights * is_known, rows * len(known))
         return sums.reshape(rows, len(known))
 
     def best_for(batch: pa.RecordBatch, offer: dict) -> pa.RecordBatch:
@@ -73,7 +79,8 @@ def _best_offers(buyers: DataFrame, offers: pa.Table, places: int) -> DataFrame:
             values, of_product = np.unique(offer[trait], return_inverse=True)
             own = tally(owner, entries.field(trait).to_numpy(), counts, values, len(batch))[:, of_product]
             scores *= (own / offer[f"{trait}_share"] + prior) / (totals + prior)
-        scores[tally(owner, entries.field("product_id").to_numpy(), counts, offer["product_id"], len(batch)) > 0] = 0
+        owned = tally(owner, entries.field("product_id").to_numpy(), counts, offer["product_id"], len(batch))
+        scores[owned > 0] = 0
         best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
         buyer, place = np.nonzero(np.take_along_axis(scores, best, axis=1))
         product = best[buyer, place]
@@ -91,7 +98,9 @@ def _best_offers(buyers: DataFrame, offers: pa.Table, places: int) -> DataFrame:
             for start in range(0, len(batch) if len(shared.value["product_id"]) else 0, buyers_at_once):
                 yield best_for(batch.slice(start, buyers_at_once), shared.value)
 
-    return buyers.mapInArrow(score_partition, "consumer_id bigint, place int, product_id bigint, score double")
+    return buyers.mapInArrow(
+        score_partition, "consumer_id bigint, place int, product_id bigint, score double"
+    )
 
 
 def product_recommendations(

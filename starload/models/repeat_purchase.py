@@ -54,10 +54,14 @@ def buying_histories(store: DataFrame, cutoff: date) -> DataFrame:
 def repeat_purchase_model(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: date = date(2023, 11, 1)
 ) -> DataFrame:
-    """Store the model and every store buyer's ``score``, beside what really happened in ``bought``."""
+    """Learn which store buyers will buy again in the three months from ``cutoff``, and score them all.
+
+    Stores the model and each buyer's ``score``, beside what really happened in ``bought``.
+    """
     warehouse = warehouse or scratch_warehouse(spark)
     histories = materialize(buying_histories(RetailTables(spark, data_dir).store(), cutoff))
     model = LogisticModel.fit(histories.where("periods_back > 0"), FEATURES, "bought")
     warehouse.replace("REPEAT_PURCHASE_MODEL", model.to_frame(spark))
-    scores = histories.where("periods_back = 0").select("consumer_id", "bought", model.probability.alias("score"))
+    at_cutoff = histories.where("periods_back = 0")
+    scores = at_cutoff.select("consumer_id", "bought", model.probability.alias("score"))
     return publish(scores, "REPEAT_PURCHASE_SCORES", warehouse)

@@ -1,30 +1,34 @@
 """Segments of buyers, by how their spending divides among product categories."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.measures import money_total
+from starload.operators.joins import salted_join
 from starload.retail.tables import RetailTables
+from starload.session import concurrently
 from starload.storage.scratch import materialize_measured
 from starload.storage.warehouse import Warehouse, publish, scratch_warehouse
 
 # One start of k-means can settle far from the best split, so the best of several is kept.
 _STARTS = 4
 
+_SQUARED_DISTANCE = "aggregate(zip_with(shares, mean_shares, (a, b) -> pow(a - b, 2)), 0D, (a, b) -> a + b)"
+
 
 def spending_profiles(store: DataFrame, categories: DataFrame, names: list[str]) -> DataFrame:
     """Each buyer's ``spend``, and its ``shares`` for the categories ``names``."""
+    sales = store.select("consumer_id", "product_id", "amount").dropna().where("amount > 0")
     spent = (
-        store.where("consumer_id IS NOT NULL AND amount > 0")
-        .join(categories.dropna(), "product_id")
+        salted_join(sales, categories.dropna(), ["product_id"])
         .groupBy("consumer_id", "category")
         .agg(F.sum("amount").alias("amount"))
     )
+    # A buyer's map has one entry per category at most.
     amounts = F.map_from_entries(F.collect_list(F.struct("category", F.col("amount").cast("double"))))
     buyers = spent.groupBy("consumer_id").agg(money_total("amount").alias("spend"), amounts.alias("amounts"))
     shares = (F.coalesce(F.col("amounts")[name], F.lit(0.0)) / F.col("spend") for name in names)
@@ -37,29 +41,31 @@ def with_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     if not measured["rows"]:
         return profiles.withColumn("cluster_no", F.lit(1))
     points = profiles.withColumn("features", array_to_vector(F.col("shares")))
-
-    @inheritable_thread_target(profiles.sparkSession)
-    def fit(seed: int):
-        return KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3).fit(points)
-
-    with ThreadPoolExecutor(_STARTS) as pool:
-        best = min(pool.map(fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
+    starts = [KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3) for seed in range(_STARTS)]
+    models = concurrently(profiles.sparkSession, [partial(start.fit, points) for start in starts])
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*profiles.columns, (F.col("prediction") + 1).alias("cluster_no"))
 
 
 def consumer_spend_clusters(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, clusters: int = 6
 ) -> DataFrame:
-    """Store the segments' mean profiles, and each buyer's segment and squared distance from its mean."""
+    """Group store buyers into segments by how their spending divides among product categories.
+
+    Stores the segments' mean profiles, and each buyer's segment and squared distance from its mean.
+    """
     warehouse = warehouse or scratch_warehouse(spark)
     tables = RetailTables(spark, data_dir)
-    names = sorted(row.category for row in tables.categories().select("category").dropna().distinct().collect())
-    assigned = with_clusters(spending_profiles(tables.store(), tables.categories(), names), clusters)
+    categories = tables.categories()
+    names = sorted(row.category for row in categories.select("category").dropna().distinct().collect())
+    assigned = with_clusters(spending_profiles(tables.store(), categories, names), clusters)
+    mean_shares = F.array(*(F.avg(F.col("shares")[place]) for place in range(len(names))))
     means = assigned.groupBy("cluster_no").agg(
         F.count("*").alias("consumers"),
         F.lit(names).cast("array<string>").alias("categories"),
-        F.array(*(F.avg(F.col("shares")[place]) for place in range(len(names)))).cast("array<double>").alias("mean_shares"),
+        mean_shares.cast("array<double>").alias("mean_shares"),
     )
-    distance = F.expr("aggregate(zip_with(shares, mean_shares, (a, b) -> (a - b) * (a - b)), 0D, (sum, x) -> sum + x)")
-    members = assigned.join(publish(means, "SPEND_CLUSTER_MEANS", warehouse), "cluster_no")
-    return publish(members.select("consumer_id", "spend", "cluster_no", distance.alias("distance")), "SPEND_CLUSTERS", warehouse)
+    # There is one mean per cluster, however many buyers there are.
+    members = assigned.join(F.broadcast(publish(means, "SPEND_CLUSTER_MEANS", warehouse)), "cluster_no")
+    result = members.selectExpr("consumer_id", "spend", "cluster_no", f"{_SQUARED_DISTANCE} AS distance")
+    return publish(result, "SPEND_CLUSTERS", warehouse)

@@ -13,15 +13,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.joins import salted_join
 from starload.operators.latest import top_per_key
+from starload.session import shuffle_partitions
 from starload.storage.scratch import materialize, materialize_measured
 
 LONG_BASKET = 256
 
 
 class PairCounts(NamedTuple):
+    """The number of ``baskets``, and the ``pairs`` of ``item_a`` < ``item_b``.
+
+    A pair has the number of baskets that hold both items (``together``) and each (``with_a``, ``with_b``).
+    """
+
     pairs: DataFrame
-    """``item_a`` < ``item_b``, with the baskets holding both (``together``) and each (``with_a``, ``with_b``)."""
     baskets: int
 
 
@@ -32,10 +38,10 @@ def frequent_pairs(rows: DataFrame, min_baskets: int) -> PairCounts:
         counts = _count(_pairs_in_place(rows))
     else:
         long_sizes = sizes.where(F.col("count") > LONG_BASKET)
-        long_items = materialize(rows.join(long_sizes, "basket").distinct())
+        long_items = materialize(salted_join(rows, long_sizes, ["basket"]).distinct())
         passive = top_per_key(long_items, ["item"], [F.desc("count"), "basket"], min_baskets - 1)
         proposing = long_items.join(passive, ["basket", "item"], "left_anti").select("basket", "item")
-        short_pairs = _pairs_in_place(rows.join(long_sizes, "basket", "left_anti"))
+        short_pairs = _pairs_in_place(salted_join(rows, long_sizes, ["basket"], "left_anti"))
         proposed = materialize(_count(short_pairs.union(_pairs_by_tile(materialize(proposing)))))
         counts = _count(proposed.union(_confirmations(proposed, passive, long_items)))
 
@@ -63,9 +69,10 @@ def _pairs_in_place(rows: DataFrame) -> DataFrame:
 
 
 def _pairs_by_tile(items: DataFrame) -> DataFrame:
+    """Pairs of long baskets. A basket is dealt into strips, and a tile pairs one strip with another."""
     strip_counts = items.groupBy("basket").agg(F.ceil(F.count("*") / LONG_BASKET).alias("strips"))
     strips = (
-        items.join(strip_counts, "basket")
+        salted_join(items, strip_counts, ["basket"])
         .groupBy("basket", "strips", F.pmod(F.xxhash64("item"), F.col("strips")).alias("strip"))
         .agg(F.collect_list("item").alias("items"))
     )
@@ -73,7 +80,7 @@ def _pairs_by_tile(items: DataFrame) -> DataFrame:
     return (
         strips.withColumn("other", F.explode(F.sequence("strip", F.col("strips") - 1)))
         .join(others, ["basket", "other"])
-        .repartition(items.sparkSession.sparkContext.defaultParallelism, "basket", "strip", "other")
+        .repartition(shuffle_partitions(items.sparkSession), "basket", "strip", "other")
         .withColumn("x", F.explode("items"))
         .withColumn("y", F.explode("other_items"))
         .where("strip < other OR x <= y")

@@ -6,6 +6,7 @@ They run until they are done, however deep the graph is, and loops are harmless.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.joins import salted_join
 from starload.storage.scratch import materialize, materialize_measured
 
 _JUMPS_PER_PASS = 3
@@ -19,29 +20,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     "In-database connected component analysis", 2020). A node linked only to itself is left out.
     """
     merges = []
-    while True:
-        edges = _distinct_edges(links if merges else materialize(links))
-        leaders = _leaders(edges, seed=len(merges))
-        merged, measured = materialize_measured(
-            edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b"),
-            remaining=F.count_if(F.expr("new_a <> new_b")),
-        )
-        merges.append(merged.selectExpr("stack(2, a, new_a, b, new_b) AS (node, leader)").distinct())
-        if not measured["remaining"]:
-            break
-        links = merged.select("new_a", "new_b")
+    edges, remaining = _distinct_edges(links)
+    while remaining or not merges:
+        leaders = materialize(_leaders(edges, seed=len(merges)))
+        merges.append(leaders)
+        for end in ("a", "b"):
+            edges = salted_join(edges, leaders.toDF(end, f"new_{end}"), [end])
+        edges, remaining = _distinct_edges(edges.select("new_a", "new_b"))
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        followed = earlier.join(labels.toDF("leader", "final"), "leader", "left")
-        labels = followed.select("node", F.coalesce("final", "leader").alias("leader"))
-    labels = materialize(labels)
+        followed = salted_join(earlier, labels.toDF("leader", "final"), ["leader"], "left")
+        labels = materialize(followed.selectExpr("node", "coalesce(final, leader) AS leader"))
     components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return labels.join(components, "leader").drop("leader")
+    return salted_join(labels, components, ["leader"]).drop("leader")
 
 
-def _distinct_edges(links: DataFrame) -> DataFrame:
-    return links.toDF("x", "y").where("x <> y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
+def _distinct_edges(links: DataFrame) -> tuple[DataFrame, int]:
+    """Each link between two different nodes once, as ``a`` < ``b``, and the number of them."""
+    edges = links.toDF("x", "y").where("x <> y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
+    edges, measured = materialize_measured(edges.distinct())
+    return edges, measured["rows"]
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -71,8 +70,12 @@ def trace_roots(parents: DataFrame) -> DataFrame:
         shortcuts = state.drop("parent").toDF("ancestor", "further", "further_steps", "further_rooted")
         moving = state.where("NOT rooted")
         for _ in range(_JUMPS_PER_PASS):
-            moving = moving.join(shortcuts, "ancestor").selectExpr(
-                "node", "parent", "further AS ancestor", "steps + further_steps AS steps", "further_rooted AS rooted"
+            moving = salted_join(moving, shortcuts, ["ancestor"]).selectExpr(
+                "node",
+                "parent",
+                "further AS ancestor",
+                "steps + further_steps AS steps",
+                "further_rooted AS rooted",
             )
         state, measured = materialize_measured(
             state.where("rooted").union(moving), deepest=F.max(F.when(F.col("rooted"), F.col("steps")))
@@ -81,19 +84,22 @@ def trace_roots(parents: DataFrame) -> DataFrame:
         # All depths below the reach are known now. If the last of them is empty, nothing lies deeper.
         if measured["deepest"] != reach - 1:
             return state.selectExpr(
-                "node", "parent", "IF(rooted, ancestor, NULL) AS root", "CAST(IF(rooted, steps, NULL) AS INT) AS depth"
+                "node",
+                "parent",
+                "IF(rooted, ancestor, NULL) AS root",
+                "CAST(IF(rooted, steps, NULL) AS INT) AS depth",
             )
 
 
 def ancestry(parents: DataFrame) -> DataFrame:
     """Each ``node`` paired once with every ``ancestor``, itself included. Unknown parents end a path."""
     nodes = parents.select("node")
-    links = parents.join(nodes.toDF("parent"), "parent", "left_semi")
+    links = salted_join(parents, nodes.toDF("parent"), ["parent"], "left_semi")
     selves = nodes.selectExpr("node", "node AS ancestor", "0 AS steps")
     pairs, reach = selves.union(links.select("node", "parent", F.lit(1))), 1
     while True:
         frontier = pairs.where(F.col("steps") == reach).select("node", F.col("ancestor").alias("via"))
-        further = frontier.join(pairs.toDF("via", "ancestor", "steps"), "via")
+        further = salted_join(frontier, pairs.toDF("via", "ancestor", "steps"), ["via"])
         pairs, measured = materialize_measured(
             pairs.union(further.select("node", "ancestor", F.col("steps") + reach))
             .groupBy("node", "ancestor")

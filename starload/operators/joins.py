@@ -1,11 +1,62 @@
-"""Joins."""
+"""Joins that a hot key cannot overload."""
 
 from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starload.functions.text import quoted
+from starload.jvm import is_broadcast_size
+from starload.session import shuffle_partitions
+
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+
+HOT_KEY_SAMPLE = 0.01
+# A key that is sampled less often than this has too few rows to hold up a task.
+MIN_HOT_SAMPLES = 10
+
+_HASHABLE_TYPES = (T.NumericType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: JoinType = "inner") -> DataFrame:
+    """``rows.join(table, key, how)``, where one key (or null) may hold much of ``rows`` but not of ``table``.
+
+    A table within the session's broadcast threshold is left for Spark to broadcast. Otherwise a sample
+    finds the keys with more than one task's share of the rows. Their rows are spread over all tasks,
+    and the table's rows for them are copied to each. The sample never affects the result.
+
+    Adaptive execution cannot be relied on for this. It splits no join that has an aggregate as one
+    side or whose partitioning is used again, and above 2,000 partitions it sees only average sizes.
+    """
+    key = list(key)
+    if is_broadcast_size(table) or (how == "inner" and is_broadcast_size(rows)):
+        return rows.join(table, key, how)
+    tasks = shuffle_partitions(rows.sparkSession)
+    fingerprint = F.xxhash64(*map(quoted, key))
+    # Equal values of different types have different fingerprints, so such keys are not salted.
+    same_types = all(rows.schema[name].dataType == table.schema[name].dataType for name in key)
+    hot = _hot_values(rows, fingerprint, tasks) if same_types else []
+    if not hot:
+        return rows.join(table, key, how)
+
+    # The salt doesn't depend on row order, so a task that is run again sends each row to the same place.
+    content = (quoted(field.name) for field in rows.schema if isinstance(field.dataType, _HASHABLE_TYPES))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *content), F.lit(tasks))
+    is_hot = fingerprint.isin(hot)
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    last_salt = F.when(is_hot, tasks - 1).otherwise(0)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
+    """The values, fewer than ``tasks``, that each have more than one task's share of a sample."""
+    counts = rows.select(value.alias("value")).sample(HOT_KEY_SAMPLE, seed=0).rollup("value").count()
+    commonest = dict(counts.orderBy(F.desc("count"), "value").take(tasks))
+    fair_share = commonest.pop(None, 0) / tasks
+    return [found for found, count in commonest.items() if count > max(fair_share, MIN_HOT_SAMPLES)]
 
 
 def join_without_ids(
@@ -13,39 +64,42 @@ def join_without_ids(
 ) -> DataFrame:
     """Inner join on two keys, dropping every column named ``id`` in any letter case, key or not.
 
-    Null keys match nothing and repeated keys multiply. A table can be joined to itself. ``suffix``
-    is added to the right side's names that the left side has too, so that the result can be stored.
-    There is no hint: Spark broadcasts a side that it finds small and otherwise splits hot keys.
+    Null keys match nothing and repeated keys multiply; the side with hot keys belongs on the left.
+    A table can be joined to itself. ``suffix`` is added to the right side's names that the left side
+    has too, so that the result can be stored.
     """
+    left_names = [name for name in left.columns if name.lower() != "id"]
+    right_names = [name for name in right.columns if name.lower() != "id"]
+
+    def keyed(side: DataFrame, key: str, names: list[str], prefix: str) -> DataFrame:
+        columns = (f"{quoted(name)} AS {quoted(prefix + name)}" for name in names)
+        return side.selectExpr(f"{quoted(key)} AS join_key", *columns)
 
-    def side(alias: str, name: str):
-        return F.col(f"{alias}.{quoted(name)}")
-
-    taken = {name.lower() for name in left.columns}
-    joined = left.alias("l").join(right.alias("r"), side("l", left_key) == side("r", right_key))
-    return joined.select(
-        *(side("l", name) for name in left.columns if name.lower() != "id"),
-        *(
-            side("r", name).alias(name + suffix if name.lower() in taken else name)
-            for name in right.columns
-            if name.lower() != "id"
-        ),
+    joined = salted_join(
+        keyed(left, left_key, left_names, "left_"),
+        keyed(right, right_key, right_names, "right_"),
+        ["join_key"],
     )
+    taken = {name.lower() for name in left_names}
+    right_names = [name + suffix if name.lower() in taken else name for name in right_names]
+    return joined.drop("join_key").toDF(*left_names, *right_names)
 
 
 def having_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``. Null is a key value like any other."""
-    return _filter_by_key(rows, others, key, "left_semi")
+    """The rows, one per key, whose key occurs in ``others``. Null is a key value like any other."""
+    # Under a semi-join Spark would drop the distinct, and shuffle every repeat of a hot key.
+    return _match_keys(rows, others.select(*key).distinct(), key, "inner")
 
 
 def lacking_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``. Null is a key value like any other."""
-    return _filter_by_key(rows, others, key, "left_anti")
+    """The rows whose key does not occur in ``others``. Keys, null included, are unique on both sides."""
+    return _match_keys(rows, others.select(*key), key, "left_anti")
 
 
-def _filter_by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key))
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
+def _match_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: JoinType) -> DataFrame:
+    other_names = [f"_other_{name}" for name in key]
+    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in zip(key, other_names)]
+    return rows.join(keys.toDF(*other_names), same_key, how).drop(*other_names)
 
 
 def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -54,4 +108,5 @@ def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str], values: Seq
     A side that lacks the key is null. Structs compare field by field, with null equal to null.
     """
     before = old.select(*key, F.struct(*values).alias("old"))
-    return before.join(new.select(*key, F.struct(*values).alias("new")), list(key), "full")
+    after = new.select(*key, F.struct(*values).alias("new"))
+    return before.join(after, list(key), "full")

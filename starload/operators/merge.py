@@ -4,7 +4,7 @@ A key must always fall in the same partition. Each operation can be repeated wit
 what makes a stopped job or a replayed stream batch safe.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,9 @@ from starload.storage.table import ParquetTable
 
 
 def with_stored(table: ParquetTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``stored``: a struct of the table's row with the same key, or null.
+    """Add ``stored`` to one row per key: a struct of the table's row with the same key, or null.
 
-    The table is first narrowed by a semi-join, which needs no shuffle of it while ``rows`` are few.
+    The table is first narrowed to those keys, which needs no shuffle of it while ``rows`` are few.
     """
     if not table.exists():
         return rows.withColumn("stored", F.lit(None).cast(rows.schema.toNullable()))
@@ -34,18 +34,32 @@ def upsert(table: ParquetTable, rows: DataFrame, key: Sequence[str], remove: Col
     with scratch_scope(table.spark):
         # Written down first, so that random keys are settled before the rows are shuffled into place.
         rows, measured = materialize_measured(rows, partitions=F.collect_set(table.layout.partition))
-        kept = rows if remove is None else rows.where(~remove)
-        if not table.exists():
-            table.replace(kept)
-        elif measured["rows"]:
-            partitions = set(measured["partitions"])
-            others = lacking_key(table.read(partitions), rows, key)
-            table.rewrite(others.union(kept.select(*others.columns)), partitions)
+        upsert_stored(table, rows, key, remove, set(measured["partitions"]))
     return measured["rows"]
 
 
+def upsert_stored(
+    table: ParquetTable,
+    rows: DataFrame,
+    key: Sequence[str],
+    remove: Column | None = None,
+    partitions: Collection[str] | None = None,
+) -> None:
+    """``upsert`` for rows that come straight from storage, and so are the same each time they are read."""
+    kept = rows if remove is None else rows.where(~remove)
+    if not table.exists():
+        table.replace(kept)
+        return
+    if partitions is None:
+        partitions = table.partitions_of(rows)
+    if partitions:
+        others = lacking_key(table.read(partitions), rows, key)
+        table.rewrite(others.unionByName(kept), partitions)
+
+
 def insert_missing(table: ParquetTable, rows: DataFrame, key: Sequence[str]) -> int:
     """Append one row for each key that the table lacks, and return their number. No file is rewritten."""
+    new_rows = rows.dropDuplicates(list(key))
     if table.exists():
-        rows = lacking_key(rows, table.read(table.partitions_of(rows)), key)
-    return table.append(rows.dropDuplicates(list(key)))
+        new_rows = lacking_key(new_rows, table.read(table.partitions_of(rows)), key)
+    return table.append(new_rows)

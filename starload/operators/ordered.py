@@ -12,10 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starload.session import shuffle_partitions
 from starload.storage.scratch import materialize_measured
 
-MIN_CHUNK_ROWS = 100_000
+# Cutting a group finer than this would cost more than it saves.
+MIN_CHUNK_ROWS = 5_000
 MAX_CHUNKS = 32_768
+_CHUNKS_PER_TASK = 4
 _SAMPLES_PER_CHUNK = 16
 
 
@@ -79,16 +82,19 @@ class OrderedGroups:
     """Rows grouped by ``key`` and ascending in ``order``, which should be unique within a group.
 
     The cuts are drawn from ``rows`` and can be used on any frame with the same key and order columns.
-    Null is a key value like any other. Without a key, all rows are one group.
+    Null is a key value like any other. Without a key, all rows are one group. A caller that knows the
+    ``row_count`` saves a scan by giving it.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, key: Sequence[str], order: Sequence[str], row_count: int | None = None
+    ):
         self._order = list(order)
         self._position = F.struct(*order)
         # Without a key the group is always 0, but not as a literal, which Spark cannot join on.
         self._key = [F.col(name) for name in key] or [F.pmod(F.hash(*order), F.lit(1))]
         self._group = F.struct(*self._key)
-        self._cuts, self._most_cuts = self._find_cuts(rows)
+        self._cuts, self._most_cuts = self._find_cuts(rows, rows.count() if row_count is None else row_count)
 
     def calculate(self, rows: DataFrame, **calculations: Calculation) -> DataFrame:
         """Add a column for each calculation."""
@@ -101,19 +107,21 @@ class OrderedGroups:
         same_chunk = (self._group == F.col("_group")) & (F.col("_chunk") == F.col("_carry_to"))
         # Only groups that were cut have summaries, so there are at most two for each cut.
         joined = local.join(F.broadcast(self._carries(rows, calculations)), same_chunk, "left")
-        return joined.select(
-            *rows.columns,
-            *(each.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, each in calculations.items()),
+        results = (
+            each.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
+            for name, each in calculations.items()
         )
+        return joined.select(*rows.columns, *results)
 
-    def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
+    def _find_cuts(self, rows: DataFrame, total: int) -> tuple[DataFrame | None, int]:
         """Each large group's sorted cut positions, and the length of the longest such list."""
-        total = rows.count()
-        chunk_rows = max(MIN_CHUNK_ROWS, total // MAX_CHUNKS)
+        chunks = min(_CHUNKS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_CHUNKS)
+        chunk_rows = max(MIN_CHUNK_ROWS, total // chunks)
         if total <= chunk_rows:
             return None, 0
         step = min(_SAMPLES_PER_CHUNK, chunk_rows)
-        sample = rows.select(self._group.alias("_group"), self._position.alias("cut")).sample(step / chunk_rows, seed=0)
+        positions = rows.select(self._group.alias("_group"), self._position.alias("cut"))
+        sample = positions.sample(step / chunk_rows, seed=0)
         nth = F.row_number().over(Window.partitionBy("_group").orderBy("cut"))
         cuts, measured = materialize_measured(
             sample.withColumn("nth", nth)
@@ -143,11 +151,10 @@ class OrderedGroups:
             .agg(*(each.summary(self._position).alias(name) for name, each in calculations.items()))
         )
         across = Window.partitionBy("_group").orderBy("_chunk")
-        return summaries.select(
-            "_group",
-            F.col("_chunk").alias("_carry_to"),
-            *(each.carry(F.col(name), across).alias(f"_carried_{name}") for name, each in calculations.items()),
+        carried = (
+            each.carry(F.col(name), across).alias(f"_carried_{name}") for name, each in calculations.items()
         )
+        return summaries.select("_group", F.col("_chunk").alias("_carry_to"), *carried)
 
 
 def as_of_join(

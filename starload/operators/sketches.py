@@ -28,7 +28,10 @@ def quantiles(rows: DataFrame, key: Sequence[str], value: Column, shares: Sequen
     parts = (
         rows.select(*key, value.cast("bigint").alias("value"), _merger())
         .groupBy(*key, "_merger")
-        .agg(F.count("value").alias("count"), F.kll_sketch_agg_bigint("value", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .agg(
+            F.count("value").alias("count"),
+            F.kll_sketch_agg_bigint("value", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
     sketch = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
     found = F.when(F.sum("count") > 0, F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(shares))))
@@ -45,7 +48,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         raise ValueError(f"shares of {3 * _COUNT_ERROR} or less are within the sketch's error")
     threshold = share - _COUNT_ERROR
     most = int(1 / (threshold - _COUNT_ERROR)) + 2
-    sketches = (F.expr(f"approx_top_k_accumulate({quoted(name)}, {_TRACKED_VALUES})").alias(name) for name in columns)
+    sketches = (
+        F.expr(f"approx_top_k_accumulate({quoted(name)}, {_TRACKED_VALUES})").alias(name) for name in columns
+    )
     parts = rows.select("*", _merger()).groupBy("_merger").agg(F.count("*").alias("_count"), *sketches)
     tops = (
         F.struct(

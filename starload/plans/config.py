@@ -15,7 +15,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from starload.plans.plan import LoadPlan, PlanError
+from starload.plans.plan import LoadPlan
+from starload.plans.runs import PlanError
 from starload.plans.sources import SOURCE_KINDS, Source
 from starload.plans.targets import Target
 from starload.sources.database import Database, RangeSplit
@@ -28,7 +29,7 @@ WAREHOUSE_KINDS: dict[str, type[Warehouse]] = {
     "database": DatabaseWarehouse,
 }
 
-_SECTIONS = {"staging", "warehouse", "sources", "targets"}
+_SECTIONS = {"run", "staging", "warehouse", "sources", "targets", "scan"}
 _VARIABLE = re.compile(r"\$\{(\w+)\}")
 
 
@@ -51,13 +52,24 @@ def build_plan(spark: SparkSession, config: Mapping[str, Any]) -> LoadPlan:
     with _explained("configuration"):
         if unknown := config.keys() - _SECTIONS:
             raise ValueError(f"unknown sections {sorted(unknown)}")
-        config = _expanded(config)
-        with _explained("staging"):
-            staging = StagingArea(spark, **config.get("staging", {}))
-        warehouse = _warehouse(spark, config["warehouse"]) if "warehouse" in config else None
+        staging = build_staging(spark, config.get("staging", {}))
+        warehouse = build_warehouse(spark, config["warehouse"]) if "warehouse" in config else None
         sources = [_source(settings) for settings in config.get("sources", ())]
         targets = [_target(settings) for settings in config.get("targets", ())]
-        return LoadPlan(staging, warehouse, sources, targets)
+        return LoadPlan(staging, warehouse, sources, targets, **config.get("run", {}))
+
+
+def build_staging(spark: SparkSession, settings: Mapping[str, Any]) -> StagingArea:
+    """The staging area that a ``staging`` section describes."""
+    with _explained("staging"):
+        return StagingArea(spark, **_expanded(settings))
+
+
+def build_warehouse(spark: SparkSession, settings: Mapping[str, Any]) -> Warehouse:
+    """The warehouse that a ``warehouse`` section describes."""
+    with _explained("warehouse"):
+        kind, arguments = _kind_and_arguments(WAREHOUSE_KINDS, settings)
+        return kind(spark, **arguments)
 
 
 def _source(settings: Mapping[str, Any]) -> Source:
@@ -68,17 +80,11 @@ def _source(settings: Mapping[str, Any]) -> Source:
 
 def _target(settings: Mapping[str, Any]) -> Target:
     with _explained(f"target {settings.get('name')}"):
-        return Target(**settings)
-
-
-def _warehouse(spark: SparkSession, settings: Mapping[str, Any]) -> Warehouse:
-    with _explained("warehouse"):
-        kind, arguments = _kind_and_arguments(WAREHOUSE_KINDS, settings)
-        return kind(spark, **arguments)
+        return Target(**_expanded(settings))
 
 
 def _kind_and_arguments(kinds: Mapping[str, type], settings: Mapping[str, Any]) -> tuple[type, dict]:
-    arguments = dict(settings)
+    arguments = _expanded(settings)
     kind = arguments.pop("kind", None)
     if kind not in kinds:
         raise ValueError(f"unknown kind {kind!r}; choose from {', '.join(kinds)}")

@@ -7,29 +7,32 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.errors import ParseException
+from pyspark.sql import DataFrame
 
-from starload.plans.runs import Load, RunReport, Written, run_loads
+from starload.plans.runs import Load, PlanError, RunReport, Written, run_loads
 from starload.plans.sources import Source
 from starload.plans.targets import Target
 from starload.storage.files import checked_name
+from starload.storage.increments import IncrementalExtract
 from starload.storage.staging import StagingArea, stamp
 from starload.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-class PlanError(ValueError):
-    """The plan cannot be run as it stands. Nothing has been written."""
-
-
 @dataclass(frozen=True)
 class LoadPlan:
-    """Sources to stage and targets to load, each in list order. Names and order are checked on creation."""
+    """Sources to stage and targets to load, each in list order. Names and order are checked on creation.
+
+    With ``concurrent_sources`` the sources are staged side by side, so that a database extract over a
+    few connections doesn't keep the cluster waiting. If one fails, the others are still completed.
+    """
 
     staging: StagingArea
     warehouse: Warehouse | None = None
     sources: Sequence[Source] = ()
     targets: Sequence[Target] = ()
+    concurrent_sources: bool = False
 
     def __post_init__(self):
         for source in self.sources:
@@ -60,43 +63,77 @@ class LoadPlan:
             except ParseException as error:
                 raise PlanError(f"target {target.name}: {error}") from error
 
-    def ingest(self, load_date: date | None = None, run_id: str | None = None, preview: bool = False) -> RunReport:
+    def ingest(
+        self, load_date: date | None = None, run_id: str | None = None, preview: bool = False
+    ) -> RunReport:
         """Read every source, stamp it with the load date (today by default) and stage it uncleaned."""
-        return run_loads(self.staging, [*map(self._source_load, self.sources)], load_date, run_id, preview)
+        return run_loads(self.staging, self._source_loads(), load_date, run_id, preview)
 
     def refresh_mart(
         self, load_date: date | None = None, run_id: str | None = None, preview: bool = False
     ) -> RunReport:
         """Rebuild every target from the staged datasets and the tables stored before it."""
         self.check(after_ingest=False)
-        return run_loads(self.staging, [*map(self._target_load, self.targets)], load_date, run_id, preview)
+        return run_loads(self.staging, self._target_loads(), load_date, run_id, preview)
 
-    def run(self, load_date: date | None = None, run_id: str | None = None, preview: bool = False) -> RunReport:
+    def run(
+        self, load_date: date | None = None, run_id: str | None = None, preview: bool = False
+    ) -> RunReport:
         """Ingest and then, if every source was staged, refresh the mart."""
         self.check()
-        loads = [*map(self._source_load, self.sources), *map(self._target_load, self.targets)]
+        loads = self._source_loads() + self._target_loads()
         return run_loads(self.staging, loads, load_date, run_id, preview)
 
-    def _source_load(self, source: Source) -> Load:
-        def write(load_date: date) -> Written:
-            rows, rejected = source.extract(self.staging.spark)
-            rejected_count = 0
-            if rejected is not None:
-                report = self.staging.rejected_files(source.name)
-                rejected_count = report.replace(rejected)
-                if rejected_count:
-                    log.warning("%s: %d files rejected, listed in %s", source.name, rejected_count, report.path)
-            row_count = self.staging.stage(source.name, rows, load_date)
-            return Written.of(stamp(rows, load_date), row_count, rejected_count)
-
-        return Load(source.name, "staging", write, lambda load_date: self.staging.read(source.name, load_date))
-
-    def _target_load(self, target: Target) -> Load:
-        def write(load_date: date) -> Written:
-            rows = target.rows(self.staging, self.warehouse, load_date)
-            return Written.of(rows, self.warehouse.replace(target.destination, rows, target.partition_by))
-
-        return Load(target.name, "warehouse", write, lambda _: self.warehouse.read(target.destination))
+    def _source_loads(self) -> list[list[Load]]:
+        loads = [_SourceLoad(source, self.staging) for source in self.sources]
+        return [loads] if self.concurrent_sources else [[load] for load in loads]
+
+    def _target_loads(self) -> list[list[Load]]:
+        return [[_TargetLoad(target, self.staging, self.warehouse)] for target in self.targets]
+
+
+class _SourceLoad(Load):
+    layer = "staging"
+
+    def __init__(self, source: Source, staging: StagingArea):
+        self.name = source.name
+        self.source = source
+        self.staging = staging
+
+    def write(self, load_date: date) -> Written:
+        rows, rejected = self.source.extract(self.staging.spark)
+        rejected_count = 0
+        if rejected is not None:
+            report = self.staging.rejected_files(self.name)
+            if rejected_count := report.replace(rejected):
+                log.warning("%s: %d files rejected, listed in %s", self.name, rejected_count, report.path)
+        if self.source.incremental_on:
+            extract = IncrementalExtract(self.staging, self.name, self.source.incremental_on)
+            row_count = extract.run(rows, load_date)
+        else:
+            row_count = self.staging.stage(self.name, rows, load_date)
+        return Written.of(stamp(rows, load_date), row_count, rejected_count)
+
+    def read(self, load_date: date) -> DataFrame:
+        return self.staging.read(self.name, load_date)
+
+
+class _TargetLoad(Load):
+    layer = "warehouse"
+
+    def __init__(self, target: Target, staging: StagingArea, warehouse: Warehouse):
+        self.name = target.name
+        self.target = target
+        self.staging = staging
+        self.warehouse = warehouse
+
+    def write(self, load_date: date) -> Written:
+        rows = self.target.rows(self.staging, self.warehouse, load_date)
+        row_count = self.warehouse.replace(self.target.destination, rows, self.target.partition_by)
+        return Written.of(rows, row_count)
+
+    def read(self, load_date: date) -> DataFrame:
+        return self.warehouse.read(self.target.destination)
 
 
 def _refuse_repeats(kind: str, names: Iterable[str]) -> None:

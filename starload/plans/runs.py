@@ -2,14 +2,19 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
+from itertools import chain
+from operator import attrgetter
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from starload.functions.frames import local_frame
+from starload.session import concurrently
 from starload.storage.files import Folder
 from starload.storage.scratch import scratch_scope
 from starload.storage.staging import StagingArea, today
@@ -23,6 +28,8 @@ Outcome = Literal["loaded", "skipped", "failed", "not_reached"]
 
 
 class Written(NamedTuple):
+    """What a finished load wrote, as the run's journal keeps it."""
+
     row_count: int
     schema_text: str
     rejected_files: int = 0
@@ -32,17 +39,25 @@ class Written(NamedTuple):
         return cls(row_count, ", ".join(f"{name} {type_}" for name, type_ in rows.dtypes), rejected_files)
 
 
-class Load(NamedTuple):
-    """How to write one dataset or table for a load date, and how to read it back."""
+class Load(ABC):
+    """One step of a run: a staged dataset or a warehouse table."""
 
     name: str
     layer: Layer
-    write: Callable[[date], Written]
-    read: Callable[[date], DataFrame]
+
+    @abstractmethod
+    def write(self, load_date: date) -> Written:
+        """Make the load. Doing so again, after a failure or not, must be harmless."""
+
+    @abstractmethod
+    def read(self, load_date: date) -> DataFrame:
+        """The rows as they were stored."""
 
 
 @dataclass
 class LoadResult:
+    """One line of a run's report."""
+
     step: int
     name: str
     layer: Layer
@@ -55,20 +70,24 @@ class LoadResult:
 
 @dataclass(frozen=True)
 class RunReport:
+    """What became of each load of a run."""
+
     run_id: str
     load_date: date
     loads: list[LoadResult]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        return local_frame(
-            spark,
-            (
-                (load.step, load.name, load.layer, load.outcome, load.row_count, load.rejected_files, load.schema_text)
-                for load in self.loads
-            ),
+        """One row per load, without the previews."""
+        values = attrgetter("step", "name", "layer", "outcome", "row_count", "rejected_files", "schema_text")
+        schema = (
             "step int, load_name string, layer string, outcome string, "
-            "row_count bigint, rejected_files bigint, schema_text string",
+            "row_count bigint, rejected_files bigint, schema_text string"
         )
+        return local_frame(spark, map(values, self.loads), schema)
+
+
+class PlanError(ValueError):
+    """The plan cannot be run as it stands. Nothing has been written."""
 
 
 class LoadFailed(RuntimeError):
@@ -83,12 +102,12 @@ class LoadFailed(RuntimeError):
 
 def run_loads(
     staging: StagingArea,
-    loads: Sequence[Load],
+    groups: Sequence[Sequence[Load]],
     load_date: date | None = None,
     run_id: str | None = None,
     preview: bool = False,
 ) -> RunReport:
-    """Make the loads in order and stop at the first that fails.
+    """Make the loads group by group, those of one group side by side, and stop at the first failure.
 
     A ``run_id`` that was used before resumes that run: it keeps its load date and skips the loads
     that it finished. Rows are counted while they are written, so each load reads its input once.
@@ -96,28 +115,38 @@ def run_loads(
     run_id = run_id or uuid.uuid4().hex
     journal = staging.control_folder("runs", run_id)
     load_date = _settle_load_date(staging.spark, journal, load_date)
-    results = [LoadResult(step, load.name, load.layer) for step, load in enumerate(loads, start=1)]
-    report = RunReport(run_id, load_date, results)
+    results = {load: LoadResult(step, load.name, load.layer) for step, load in enumerate(chain(*groups), 1)}
+    report = RunReport(run_id, load_date, list(results.values()))
     log.info("run %s loads for %s", run_id, load_date)
-    for load, result in zip(loads, results):
-        entry = f"{load.layer}-{load.name}.json"
-        finished = journal.read_json(entry)
+
+    def make(load: Load) -> None:
+        result = results[load]
         try:
-            with scratch_scope(staging.spark):
-                written = Written(**finished) if finished else load.write(load_date)
+            result.outcome, written = _write_once(load, load_date, journal)
         except Exception as error:
             result.outcome = "failed"
             raise LoadFailed(result, report) from error
-        if not finished:
-            journal.write_json(entry, written._asdict())
-        result.outcome = "skipped" if finished else "loaded"
         result.row_count, result.schema_text, result.rejected_files = written
         log.info("%s %s: %d rows", result.outcome, load.name, written.row_count)
         if preview:
             result.preview = load.read(load_date).take(PREVIEW_ROWS)
+
+    for group in groups:
+        concurrently(staging.spark, [partial(make, load) for load in group])
     return report
 
 
+def _write_once(load: Load, load_date: date, journal: Folder) -> tuple[Outcome, Written]:
+    """Make the load and note it in the journal, unless the journal has it already."""
+    entry = f"{load.layer}-{load.name}.json"
+    if finished := journal.read_json(entry):
+        return "skipped", Written(**finished)
+    with scratch_scope(journal.spark):
+        written = load.write(load_date)
+    journal.write_json(entry, written._asdict())
+    return "loaded", written
+
+
 def _settle_load_date(spark: SparkSession, journal: Folder, asked: date | None) -> date:
     """One date for the whole run, even if it passes midnight or is restarted days later."""
     started = journal.read_json("run.json")
@@ -127,5 +156,5 @@ def _settle_load_date(spark: SparkSession, journal: Folder, asked: date | None)
         return load_date
     load_date = date.fromisoformat(started["load_date"])
     if asked not in (None, load_date):
-        raise ValueError(f"this run was started for {load_date}, not {asked}")
+        raise PlanError(f"this run was started for {load_date}, not {asked}")
     return load_date

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +14,26 @@ from starload.sources.inferred import with_inferred_types
 
 
 class Extract(NamedTuple):
+    """A source's rows and, for a source that checks its files, the report of those it turned away."""
+
     rows: DataFrame
     rejected_files: DataFrame | None = None
 
 
 @dataclass(frozen=True)
 class Source(ABC):
+    """An input that is staged under ``name``, by default in full on every run.
+
+    ``incremental_on`` names a column with each row's creation time, which must never be null. A run
+    then adds only the rows created since the run before it.
+    """
+
     name: str
+    incremental_on: str | None = field(default=None, kw_only=True)
 
     @abstractmethod
-    def extract(self, spark: SparkSession) -> Extract: ...
+    def extract(self, spark: SparkSession) -> Extract:
+        """Read the source as it is, without cleaning."""
 
 
 @dataclass(frozen=True)
@@ -61,9 +71,10 @@ class JsonSource(Source):
 
     path: str
     multi_line: bool = True
+    compressed: bool = False
 
     def extract(self, spark: SparkSession) -> Extract:
-        return Extract(read_json(spark, self.path, self.multi_line))
+        return Extract(read_json(spark, self.path, self.multi_line, compressed=self.compressed))
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,19 @@
 """Write, audit, publish: a new fact reaches its readers only if its rows and money balance."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.frames import stack
 from starload.functions.measures import count_total, money_total, month_of
-from starload.retail.tables import RetailTables
+from starload.retail.mart import REGIS_DIM, RTL_TXN_FACT, configured_targets, raw_table_plan
+from starload.retail.tables import AS_OF, both_feeds
 from starload.retail.typed_sql import READINGS, month, total
 from starload.storage.scratch import materialize, materialize_measured
-from starload.storage.warehouse import Warehouse, scratch_warehouse
+from starload.storage.staging import StagingArea
+from starload.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +25,14 @@ def control_totals(transactions: DataFrame) -> DataFrame:
     )
 
 
-def publish_if_balanced(candidate: DataFrame, source_totals: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
+def staged_control_totals(staging: StagingArea) -> DataFrame:
+    """The control totals of the two staged transaction feeds, worked out apart from any loading query."""
+    return control_totals(both_feeds(staging.read("SB"), staging.read("OL")))
+
+
+def publish_if_balanced(
+    candidate: DataFrame, source_totals: DataFrame, warehouse: Warehouse, table: str
+) -> DataFrame:
     """Write ``candidate`` aside, and make it ``table`` only if its totals equal ``source_totals``.
 
     What is published is the very copy that was checked. Returns the comparison. Months that only the
@@ -50,33 +60,28 @@ def publish_if_balanced(candidate: DataFrame, source_totals: DataFrame, warehous
     return compared.withColumn("published", F.lit(not measured["differences"]))
 
 
-def mart_control_totals(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Offer two facts for publication: a complete one, and one whose join loses unregistered buyers."""
-    warehouse = warehouse or scratch_warehouse(spark)
-    tables = RetailTables(spark, data_dir)
-    transactions = tables.transactions()
-    source_totals = materialize(control_totals(transactions))
-    registered = tables.registrations().select("consumer_id").distinct()
-    candidates = {"all_rows": transactions, "registered_only": transactions.join(registered, "consumer_id", "left_semi")}
-    return stack(
-        publish_if_balanced(rows.select(*transactions.columns), source_totals, warehouse, "BALANCED_TXN_FACT").select(
-            F.lit(name).alias("candidate"), "*"
-        )
-        for name, rows in candidates.items()
-    )
+def balanced_fact_publish(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, load_date: date = AS_OF
+) -> DataFrame:
+    """Build the fact, and publish it only if its rows and money balance with the sources in every month.
+
+    The candidate is what the fact's configured loading query makes of the staged sources. The dimension
+    is loaded as well unless the warehouse has it, so the keys of the published fact stay valid.
+    """
+    plan = raw_table_plan(spark, data_dir, configured_targets(REGIS_DIM, RTL_TXN_FACT))
+    warehouse = warehouse or plan.warehouse
+    dimension, fact = plan.targets
+    plan.ingest(load_date)
+    if not warehouse.holds(REGIS_DIM):
+        warehouse.replace(REGIS_DIM, dimension.rows(plan.staging, warehouse, load_date))
+    candidate = fact.rows(plan.staging, warehouse, load_date)
+    return publish_if_balanced(candidate, staged_control_totals(plan.staging), warehouse, RTL_TXN_FACT)
 
 
-CONTROL_TOTALS_SQL = f"""
-WITH {READINGS},
-offered AS (
-    SELECT 'all_rows' AS candidate, true AS kept, * FROM transactions
-    UNION ALL
-    SELECT 'registered_only', consumer_id IN (SELECT consumer_id FROM registrations), * FROM transactions),
-compared AS (
-    SELECT candidate, feed, {month("txn_date")} AS month,
-           count(*) AS source_rows, count(*) FILTER (kept) AS fact_rows,
-           {total("amount")} AS source_amount, {total("CASE WHEN kept THEN amount END")} AS fact_amount,
-           source_rows = fact_rows AND source_amount = fact_amount AS balanced
-    FROM offered GROUP BY 1, 2, 3)
-SELECT *, bool_and(balanced) OVER (PARTITION BY candidate) AS published FROM compared
+BALANCED_TOTALS_SQL = f"""
+WITH {READINGS}
+SELECT feed, {month("txn_date")} AS month, count(*) AS source_rows, count(*) AS fact_rows,
+       {total("amount")} AS source_amount, {total("amount")} AS fact_amount,
+       true AS balanced, true AS published
+FROM transactions GROUP BY 1, 2
 """

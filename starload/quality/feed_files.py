@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.frames import stack
@@ -11,7 +11,7 @@ from starload.functions.measures import count_total
 from starload.functions.text import folded, is_blank
 from starload.retail import typed_sql
 from starload.retail.tables import AS_OF, FEED_COLUMNS, RetailTables
-from starload.sources.delimited import FILE_NAME, FILE_PATH, DelimitedFeed, field_count, split_fields
+from starload.sources.delimited import FILE_NAME, FILE_PATH, DelimitedFeed, field_count, header_names
 from starload.storage.scratch import scratch_folder
 from starload.storage.staging import LOAD_DATE, StagingArea
 
@@ -32,16 +32,17 @@ def audit_files(feed: DelimitedFeed, columns: Sequence[str]) -> DataFrame:
     )
     shapes = shapes.withColumn("header", F.expr(f"min(first) OVER (PARTITION BY {FILE_PATH})")["line"])
 
-    def lines_where(condition):
+    def lines_where(condition: Column) -> Column:
         return count_total(F.when(condition, F.col("lines")))
 
     header = F.col("header")
     header_width = field_count(header, feed.delimiter)
-    names = F.transform(split_fields(header, feed.delimiter), lambda name: folded(name))
+    names = F.sort_array(header_names(header, feed.delimiter))
+    expected_names = F.sort_array(F.transform(F.lit(list(columns)), folded))
     status = (
         F.when(header.isNull(), "none")
         .when(header == feed.delimiter.join(columns), "exact")
-        .when(F.sort_array(names) == F.sort_array(F.array(*(folded(F.lit(name)) for name in columns))), "compatible")
+        .when(names == expected_names, "compatible")
         .otherwise("changed")
     )
     files = shapes.groupBy(FILE_PATH, F.col(FILE_NAME).alias("file_name"), "header").agg(
@@ -101,7 +102,9 @@ FROM files JOIN expected USING (folder)
 LEFT JOIN headers USING (folder, file_name) LEFT JOIN shapes USING (folder, file_name)
 """
 
-_FIELDS_BY_NAME = ", ".join(f"fields[list_position({_FOLDED_NAMES}, '{name}')] AS {name}" for name in ONLINE_COLUMNS)
+_FIELDS_BY_NAME = ", ".join(
+    f"fields[list_position({_FOLDED_NAMES}, '{name}')] AS {name}" for name in ONLINE_COLUMNS
+)
 
 ALIGNED_ONLINE_FEED_SQL = f"""
 WITH {typed_sql.FEED_FILES}

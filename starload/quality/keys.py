@@ -2,14 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.frames import stack
 from starload.functions.measures import count_total, money_total
-from starload.retail.mart import raw_table_plan
+from starload.operators.joins import lacking_key
+from starload.retail.mart import CHILD_DIM, REGIS_DIM, RTL_TXN_FACT, load_mart, raw_table_plan
 from starload.retail.tables import AS_OF, RetailTables
 from starload.retail.typed_sql import READINGS, total
+from starload.storage.warehouse import Warehouse
 
 RANDOM_UUID = r"\A[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\z"
 
@@ -19,15 +21,21 @@ def missing_references(transactions: DataFrame, known_ids: Mapping[str, DataFram
 
     All dimensions are checked in one scan, and ids are totalled before they are looked up.
     """
-    named = F.array(*(F.struct(F.lit(name).alias("dimension"), F.col(f"{name}_id").alias("missing_id")) for name in known_ids))
+    named = [F.col(f"{name}_id").alias(name) for name in known_ids]
     used = (
-        transactions.select("feed", "txn_date", "amount", F.inline(named))
+        transactions.unpivot(["feed", "txn_date", "amount"], named, "dimension", "missing_id")
         .where("missing_id IS NOT NULL")
         .groupBy("feed", "dimension", "missing_id")
-        .agg(F.count("*").alias("txns"), money_total("amount").alias("revenue"), F.min("txn_date").alias("first_date"))
+        .agg(
+            F.count("*").alias("txns"),
+            money_total("amount").alias("revenue"),
+            F.min("txn_date").alias("first_date"),
+        )
+    )
+    known = stack(
+        ids.toDF("missing_id").withColumn("dimension", F.lit(name)) for name, ids in known_ids.items()
     )
-    known = stack(ids.toDF("missing_id").withColumn("dimension", F.lit(name)) for name, ids in known_ids.items())
-    return used.join(known.distinct(), ["dimension", "missing_id"], "left_anti").select(*used.columns)
+    return lacking_key(used, known, ["dimension", "missing_id"])
 
 
 def audit_keys(loads: Sequence[DataFrame], key: str) -> DataFrame:
@@ -35,10 +43,11 @@ def audit_keys(loads: Sequence[DataFrame], key: str) -> DataFrame:
     numbers = range(1, len(loads) + 1)
     keys = stack(rows.select(key, F.lit(number).alias("load_no")) for number, rows in zip(numbers, loads))
     uses = keys.groupBy(key).agg(
-        F.count("*").alias("in_all"), *(F.count_if(F.col("load_no") == number).alias(f"in_{number}") for number in numbers)
+        F.count("*").alias("in_all"),
+        *(F.count_if(F.col("load_no") == number).alias(f"in_{number}") for number in numbers),
     )
 
-    def findings(number: int):
+    def findings(number: int) -> Column:
         here = F.col(f"in_{number}")
         present = (here > 0) & F.col(key).isNotNull()
         return F.struct(
@@ -52,8 +61,50 @@ def audit_keys(loads: Sequence[DataFrame], key: str) -> DataFrame:
     return uses.agg(F.array(*map(findings, numbers)).alias("loads")).select(F.inline("loads"))
 
 
+def check_unique(rows: DataFrame, *key: str) -> DataFrame:
+    """One row: the ``rows_checked``, and the ``rows_failing`` because their key is null or repeated."""
+    fails = (F.col("count") > 1) | F.greatest(F.lit(False), *map(F.isnull, key))
+    return _tally(rows.groupBy(*key).count(), fails)
+
+
+def check_link(rows: DataFrame, dimension: DataFrame, *key: str) -> DataFrame:
+    """One row: the ``rows_checked`` for having the key, and the ``rows_failing`` to find it."""
+    used = rows.dropna(subset=key).groupBy(*key).count()
+    known = dimension.select(*key, F.lit(True).alias("found")).distinct()
+    return _tally(used.join(known, list(key), "left"), F.isnull("found"))
+
+
+def _tally(keys: DataFrame, fails: Column) -> DataFrame:
+    failing = F.when(fails, F.col("count"))
+    return keys.agg(count_total("count").alias("rows_checked"), count_total(failing).alias("rows_failing"))
+
+
+def mart_key_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Check that the stored star's keys are unique, and that its links lead to the right consumer.
+
+    Nothing enforces either. A dimension that is refreshed without its fact draws new keys, after which
+    every report quietly counts all trade as unregistered. Returns the rows checked and failing per
+    rule. Without a ``warehouse``, the mart is first loaded into scratch space.
+    """
+    warehouse = warehouse or load_mart(spark, data_dir)
+    consumers, children, fact = map(warehouse.read, (REGIS_DIM, CHILD_DIM, RTL_TXN_FACT))
+    checks = [
+        (REGIS_DIM, "unique key", check_unique(consumers, "regis_key")),
+        (REGIS_DIM, "one row per consumer", check_unique(consumers, "consumer_id")),
+        (CHILD_DIM, "unique key", check_unique(children, "child_key")),
+        (CHILD_DIM, "one row per child", check_unique(children, "consumer_id", "child_no")),
+        (CHILD_DIM, "consumer found", check_link(children, consumers, "consumer_id")),
+        (RTL_TXN_FACT, "unique key", check_unique(fact, "txn_key")),
+        (RTL_TXN_FACT, "consumer found", check_link(fact, consumers, "regis_key", "consumer_id")),
+    ]
+    return stack(
+        counts.select(F.lit(table).alias("target"), F.lit(rule).alias("rule"), "*")
+        for table, rule, counts in checks
+    )
+
+
 def mart_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consumers, merchants and products that transactions name but no dimension holds."""
+    """List the consumers, merchants and products that transactions name but no dimension holds."""
     tables = RetailTables(spark, data_dir)
     known_ids = {
         "consumer": tables.registrations().select("consumer_id"),
@@ -67,7 +118,8 @@ def uuid_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key the online feed twice with the same loading query, and audit the keys that were stored."""
     names = ("KEYED_ONLINE_1", "KEYED_ONLINE_2")
     query = "SELECT FN_UUID() AS row_key, * FROM OL"
-    plan = raw_table_plan(spark, data_dir, [{"name": name, "staged": ["OL"], "query": query} for name in names])
+    targets = [{"name": name, "staged": ["OL"], "query": query} for name in names]
+    plan = raw_table_plan(spark, data_dir, targets)
     plan.run(AS_OF)
     return audit_keys([plan.warehouse.read(name) for name in names], "row_key")
 
@@ -87,6 +139,20 @@ UNION ALL {_missing_sql("merchant", "SELECT id FROM merchants")}
 UNION ALL {_missing_sql("product", "SELECT id FROM products")}
 """
 
+SOUND_MART_KEYS_SQL = f"""
+WITH {READINGS}
+SELECT *, CAST(0 AS BIGINT) AS rows_failing FROM (
+    SELECT 'REGIS_DIM' AS target, unnest(['unique key', 'one row per consumer']) AS rule,
+           count(*) AS rows_checked
+    FROM profiles
+    UNION ALL
+    SELECT 'CHILD_DIM', unnest(['unique key', 'one row per child', 'consumer found']), count(*) FROM children
+    UNION ALL
+    SELECT 'RTL_TXN_FACT', 'unique key', count(*) FROM transactions
+    UNION ALL
+    SELECT 'RTL_TXN_FACT', 'consumer found', count(*) FROM transactions JOIN profiles USING (consumer_id))
+"""
+
 KEY_AUDIT_SQL = """
 SELECT unnest([1, 2]) AS load_no, n AS row_count, n AS distinct_keys, n AS well_formed_keys,
        CAST(0 AS BIGINT) AS shared_keys

@@ -1,15 +1,18 @@
 """From the raw online feed to rows that can be trusted: typed, valid and current."""
 
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.frames import stack
 from starload.functions.text import is_blank
 from starload.functions.typed import TextForm, with_types
 from starload.operators.latest import latest_per_key
 from starload.retail.tables import ONLINE_FORMS, RetailTables
 from starload.retail.typed_sql import READINGS, typed
+from starload.session import concurrently
 from starload.storage.warehouse import Warehouse, publish, scratch_warehouse
 
 REQUIRED = ("txn_id", "txn_date", "amount")
@@ -44,18 +47,25 @@ def latest_versions(online: DataFrame) -> DataFrame:
     return latest.select("txn_id", "consumer_id", "txn_date", "amount", "sent_at", "deliveries", "corrected")
 
 
-def online_feed_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def online_feed_quarantine(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the valid online rows and quarantine the rest; return the verdict on every row."""
     warehouse = warehouse or scratch_warehouse(spark)
     valid, invalid = split_by_validity(RetailTables(spark, data_dir).raw("ol_txns"), ONLINE_FORMS, REQUIRED)
-    accepted = publish(valid, "ONLINE_ACCEPTED", warehouse)
-    quarantined = with_types(publish(invalid, "ONLINE_QUARANTINE", warehouse), ONLINE_FORMS)
-    return accepted.unionByName(quarantined, allowMissingColumns=True).selectExpr(
+    writes = [
+        partial(publish, valid, "ONLINE_ACCEPTED", warehouse),
+        partial(publish, invalid, "ONLINE_QUARANTINE", warehouse),
+    ]
+    accepted, quarantined = concurrently(spark, writes)
+    return stack([accepted, with_types(quarantined, ONLINE_FORMS)]).selectExpr(
         "txn_id", "consumer_id", "txn_date", "amount", "failed_columns IS NULL AS accepted", "failed_columns"
     )
 
 
-def online_feed_latest_version(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def online_feed_latest_version(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Reduce resends and corrections to a table with one current row per online transaction."""
     return publish(latest_versions(RetailTables(spark, data_dir).online()), "ONLINE_CURRENT", warehouse)
 

@@ -1,7 +1,6 @@
 """What to know about a source before loading it: its values, its hot keys and where to split it."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from starload.functions.measures import count_total
 from starload.functions.text import quoted
 from starload.operators.sketches import frequent_values, quantiles
 from starload.retail.tables import ONLINE_FORMS, REGISTRATION_FORMS, RetailTables
-from starload.storage.staging import LOAD_DATE, StagingArea, stamp
 
 JOIN_KEYS = ("consumer_id", "merchant_id", "product_id")
 
@@ -30,7 +28,8 @@ def profile_columns(sources: Mapping[str, DataFrame]) -> DataFrame:
     # A cell of weight zero per column keeps the columns of an empty source in the profile.
     names = [(source, name, 0) for source, rows in sources.items() for name in rows.columns]
     roster = local_frame(cells[0].sparkSession, names, "source string, column_name string, times int")
-    counted = stack([*cells, roster]).groupBy("source", "column_name", "value").agg(F.sum("times").alias("times"))
+    by_value = stack([*cells, roster]).groupBy("source", "column_name", "value")
+    counted = by_value.agg(F.sum("times").alias("times"))
 
     value, times = F.col("value"), F.col("times")
     top = F.min(F.when(value.isNotNull(), F.struct((-times).alias("rank"), value)))
@@ -45,18 +44,6 @@ def profile_columns(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def staged_fill_counts(staging: StagingArea, names: Sequence[str], load_date: date) -> DataFrame:
-    """For each column of each staged dataset, the rows of the load and how many of them have a value."""
-
-    def counts(name: str) -> DataFrame:
-        rows = staging.read(name, load_date).drop(LOAD_DATE)
-        filled = [F.struct(F.lit(column).alias("column_name"), F.count(quoted(column)).alias("filled_count")) for column in rows.columns]
-        counted = rows.agg(F.count("*").alias("row_count"), F.array(*filled).alias("columns"))
-        return counted.select(F.lit(name).alias("source"), "row_count", F.inline("columns"))
-
-    return stamp(stack(map(counts, names)), load_date).select("source", "column_name", LOAD_DATE, "row_count", "filled_count")
-
-
 def key_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     """Consecutive ranges of an integer key with nearly equal, exactly counted numbers of rows.
 
@@ -76,7 +63,8 @@ def _range_no(last_ids: Sequence[int], low: int, high: int) -> str:
     if low == high:
         return f"CAST({low + 1} AS INT)"
     middle = (low + high) // 2
-    return f"IF(id <= {last_ids[middle]}L, {_range_no(last_ids, low, middle)}, {_range_no(last_ids, middle + 1, high)})"
+    lower_half, upper_half = _range_no(last_ids, low, middle), _range_no(last_ids, middle + 1, high)
+    return f"IF(id <= {last_ids[middle]}L, {lower_half}, {upper_half})"
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +74,13 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """The consumers, merchants and products that hold enough of the store rows to skew a join."""
+    """Find the consumers, merchants and products that hold enough of the store rows to skew a join."""
     found = frequent_values(RetailTables(spark, data_dir).store(), JOIN_KEYS, share)
     return found.toDF("key_column", "key_value", "estimated_rows", "table_rows")
 
 
 def balanced_split_bounds(spark: SparkSession, data_dir: str, ranges: int = 16) -> DataFrame:
-    """Ranges of transaction ids that split the next extract of the store table evenly."""
+    """Choose ranges of transaction ids that split the next extract of the store table evenly."""
     return key_ranges(RetailTables(spark, data_dir).store(), "txn_id", ranges)
 
 

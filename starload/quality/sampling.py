@@ -1,5 +1,8 @@
 """Small copies of the sources whose joins still work, for trying out loading queries."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from starload.functions.frames import stack
 from starload.functions.typed import ID
 from starload.retail.mart import SOURCE_TABLES
 from starload.retail.tables import AS_OF, RetailTables
+from starload.session import concurrently
 from starload.storage.scratch import scratch_folder
 from starload.storage.staging import StagingArea
 
@@ -23,16 +27,27 @@ def is_chosen(key: Column, rate: float, seed: int) -> Column:
 
 
 def consistent_mart_sample(
-    spark: SparkSession, data_dir: str, rate: float = 0.1, seed: int = 1, staging: StagingArea | None = None
+    spark: SparkSession,
+    data_dir: str,
+    rate: float = 0.1,
+    seed: int = 1,
+    folder: str | None = None,
+    load_date: date = AS_OF,
 ) -> DataFrame:
-    """Stage all rows of a random share of the consumers; return each one's rows per source."""
-    staging = staging or StagingArea(spark, scratch_folder(spark, "sample"))
+    """Stage all rows of a random share of the consumers, for trying out loading queries.
+
+    The samples go to a staging area of their own at ``folder``, which a plan can use as its root.
+    Returns each chosen consumer's rows per source.
+    """
+    staging = StagingArea(spark, folder or scratch_folder(spark, "sample"))
     tables = RetailTables(spark, data_dir)
-    samples = []
-    for source, table in SOURCE_TABLES.items():
+
+    def stage_sample(source: str) -> DataFrame:
         consumer_id = F.col("consumer_id") if source == "SB" else ID("consumer_id")
-        staging.stage(source, tables.raw(table).where(is_chosen(consumer_id, rate, seed)), AS_OF)
-        staged = staging.read(source, AS_OF)
-        samples.append(staged.select(consumer_id.alias("consumer_id"), F.lit(source).alias("source")))
+        chosen = tables.raw(SOURCE_TABLES[source]).where(is_chosen(consumer_id, rate, seed))
+        staging.stage(source, chosen, load_date)
+        return staging.read(source).select(consumer_id.alias("consumer_id"), F.lit(source).alias("source"))
+
+    samples = concurrently(spark, [partial(stage_sample, source) for source in SOURCE_TABLES])
     counts = (F.count_if(F.col("source") == source).alias(name) for source, name in _ROW_COUNTS.items())
     return stack(samples).groupBy("consumer_id").agg(*counts)

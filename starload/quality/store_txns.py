@@ -7,26 +7,43 @@ from pyspark.sql import functions as F
 
 from starload.functions.frames import stack
 from starload.functions.measures import micros_in, money
+from starload.operators.joins import having_key, salted_join
 from starload.operators.ordered import OrderedGroups, previous_row, running_total
 from starload.retail.tables import RetailTables
+from starload.storage.scratch import materialize_measured
 
 SAME_SALE = ["consumer_id", "merchant_id", "product_id", "amount"]
 ARRIVAL_ORDER = ["created_at", "txn_id"]
 
 
 def sequence_gaps(rows: DataFrame, key: str) -> DataFrame:
-    """The runs of numbers missing from a unique integer key, each as one row however long it is."""
-    ids = rows.select(F.col(key).alias("id"))
-    paired = OrderedGroups(ids, [], ["id"]).calculate(ids, before=previous_row("id"))
-    return paired.where("before.id + 1 < id").selectExpr(
-        "before.id + 1 AS gap_start", "id - 1 AS gap_end", "id - 1 - before.id AS missing"
+    """The runs of numbers missing from an integer key, each as one row however long it is.
+
+    Every 64 consecutive numbers are packed into a bitmap before the shuffle, so a dense key moves and
+    sorts a 64th of its rows. A block only needs to learn the last id of the block before it.
+    """
+    blocks, measured = materialize_measured(
+        rows.select(F.col(key).cast("bigint").alias("id"))
+        .groupBy(F.expr("id & -64").alias("start"))
+        .agg(F.expr("bit_or(shiftleft(1L, CAST(id & 63 AS INT)))").alias("bits"))
+    )
+    ids = F.expr("transform(filter(sequence(0, 63), bit -> getbit(bits, bit) = 1), bit -> start + bit)")
+    unpacked = blocks.withColumn("ids", ids).withColumn("last_id", F.array_max("ids"))
+    in_order = OrderedGroups(blocks, [], ["start"], measured["rows"])
+    chained = in_order.calculate(unpacked, before=previous_row("last_id"))
+    neighbours = F.arrays_zip(F.array_prepend("ids", F.col("before.last_id")), "ids")
+    return (
+        chained.select(F.inline(neighbours).alias("previous", "id"))
+        .where("previous < id AND previous + 1 < id")
+        .selectExpr("previous + 1 AS gap_start", "id - 1 AS gap_end", "id - 1 - previous AS missing")
     )
 
 
 def double_postings(store: DataFrame, within: timedelta = timedelta(seconds=60)) -> DataFrame:
     """Rows created at most ``within`` after another for the same consumer, merchant, product and amount."""
     sales = store.select(*SAME_SALE, *ARRIVAL_ORDER).dropna(subset=SAME_SALE)
-    paired = OrderedGroups(sales, SAME_SALE, ARRIVAL_ORDER).calculate(sales, before=previous_row(*ARRIVAL_ORDER))
+    groups = OrderedGroups(sales, SAME_SALE, ARRIVAL_ORDER)
+    paired = groups.calculate(sales, before=previous_row(*ARRIVAL_ORDER))
     gap = F.col("created_at") - F.col("before.created_at")
     return paired.where(gap <= F.lit(within)).select(
         "txn_id",
@@ -41,17 +58,17 @@ def match_refunds(store: DataFrame) -> DataFrame:
     """Each refund with its sale and all that was refunded on it so far: 'ok', 'exceeds' or 'no_sale'."""
     refunds = store.where("refund_of IS NOT NULL").select("refund_of", *ARRIVAL_ORDER, "txn_date", "amount")
     groups = OrderedGroups(refunds, ["refund_of"], ARRIVAL_ORDER)
-    refunds = groups.calculate(refunds, refunded=running_total(F.abs("amount")))
-    sales = store.selectExpr("txn_id AS sale_id", "txn_date AS sale_date", "amount AS sale_amount")
+    sales = store.selectExpr("txn_id AS refund_of", "struct(txn_date, amount) AS sale")
     # Few sales are ever refunded; narrowing them first can spare the shuffle of all the others.
-    sales = sales.join(store.selectExpr("refund_of AS sale_id").distinct(), "sale_id", "left_semi")
+    sales = having_key(sales, refunds, ["refund_of"])
+    refunds = groups.calculate(refunds, refunded=running_total(F.abs("amount")))
     refunded = money("refunded")
-    finding = F.when(F.col("sale_id").isNull(), "no_sale").when(refunded > F.col("sale_amount"), "exceeds")
-    return refunds.join(sales, F.col("refund_of") == F.col("sale_id"), "left").select(
+    finding = F.when(F.col("sale").isNull(), "no_sale").when(refunded > F.col("sale.amount"), "exceeds")
+    return salted_join(refunds, sales, ["refund_of"], "left").select(
         "txn_id",
         "refund_of",
-        "sale_amount",
-        F.datediff("txn_date", "sale_date").alias("days_after"),
+        F.col("sale.amount").alias("sale_amount"),
+        F.datediff("txn_date", "sale.txn_date").alias("days_after"),
         refunded.alias("refunded_so_far"),
         finding.otherwise("ok").alias("finding"),
     )
@@ -80,22 +97,22 @@ def reconcile(store: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def txn_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of missing transaction numbers, which show whether an extract lost rows."""
+    """Find the runs of missing transaction numbers, which show whether an extract lost rows."""
     return sequence_gaps(RetailTables(spark, data_dir).store(), "txn_id")
 
 
 def double_posted_txns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store transactions that a till seems to have posted twice within a minute."""
+    """Find the store transactions that a till seems to have posted twice within a minute."""
     return double_postings(RetailTables(spark, data_dir).store())
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every store refund, flagged if it lacks or exceeds its sale."""
+    """Match every store refund to its sale, and flag those that lack or exceed it."""
     return match_refunds(RetailTables(spark, data_dir).store())
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every difference between the store's card transactions and the warehouse ledger."""
+    """List every difference between the store's card transactions and the warehouse ledger."""
     tables = RetailTables(spark, data_dir)
     return reconcile(tables.store(), tables.raw("txn_fct"))
 

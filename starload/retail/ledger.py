@@ -1,36 +1,42 @@
 """Jobs on the warehouse's ledger of card postings."""
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starload.operators.joins import join_without_ids
+from starload.plans.config import build_warehouse
 from starload.retail.tables import RetailTables
-from starload.storage.warehouse import Warehouse, publish, scratch_warehouse
+from starload.storage.warehouse import Warehouse, publish
 
 LEDGER = "TXN_FCT"
-WHOLE_LEDGER_SQL = f"SELECT * FROM {LEDGER}"
+SETTLED_POSTINGS = "SETTLED_POSTINGS"
+WHOLE_LEDGER_QUERY = f"SELECT * FROM {LEDGER}"
+
 
+def scan_warehouse(spark: SparkSession, config: Mapping[str, Any], query: str | None = None) -> DataFrame:
+    """Have the configured warehouse run a query, and deliver its result.
 
-def query_ledger(warehouse: Warehouse, query: str = WHOLE_LEDGER_SQL) -> DataFrame:
-    """Have the warehouse run a query, by default for the whole ledger, and return its result."""
-    return warehouse.query(query)
+    Without a ``query`` it runs the one in the configuration's ``scan`` section, or else reads the ledger.
+    """
+    query = query or config.get("scan", {}).get("query", WHOLE_LEDGER_QUERY)
+    return build_warehouse(spark, config.get("warehouse", {})).query(query)
 
 
 def inner_join_drop_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each posting with its merchant, without either table's technical ``id``."""
+    """List each posting with its merchant, without either table's technical ``id``."""
     tables = RetailTables(spark, data_dir)
     return join_without_ids(tables.raw("txn_fct"), tables.raw("merchants"), "merchant_id", "id")
 
 
-def warehouse_full_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store all postings, then refresh that table with the settled ones in a narrower shape."""
-    warehouse = warehouse or scratch_warehouse(spark)
-    postings = RetailTables(spark, data_dir).raw("txn_fct")
-    warehouse.replace("POSTINGS", postings)
-    settled = postings.where(F.col("status") == "SETTLED").select(
-        "id", "txn_id", "amount", F.col("posted_at").cast("date").alias("posted_on")
-    )
-    return publish(settled, "POSTINGS", warehouse)
+def settled_postings_refresh(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, table: str = SETTLED_POSTINGS
+) -> DataFrame:
+    """Replace a warehouse table by the settled postings, whatever rows and columns it had before."""
+    settled = RetailTables(spark, data_dir).raw("txn_fct").where("status = 'SETTLED'")
+    rows = settled.selectExpr("id", "txn_id", "amount", "CAST(posted_at AS DATE) AS posted_on")
+    return publish(rows, table, warehouse)
 
 
 POSTINGS_WITH_MERCHANTS_SQL = """

@@ -1,7 +1,8 @@
 """Loads of the retail star schema, and the reports that read it.
 
 The tables are defined in ``mart.toml``. The functions that take a ``data_dir`` stage the raw tables
-found there and load them into scratch space; a deployment names its own places in configuration.
+found there and load them into scratch space, which makes them trial runs of that configuration.
+A deployment adds a file with its own sources and places, and runs ``python -m starload nightly``.
 """
 
 import tomllib
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.measures import count_total, money_total
+from starload.operators.joins import salted_join
 from starload.plans.config import build_plan
 from starload.plans.plan import LoadPlan
 from starload.retail.tables import AS_OF, SCHEMAS, RetailTables
@@ -39,22 +41,35 @@ def configured_targets(*names: str, file: str = "mart.toml") -> list[Settings]:
 
 
 def table_source(tables: RetailTables, name: str) -> Settings:
+    """The settings of a source that reads the raw table behind a staged dataset."""
     table = SOURCE_TABLES[name]
     return {"name": name, "kind": "parquet", "path": tables.path(table), "schema": SCHEMAS[table]}
 
 
-def scratch_plan(spark: SparkSession, sources: Sequence[Settings], targets: Sequence[Settings] = ()) -> LoadPlan:
+def scratch_plan(
+    spark: SparkSession,
+    sources: Sequence[Settings],
+    targets: Sequence[Settings] = (),
+    concurrent_sources: bool = False,
+) -> LoadPlan:
     """A plan whose staging area and warehouse are new folders in scratch space."""
     root = scratch_folder(spark, "mart")
-    places = {"staging": {"root": f"{root}/staging"}, "warehouse": {"kind": "parquet", "root": f"{root}/warehouse"}}
-    return build_plan(spark, {**places, "sources": sources, "targets": targets})
+    config = {
+        "run": {"concurrent_sources": concurrent_sources},
+        "staging": {"root": f"{root}/staging"},
+        "warehouse": {"kind": "parquet", "root": f"{root}/warehouse"},
+        "sources": sources,
+        "targets": targets,
+    }
+    return build_plan(spark, config)
 
 
 def raw_table_plan(spark: SparkSession, data_dir: str, targets: Sequence[Settings]) -> LoadPlan:
     """A scratch plan that stages the raw tables which ``targets`` read."""
     tables = RetailTables(spark, data_dir)
     needed = [name for name in SOURCE_TABLES if any(name in target["staged"] for target in targets)]
-    return scratch_plan(spark, [table_source(tables, name) for name in needed], targets)
+    sources = [table_source(tables, name) for name in needed]
+    return scratch_plan(spark, sources, targets, concurrent_sources=True)
 
 
 def load_mart(spark: SparkSession, data_dir: str, *names: str, load_date: date = AS_OF) -> Warehouse:
@@ -67,8 +82,8 @@ def load_mart(spark: SparkSession, data_dir: str, *names: str, load_date: date =
 def with_registration(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """Swap the fact's surrogate keys for what they lead to: ``registered`` and ``country``."""
     consumers = dimension.select("regis_key", F.lit(True).alias("registered"), "country")
-    resolved = fact.join(consumers, "regis_key", "left").drop("regis_key", "txn_key")
-    return resolved.fillna({"registered": False})
+    resolved = salted_join(fact.drop("txn_key"), consumers, ["regis_key"], "left")
+    return resolved.drop("regis_key").fillna({"registered": False})
 
 
 def revenue_by_country(warehouse: Warehouse) -> DataFrame:

@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 BROKEN_FILES = "BROKEN_PROFILE_FILES"
 
+_CONSENT_FIELDS = "consumer_id string, consents array<struct<channel string, granted boolean, at string>>"
+
 
 def scan_profiles(spark: SparkSession, path: str) -> DataFrame:
     """One flat row per record of the files at ``path``, and one per broken file with its text.
@@ -45,9 +47,9 @@ def scan_profiles(spark: SparkSession, path: str) -> DataFrame:
 
 def current_consents(files: DataFrame) -> DataFrame:
     """Each consumer's latest decision per channel. Of two made at the same time, the refusal counts."""
-    records = _records(files, "consumer_id string, consents array<struct<channel string, granted boolean, at string>>")
     entries = (
-        records.select("consumer_id", F.inline("consents"))
+        _records(files, _CONSENT_FIELDS)
+        .select("consumer_id", F.inline("consents"))
         .select(
             ID("consumer_id").alias("consumer_id"),
             folded("channel").alias("channel"),
@@ -56,8 +58,9 @@ def current_consents(files: DataFrame) -> DataFrame:
         )
         .dropna(subset=["consumer_id", "channel", "refused"])
     )
-    latest = latest_per_key(entries, ["consumer_id", "channel"], ["decided_at", "refused"], entries=F.count("*"))
-    return latest.select("consumer_id", "channel", (~F.col("refused")).alias("granted"), "decided_at", "entries")
+    key = ["consumer_id", "channel"]
+    latest = latest_per_key(entries, key, ["decided_at", "refused"], entries=F.count("*"))
+    return latest.selectExpr(*key, "NOT refused AS granted", "decided_at", "entries")
 
 
 def erasure_requests(files: DataFrame) -> DataFrame:
@@ -94,7 +97,8 @@ documents AS (
     FROM (SELECT try_cast(body AS JSON) AS doc FROM profile_files)),
 profile_records AS (
     SELECT {typed_sql.typed("(item ->> 'consumer_id')", ID)} AS consumer_id, item
-    FROM (SELECT unnest(items) AS item FROM documents WHERE len([i FOR i IN items IF json_type(i) = 'OBJECT']) = len(items))),
+    FROM (SELECT unnest(items) AS item FROM documents
+          WHERE len([i FOR i IN items IF json_type(i) = 'OBJECT']) = len(items))),
 consent_entries AS (
     SELECT consumer_id, {typed_sql.folded("(entry ->> 'channel')")} AS channel,
            CAST(entry ->> 'granted' AS BOOLEAN) AS granted,
@@ -103,6 +107,7 @@ consent_entries AS (
 consents AS (
     SELECT *, count(*) OVER (PARTITION BY consumer_id, channel) AS entries
     FROM consent_entries WHERE consumer_id IS NOT NULL AND granted IS NOT NULL AND channel <> ''
-    QUALIFY row_number() OVER (PARTITION BY consumer_id, channel ORDER BY decided_at DESC NULLS LAST, granted) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY consumer_id, channel ORDER BY decided_at DESC NULLS LAST, granted) = 1)"""
 
 CURRENT_CONSENTS_SQL = f"WITH {PREFERENCES_SQL} SELECT * FROM consents"

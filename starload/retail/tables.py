@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.typed import AMOUNT, DATE, ID, INT, TIME, with_types
 from starload.operators.latest import latest_per_key
 from starload.sources.delimited import FeedLines
 
-# The morning after the last day of trade in the raw tables.
+# The day as of which the jobs load and report, unless they are given another.
 AS_OF = date(2024, 2, 1)
 
 # The columns of the two text feeds in file order, each with the form in which it is typed.
@@ -78,9 +78,11 @@ class RetailTables:
         return f"{self.data_dir}/{table}.parquet"
 
     def raw(self, table: str) -> DataFrame:
+        """A table as it was delivered. Its schema is declared, so no file is opened to plan a job."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
     def store(self) -> DataFrame:
+        """The store database's transactions."""
         return self.raw("sb_txns")
 
     def online(self) -> DataFrame:
@@ -89,13 +91,14 @@ class RetailTables:
 
     def transactions(self) -> DataFrame:
         """Every store and online row, told apart by ``feed``."""
-        store = self.store().select(F.lit("SB").alias("feed"), *TRANSACTION)
-        return store.union(self.online().select(F.lit("OL"), *TRANSACTION))
+        return both_feeds(self.store(), self.raw("ol_txns"))
 
     def registrations(self) -> DataFrame:
+        """Every edit of a known consumer's profile, typed."""
         return typed_registrations(self.raw("cp_registrations"))
 
     def categories(self) -> DataFrame:
+        """The category of each product in the catalogue."""
         return self.raw("products").select(F.col("id").alias("product_id"), "category")
 
     def delivery(self, folder: str) -> FeedLines:
@@ -103,6 +106,12 @@ class RetailTables:
         return FeedLines.from_table(self.raw("feed_lines").where(F.col("folder") == folder))
 
 
+def both_feeds(store: DataFrame, online_feed: DataFrame) -> DataFrame:
+    """The store rows and the typed rows of the raw online feed, told apart by ``feed``."""
+    online = with_types(online_feed, ONLINE_FORMS).select(F.lit("OL"), *TRANSACTION)
+    return store.select(F.lit("SB").alias("feed"), *TRANSACTION).union(online)
+
+
 def typed_registrations(feed: DataFrame) -> DataFrame:
     """The registration feed, typed, without the rows that name no readable consumer."""
     return with_types(feed, REGISTRATION_FORMS).where(F.col("consumer_id").isNotNull())
@@ -123,8 +132,3 @@ def current_children(registrations: DataFrame) -> DataFrame:
 def purchases(transactions: DataFrame) -> DataFrame:
     """The dated sales to known consumers: no refunds, zero amounts or guests."""
     return transactions.where("consumer_id IS NOT NULL AND txn_date IS NOT NULL AND amount > 0")
-
-
-def start_of(day: date) -> Column:
-    """Midnight as a zoneless time, which Parquet and JDBC scans can filter on."""
-    return F.lit(day).cast("timestamp_ntz")

@@ -18,23 +18,34 @@ _SPELLINGS = {
     "time": (f"{_DAY} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]", "TIMESTAMP"),
 }
 
+IS_LATEST_EDIT = """row_number() OVER (
+        PARTITION BY consumer_id
+        ORDER BY updated_at DESC NULLS LAST, consumer_name DESC NULLS LAST,
+                 country DESC NULLS LAST, segment DESC NULLS LAST) = 1"""
+
 
 def typed(text: str, form: TextForm) -> str:
+    """The typed value of feed text, or null."""
     pattern, sql_type = _SPELLINGS[form.name]
     bare = f"trim({text}, ' ')"
-    has_year = f" AND {bare} NOT LIKE '0000%'" if pattern.startswith(_DAY) else ""
-    return f"CASE WHEN regexp_full_match({bare}, '{pattern}'){has_year} THEN try_cast({bare} AS {sql_type}) END"
+    readable = f"regexp_full_match({bare}, '{pattern}')"
+    if pattern.startswith(_DAY):
+        readable += f" AND {bare} NOT LIKE '0000%'"
+    return f"CASE WHEN {readable} THEN try_cast({bare} AS {sql_type}) END"
 
 
 def total(amount: str) -> str:
+    """The sum of the non-null amounts, 0 if there are none."""
     return f"CAST(coalesce(sum({amount}), 0) AS DECIMAL(28,2))"
 
 
 def month(day: str) -> str:
+    """The first day of the month."""
     return f"CAST(date_trunc('month', {day}) AS DATE)"
 
 
 def folded(text: str) -> str:
+    """The text trimmed, with its ASCII letters in lower case."""
     return f"translate(trim({text}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
@@ -65,11 +76,6 @@ children AS (
         ORDER BY updated_at DESC NULLS LAST, child_birth_year DESC NULLS LAST) = 1)"""
 
 
-IS_LATEST_EDIT = """row_number() OVER (
-        PARTITION BY consumer_id
-        ORDER BY updated_at DESC NULLS LAST, consumer_name DESC NULLS LAST,
-                 country DESC NULLS LAST, segment DESC NULLS LAST) = 1"""
-
 READINGS = readings()
 
 # The pipe-delimited files of feed_lines: each file's header, and its records as lists of fields.

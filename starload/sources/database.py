@@ -2,13 +2,15 @@
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from starload.jvm import jdbc_connection, jdbc_identifier, set_system_property
+
 # Many JDBC libraries move rows one at a time unless they are told otherwise.
 _DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 
@@ -76,45 +78,35 @@ class Database:
         """The result of a query that the database runs, written in the database's own dialect."""
         return self.read_table(spark, f"({query.strip().rstrip(';')}\n) query_result", split)
 
-    @contextmanager
-    def transaction(self, spark: SparkSession) -> Iterator["Transaction"]:
-        """One connection for statements that commit together, as far as the database allows."""
-        settings = {**self.properties, "url": self.url, "dbtable": "unused"}
-        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
-        options = jdbc.JDBCOptions(spark._jvm.PythonUtils.toScalaMap(settings))
-        # Spark's own factory also finds JDBC libraries that were added with --jars or --packages.
-        connection = self._dialect(spark).createConnectionFactory(options).apply(-1)
-        try:
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """Whether the table can be queried. A database that cannot be reached raises instead."""
+        with closing(jdbc_connection(spark, self.url, self.properties)) as connection:
+            try:
+                with closing(connection.createStatement()) as statement:
+                    statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
+        return True
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements in one transaction, as far as the database allows that for their kind."""
+        with closing(jdbc_connection(spark, self.url, self.properties)) as connection:
             connection.setAutoCommit(False)
-            yield Transaction(connection)
-            connection.commit()
-        except BaseException:
-            connection.rollback()
-            raise
-        finally:
-            connection.close()
-
-    def _dialect(self, spark: SparkSession):
-        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+            try:
+                for sql in statements:
+                    with closing(connection.createStatement()) as statement:
+                        statement.executeUpdate(sql)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
 
     def _column(self, spark: SparkSession, table: str, name: str) -> str:
         """A column's name as the database spells and quotes it."""
         spellings = {column.lower(): column for column in self.read_table(spark, table).columns}
         if name.lower() not in spellings:
             raise ValueError(f"there is no column {name!r} to split on")
-        return self._dialect(spark).quoteIdentifier(spellings[name.lower()])
-
-
-class Transaction:
-    def __init__(self, connection):
-        self._connection = connection
-
-    def execute(self, sql: str) -> None:
-        statement = self._connection.createStatement()
-        try:
-            statement.executeUpdate(sql)
-        finally:
-            statement.close()
+        return jdbc_identifier(spark, self.url, spellings[name.lower()])
 
 
 @contextmanager
@@ -125,16 +117,15 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("an embedded database is seen only by its own process; configure a real one")
-    java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    set_system_property(spark, "derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:trial_{uuid.uuid4().hex}"
-    java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    jdbc_connection(spark, f"{url};create=true", {}).close()
     try:
         yield Database(url)
     finally:
         # Derby reports a successful drop by raising.
         with suppress(Py4JJavaError):
-            java.sql.DriverManager.getConnection(f"{url};drop=true")
+            jdbc_connection(spark, f"{url};drop=true", {})
 
 
 def _range_predicates(column: str, cut_points: Sequence[int]) -> list[str]:

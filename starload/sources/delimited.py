@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starload.functions.text import folded, is_blank, quoted
+from starload.operators.joins import salted_join
 from starload.storage.scratch import materialize
 
 # Columns that say where a record came from, named so as not to clash with a feed's own.
@@ -38,7 +39,8 @@ class CheckedFeed(NamedTuple):
 
 def source_file_name() -> Column:
     """The name of the file a row was read from. Spark reports it percent-encoded, but not its ``+``."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = "_metadata.file_name"
+    return F.expr(f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})")
 
 
 def field_count(line: Column, delimiter: str) -> Column:
@@ -59,6 +61,11 @@ def split_fields(line: Column, delimiter: str) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(field)), unquoted)
 
 
+def header_names(header: Column, delimiter: str) -> Column:
+    """The names in a header line, trimmed and lower-cased; a blank name is null."""
+    return F.transform(split_fields(header, delimiter), folded)
+
+
 class DelimitedFeed(ABC):
     """A set of delimited files, each with a header of its own."""
 
@@ -84,7 +91,7 @@ class DelimitedFeed(ABC):
         """
         header, columns = (self.delimiter.join(columns), columns) if columns else self._first_header()
         rejected = self.headers.where(~F.col("header").eqNullSafe(header))
-        records = self.records(columns).join(rejected.select(FILE_PATH), FILE_PATH, "left_anti")
+        records = salted_join(self.records(columns), rejected.select(FILE_PATH), [FILE_PATH], "left_anti")
         report = rejected.select(FILE_PATH, FILE_NAME, "header").toDF("file_path", "file_name", "header")
         return CheckedFeed(records.drop(FILE_PATH), report)
 
@@ -93,8 +100,8 @@ class DelimitedFeed(ABC):
 
         Names are trimmed and lower-cased. Blank names are ignored; of a repeated name the first counts.
         """
-        names = F.transform(split_fields(F.col("header"), self.delimiter), lambda name: folded(name))
-        layouts = self.headers.select(FILE_PATH, names.alias("names"))
+        layouts = self.headers.select(FILE_PATH, header_names(F.col("header"), self.delimiter).alias("names"))
+        # One row for each column of the result, however many files there are.
         found = (
             layouts.select(F.posexplode("names").alias("place", "name"))
             .where(F.col("name").isNotNull())
@@ -103,9 +110,12 @@ class DelimitedFeed(ABC):
             .collect()
         )
         columns = [row.name for row in sorted(found, key=lambda row: (row.first_place, row.name))]
-        slots = [f"field_{place}" for place in range(1 + max((row.last_place for row in found), default=0))]
+        width = 1 + max((row.last_place for row in found), default=0)
+        slots = [f"field_{place}" for place in range(width)]
+
         places = F.array(*((F.array_position("names", name) - 1).cast("int") for name in columns))
-        placed = self.records(slots).join(layouts.select(FILE_PATH, places.alias("places")), FILE_PATH)
+        places_by_file = layouts.select(FILE_PATH, places.alias("places"))
+        placed = salted_join(self.records(slots), places_by_file, [FILE_PATH])
         values = (f"get(fields, places[{number}])" for number in range(len(columns)))
         aligned = placed.withColumn("fields", F.array(*slots)).selectExpr(FILE_NAME, *values)
         return aligned.toDF(*_usable_names([FILE_NAME, *columns]))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload.functions.text import quoted
+from starload.jvm import infer_json_schema
 from starload.sources.delimited import FILE_NAME, source_file_name
 
 BROKEN_TEXT = "_corrupt_record"
@@ -13,34 +14,38 @@ _BYTE_ORDER_MARK = "\ufeff"
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_json(spark: SparkSession, path: str, multi_line: bool = True, values_as_text: bool = False) -> DataFrame:
+def read_json(
+    spark: SparkSession,
+    path: str,
+    multi_line: bool = True,
+    values_as_text: bool = False,
+    compressed: bool = False,
+) -> DataFrame:
     """The records at ``path`` with an inferred nested schema, and the name of each one's file.
 
     A broken file gives one row, which holds its text in ``BROKEN_TEXT``. Without ``multi_line`` every
-    line is a document of its own. With ``values_as_text`` only the nesting is inferred.
-    """
-    files = spark.read.text(path, wholetext=multi_line).select(
-        source_file_name().alias(FILE_NAME), F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("body")
-    )
-    parsed = parse_documents(files, _infer_schema(files.select("body"), values_as_text))
-    marked = parsed.select("records", F.when(F.col("broken"), F.col("body")).alias(BROKEN_TEXT), FILE_NAME)
-    records = F.when(F.col(BROKEN_TEXT).isNull(), F.col("records")).otherwise(F.array(F.lit(None)))
-    return marked.withColumn("record", F.explode(records)).select("record.*", BROKEN_TEXT, FILE_NAME)
-
+    line is a document of its own. With ``values_as_text`` only the nesting is inferred. Multi-line
+    files are unpacked by their extension only if ``compressed`` is set, which opens them more slowly.
 
-def _infer_schema(texts: DataFrame, values_as_text: bool) -> T.StructType:
-    """Spark's own inference, over all of the texts.
-
-    Its multi-line file reader would do the same, but packs small files into one task and spends
-    milliseconds of set-up on each. PySpark has no wrapper for the reader that takes a column of texts.
+    The files are read as text first, because Spark's multi-line JSON reader infers the schema of many
+    small files in very few tasks.
     """
-    spark = texts.sparkSession
-    reader = spark.read.options(
-        primitivesAsString=values_as_text, columnNameOfCorruptRecord=BROKEN_TEXT, **_STRICT_SYNTAX
-    )
-    strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    inferred = DataFrame(reader._jreader.json(strings), spark).schema
-    return T.StructType([field for field in inferred if field.name != BROKEN_TEXT])
+    if multi_line and not compressed:
+        texts = spark.read.load(path, "binaryFile").withColumn("value", F.col("content").cast("string"))
+    else:
+        texts = spark.read.text(path, wholetext=multi_line)
+    body = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
+    files = texts.select(source_file_name().alias(FILE_NAME), body.alias("body"))
+
+    options = {"primitivesAsString": values_as_text, "columnNameOfCorruptRecord": BROKEN_TEXT}
+    inferred = infer_json_schema(files.select("body"), options | _STRICT_SYNTAX)
+    parsed = parse_documents(files, T.StructType([field for field in inferred if field.name != BROKEN_TEXT]))
+
+    records = F.when(F.col("broken"), F.array(F.lit(None))).otherwise(F.col("records"))
+    broken_text = F.when(F.col("broken"), F.col("body"))
+    # The body is let go before the records are listed, or each of them would carry the whole file.
+    listed = parsed.select(records.alias("records"), broken_text.alias(BROKEN_TEXT), FILE_NAME)
+    return listed.withColumn("record", F.explode("records")).select("record.*", BROKEN_TEXT, FILE_NAME)
 
 
 def parse_documents(files: DataFrame, record_schema: T.StructType | str) -> DataFrame:

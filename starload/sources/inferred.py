@@ -3,7 +3,7 @@
 Every value of a column has a say, and the answer does not depend on the order of the rows or files.
 """
 
-from typing import NamedTuple
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,43 +13,50 @@ from starload.functions.text import quoted
 from starload.functions.typed import CLOCK_PATTERN, DAY_PATTERN
 from starload.sources.delimited import FILE_NAME, CheckedFeed, FeedFiles
 
+# The types in order of preference, each with the kinds of value that fit it. Anything else is text.
+TYPES = {
+    "int": {"int"},
+    "bigint": {"int", "bigint"},
+    "double": {"int", "bigint", "double"},
+    "boolean": {"boolean"},
+    "date": {"date"},
+    "timestamp_ntz": {"date", "time"},
+}
+
+_KIND_OF_VALUE = rf"""
+CASE WHEN value RLIKE r'\A[-+]?[0-9]++\z' THEN
+         CASE try_cast(value AS BIGINT) BETWEEN {-(2**31)} AND {2**31 - 1}
+             WHEN true THEN 'int' WHEN false THEN 'bigint' ELSE 'double' END
+     WHEN value RLIKE r'\A[-+]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][-+]?[0-9]++)?\z' THEN 'double'
+     WHEN value RLIKE r'\A(?i:true|false)\z' THEN 'boolean'
+     WHEN value RLIKE r'\A{DAY_PATTERN}\z' AND try_cast(value AS DATE) IS NOT NULL THEN 'date'
+     WHEN value RLIKE r'\A{DAY_PATTERN}[ T]{CLOCK_PATTERN}(?:\.[0-9]{{1,6}})?\z'
+          AND try_cast(value AS TIMESTAMP_NTZ) IS NOT NULL THEN 'time'
+     ELSE 'text' END
+"""
 
-class Candidate(NamedTuple):
-    sql_type: str
-    pattern: str
-
-    def fits(self, text: str) -> str:
-        """SQL that is true if the value is null or of this type."""
-        spelled = rf"{text} RLIKE r'\A(?:{self.pattern})\z'"
-        return f"{text} IS NULL OR ({spelled} AND try_cast({text} AS {self.sql_type}) IS NOT NULL)"
-
-
-# A column gets the first type that fits all its values, and otherwise stays text.
-CANDIDATES = (
-    Candidate("int", r"[-+]?[0-9]+"),
-    Candidate("bigint", r"[-+]?[0-9]+"),
-    Candidate("double", r"[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"),
-    Candidate("boolean", r"(?i:true|false)"),
-    Candidate("date", DAY_PATTERN),
-    Candidate("timestamp_ntz", rf"{DAY_PATTERN}(?:[ T]{CLOCK_PATTERN}(?:\.[0-9]{{1,6}})?)?"),
+_DESCRIPTION = (
+    "column_no int, column_name string, inferred_type string, filled_count bigint, distinct_count bigint"
 )
 
-_DESCRIPTION = "column_no int, column_name string, inferred_type string, filled_count bigint, distinct_count bigint"
-
 
 def infer_types(text: DataFrame) -> dict[str, str]:
-    """The narrowest type of each text column, from one aggregation that returns a single row."""
+    """The narrowest type of each text column. One scan finds the few kinds of value that each holds."""
     if not text.columns:
         return {}
+    cells = text.select(F.posexplode(F.array(*map(quoted, text.columns))).alias("place", "value")).dropna()
+    kinds = defaultdict(set)
+    for place, kind in cells.selectExpr("place", _KIND_OF_VALUE).distinct().collect():
+        kinds[place].add(kind)
+    return {name: _narrowest_type(kinds[place]) for place, name in enumerate(text.columns)}
 
-    def verdict(name: str) -> str:
-        choices = " ".join(f"WHEN bool_and({type_.fits(name)}) THEN '{type_.sql_type}'" for type_ in CANDIDATES)
-        return f"CASE WHEN count({name}) = 0 THEN 'string' {choices} ELSE 'string' END AS {name}"
 
-    return text.selectExpr(*(verdict(quoted(name)) for name in text.columns)).first().asDict()
+def _narrowest_type(kinds: set[str]) -> str:
+    return next((type_ for type_, fitting in TYPES.items() if kinds and kinds <= fitting), "string")
 
 
 def with_inferred_types(text: DataFrame) -> DataFrame:
+    """Cast each text column to the narrowest type that fits all its values."""
     types = infer_types(text)
     return text.select(*(F.col(quoted(name)).try_cast(type_).alias(name) for name, type_ in types.items()))
 

@@ -1,8 +1,8 @@
 """Control over the number of files that a write produces."""
 
-from pyspark.sql import DataFrame
+import math
 
-from starload.storage.table import Layout, ParquetTable
+from pyspark.sql import DataFrame
 
 
 def in_files(rows: DataFrame, files: int = 1) -> DataFrame:
@@ -14,11 +14,14 @@ def in_files(rows: DataFrame, files: int = 1) -> DataFrame:
 
 
 def files_needed(row_count: int, rows_per_file: int) -> int:
-    return max(1, -(-row_count // rows_per_file))
+    """The fewest files, and at least one, that hold the rows at about ``rows_per_file`` each."""
+    return max(1, math.ceil(row_count / rows_per_file))
 
 
-def write_compacted(rows: DataFrame, path: str, files: int = 1) -> ParquetTable:
-    """Replace the Parquet folder at ``path`` by ``files`` data files. One file suits small results."""
-    table = ParquetTable(rows.sparkSession, path, Layout())
-    table.replace(in_files(rows, files))
-    return table
+def write_compacted(rows: DataFrame, path: str, files: int = 1) -> DataFrame:
+    """Export the rows as a Parquet folder of ``files`` data files, and return them as read back.
+
+    An earlier export at ``path`` is replaced. The default of one file suits small results only.
+    """
+    in_files(rows, files).write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

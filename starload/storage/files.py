@@ -2,10 +2,13 @@
 
 import json
 import re
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from starload.jvm import file_system, hadoop_path
+
 _PLAIN_NAME = re.compile(r"[^\W_][\w .$-]*")
 
 
@@ -23,37 +26,46 @@ class Folder:
     """A folder that need not exist yet."""
 
     def __init__(self, spark: SparkSession, uri: str):
+        self.spark = spark
         self.uri = uri.rstrip("/")
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(self.uri)
-        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._fs = file_system(spark, hadoop_path(spark, self.uri))
 
     def entries(self, below: str = "") -> list[str]:
         """The sorted names in this folder or in a folder below it, without hidden ones."""
-        path = self._child(below) if below else self._path
+        path = self._path(below)
         if not self._fs.exists(path):
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(path))
         return sorted(name for name in names if "=" in name or not name.startswith(("_", ".")))
 
     def read_json(self, name: str) -> Any | None:
-        """The file's value; None if there is no file or its writer stopped before filling it."""
-        path = self._child(name)
-        if not self._fs.exists(path):
-            return None
-        stream = self._fs.open(path)
-        try:
-            content = stream.readAllBytes()
-        finally:
-            stream.close()
+        """The value that was last written in full under this name, or None."""
+        content = self._read(name)
+        if content == b"":
+            content = self._read(_spare(name))
         return json.loads(content) if content else None
 
     def write_json(self, name: str, value: Any) -> None:
-        stream = self._fs.create(self._child(name), True)
-        try:
-            stream.write(json.dumps(value).encode())
-        finally:
-            stream.close()
-
-    def _child(self, name: str):
-        return self._new_path(f"{self.uri}/{name}")
+        """Write a value. Overwriting empties a file first, so a spare copy covers a stop at that moment."""
+        content = json.dumps(value).encode()
+        if self._read(name):
+            self._write(_spare(name), content)
+        self._write(name, content)
+
+    def _read(self, name: str) -> bytes | None:
+        path = self._path(name)
+        if not self._fs.exists(path):
+            return None
+        with closing(self._fs.open(path)) as stream:
+            return stream.readAllBytes()
+
+    def _write(self, name: str, content: bytes) -> None:
+        with closing(self._fs.create(self._path(name), True)) as stream:
+            stream.write(content)
+
+    def _path(self, name: str):
+        return hadoop_path(self.spark, f"{self.uri}/{name}")
+
+
+def _spare(name: str) -> str:
+    return f"_{name}.spare"

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starload.jvm import file_system, hadoop_path
+
 _scope_steps: ContextVar[list[str] | None] = ContextVar("scope_steps", default=None)
 
 
@@ -62,8 +64,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope_steps.reset(token)
         for step in steps:
-            path = spark._jvm.org.apache.hadoop.fs.Path(step)
-            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+            path = hadoop_path(spark, step)
+            file_system(spark, path).delete(path, True)
 
 
 def observe(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:

@@ -1,5 +1,6 @@
 """The staging area: one Parquet folder per source, partitioned by load date."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,8 @@ class StagingArea:
     """Staged datasets below ``root``.
 
     A load replaces the whole dataset or, with ``keep_history``, only the rows of its own load date.
-    Either way the earlier copy stays readable until the new one is complete. The load date is a
-    constant, so staging neither shuffles nor sorts.
+    Either way readers see the earlier copy until the new one is complete, and never both. The load
+    date is a constant, so staging neither shuffles nor sorts.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep_history: bool = False):
@@ -39,29 +40,37 @@ class StagingArea:
 
     def stage(self, name: str, rows: DataFrame, load_date: date) -> int:
         """Stamp and write ``rows``, and return their number."""
-        dataset, stamped = self._dataset(name), stamp(rows, load_date)
+        dataset, partition = self._dataset(name), {load_date.isoformat()}
+        row_count = dataset.rewrite(stamp(rows, load_date), partition)
         if self.keep_history:
-            row_count, kept = dataset.rewrite(stamped, {load_date.isoformat()}), self.load_dates(name)
+            self._record_load_dates(name, [*self.load_dates(name), load_date])
         else:
-            row_count, kept = dataset.replace(stamped), []
-        Folder(self.spark, dataset.path).write_json(_LOAD_DATES, sorted({str(day) for day in (*kept, load_date)}))
+            self._record_load_dates(name, [load_date])
+            dataset.keep_only(partition)
         return row_count
 
-    def holds(self, name: str) -> bool:
-        return name in Folder(self.spark, self.root).entries()
-
-    def load_dates(self, name: str) -> list[date]:
-        """The dates whose loads the dataset holds, oldest first. Unlike its folders, they include empty loads."""
-        days = Folder(self.spark, self._dataset(name).path).read_json(_LOAD_DATES) or []
-        return [date.fromisoformat(day) for day in days]
-
     def append(self, name: str, rows: DataFrame, load_date: date, batch: str) -> int:
         """Add one batch to a dataset that is fed continuously; repeating a batch adds nothing."""
-        return self._dataset(name, appendable=True).append(stamp(rows, load_date), batch)
+        row_count = self._dataset(name, appendable=True).append(stamp(rows, load_date), batch)
+        self._record_load_dates(name, [*self.load_dates(name), load_date])
+        return row_count
 
     def read(self, name: str, load_date: date | None = None) -> DataFrame:
         """The whole dataset, or the rows of one load date."""
-        return self._dataset(name).read(None if load_date is None else {load_date.isoformat()})
+        days = [load_date] if load_date else self.load_dates(name)
+        return self._dataset(name).read({day.isoformat() for day in days})
+
+    def holds(self, name: str) -> bool:
+        """Whether a load of the dataset has been completed."""
+        return bool(self.load_dates(name))
+
+    def load_dates(self, name: str) -> list[date]:
+        """The dates whose loads the dataset holds, oldest first, empty loads included.
+
+        For a dataset that another tool staged, they are the dates of its folders.
+        """
+        recorded = Folder(self.spark, self._location(name)).read_json(_LOAD_DATES)
+        return sorted(map(date.fromisoformat, recorded or self._dataset(name).partitions()))
 
     def rejected_files(self, name: str) -> ParquetTable:
         """The report of the files that the source's latest load turned away."""
@@ -71,6 +80,13 @@ class StagingArea:
         """Where jobs keep lasting notes about the staged data, such as run journals and extract marks."""
         return Folder(self.spark, f"{self.root}/_{kind}/{checked_name(name)}")
 
+    def _record_load_dates(self, name: str, days: Iterable[date]) -> None:
+        folder = Folder(self.spark, self._location(name))
+        folder.write_json(_LOAD_DATES, sorted({day.isoformat() for day in days}))
+
     def _dataset(self, name: str, appendable: bool = False) -> ParquetTable:
         layout = Layout(LOAD_DATE, appendable=appendable, gather=False)
-        return ParquetTable(self.spark, f"{self.root}/{checked_name(name)}", layout)
+        return ParquetTable(self.spark, self._location(name), layout)
+
+    def _location(self, name: str) -> str:
+        return f"{self.root}/{checked_name(name)}"

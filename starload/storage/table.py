@@ -23,8 +23,10 @@ from starload.storage.scratch import materialize, observe
 
 BATCH_COLUMN = "load_batch"
 FULL_LOAD = "full"
-MIN_KEY_RUN = 1024
 
+_MIN_KEY_RUN = 1024
+_ROWS_PER_BUCKET = 20_000_000
+_MAX_BUCKETS = 4096
 _DEFINITION = "_table.json"
 # The folder name that Spark gives to a null or empty partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -47,17 +49,19 @@ class Layout:
 
     @classmethod
     def by_month(cls, day_column: str, appendable: bool = False) -> "Layout":
+        """One partition for each calendar month of a date or time column."""
         return cls("month", f"trunc(CAST({quoted(day_column)} AS DATE), 'month')", appendable)
 
     @classmethod
     def by_key(cls, spark: SparkSession, key: str, buckets: int | None = None, rows: int = 0) -> "Layout":
-        """Deal runs of consecutive integer keys to buckets, by default one bucket per core.
+        """Deal runs of consecutive integer keys to buckets: one per core, or more for a large table.
 
         With about ``rows`` sequential keys each bucket holds one run, so changes to recent rows
         touch few buckets. However the keys are spread, the number of folders stays fixed.
         """
-        buckets = buckets or spark.sparkContext.defaultParallelism
-        run = max(MIN_KEY_RUN, rows // buckets)
+        wanted = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_BUCKET)
+        buckets = buckets or min(wanted, _MAX_BUCKETS)
+        run = max(_MIN_KEY_RUN, rows // buckets)
         return cls("bucket", f"pmod({quoted(key)} DIV {run}, {buckets})")
 
     @property
@@ -109,6 +113,10 @@ class ParquetTable:
             rows = reader.option("basePath", self.path).parquet(*folders)
         return rows.selectExpr(*map(quoted, schema.names))
 
+    def partitions(self) -> set[str]:
+        """The partitions that have a folder."""
+        return {_value(name) for name in self._folder.entries()}
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to: one name per folder, however many rows there are."""
         return {row[0] for row in rows.select(self.layout.partition).distinct().collect()}
@@ -135,6 +143,12 @@ class ParquetTable:
         self._define(rows.schema, layout)
         return written
 
+    def keep_only(self, partitions: Collection[str]) -> None:
+        """Overwrite every other partition with no rows."""
+        if others := self.partitions() - set(partitions):
+            layout = self.layout
+            self._overwrite_with_nothing(layout, self._leaves(layout, others))
+
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add ``rows`` without touching other files. Writing a ``batch`` again replaces its rows."""
         layout = self.layout

@@ -6,8 +6,6 @@ import uuid
 from abc import ABC, abstractmethod
 from collections import Counter
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -26,8 +24,14 @@ class UnstorableColumns(ValueError):
 
 
 class Warehouse(ABC):
+    """Where the mart's tables are kept. Loads and reports work with any of the kinds below."""
+
     unstorable_types: tuple[type[T.DataType], ...] = (T.NullType, T.CalendarIntervalType)
 
+    @abstractmethod
+    def holds(self, name: str) -> bool:
+        """Whether there is a table of that name."""
+
     @abstractmethod
     def read(self, name: str) -> DataFrame:
         """The stored table."""
@@ -77,12 +81,16 @@ class ParquetWarehouse(Warehouse):
         self.root = root.rstrip("/")
 
     def table(self, name: str, layout: Layout | None = None) -> ParquetTable:
+        """The table of that name, which gets ``layout`` when it is created or replaced."""
         return ParquetTable(self.spark, self.location(name), layout)
 
     def location(self, name: str) -> str:
         """As in SQL, the letter case of a name doesn't matter."""
         return f"{self.root}/{checked_name(name).upper()}"
 
+    def holds(self, name: str) -> bool:
+        return self.table(name).exists()
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
@@ -118,6 +126,9 @@ class CatalogWarehouse(Warehouse):
         self.location = location
         self.table_format = table_format
 
+    def holds(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._qualified(name))
+
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self._qualified(name))
 
@@ -136,7 +147,7 @@ class CatalogWarehouse(Warehouse):
             self.spark.sql(f"{create} LOCATION :location", {"location": self.location})
         else:
             self.spark.sql(create)
-        if self.spark.catalog.tableExists(self._qualified(name)):
+        if self.holds(name):
             # Spark drops a file-based table before it computes the new rows, so they are secured first.
             rows = materialize(rows)
         if partition_by:
@@ -151,7 +162,7 @@ class CatalogWarehouse(Warehouse):
 
 
 class DatabaseWarehouse(Warehouse):
-    """The tables of a relational database, written over ``connections`` parallel connections.
+    """The tables of a relational database, read and written over ``connections`` parallel connections.
 
     A task that is lost just after its commit runs again and inserts its rows twice. So a load goes
     to a side table, is counted there, and only then takes the name of the table it replaces.
@@ -176,10 +187,20 @@ class DatabaseWarehouse(Warehouse):
         self.database = database
         self.connections = connections
 
+    def holds(self, name: str) -> bool:
+        return self.database.has_table(self.spark, name)
+
     def read(self, name: str, split: RangeSplit | None = None) -> DataFrame:
+        """The stored table, by default in equal ranges of its first integer or date column."""
+        if split is None:
+            schema = self.database.read_table(self.spark, name).schema
+            ordered = [field for field in schema if isinstance(field.dataType, T.IntegralType | T.DateType)]
+            if ordered:
+                split = RangeSplit(ordered[0].name, ranges=self.connections, measure_bounds=True)
         return self.database.read_table(self.spark, name, split)
 
     def query(self, sql: str, split: RangeSplit | None = None) -> DataFrame:
+        """The query's result. The database runs it once for each range, so there is no default split."""
         return self.database.read_query(self.spark, sql, split)
 
     def _replace(self, name: str, rows: DataFrame, partition_by: str | None) -> int:
@@ -195,9 +216,8 @@ class DatabaseWarehouse(Warehouse):
                     return measured["rows"]
                 log.warning("the load of %s does not hold %d rows", name, measured["rows"])
             finally:
-                if self._exists(side_table):
-                    with self.database.transaction(self.spark) as transaction:
-                        transaction.execute(f"DROP TABLE {side_table}")
+                if self.holds(side_table):
+                    self.database.execute(self.spark, f"DROP TABLE {side_table}")
         raise RuntimeError(f"{name} was not replaced: no load held each row exactly once")
 
     def _load(self, table: str, rows: DataFrame) -> int:
@@ -213,15 +233,5 @@ class DatabaseWarehouse(Warehouse):
             rename = f"RENAME TABLE {side_table} TO {name}"
         else:
             rename = f"ALTER TABLE {side_table} RENAME TO {bare_name}"
-        replacing = self._exists(name)
-        with self.database.transaction(self.spark) as transaction:
-            if replacing:
-                transaction.execute(f"DROP TABLE {name}")
-            transaction.execute(rename)
-
-    def _exists(self, name: str) -> bool:
-        try:
-            self.read(name)
-        except (Py4JJavaError, PySparkException):
-            return False
-        return True
+        make_way = [f"DROP TABLE {name}"] if self.holds(name) else []
+        self.database.execute(self.spark, *make_way, rename)

@@ -1 +1,6 @@
-"""Continuous loads with Structured Streaming. Each can be stopped, resumed and replayed safely."""
+"""Continuous loads with Structured Streaming. Each can be stopped, resumed and replayed safely.
+
+A ``start_...`` function takes any streaming DataFrame and returns the running query. The matching
+``stream_...`` job watches a folder for new files and keeps its progress beside the table it feeds.
+With an ``interval`` a job keeps running; without one it takes in what has arrived and returns the table.
+"""

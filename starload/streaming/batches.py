@@ -6,15 +6,22 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.functions.frames import session_settings
+from starload.retail.tables import SCHEMAS, RetailTables
+from starload.session import session_settings
 from starload.storage.scratch import scratch_scope
+from starload.storage.staging import StagingArea
+from starload.storage.warehouse import ParquetWarehouse
 
 # No stream here holds output back for a watermark, so old state can wait for the next real batch.
 _DEFAULT_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def read_deliveries(
-    spark: SparkSession, folder: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The files that land in ``folder`` or below it, as a stream with a declared schema.
 
@@ -26,6 +33,11 @@ def read_deliveries(
     return reader.load(folder, file_format)
 
 
+def raw_table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The Parquet files that land in a raw table's folder, as a stream."""
+    return read_deliveries(spark, RetailTables(spark, data_dir).path(table), SCHEMAS[table])
+
+
 @dataclass(frozen=True)
 class Progress:
     """Where a stream saves what it has done, on storage that outlives the job.
@@ -39,6 +51,11 @@ class Progress:
     interval: str | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def beside(cls, place: ParquetWarehouse | StagingArea, name: str, interval: str | None) -> "Progress":
+        """The progress of the stream that feeds the table or dataset ``name``."""
+        return cls(f"{place.root}/_progress/{name}", interval)
+
     def start(
         self, stream: DataFrame, store: Callable[[DataFrame, str], object], output_mode: str = "append"
     ) -> StreamingQuery:

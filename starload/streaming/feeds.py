@@ -4,18 +4,18 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.functions.typed import with_types
+from starload.functions.frames import local_frame
+from starload.functions.typed import ID, TIME, with_types
 from starload.operators.merge import insert_missing
-from starload.retail.tables import ONLINE_FORMS
-from starload.sources.delimited import FeedLines, numbered, with_origin
-from starload.storage.staging import StagingArea, today
+from starload.retail.tables import FEED_COLUMNS, ONLINE_FORMS, SCHEMAS
+from starload.sources.delimited import FILE_NAME, FeedLines, numbered, with_origin
+from starload.storage.staging import LOAD_DATE, StagingArea, today
 from starload.storage.table import Layout
 from starload.storage.warehouse import ParquetWarehouse
-from starload.streaming.batches import Progress, read_deliveries
+from starload.streaming.batches import Progress, raw_table_stream, read_deliveries
 
 log = logging.getLogger(__name__)
 
@@ -34,22 +34,22 @@ def start_feed_staging(
 ) -> StreamingQuery:
     """Append each file that lands to the staged dataset once; report those with another header.
 
-    Without a ``load_date``, a batch is stamped with the day on which it was first tried.
+    Without a ``load_date``, a batch is stamped with the day on which it was first tried, so that a
+    replay after midnight replaces the first try instead of repeating it under the next date.
     """
     batch_dates = staging.control_folder("batches", name)
+    report = staging.rejected_files(name)
+
+    def first_tried(batch: str) -> date:
+        if batch_dates.read_json(batch) is None:
+            batch_dates.write_json(batch, today(staging.spark).isoformat())
+        return date.fromisoformat(batch_dates.read_json(batch))
 
     def stage(lines: DataFrame, batch: str) -> None:
-        day = load_date
-        if day is None:
-            # A replay after midnight must land in the same folder as the first try.
-            if batch_dates.read_json(batch) is None:
-                batch_dates.write_json(batch, today(staging.spark).isoformat())
-            day = date.fromisoformat(batch_dates.read_json(batch))
         records, rejected = FeedLines(numbered(lines), delimiter).accept(columns)
-        report = staging.rejected_files(name)
         if rejected_count := report.append(rejected, batch):
             log.warning("%s: %d files rejected, listed in %s", name, rejected_count, report.path)
-        staging.append(name, records, day, batch)
+        staging.append(name, records, load_date or first_tried(batch), batch)
 
     return progress.start(with_origin(read_deliveries(staging.spark, landing, "value string", "text")), stage)
 
@@ -65,10 +65,34 @@ def start_online_dedup(
     """
     versions = warehouse.table(name, Layout.by_month("sent_at", appendable=True))
     quarantine = warehouse.table(f"{name}_QUARANTINE")
-    identified = F.expr(" AND ".join(f"{ONLINE_FORMS[column].sql(column)} IS NOT NULL" for column in VERSION[:2]))
+    identified = ID("txn_id").isNotNull() & TIME("sent_at").isNotNull()
 
     def pass_on(rows: DataFrame, batch: str) -> None:
         quarantine.append(rows.where(~identified), batch)
         insert_missing(versions, with_types(rows.where(identified), ONLINE_FORMS).select(*VERSION), VERSION)
 
     return progress.start(feed, pass_on)
+
+
+def stream_feed_staging(
+    spark: SparkSession,
+    landing: str,
+    staging: StagingArea,
+    load_date: date | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Stage the online feed's delimited files as they land in a directory, each exactly once."""
+    progress = Progress.beside(staging, "OL", interval)
+    start_feed_staging(staging, "OL", landing, FEED_COLUMNS["ol"], progress, load_date).awaitTermination()
+    if not staging.holds("OL"):
+        return local_frame(spark, [], f"file_name string, {SCHEMAS['ol_txns']}, {LOAD_DATE} date")
+    return staging.read("OL").withColumnRenamed(FILE_NAME, "file_name")
+
+
+def stream_online_dedup(
+    spark: SparkSession, data_dir: str, warehouse: ParquetWarehouse, interval: str | None = None
+) -> DataFrame:
+    """Store each version of an arriving online transaction once, however often it is resent."""
+    progress = Progress.beside(warehouse, ONLINE_VERSIONS, interval)
+    start_online_dedup(raw_table_stream(spark, data_dir, "ol_txns"), warehouse, progress).awaitTermination()
+    return warehouse.read(ONLINE_VERSIONS)

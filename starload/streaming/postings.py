@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starload.functions.measures import MICROS_PER_SECOND, as_instant
 from starload.storage.warehouse import ParquetWarehouse
-from starload.streaming.batches import Progress
+from starload.streaming.batches import Progress, raw_table_stream
 
 LEDGER_MATCHES = "LEDGER_MATCHES"
 
@@ -30,8 +30,9 @@ def match_postings(store: DataFrame, ledger: DataFrame, within: timedelta, disor
     period = _REACHES_PER_PERIOD * reach
     periods = f"sequence(unix_seconds(created) DIV {period}, (unix_seconds(created) + {reach}) DIV {period})"
     sales = (
-        store.withColumn("created", as_instant("created_at"))
-        .selectExpr("txn_id AS sale_id", "amount AS source_amount", "created", f"explode({periods}) AS sale_period")
+        store.select("txn_id", "amount", as_instant("created_at"))
+        .toDF("sale_id", "source_amount", "created")
+        .withColumn("sale_period", F.explode(F.expr(periods)))
         .withWatermark("created", delay)
     )
     postings = (
@@ -67,3 +68,26 @@ def start_ledger_match(
 ) -> StreamingQuery:
     """Append every match to a table once."""
     return progress.start(match_postings(store, ledger, within, disorder), warehouse.table(name).append)
+
+
+def stream_ledger_match(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: ParquetWarehouse,
+    within_days: int = 7,
+    disorder_days: int = 1,
+    interval: str | None = None,
+) -> DataFrame:
+    """Match arriving ledger postings to the store transactions that they follow within a week.
+
+    No row of either stream may arrive more than ``disorder_days`` behind the newest of its kind.
+    """
+    start_ledger_match(
+        raw_table_stream(spark, data_dir, "sb_txns"),
+        raw_table_stream(spark, data_dir, "txn_fct"),
+        warehouse,
+        Progress.beside(warehouse, LEDGER_MATCHES, interval),
+        within=timedelta(days=within_days),
+        disorder=timedelta(days=disorder_days),
+    ).awaitTermination()
+    return warehouse.read(LEDGER_MATCHES)

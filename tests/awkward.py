@@ -31,13 +31,27 @@ HOT_COLUMNS = {
     "txn_fct": ("txn_id", "merchant_id"),
 }
 ODD_IDS = ["", " ", "007", " 7 ", "7\n", "\t7", "-7", "+7", "7.0", "1e3", "٧", "9" * 18, "9" * 19]
-ODD_TIMES = ["2023-03-12 02:30:00", "2023-11-05 01:30:00", "2023-01-01 24:00:00", "2023-01-01T00:00:00", "2023-01-01"]
+ODD_TIMES = [
+    "2023-03-12 02:30:00",
+    "2023-11-05 01:30:00",
+    "2023-01-01 24:00:00",
+    "2023-01-01T00:00:00",
+    "2023-01-01",
+]
 ODD_VALUES = {
     "ol_txns": {
         "txn_id": ODD_IDS,
         "consumer_id": ODD_IDS,
         "amount": ["-0", "1.", ".5", "1.234", "NaN", "12,50", "9" * 16 + ".99", "9" * 17, "  "],
-        "txn_date": ["0000-01-01", "0001-01-01", "9999-12-31", "2023-02-29", "2024-02-29", "2023-1-1", "2023"],
+        "txn_date": [
+            "0000-01-01",
+            "0001-01-01",
+            "9999-12-31",
+            "2023-02-29",
+            "2024-02-29",
+            "2023-1-1",
+            "2023",
+        ],
         "sent_at": [*ODD_TIMES, "0001-01-01 00:00:00", "9999-12-31 23:59:59"],
         "memo": ["", " ", "é" * 40_000],
     },
@@ -56,7 +70,16 @@ ODD_VALUES = {
 }
 ODD_FILES = {
     ("ol", "_only blanks.csv"): ["", "  "],
-    ("ol", "late+header%20.csv"): [" ", "", "<header>", "<header>", "#1|2", '""', "|||||||||", ' | |"a|\\"b\\""'],
+    ("ol", "late+header%20.csv"): [
+        " ",
+        "",
+        "<header>",
+        "<header>",
+        "#1|2",
+        '""',
+        "|||||||||",
+        ' | |"a|\\"b\\""',
+    ],
     ("ol", "drifted.csv"): ['"TXN_ID"|| Memo |memo|a.b|ins_ts', "1|2|3|4|5|6|7", "8"],
     ("1cp", "only header.csv"): ["consumer_id|"],
 }
@@ -65,7 +88,8 @@ ODD_PROFILES = {
     "null.json": "null",
     "mixed.json": '[{"consumer_id": 7, "erase": true}, null]',
     "cut.json": '[{"consumer_id": 4000000001, "erase": true}, {"consumer_id":',
-    "one.json": '{"consumer_id": " 007", "consents": [{"channel": " EMAIL ", "granted": true}, {"channel": " "}]}',
+    "one.json": """{"consumer_id": " 007",
+                    "consents": [{"channel": " EMAIL ", "granted": true}, {"channel": " "}]}""",
 }
 
 
@@ -73,7 +97,8 @@ def write_awkward_tables(source: str, target: Path) -> str:
     chance = random.Random(7)
     for name in SCHEMAS:
         table = pq.read_table(f"{source}/{name}.parquet")
-        rows = table.to_pylist()
+        # Repeats are made last, so that rows which share a log position or posting number stay exact copies.
+        rows = list({tuple(row.values()): row for row in table.to_pylist()}.values())
         for column in HOT_COLUMNS.get(name, ()):
             hot = next(row[column] for row in rows if row[column] is not None)
             for row in chance.sample(rows, len(rows) // 3):
@@ -100,7 +125,12 @@ def _extra_rows(table: str) -> list[dict]:
         return []
     header = SCHEMAS["ol_txns"].replace(" string", "").replace(", ", "|")
     return [
-        {"folder": folder, "file_name": name, "line_no": 150_000 * place - 9, "line": line.replace("<header>", header)}
+        {
+            "folder": folder,
+            "file_name": name,
+            "line_no": 150_000 * place - 9,
+            "line": line.replace("<header>", header),
+        }
         for (folder, name), lines in ODD_FILES.items()
         for place, line in enumerate(lines)
     ]

@@ -1,7 +1,10 @@
 import pytest
 
+from starload.operators import joins, ordered
+from starload.session import session_settings
+from starload.sources.database import embedded_database
 from starload.storage.staging import StagingArea
-from starload.storage.warehouse import ParquetWarehouse
+from starload.storage.warehouse import CatalogWarehouse, DatabaseWarehouse, ParquetWarehouse
 from tests.awkward import write_awkward_tables
 from tests.support import data_dir, new_session
 
@@ -21,6 +24,30 @@ def warehouse(spark, tmp_path):
     return ParquetWarehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture(params=["parquet", "catalog", "database"])
+def any_warehouse(request, spark, tmp_path, warehouse):
+    if request.param == "parquet":
+        yield warehouse
+    elif request.param == "catalog":
+        yield CatalogWarehouse(spark, tmp_path.name, str(tmp_path / "catalog"))
+    else:
+        with embedded_database(spark) as database:
+            yield DatabaseWarehouse(spark, database, connections=2)
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Small tables take the paths of large ones: nothing is broadcast, and hot keys are salted or cut."""
+    monkeypatch.setattr(ordered, "MIN_CHUNK_ROWS", 40)
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 0.5)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_awkward_tables(data_dir("sf0.001"), tmp_path_factory.mktemp("awkward"))

@@ -27,6 +27,8 @@ def new_session(scratch: Path) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
         # A zone with clock changes, which no result may depend on.
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -93,8 +95,8 @@ def write_tables(spark: SparkSession, folder: Path, **tables: list[dict]) -> str
 
 def failing(rows: DataFrame) -> DataFrame:
     """The rows, followed by a task that raises."""
-    fault = rows.sparkSession.range(1, numPartitions=1).select(F.raise_error(F.lit("boom")).alias(rows.columns[0]))
-    return rows.unionByName(fault, allowMissingColumns=True)
+    fault = rows.sparkSession.range(1, numPartitions=1).select(F.raise_error(F.lit("boom")))
+    return rows.unionByName(fault.toDF(rows.columns[0]), allowMissingColumns=True)
 
 
 def data_files(folder) -> set[str]:
@@ -108,6 +110,12 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task of the frame's last stage delivers."""
+    rows_by_task = rows_of(frame.select(F.spark_partition_id()))
+    return max(rows_by_task.values()) / rows_by_task.total()
+
+
 def edit_distance(a: str, b: str) -> int:
     costs = list(range(len(b) + 1))
     for place, letter in enumerate(a, start=1):

@@ -40,7 +40,9 @@ def test_no_split_changes_the_rows_or_types(spark, database, split, connections)
 
 
 def test_the_database_evaluates_a_query(spark, database):
-    result = database.read_query(spark, 'SELECT COUNT(*) AS "n", MAX("amount") AS "top" FROM SB WHERE "txn_id" > 0;')
+    result = database.read_query(
+        spark, 'SELECT COUNT(*) AS "n", MAX("amount") AS "top" FROM SB WHERE "txn_id" > 0;'
+    )
     assert_rows(result, [(2, Decimal("-0.01"))])
     assert "Aggregate" not in plan_of(result)
 
@@ -59,7 +61,9 @@ def test_a_load_that_inserted_rows_twice_is_not_published(spark, database):
     with pytest.raises(RuntimeError, match="NUMBERS was not replaced"):
         warehouse.replace("NUMBERS", spark.range(9))
     assert_rows(warehouse.read("NUMBERS"), [(0,), (1,), (2,)])
-    assert_rows(warehouse.query("SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLENAME LIKE 'NUM%'"), [("NUMBERS",)])
+    assert_rows(
+        warehouse.query("SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLENAME LIKE 'NUM%'"), [("NUMBERS",)]
+    )
 
 
 def test_credentials_travel_as_properties_and_are_never_shown():

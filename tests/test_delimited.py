@@ -3,8 +3,9 @@ from datetime import date, datetime
 
 import pytest
 
-from starload.functions.frames import local_frame, session_settings
+from starload.functions.frames import local_frame
 from starload.quality.feed_files import audit_files
+from starload.session import session_settings
 from starload.sources.delimited import FILE_NAME, FeedFiles, FeedLines
 from starload.sources.inferred import describe_columns, infer_types, read_inferred_csv
 from tests.support import assert_rows
@@ -16,7 +17,9 @@ def feed_of(request, spark, tmp_path):
 
     def make(files: dict[str, str], delimiter: str = "|"):
         if request.param == "lines":
-            rows = [(name, no, line) for name, text in files.items() for no, line in enumerate(text.splitlines())]
+            rows = [
+                (name, no, line) for name, text in files.items() for no, line in enumerate(text.splitlines())
+            ]
             lines = local_frame(spark, reversed(rows), "file_name string, line_no bigint, line string")
             return FeedLines.from_table(lines, delimiter)
         for name, text in files.items():
@@ -27,7 +30,10 @@ def feed_of(request, spark, tmp_path):
 
 
 def test_values_arrive_untouched(feed_of):
-    text = '\n  \nid|name|zip\n1|"a|b"|00501\n2||\n\n3|""| 7 \n4|short\n5|"say \\"é\\""|9|extra\nid|name|zip\n#6| |\n'
+    text = (
+        '\n  \nid|name|zip\n1|"a|b"|00501\n2||\n\n3|""| 7 \n4|short\n'
+        '5|"say \\"é\\""|9|extra\nid|name|zip\n#6| |\n'
+    )
     records, rejected = feed_of({"a b+%41.csv": text}).accept(["id", "name", "zip"])
     expected = [
         ("1", "a|b", "00501"),
@@ -58,7 +64,9 @@ def test_random_records_make_the_round_trip_across_file_splits(spark, feed_of, d
     text = "\n".join([delimiter.join("abcd"), *(delimiter.join(map(written, row)) for row in rows)])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         feed = feed_of({"f.csv": text}, delimiter)
-        assert_rows(feed.accept(list("abcd")).records.drop(FILE_NAME), [[v or None for v in row] for row in rows])
+        assert_rows(
+            feed.accept(list("abcd")).records.drop(FILE_NAME), [[v or None for v in row] for row in rows]
+        )
         assert_rows(audit_files(feed, list("abcd")), [("f.csv", "exact", len(rows), 0, 0, 0)])
 
 
@@ -81,7 +89,9 @@ def test_files_with_another_header_are_rejected_whole(feed_of):
 def test_files_can_be_aligned_by_their_own_headers(feed_of):
     aligned = feed_of(DRIFTED).align().drop(FILE_NAME)
     assert aligned.columns == ["a", "b", "new"]
-    assert_rows(aligned, [("1", "2", None), ("3", "4", None), (None, "4", None), ("3", "4", None), ("5", "6", "7")])
+    assert_rows(
+        aligned, [("1", "2", None), ("3", "4", None), (None, "4", None), ("3", "4", None), ("5", "6", "7")]
+    )
 
 
 def test_audit_grades_headers_and_counts_misshapen_records(feed_of):
@@ -100,6 +110,7 @@ def test_the_type_must_fit_every_value(spark):
         ("int", ["00501", "-2147483648"]),
         ("bigint", ["1", "2147483648"]),
         ("double", ["1", "2.50"]),
+        ("double", ["1", "9" * 30]),
         ("boolean", ["TRUE", "false"]),
         ("date", ["2024-02-29", None]),
         ("timestamp_ntz", ["2024-02-29", "2024-01-02 03:04:05"]),
@@ -122,5 +133,10 @@ def test_inferred_scan_follows_the_first_file(spark, tmp_path):
     assert_rows(rejected.select("file_name"), [("b.csv",)])
     assert_rows(
         describe_columns(table),
-        [(1, "zip", "int", 2, 1), (2, "a.b", "double", 2, 2), (3, "day", "date", 1, 1), (4, "seen", "timestamp", 1, 1)],
+        [
+            (1, "zip", "int", 2, 1),
+            (2, "a.b", "double", 2, 2),
+            (3, "day", "date", 1, 1),
+            (4, "seen", "timestamp", 1, 1),
+        ],
     )

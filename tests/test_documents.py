@@ -1,12 +1,21 @@
 """The broken JSON in these tests is corrupted on purpose."""
 
+import gzip
 from datetime import datetime
 
 from starload.retail.preferences import BROKEN_FILES, current_consents, report_broken_files, scan_profiles
 from starload.sources.documents import BROKEN_TEXT, read_json
 from tests.support import assert_rows, raw_rows
 
-BROKEN = ['[{"consumer_id": 1},\n{"consumer_id":', "<html>", "null", "42", "[1]", "[{}, null]", "{'tags': []}"]
+BROKEN = [
+    '[{"consumer_id": 1},\n{"consumer_id":',
+    "<html>",
+    "null",
+    "42",
+    "[1]",
+    "[{}, null]",
+    "{'tags': []}",
+]
 
 
 def land(folder, *texts: str) -> str:
@@ -16,10 +25,18 @@ def land(folder, *texts: str) -> str:
 
 
 def test_nested_schema_is_inferred_from_all_files(spark, tmp_path):
-    path = land(tmp_path, '[{"id": 1, "tags": ["a"]},\n {"id": 2}]', '\ufeff{"id": 3,\n "home": {"size": 1.5}}')
+    path = land(
+        tmp_path, '[{"id": 1, "tags": ["a"]},\n {"id": 2}]', '\ufeff{"id": 3,\n "home": {"size": 1.5}}'
+    )
     records = read_json(spark, path)
-    assert records.dtypes[:3] == [("home", "struct<size:double>"), ("id", "bigint"), ("tags", "array<string>")]
-    assert_rows(records.select("id", "home.size", "tags"), [(1, None, ["a"]), (2, None, None), (3, 1.5, None)])
+    assert records.dtypes[:3] == [
+        ("home", "struct<size:double>"),
+        ("id", "bigint"),
+        ("tags", "array<string>"),
+    ]
+    assert_rows(
+        records.select("id", "home.size", "tags"), [(1, None, ["a"]), (2, None, None), (3, 1.5, None)]
+    )
 
 
 def test_json_lines(spark, tmp_path):
@@ -27,6 +44,11 @@ def test_json_lines(spark, tmp_path):
     assert_rows(records.select("id", BROKEN_TEXT), [(1, None), (None, '{"id"'), (2, None)])
 
 
+def test_compressed_files(spark, tmp_path):
+    (tmp_path / "0.json.gz").write_bytes(gzip.compress(b'[{"id": 1},\n{"id": 2}]'))
+    assert_rows(read_json(spark, str(tmp_path), compressed=True).select("id"), [(1,), (2,)])
+
+
 def test_a_broken_file_is_one_row_with_its_text(spark, tmp_path):
     profiles = scan_profiles(spark, land(tmp_path, *BROKEN, "[]", " \n", "", "{}"))
     expected = [(f"{number}.json", True, *[None] * 5, text) for number, text in enumerate(BROKEN)]
@@ -47,13 +69,18 @@ def test_one_odd_file_does_not_spoil_the_others(spark, tmp_path):
 
 def test_latest_consent_wins_and_refusal_breaks_ties(spark, warehouse):
     bodies = [
-        '{"consumer_id": 1, "consents": [{"channel": " EMAIL", "granted": true, "at": "2023-01-02 00:00:00"}]}',
-        """[{"consumer_id": "01", "consents": [{"channel": "email", "granted": false, "at": "2023-01-02 00:00:00"},
-             {"channel": "sms", "granted": false}, {"channel": "sms", "granted": true, "at": "2020-01-01 00:00:00"},
+        """{"consumer_id": 1,
+            "consents": [{"channel": " EMAIL", "granted": true, "at": "2023-01-02 00:00:00"}]}""",
+        """[{"consumer_id": "01", "consents": [
+             {"channel": "email", "granted": false, "at": "2023-01-02 00:00:00"},
+             {"channel": "sms", "granted": false},
+             {"channel": "sms", "granted": true, "at": "2020-01-01 00:00:00"},
              {"channel": "sms"}, {"channel": " ", "granted": true}, null]}]""",
         '[{"consumer_id": 2, "consents": [{"channel": "sms", "granted": true}]},',
     ]
-    files = raw_rows(spark, "profile_files", [{"file_name": str(no), "body": body} for no, body in enumerate(bodies)])
+    files = raw_rows(
+        spark, "profile_files", [{"file_name": str(no), "body": body} for no, body in enumerate(bodies)]
+    )
     expected = [(1, "email", False, datetime(2023, 1, 2), 2), (1, "sms", True, datetime(2020, 1, 1), 2)]
     assert_rows(current_consents(files), expected)
     assert report_broken_files(files, warehouse) == 1

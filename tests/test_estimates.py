@@ -34,7 +34,8 @@ def test_distinct_buyers_at_every_grain(spark, folder):
     assert len(found) == len(exact)
     for merchant_id, first_day, txns, consumers in exact:
         row = found[merchant_id, first_day]
-        grain = "_".join(name for name, value in (("merchant", merchant_id), ("month", first_day)) if value) or "all"
+        parts = {"merchant": merchant_id, "month": first_day}
+        grain = "_".join(name for name, value in parts.items() if value) or "all"
         assert (row.grain, row.txns) == (grain, txns)
         assert abs(row.consumers - consumers) <= max(2, 0.05 * consumers)
 
@@ -88,7 +89,8 @@ def test_a_sampled_consumer_keeps_every_row(spark, folder):
         folder,
         """SELECT consumer_id, count(*) FILTER (feed IS NULL), count(*) FILTER (feed = 'SB'),
                   count(*) FILTER (feed = 'OL')
-           FROM (SELECT consumer_id, feed FROM transactions UNION ALL SELECT consumer_id, NULL FROM registrations)
+           FROM (SELECT consumer_id, feed FROM transactions
+                 UNION ALL SELECT consumer_id, NULL FROM registrations)
            WHERE consumer_id IS NOT NULL GROUP BY 1""",
     )
     sample = rows_of(consistent_mart_sample(spark, folder))

@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from starload.functions.frames import local_frame, session_settings
+from starload.functions.frames import local_frame
 from starload.functions.measures import as_instant
 from starload.functions.sql import run_sql
 from starload.functions.text import digits_of, folded
 from starload.functions.typed import AMOUNT, DATE, ID, INT, TIME
 from starload.quality.keys import RANDOM_UUID
+from starload.session import concurrently, session_settings
 from tests.support import assert_rows, plan_of
 
 READABLE = {
@@ -26,7 +27,13 @@ UNREADABLE = {
     INT: ["-", "1" * 10, "1.5"],
     AMOUNT: ["1.", ".5", "1.234", "12,50", "NaN", "1" * 17],
     DATE: ["2023-02-29", "0000-01-01", "2023-1-1", "2023", "2023-01-01 00:00:00"],
-    TIME: ["2023-01-01", "2023-01-01T00:00:00", "2023-01-01 24:00:00", "2023-01-01 00:00:60", "2023-02-30 01:01:01"],
+    TIME: [
+        "2023-01-01",
+        "2023-01-01T00:00:00",
+        "2023-01-01 24:00:00",
+        "2023-01-01 00:00:60",
+        "2023-02-30 01:01:01",
+    ],
 }
 
 
@@ -35,7 +42,9 @@ def test_text_is_typed_only_if_it_has_its_form(spark, form):
     expected = READABLE[form] | dict.fromkeys([None, "", "  ", "N/A", *UNREADABLE[form]])
     feed = local_frame(spark, [(text,) for text in expected], "text string")
     assert_rows(feed.select("text", form("text")), expected.items())
-    assert_rows(run_sql(spark, f"SELECT text, AS_{form.name}(text) FROM feed", {"feed": feed}), expected.items())
+    assert_rows(
+        run_sql(spark, f"SELECT text, AS_{form.name}(text) FROM feed", {"feed": feed}), expected.items()
+    )
 
 
 def test_only_ascii_is_folded(spark):
@@ -65,8 +74,18 @@ def test_views_last_for_one_query_and_hide_nothing_for_good(spark):
             run_sql(spark, f"TABLE {gone}", {})
 
 
+def test_concurrent_actions_all_finish_even_if_one_fails(spark):
+    assert concurrently(spark, [spark.range(3).count, spark.range(5).count]) == [3, 5]
+    finished = []
+    with pytest.raises(ZeroDivisionError):
+        concurrently(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(2).count())])
+    assert finished == [2]
+
+
 def test_session_settings_are_put_back(spark):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
+    with session_settings(
+        spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
+    ):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"

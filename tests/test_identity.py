@@ -65,7 +65,9 @@ def test_planted_double_accounts_are_merged_but_housemates_are_not(spark, tmp_pa
     accounts += [{"consumer_name": "test", "postal_code": "0", "email": "none@shop.example"}] * 40 + [{}]
     rows = [account | {"consumer_id": str(no)} for no, account in enumerate(accounts)]
 
-    persons = probabilistic_consumer_match(spark, write_tables(spark, tmp_path, cp_registrations=rows), warehouse)
+    persons = probabilistic_consumer_match(
+        spark, write_tables(spark, tmp_path, cp_registrations=rows), warehouse
+    )
     assigned = warehouse.read("CONSUMER_PERSON").collect()
     merged = {(row.person_id, row.consumer_id) for row in assigned if row.person_id != row.consumer_id}
     assert len(merged & doubles) >= 0.97 * max(len(merged), len(doubles))

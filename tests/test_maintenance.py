@@ -9,11 +9,10 @@ from starload.functions.frames import local_frame
 from starload.maintenance.changes import DailySummary, TransactionTable
 from starload.maintenance.dimension import RegistrationDimension
 from starload.maintenance.erasure import erase_consumers
-from starload.maintenance.extracts import IncrementalExtract
 from starload.maintenance.history import HISTORY, fact_point_in_time_load
 from starload.maintenance.monthly_fact import add_delivery, monthly_fact
-from starload.quality.control_totals import control_totals, publish_if_balanced
 from starload.retail.tables import typed_registrations
+from starload.storage.increments import IncrementalExtract
 from starload.storage.table import ParquetTable
 from tests.support import assert_rows, data_files, failing, raw_rows, rows_of
 
@@ -21,12 +20,16 @@ JANUARY, FEBRUARY, MARCH = date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1)
 
 
 def sales(spark, *rows):
-    return raw_rows(spark, "sb_txns", [{"txn_id": no, "txn_date": day, "amount": Decimal(1)} for no, day in rows])
+    return raw_rows(
+        spark, "sb_txns", [{"txn_id": no, "txn_date": day, "amount": Decimal(1)} for no, day in rows]
+    )
 
 
 def change_log(spark, *entries):
     columns = ("change_id", "op", "txn_id", "txn_date")
-    return raw_rows(spark, "sb_txn_changes", [dict(zip(columns, entry), amount=Decimal(5)) for entry in entries])
+    return raw_rows(
+        spark, "sb_txn_changes", [dict(zip(columns, entry), amount=Decimal(5)) for entry in entries]
+    )
 
 
 def test_a_stopped_extract_is_completed_by_the_next_run(spark, staging):
@@ -43,6 +46,13 @@ def test_a_stopped_extract_is_completed_by_the_next_run(spark, staging):
     assert_rows(staging.read("SB").drop("created"), [(0, JANUARY), (1, FEBRUARY), (2, MARCH)])
 
 
+def test_increments_are_not_added_to_a_full_copy(spark, staging):
+    source = local_frame(spark, [(datetime(2023, 1, 1),)], "created timestamp_ntz")
+    staging.stage("SB", source, JANUARY)
+    with pytest.raises(ValueError, match="staged in full"):
+        IncrementalExtract(staging, "SB", "created").run(source, FEBRUARY)
+
+
 def test_a_delivery_adds_files_only_to_months_with_new_rows(spark, warehouse):
     fact = monthly_fact(warehouse)
     fact.replace(sales(spark, (1, JANUARY), (2, FEBRUARY), (3, None)))
@@ -58,19 +68,24 @@ def test_a_merge_rewrites_only_the_buckets_it_changes_and_only_once(spark, wareh
     transactions = TransactionTable(warehouse, keep_deleted=False, buckets=4)
     transactions.load(sales(spark, (1, JANUARY), (1500, JANUARY), (2500, JANUARY)))
     before = data_files(transactions.table.path)
-    log = change_log(spark, (2, "U", 1, MARCH), (1, "D", 1), (3, "D", 1500), (4, "D", 2501), (5, "I", 2, None))
+    log = change_log(
+        spark, (2, "U", 1, MARCH), (1, "D", 1), (3, "D", 1500), (4, "D", 2501), (5, "I", 2, None)
+    )
     assert transactions.merge(log) == 3
     after = data_files(transactions.table.path)
     assert [file.split("/")[0] for file in before & after] == ["bucket=2"]
     assert transactions.merge(log) == 0 and data_files(transactions.table.path) == after
-    assert_rows(transactions.table.read().select("txn_id", "txn_date"), [(1, MARCH), (2, None), (2500, JANUARY)])
+    assert_rows(
+        transactions.table.read().select("txn_id", "txn_date"), [(1, MARCH), (2, None), (2500, JANUARY)]
+    )
 
 
 @pytest.mark.parametrize("stopped_table", ["DAILY_SUMMARY", "DAILY_SUMMARY_TXNS"])
 def test_the_summary_survives_a_stop_between_its_two_tables(spark, warehouse, monkeypatch, stopped_table):
     summary = DailySummary(warehouse)
     summary.load(sales(spark, (1, JANUARY), (2, FEBRUARY)))
-    newer, older = change_log(spark, (8, "U", 1, FEBRUARY), (9, "D", 3)), change_log(spark, (7, "I", 3, MARCH))
+    newer = change_log(spark, (8, "U", 1, FEBRUARY), (9, "D", 3))
+    older = change_log(spark, (7, "I", 3, MARCH))
     rewrite = ParquetTable.rewrite
 
     def rewrite_or_fail(table, rows, partitions):
@@ -88,7 +103,9 @@ def test_the_summary_survives_a_stop_between_its_two_tables(spark, warehouse, mo
 def test_a_consumer_keeps_the_first_key_from_placeholder_to_latest_edit(spark, warehouse):
     def edits(*rows):
         columns = ("consumer_id", "country", "updated_at")
-        return typed_registrations(raw_rows(spark, "cp_registrations", [dict(zip(columns, row)) for row in rows]))
+        return typed_registrations(
+            raw_rows(spark, "cp_registrations", [dict(zip(columns, row)) for row in rows])
+        )
 
     dimension = RegistrationDimension(warehouse)
     assert dimension.add_placeholders(local_frame(spark, [(1,), (1,), (None,)], "consumer_id bigint")) == 1
@@ -121,21 +138,14 @@ def test_erasure_leaves_no_trace_and_touches_nobody_else(spark, warehouse):
     before = data_files(warehouse.root)
 
     requests = local_frame(spark, [(1,), (3,)], "consumer_id bigint")
-    assert erase_consumers(warehouse, requests) == {"RTL_TXN_FACT": 2, "CHILD_DIM": 1, "REGIS_DIM": 1}
+    before_and_affected = {"RTL_TXN_FACT": (4, 2), "CHILD_DIM": (1, 1), "REGIS_DIM": (2, 1)}
+    assert erase_consumers(warehouse, requests) == before_and_affected
     after = data_files(warehouse.root)
     assert [file.split("/")[1] for file in before & after] == ["feed=b"]
-    assert_rows(warehouse.read("RTL_TXN_FACT"), [("t1", None, None, "a"), ("t2", None, None, "a"), *facts[2:]])
+    assert_rows(
+        warehouse.read("RTL_TXN_FACT"), [("t1", None, None, "a"), ("t2", None, None, "a"), *facts[2:]]
+    )
     assert_rows(warehouse.read("REGIS_DIM"), [("k2", 2)])
     assert warehouse.read("CHILD_DIM").isEmpty()
-    assert not any(erase_consumers(warehouse, requests).values()) and data_files(warehouse.root) == after
-
-
-def test_only_a_balanced_candidate_is_published(spark, warehouse):
-    def fact(*rows):
-        return sales(spark, *rows).selectExpr("'SB' AS feed", "txn_id", "txn_date", "amount")
-
-    source = fact((1, JANUARY), (2, None))
-    for candidate in (source, fact((1, JANUARY)), source.union(fact((3, MARCH)))):
-        comparison = publish_if_balanced(candidate, control_totals(source), warehouse, "FACT")
-        assert set(rows_of(comparison, "published")) == {(candidate is source,)}
-        assert_rows(warehouse.read("FACT"), source.collect())
+    assert not any(erasure.rows_affected for erasure in erase_consumers(warehouse, requests).values())
+    assert data_files(warehouse.root) == after

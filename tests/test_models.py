@@ -51,26 +51,34 @@ def test_repeat_purchase_scores_beat_recency_without_seeing_the_future(spark, fo
     rows = sorted(repeat_purchase_model(spark, folder).collect())
     assert [row[:2] for row in rows] == [buyer[:2] for buyer in buyers]
     _, bought, scores = zip(*rows)
-    assert area_under_curve(bought, scores) > area_under_curve(bought, [buyer[2].toordinal() for buyer in buyers])
+    assert area_under_curve(bought, scores) > area_under_curve(
+        bought, [buyer[2].toordinal() for buyer in buyers]
+    )
     assert abs(np.mean(scores) - np.mean(bought)) < 0.05
 
     past_only = altered(folder, tmp_path, sb_txns="FROM sb_txns WHERE txn_date < '2023-11-01'")
-    assert [row.score for row in sorted(repeat_purchase_model(spark, past_only).collect())] == pytest.approx(scores)
+    rescored = repeat_purchase_model(spark, past_only)
+    assert [row.score for row in sorted(rescored.collect())] == pytest.approx(scores)
 
 
 def test_chargeback_scores_beat_the_amount_without_seeing_the_outcome(spark, folder, fetch, tmp_path):
     is_scored = "posted_at >= '2023-10-01' AND status IN ('SETTLED', 'CHARGEBACK')"
     postings = fetch(
-        f"SELECT DISTINCT id, status = 'CHARGEBACK', coalesce(amount, -1e9) FROM txn_fct WHERE {is_scored} ORDER BY 1"
+        f"""SELECT DISTINCT id, status = 'CHARGEBACK', coalesce(amount, -1e9)
+            FROM txn_fct WHERE {is_scored} ORDER BY 1"""
     )
     rows = sorted(chargeback_risk_model(spark, folder).collect())
     assert [row[:2] for row in rows] == [posting[:2] for posting in postings]
     _, outcomes, scores = zip(*rows)
-    assert area_under_curve(outcomes, scores) > area_under_curve(outcomes, [posting[2] for posting in postings])
+    assert area_under_curve(outcomes, scores) > area_under_curve(
+        outcomes, [posting[2] for posting in postings]
+    )
     assert abs(np.mean(scores) - np.mean(outcomes)) < 0.01
 
     flipped = f"SELECT * REPLACE (IF({is_scored}, 'CHARGEBACK', status) AS status) FROM txn_fct"
-    rescored = chargeback_risk_model(spark, altered(folder, tmp_path, txn_fct=flipped, sb_txns="FROM sb_txns"))
+    rescored = chargeback_risk_model(
+        spark, altered(folder, tmp_path, txn_fct=flipped, sb_txns="FROM sb_txns")
+    )
     assert [row.score for row in sorted(rescored.collect())] == pytest.approx(scores)
 
 
@@ -86,17 +94,23 @@ def test_a_stored_model_scores_like_the_fitted_one_even_on_separable_data(spark,
 def test_segments_are_tight_and_settled(spark, folder, fetch):
     spending = defaultdict(Counter)
     for consumer, category, amount in fetch(
-        f"SELECT consumer_id, category, amount FROM products, {PURCHASES} AND id = product_id AND category IS NOT NULL"
+        f"""SELECT consumer_id, category, amount
+            FROM products, {PURCHASES} AND id = product_id AND category IS NOT NULL"""
     ):
         spending[consumer][category] += amount
     rows = consumer_spend_clusters(spark, folder).collect()
-    assert {row.consumer_id: row.spend for row in rows} == {key: spent.total() for key, spent in spending.items()}
+    assert {row.consumer_id: row.spend for row in rows} == {
+        key: spent.total() for key, spent in spending.items()
+    }
 
     categories = sorted(set().union(*spending.values()))
-    profiles = np.array([[float(spending[row.consumer_id][name] / row.spend) for name in categories] for row in rows])
+    profiles = np.array(
+        [[float(spending[row.consumer_id][name] / row.spend) for name in categories] for row in rows]
+    )
     cluster = np.array([row.cluster_no - 1 for row in rows])
     assert set(cluster) == set(range(6))
-    distances = ((profiles[:, None] - [profiles[cluster == no].mean(axis=0) for no in range(6)]) ** 2).sum(axis=2)
+    means = [profiles[cluster == no].mean(axis=0) for no in range(6)]
+    distances = ((profiles[:, None] - means) ** 2).sum(axis=2)
     assert [row.distance for row in rows] == pytest.approx(distances[np.arange(len(rows)), cluster])
     assert (distances.argmin(axis=1) == cluster).mean() > 0.98
     assert sum(row.distance for row in rows) < 0.55 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
@@ -105,7 +119,8 @@ def test_segments_are_tight_and_settled(spark, folder, fetch):
 def test_recommendations_are_new_to_the_buyer_and_beat_the_bestsellers(spark, folder, fetch, monkeypatch):
     history, later = defaultdict(set), set()
     for consumer, product, day in fetch(
-        f"SELECT consumer_id, id, txn_date FROM products, {PURCHASES} AND id = product_id AND txn_date IS NOT NULL"
+        f"""SELECT consumer_id, id, txn_date
+            FROM products, {PURCHASES} AND id = product_id AND txn_date IS NOT NULL"""
     ):
         if day < date(2023, 11, 1):
             history[consumer].add(product)
@@ -113,13 +128,19 @@ def test_recommendations_are_new_to_the_buyer_and_beat_the_bestsellers(spark, fo
             later.add((consumer, product))
     buyers = Counter(product for products in history.values() for product in products)
     bestsellers = sorted(buyers, key=lambda product: (-buyers[product], product))
-    baseline = {(key, product) for key, own in history.items() for product in [p for p in bestsellers if p not in own][:10]}
+    baseline = {
+        (key, product)
+        for key, own in history.items()
+        for product in [other for other in bestsellers if other not in own][:10]
+    }
 
     rows = sorted(recommendations.product_recommendations(spark, folder).collect())
     lists = defaultdict(list)
     for row in rows:
         assert row.product_id in buyers and row.product_id not in history[row.consumer_id]
-        assert row.place == len(lists[row.consumer_id]) + 1 and all(row.score <= s for s in lists[row.consumer_id])
+        assert row.place == len(lists[row.consumer_id]) + 1 and all(
+            row.score <= s for s in lists[row.consumer_id]
+        )
         lists[row.consumer_id].append(row.score)
     offered = {(row.consumer_id, row.product_id) for row in rows}
     assert Counter(key for key, _ in offered) == Counter(key for key, _ in baseline)
@@ -130,8 +151,12 @@ def test_recommendations_are_new_to_the_buyer_and_beat_the_bestsellers(spark, fo
 
 
 def test_a_buyer_is_offered_only_what_is_left(spark):
-    history = local_frame(spark, [(1, 10), (1, 11), (2, 10), (2, 10), (3, 99)], "consumer_id bigint, product_id bigint")
-    products = local_frame(spark, [(no, None, None) for no in (10, 11, 12)], "id bigint, category string, brand string")
+    history = local_frame(
+        spark, [(1, 10), (1, 11), (2, 10), (2, 10), (3, 99)], "consumer_id bigint, product_id bigint"
+    )
+    products = local_frame(
+        spark, [(no, None, None) for no in (10, 11, 12)], "id bigint, category string, brand string"
+    )
     assert_rows(recommendations.recommend(history, products, 10).drop("score"), [(2, 1, 11)])
 
 
@@ -142,7 +167,9 @@ def test_forecasts_beat_naive_ones_without_seeing_the_future(spark, folder, fetc
             revenue[merchant, day] += amount
     merchants = {merchant for merchant, day in revenue if day < start}
     rows = merchant_revenue_forecast(spark, folder).collect()
-    assert sorted(row[:2] for row in rows) == sorted((m, start + timedelta(d)) for m in merchants for d in range(28))
+    assert sorted(row[:2] for row in rows) == sorted(
+        (m, start + timedelta(d)) for m in merchants for d in range(28)
+    )
 
     errors = np.zeros(3)
     for merchant, day, actual, forecast in rows:
@@ -153,7 +180,9 @@ def test_forecasts_beat_naive_ones_without_seeing_the_future(spark, folder, fetc
     assert errors.argmin() == 0
 
     past_only = altered(folder, tmp_path, sb_txns=f"FROM sb_txns WHERE txn_date < '{start}'")
-    assert_rows(merchant_revenue_forecast(spark, past_only).drop("actual"), [(*row[:2], row.forecast) for row in rows])
+    assert_rows(
+        merchant_revenue_forecast(spark, past_only).drop("actual"), [(*row[:2], row.forecast) for row in rows]
+    )
 
 
 def test_models_cope_with_next_to_no_data(spark, tmp_path):

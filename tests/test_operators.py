@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from starload.functions.frames import local_frame
 from starload.operators import baskets, ordered, similarity
 from starload.operators.graph import ancestry, connected_components, trace_roots
-from starload.operators.joins import join_without_ids
 from starload.operators.latest import latest_per_key, top_per_key
 from starload.operators.sketches import frequent_values, quantiles
+from starload.session import session_settings
 from tests.support import assert_rows, edit_distance, plan_of
 
 
@@ -22,23 +22,10 @@ def chance():
     return random.Random(3)
 
 
-def test_join_drops_every_id_and_matches_no_null(spark):
-    left = local_frame(spark, [(1, 10, "a"), (2, 10, "b"), (3, None, "c"), (4, 99, "d")], "id int, fk int, l string")
-    right = local_frame(spark, [(10, "x"), (10, "y"), (None, "z")], "ID int, r string")
-    joined = join_without_ids(left, right, "fk", "ID")
-    assert joined.columns == ["fk", "l", "r"]
-    assert_rows(joined, [(10, "a", "x"), (10, "a", "y"), (10, "b", "x"), (10, "b", "y")])
-
-
-def test_a_table_can_be_joined_to_itself(spark):
-    shops = local_frame(spark, [(1, None, "chain"), (2, 1, "shop")], "id int, parent int, name string")
-    joined = join_without_ids(shops, shops, "parent", "id", suffix="_of_owner")
-    assert joined.columns == ["parent", "name", "parent_of_owner", "name_of_owner"]
-    assert_rows(joined, [(1, "shop", None, "chain")])
-
-
 def test_the_latest_row_is_taken_whole_and_before_the_shuffle(spark):
-    rows = local_frame(spark, [(1, None, "z"), (1, 5, None), (2, 1, "\uffff"), (2, 1, "🍼")], "k int, at int, v string")
+    rows = local_frame(
+        spark, [(1, None, "z"), (1, 5, None), (2, 1, "\uffff"), (2, 1, "🍼")], "k int, at int, v string"
+    )
     latest = latest_per_key(rows, ["k"], ["at", "v"], seen=F.count("*"))
     assert_rows(latest, [(1, 5, None, 2), (2, 1, "🍼", 2)])
     assert "partial_max" in plan_of(latest)
@@ -54,7 +41,12 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
 def test_ordered_calculations_are_exact_with_and_without_cuts(spark, chance, monkeypatch, chunk_rows):
     monkeypatch.setattr(ordered, "MIN_CHUNK_ROWS", chunk_rows)
     rows = [
-        (chance.choice([None, 0, chance.randrange(200)]), chance.randrange(3), no, no if no % 47 == 0 else None)
+        (
+            chance.choice([None, 0, chance.randrange(200)]),
+            chance.randrange(3),
+            no,
+            no if no % 47 == 0 else None,
+        )
         for no in range(1500)
     ]
     groups, expected = defaultdict(list), []
@@ -64,7 +56,9 @@ def test_ordered_calculations_are_exact_with_and_without_cuts(spark, chance, mon
         ids = [None, *(row[2] for row in group), None]
         for place, row in enumerate(group):
             known = [earlier[3] for earlier in group[: place + 1] if earlier[3] is not None]
-            expected.append((row[2], ids[place], ids[place + 2], *((sum(known), known[-1]) if known else (None, None))))
+            expected.append(
+                (row[2], ids[place], ids[place + 2], *((sum(known), known[-1]) if known else (None, None)))
+            )
 
     frame = local_frame(spark, rows, "k int, at int, id int, v int")
     result = ordered.OrderedGroups(frame, ["k"], ["at", "id"]).calculate(
@@ -82,7 +76,8 @@ def test_a_hot_group_is_cut_into_small_chunks(spark, monkeypatch):
     monkeypatch.setattr(ordered, "MIN_CHUNK_ROWS", 500)
     rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS k", "id")
     chunk_size = ordered.running_total(F.lit(1))._replace(combine=lambda within, carried: within)
-    sized = ordered.OrderedGroups(rows, ["k"], ["id"]).calculate(rows, size=chunk_size)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        sized = ordered.OrderedGroups(rows, ["k"], ["id"]).calculate(rows, size=chunk_size)
     assert sized.agg(F.max("size")).first()[0] < 1500
 
 
@@ -93,11 +88,13 @@ def test_as_of_join_never_looks_ahead(spark, chance, monkeypatch):
     events = [(no, chance.choice(keys), chance.choice(days)) for no in range(500)]
 
     def in_force(key, day):
-        known = (start for owner, start in starts if None not in (key, day, start) and owner == key and start <= day)
-        return max(known, default=None)
+        own = (start for owner, start in starts if None not in (key, day, start) and owner == key)
+        return max((start for start in own if start <= day), default=None)
 
     versions = local_frame(spark, [(key, day, day) for key, day in starts], "k int, since int, version int")
-    joined = ordered.as_of_join(local_frame(spark, events, "id int, k int, at int"), versions, "k", "at", "since", "id")
+    joined = ordered.as_of_join(
+        local_frame(spark, events, "id int, k int, at int"), versions, "k", "at", "since", "id"
+    )
     assert_rows(joined, [(no, key, day, in_force(key, day)) for no, key, day in events])
 
 
@@ -106,7 +103,9 @@ def test_components_of_chains_stars_and_loops(spark, chance):
     chain, star, loop = nodes[:300], nodes[300:410], nodes[410:]
     links = [*pairwise(chain), *((star[0], node) for node in star), *pairwise(loop + loop), (9999, 9999)]
     components = connected_components(local_frame(spark, links, "a bigint, b bigint"))
-    assert_rows(components, [(node, min(group), len(group)) for group in (chain, star, loop) for node in group])
+    assert_rows(
+        components, [(node, min(group), len(group)) for group in (chain, star, loop) for node in group]
+    )
 
 
 @pytest.mark.parametrize("deepest", [0, 3, 4, 70])
@@ -147,19 +146,25 @@ def test_every_near_pair_is_found_with_any_number_of_segments(spark, chance, mon
         if block == other and abs(len(a) - len(b)) <= 2 and (distance := edit_distance(a, b)) <= 2
     ]
     pairs = similarity.near_texts(local_frame(spark, texts, "block string, text string"))
-    assert_rows(pairs.selectExpr("block", "least(text_a, text_b)", "greatest(text_a, text_b)", "distance"), expected)
+    assert_rows(
+        pairs.selectExpr("block", "least(text_a, text_b)", "greatest(text_a, text_b)", "distance"), expected
+    )
 
 
 @pytest.mark.parametrize(("long_basket", "min_baskets"), [(256, 3), (5, 1), (5, 3)])
 def test_pair_counts_are_exact_for_long_baskets_too(spark, chance, monkeypatch, long_basket, min_baskets):
     monkeypatch.setattr(baskets, "LONG_BASKET", long_basket)
-    contents = [chance.choices(range(40), k=size) for size in [200, 30, 30, 12, 9, *chance.choices(range(1, 6), k=80)]]
+    contents = [
+        chance.choices(range(40), k=size) for size in [200, 30, 30, 12, 9, *chance.choices(range(1, 6), k=80)]
+    ]
     holding = Counter(item for items in contents for item in set(items))
     together = Counter(pair for items in contents for pair in combinations(sorted(set(items)), 2))
     rows = [(basket, item) for basket, items in enumerate(contents) for item in items]
     pairs, count = baskets.frequent_pairs(local_frame(spark, rows, "basket bigint, item bigint"), min_baskets)
     assert count == len(contents)
-    assert_rows(pairs, [(a, b, n, holding[a], holding[b]) for (a, b), n in together.items() if n >= min_baskets])
+    assert_rows(
+        pairs, [(a, b, n, holding[a], holding[b]) for (a, b), n in together.items() if n >= min_baskets]
+    )
 
 
 def test_a_freak_basket_is_not_paired_out(spark):
@@ -180,6 +185,8 @@ def test_quantiles_are_real_values_at_nearly_the_right_rank(spark):
 
 def test_frequent_values_stand_out_from_many_rare_ones(spark):
     key = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 WHEN id % 3 = 0 THEN NULL ELSE id END"
-    rows = spark.range(300_000, numPartitions=8).selectExpr(f"{key} AS a", "id AS b", "CAST(NULL AS BIGINT) AS c")
+    rows = spark.range(300_000, numPartitions=8).selectExpr(
+        f"{key} AS a", "id AS b", "CAST(NULL AS BIGINT) AS c"
+    )
     ((column, value, estimate, count),) = frequent_values(rows, ["a", "b", "c"], 0.01).collect()
     assert (column, value, count) == ("a", -1, 300_000) and abs(estimate - 3000) <= 300

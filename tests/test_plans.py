@@ -1,23 +1,39 @@
 import json
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starload import LoadFailed, PlanError, build_plan, read_config
 from starload.cli import main
-from starload.functions.frames import session_settings
-from starload.quality.profiling import staged_fill_counts
+from starload.functions.measures import start_of
+from starload.quality.staged import staged_fill_counts, staged_state
 from starload.retail import mart
 from starload.retail.tables import FEED_COLUMNS
 from starload.sources.database import embedded_database
 from starload.storage.staging import today
-from tests.support import assert_rows, data_dir, data_files, duck, failing, plan_of, raw_rows, rows_of
+from tests.support import (
+    assert_rows,
+    data_files,
+    duck,
+    failing,
+    largest_task_share,
+    plan_of,
+    raw_rows,
+    rows_of,
+)
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 DIMENSION = {"name": "DIM", "staged": "A", "query": "SELECT FN_UUID() AS key, id FROM A", "table": "PUBLIC.D"}
-FACT = {"name": "FACT", "staged": ["B"], "stored": {"DIM": "PUBLIC.D"}, "query": "SELECT * FROM B JOIN DIM USING (id)"}
+FACT = {
+    "name": "FACT",
+    "staged": ["B"],
+    "stored": {"DIM": "PUBLIC.D"},
+    "query": "SELECT * FROM B JOIN DIM USING (id)",
+}
 
 
 @pytest.fixture
@@ -38,7 +54,10 @@ def config(spark, tmp_path):
         ({"sources": [{"name": "A", "kind": "pigeon"}]}, "source A: unknown kind 'pigeon'"),
         ({"sources": [{"name": "A", "kind": "json", "pth": "x"}]}, "source A: .*pth"),
         ({"sources": [{"name": "../A", "kind": "json", "path": "x"}]}, "not a usable name"),
-        ({"sources": [{"name": "A", "kind": "json", "path": "${NO_SUCH_VARIABLE}"}]}, "NO_SUCH_VARIABLE is not set"),
+        (
+            {"sources": [{"name": "A", "kind": "json", "path": "${NO_SUCH_VARIABLE}"}]},
+            "NO_SUCH_VARIABLE is not set",
+        ),
         ({"sources": []}, "DIM reads A, which is not staged"),
         ({"targets": [FACT, DIMENSION]}, "FACT is listed before DIM"),
         ({"targets": [{**FACT, "table": "public.d"}]}, "FACT reads its own destination"),
@@ -81,6 +100,8 @@ def test_a_failed_source_stops_the_run_and_a_restart_finishes_it(spark, tmp_path
     assert [load.outcome for load in report.loads] == ["loaded", "failed", *["not_reached"] * 3]
     assert rows_of(plan.staging.read("B"), "ins_ts") == {(MONDAY,): 30}
     assert not (tmp_path / "warehouse").exists()
+    state = [("A", "loaded", TUESDAY, 30), ("B", "failed", MONDAY, 30), ("C", "not_reached", MONDAY, 30)]
+    assert_rows(staged_state(plan.staging, report), state)
 
     spark.range(5).createOrReplaceTempView("source_B")
     with pytest.raises(ValueError, match="started for 2024-01-02"):
@@ -123,15 +144,19 @@ def test_with_history_a_target_reads_one_load_date(spark, tmp_path, config):
 
 
 def test_the_example_deployment_runs_from_raw_sources_to_the_report(spark, tmp_path, monkeypatch):
+    orders, members = ("|".join(FEED_COLUMNS[feed]) for feed in ("ol", "1cp"))
     files = {
-        "landing/orders_1.csv": "|".join(FEED_COLUMNS["ol"]) + "\n1| 07|2024-01-01|2.50\n2||x|N/A\n",
+        "landing/orders_1.csv": f"{orders}\n1| 07|2024-01-01|2.50\n2||x|N/A\n",
         "landing/orders_2.csv": "amount|txn_id\n9|9\n",
-        "registrations/members_1.csv": "|".join(FEED_COLUMNS["1cp"]) + "\n7|Ana|PT|FAMILY|1|2020\n7|Ana|PT|FAMILY|2\n",
+        "registrations/members_1.csv": f"{members}\n7|Ana|PT|FAMILY|1|2020\n7|Ana|PT|FAMILY|2\n",
     }
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text)
-    sales = [{"txn_id": no, "consumer_id": no, "amount": Decimal(no), "created_at": datetime.min} for no in (7, 800)]
+    sales = [
+        {"txn_id": no, "consumer_id": no, "amount": Decimal(no), "created_at": datetime.min}
+        for no in (7, 800)
+    ]
     with embedded_database(spark) as database:
         raw_rows(spark, "sb_txns", sales).write.jdbc(database.url, "sb_txns", properties=database.properties)
         # The password is made up for the test; the embedded database checks none.
@@ -139,7 +164,9 @@ def test_the_example_deployment_runs_from_raw_sources_to_the_report(spark, tmp_p
         for name, value in settings.items():
             monkeypatch.setenv(name, str(value))
         root = Path(__file__).parents[1]
-        plan = build_plan(spark, read_config(root / "examples/deployment.toml", root / "starload/retail/mart.toml"))
+        plan = build_plan(
+            spark, read_config(root / "examples/deployment.toml", root / "starload/retail/mart.toml")
+        )
         report = plan.run(MONDAY)
 
     counts = {"OL": 2, "SB": 2, "1CP": 2, "REGIS_DIM": 1, "CHILD_DIM": 2, "RTL_TXN_FACT": 4}
@@ -150,27 +177,62 @@ def test_the_example_deployment_runs_from_raw_sources_to_the_report(spark, tmp_p
     assert_rows(filled, [("OL", "consumer_id", MONDAY, 2, 1)])
     assert_rows(
         mart.revenue_by_country(plan.warehouse),
-        [("PT", "OL", 1, 2.5), ("PT", "SB", 1, 7), ("UNREGISTERED", "OL", 1, 0), ("UNREGISTERED", "SB", 1, 800)],
+        [
+            ("PT", "OL", 1, 2.5),
+            ("PT", "SB", 1, 7),
+            ("UNREGISTERED", "OL", 1, 0),
+            ("UNREGISTERED", "SB", 1, 800),
+        ],
     )
 
 
-def test_the_fact_join_splits_a_hot_consumer(spark, staging, warehouse):
-    sales = spark.range(60_000, numPartitions=8).selectExpr(
-        "id AS txn_id", "IF(id % 3 = 0, 1, id) AS consumer_id", "id AS merchant_id", "id AS product_id"
+def test_the_fact_join_spreads_the_house_card_and_the_guests(spark, staging, warehouse, as_if_large):
+    buyer = "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN NULL ELSE id END"
+    sales = spark.range(60_000, numPartitions=2).selectExpr(
+        "id AS txn_id", f"{buyer} AS consumer_id", "id AS merchant_id", "id AS product_id"
     )
     staging.stage("SB", sales.selectExpr("*", "current_date() AS txn_date", "1.00 AS amount"), MONDAY)
     staging.stage("OL", raw_rows(spark, "ol_txns", [{}]), MONDAY)
-    warehouse.replace("REGIS_DIM", spark.range(1000).selectExpr("uuid() AS regis_key", "id AS consumer_id"))
-    (fact,) = mart.scratch_plan(spark, [], mart.configured_targets("RTL_TXN_FACT")).targets
-    as_if_large = {
-        "spark.sql.shuffle.partitions": "50",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with session_settings(spark, as_if_large):
-        plan = plan_of(fact.rows(staging, warehouse, MONDAY))
-    assert "skew=true" in plan and "Python" not in plan and "memo" not in plan
+    warehouse.replace("REGIS_DIM", spark.range(3).selectExpr("'k' || id AS regis_key", "id AS consumer_id"))
+    (target,) = mart.scratch_plan(spark, [], mart.configured_targets("RTL_TXN_FACT")).targets
+    fact = target.rows(staging, warehouse, MONDAY)
+    assert rows_of(fact, "regis_key") == {("k1",): 20_000, ("k2",): 1, (None,): 40_000}
+    assert largest_task_share(fact) < 0.16
+    plan = plan_of(fact)
+    assert "Python" not in plan and "memo" not in plan and "Broadcast" not in plan
+
+
+def test_the_fact_holds_the_stored_keys_in_every_kind_of_warehouse(spark, config, any_warehouse):
+    targets = [
+        {"name": "DIM", "staged": "A", "query": DIMENSION["query"]},
+        {**FACT, "stored": ["DIM"], "files": 1},
+    ]
+    plan = replace(build_plan(spark, config | {"targets": targets}), warehouse=any_warehouse)
+    plan.run(MONDAY)
+    plan.refresh_mart(MONDAY)
+    assert rows_of(any_warehouse.read("FACT"), "key", "id") == rows_of(any_warehouse.read("DIM"))
+
+
+def test_concurrent_sources_finish_beside_a_failed_one_but_the_mart_waits(spark, config):
+    failing(spark.range(5)).createOrReplaceTempView("source_B")
+    with pytest.raises(LoadFailed, match="source B failed") as stopped:
+        build_plan(spark, config | {"run": {"concurrent_sources": True}}).run(MONDAY)
+    outcomes = [load.outcome for load in stopped.value.report.loads]
+    assert outcomes == ["loaded", "failed", "loaded", "not_reached", "not_reached"]
+
+
+def test_an_incremental_source_fetches_only_the_new_rows_from_its_database(spark, config):
+    sales = [{"txn_id": day, "created_at": datetime(2023, 12, 31) + timedelta(day)} for day in range(3)]
+    with embedded_database(spark) as database:
+        raw_rows(spark, "sb_txns", sales).write.jdbc(database.url, "SB", properties=database.properties)
+        source = {"name": "SB", "kind": "database", "database": {"url": database.url}, "table": "SB"}
+        config["sources"] = [source | {"incremental_on": "created_at"}]
+        config["targets"] = [{"name": "ALL", "staged": "SB", "query": "SELECT txn_id, ins_ts FROM SB"}]
+        plan = build_plan(spark, config)
+        assert [plan.run(day).loads[0].row_count for day in (MONDAY, TUESDAY, TUESDAY)] == [1, 1, 0]
+        new_rows = plan.sources[0].extract(spark).rows.where(F.col("created_at") >= start_of(MONDAY))
+        assert "GreaterThanOrEqual(created_at" in plan_of(new_rows)
+    assert_rows(plan.warehouse.read("ALL"), [(0, MONDAY), (1, TUESDAY)])
 
 
 def test_load_report_counts_all_six_loads(spark, awkward_dir):
@@ -192,9 +254,3 @@ def test_command_line_exit_codes(spark, tmp_path, config, capsys):
     spark.range(1).createTempView("source_C")
     assert main(["nightly", str(path), "--run-id", "night-1"]) == 0
     assert "2. staging B: skipped" in capsys.readouterr().out
-
-
-def test_command_line_runs_a_job(spark, tmp_path):
-    output = str(tmp_path / "ranges")
-    assert main(["job", "quality.profiling.balanced_split_bounds", data_dir("sf0.001"), "--output", output]) == 0
-    assert spark.read.parquet(output).count() == 16

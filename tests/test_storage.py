@@ -8,12 +8,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from starload.functions.frames import local_frame
-from starload.sources.database import embedded_database
 from starload.storage.compaction import files_needed, write_compacted
+from starload.storage.files import Folder
 from starload.storage.scratch import materialize, scratch_root, scratch_scope
 from starload.storage.staging import StagingArea
 from starload.storage.table import Layout, ParquetTable
-from starload.storage.warehouse import CatalogWarehouse, DatabaseWarehouse, UnstorableColumns
+from starload.storage.warehouse import UnstorableColumns
 from tests.support import assert_rows, data_files, failing
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -43,6 +43,29 @@ def test_a_failed_write_leaves_the_earlier_copy(spark, staging, day):
     assert_rows(staging.read("OL"), [(0, MONDAY)])
 
 
+@pytest.mark.parametrize(
+    ("owner", "step", "expected"),
+    [(StagingArea, "_record_load_dates", (0, MONDAY)), (ParquetTable, "keep_only", (5, TUESDAY))],
+)
+def test_a_stop_after_the_write_shows_one_copy_and_not_both(
+    spark, staging, monkeypatch, owner, step, expected
+):
+    staging.stage("OL", spark.range(1), MONDAY)
+    monkeypatch.setattr(owner, step, lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        staging.stage("OL", spark.range(5, 6), TUESDAY)
+    assert_rows(staging.read("OL"), [expected])
+
+
+def test_a_control_file_survives_a_stop_while_it_is_overwritten(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.write_json("note", 1)
+    folder.write_json("note", 2)
+    (tmp_path / "note").write_bytes(b"")
+    assert folder.read_json("note") == 2 and folder.entries() == ["note"]
+    assert folder.read_json("absent") is None
+
+
 def test_history_replaces_only_the_date_that_is_loaded(spark, tmp_path):
     staging = StagingArea(spark, str(tmp_path), keep_history=True)
     staging.stage("SB", spark.range(1), MONDAY)
@@ -58,7 +81,8 @@ def test_history_replaces_only_the_date_that_is_loaded(spark, tmp_path):
 
 
 def test_a_folder_staged_by_another_tool_can_be_read_and_replaced(spark, staging):
-    spark.range(2).withColumn("ins_ts", F.lit(MONDAY)).write.partitionBy("ins_ts").parquet(f"{staging.root}/OL")
+    stamped = spark.range(2).withColumn("ins_ts", F.lit(MONDAY))
+    stamped.write.partitionBy("ins_ts").parquet(f"{staging.root}/OL")
     assert_rows(staging.read("OL", MONDAY), [(0, MONDAY), (1, MONDAY)])
     staging.stage("OL", staging.read("OL").where("id = 1"), TUESDAY)
     assert_rows(staging.read("OL"), [(1, TUESDAY)])
@@ -104,22 +128,15 @@ def test_appending_a_batch_again_adds_nothing(spark, tmp_path):
 @pytest.mark.parametrize(("rows", "files"), [(0, 1), (100, 1), (101, 2), (250, 3)])
 def test_compaction_gives_the_number_of_files_asked_for(spark, tmp_path, rows, files):
     write_compacted(spark.range(500), str(tmp_path), 5)
-    table = write_compacted(spark.range(rows), str(tmp_path), files_needed(rows, rows_per_file=100))
+    written = write_compacted(spark.range(rows), str(tmp_path), files_needed(rows, rows_per_file=100))
     assert len(data_files(tmp_path)) == files
-    assert_rows(table.read(), [(number,) for number in range(rows)])
-
-
-@pytest.fixture(params=["parquet", "catalog", "database"])
-def any_warehouse(request, spark, tmp_path, warehouse):
-    if request.param == "database":
-        with embedded_database(spark) as database:
-            yield DatabaseWarehouse(spark, database, connections=2)
-    else:
-        yield warehouse if request.param == "parquet" else CatalogWarehouse(spark, tmp_path.name, str(tmp_path))
+    assert_rows(written, [(number,) for number in range(rows)])
 
 
 def test_a_refresh_leaves_only_the_latest_rows_and_columns(spark, any_warehouse):
+    assert not any_warehouse.holds("T")
     any_warehouse.replace("T", spark.sql("SELECT 'old' AS A, 1 AS B"))
+    assert any_warehouse.holds("T")
     assert any_warehouse.replace("T", spark.range(3).toDF("ID")) == 3
     assert_rows(any_warehouse.query("SELECT MAX(ID) AS TOP FROM T"), [(2,)])
     any_warehouse.replace("T", any_warehouse.read("T").where("ID > 0"))

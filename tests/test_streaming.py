@@ -11,7 +11,7 @@ from starload.functions.frames import local_frame
 from starload.maintenance.changes import TransactionTable
 from starload.maintenance.dimension import RegistrationDimension
 from starload.retail.tables import SCHEMAS
-from starload.streaming import feeds, ledger, mart
+from starload.streaming import feeds, live_tables, postings
 from starload.streaming.batches import Progress, read_deliveries
 from tests.support import assert_rows, raw_rows, rows_of
 
@@ -50,7 +50,8 @@ def test_each_landed_file_is_staged_once(staging, deliveries, tmp_path, monkeypa
 
     def run(today: date):
         monkeypatch.setattr(feeds, "today", lambda _: today)
-        feeds.start_feed_staging(staging, "OL", str(landing), ["a", "b"], deliveries.progress).awaitTermination()
+        query = feeds.start_feed_staging(staging, "OL", str(landing), ["a", "b"], deliveries.progress)
+        query.awaitTermination()
 
     (landing / "1.csv").write_text("a|b\n1|2\n1|2\n")
     run(DAY)
@@ -60,7 +61,9 @@ def test_each_landed_file_is_staged_once(staging, deliveries, tmp_path, monkeypa
     run(DAY + timedelta(1))
     deliveries.forget_last_batch()
     run(DAY + timedelta(2))
-    assert_rows(staging.read("OL"), [("1.csv", "1", "2", DAY)] * 2 + [("3.csv", "3", None, DAY + timedelta(1))])
+    assert_rows(
+        staging.read("OL"), [("1.csv", "1", "2", DAY)] * 2 + [("3.csv", "3", None, DAY + timedelta(1))]
+    )
     assert_rows(staging.rejected_files("OL").read().select("file_name"), [("2.csv",)])
 
 
@@ -80,8 +83,8 @@ def test_a_resend_vanishes_however_late_it_is(warehouse, deliveries):
 def test_appended_fact_rows_keep_their_keys(spark, warehouse, deliveries):
     def run(*rows):
         store = deliveries.add("sb_txns", "txn_id consumer_id", *rows)
-        mart.start_fact_append(store, warehouse, deliveries.progress).awaitTermination()
-        return rows_of(warehouse.read(mart.LIVE_FACT), "txn_id", "regis_key", "txn_key")
+        live_tables.start_fact_append(store, warehouse, deliveries.progress).awaitTermination()
+        return rows_of(warehouse.read(live_tables.LIVE_FACT), "txn_id", "regis_key", "txn_key")
 
     warehouse.replace("REGIS_DIM", local_frame(spark, [("k7", 7)], "regis_key string, consumer_id bigint"))
     first, both = run((1, 7), (2, None)), run((3, 8), (4, 7))
@@ -94,13 +97,13 @@ def test_appended_fact_rows_keep_their_keys(spark, warehouse, deliveries):
 def test_a_late_row_corrects_its_own_business_day(warehouse, deliveries):
     def run(*rows):
         store = deliveries.add("sb_txns", "merchant_id txn_date amount created_at", *rows)
-        mart.start_daily_revenue(store, warehouse, deliveries.progress).awaitTermination()
+        live_tables.start_daily_revenue(store, warehouse, deliveries.progress).awaitTermination()
 
     run((None, DAY, Decimal(2), NOON), (1, DAY, None, NOON), (1, None, Decimal(9), NOON))
     run((None, DAY, Decimal(-5), NOON + timedelta(400)))
     deliveries.forget_last_batch()
     run()
-    assert_rows(warehouse.read(mart.LIVE_REVENUE), [(None, DAY, 2, -3, 1), (1, DAY, 1, 0, 0)])
+    assert_rows(warehouse.read(live_tables.LIVE_REVENUE), [(None, DAY, 2, -3, 1), (1, DAY, 1, 0, 0)])
 
 
 def test_an_older_edit_never_replaces_a_newer_one(warehouse, deliveries):
@@ -108,7 +111,7 @@ def test_an_older_edit_never_replaces_a_newer_one(warehouse, deliveries):
 
     def run(*rows):
         feed = deliveries.add("cp_registrations", "consumer_id country updated_at", *rows)
-        mart.start_dimension_upsert(feed, dimension, deliveries.progress).awaitTermination()
+        live_tables.start_dimension_upsert(feed, dimension, deliveries.progress).awaitTermination()
         return rows_of(dimension.read(), "consumer_id", "regis_key")
 
     first = run(("1", "DE", str(NOON)), ("2", "FR", None))
@@ -123,7 +126,7 @@ def test_only_a_newer_entry_revives_a_deleted_row(warehouse, deliveries):
 
     def run(*rows):
         log = deliveries.add("sb_txn_changes", "change_id op txn_id merchant_id", *rows)
-        mart.start_change_apply(log, transactions, deliveries.progress).awaitTermination()
+        live_tables.start_change_apply(log, transactions, deliveries.progress).awaitTermination()
 
     run((5, "D", 1, 9), (6, "D", 2, None))
     run((4, "I", 1, 7), (7, "I", 2, 8), (7, "I", 2, 8))
@@ -134,24 +137,32 @@ def test_only_a_newer_entry_revives_a_deleted_row(warehouse, deliveries):
 
 
 def test_postings_match_for_exactly_seven_days_across_a_clock_change(warehouse, deliveries):
-    def run(sales, postings):
+    def run(sales, entries):
         store = deliveries.add("sb_txns", "txn_id created_at", *sales)
-        posted = deliveries.add("txn_fct", "id txn_id posted_at", *postings)
-        ledger.start_ledger_match(store, posted, warehouse, deliveries.progress).awaitTermination()
+        posted = deliveries.add("txn_fct", "id txn_id posted_at", *entries)
+        postings.start_ledger_match(store, posted, warehouse, deliveries.progress).awaitTermination()
 
     week, tick = timedelta(days=7), timedelta(microseconds=1)
-    run([(1, NOON), (2, NOON + week - tick)], [(10, 1, NOON), (11, 1, NOON - tick), (12, 1, NOON + week - tick)])
-    late = [(12, 1, NOON + week - tick), (13, 1, NOON + week), (14, 1, NOON + week + tick), (15, None, NOON + week)]
+    run(
+        [(1, NOON), (2, NOON + week - tick)],
+        [(10, 1, NOON), (11, 1, NOON - tick), (12, 1, NOON + week - tick)],
+    )
+    late = [
+        (12, 1, NOON + week - tick),
+        (13, 1, NOON + week),
+        (14, 1, NOON + week + tick),
+        (15, None, NOON + week),
+    ]
     run([], [*late, (16, 1, None)])
     deliveries.forget_last_batch()
     run([], [])
-    matches = warehouse.read(ledger.LEDGER_MATCHES).select("posting_id", "lag_seconds")
+    matches = warehouse.read(postings.LEDGER_MATCHES).select("posting_id", "lag_seconds")
     assert_rows(matches, [(10, 0), (12, 604_799), (13, 604_800)])
 
 
 def test_no_match_is_lost_at_the_edge_of_a_period(spark):
     times = [NOON + timedelta(days) for days in range(40)]
     store = raw_rows(spark, "sb_txns", [{"txn_id": no, "created_at": at} for no, at in enumerate(times)])
-    postings = [{"id": no, "txn_id": no, "posted_at": at + timedelta(7)} for no, at in enumerate(times)]
-    matches = ledger.match_postings(store, raw_rows(spark, "txn_fct", postings), timedelta(7), timedelta(1))
+    entries = [{"id": no, "txn_id": no, "posted_at": at + timedelta(7)} for no, at in enumerate(times)]
+    matches = postings.match_postings(store, raw_rows(spark, "txn_fct", entries), timedelta(7), timedelta(1))
     assert_rows(matches.select("posting_id"), [(no,) for no in range(40)])
