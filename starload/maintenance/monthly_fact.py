@@ -11,6 +11,8 @@ from starload.storage.scratch import materialize
 from starload.storage.table import Layout, ParquetTable
 from starload.storage.warehouse import ParquetWarehouse
 
+FACT_COLUMNS = [*TRANSACTION, "created_at"]
+
 
 def monthly_fact(warehouse: ParquetWarehouse, name: str = "MONTHLY_TXN_FACT") -> ParquetTable:
     """The fact table, with one partition for each business month."""
@@ -22,7 +24,7 @@ def add_delivery(fact: ParquetTable, delivery: DataFrame) -> int:
 
     A transaction delivered again must keep its date; one that moves is a case for a change merge.
     """
-    return insert_missing(fact, delivery.select(*TRANSACTION, "created_at"), ["txn_id"])
+    return insert_missing(fact, delivery, ["txn_id"])
 
 
 def add_delivery_with_report(fact: ParquetTable, delivery: DataFrame) -> DataFrame:
@@ -53,4 +55,5 @@ def _file_inventory(fact: ParquetTable) -> DataFrame:
 
 def monthly_fact_delivery(spark: SparkSession, data_dir: str, warehouse: ParquetWarehouse) -> DataFrame:
     """Add the delivered store rows that the monthly fact lacks, and report what that did to each month."""
-    return add_delivery_with_report(monthly_fact(warehouse), RetailTables(spark, data_dir).store())
+    delivery = RetailTables(spark, data_dir).store().select(*FACT_COLUMNS)
+    return add_delivery_with_report(monthly_fact(warehouse), delivery)

@@ -2,7 +2,8 @@
 
 The level is an exponentially weighted mean. How fast it forgets is chosen by forecasting the last
 known four weeks with several half-lives. The weekday pattern is the merchant's own, shrunk towards
-that of all merchants. Everything is a sum, so days without trade never have to be filled in.
+that of all merchants. Freak days are not learned from. Everything is a sum, so days without trade
+never have to be filled in.
 """
 
 from datetime import date, timedelta
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.measures import money
+from starload.models.freak_days import is_freak_day
 from starload.retail.tables import RetailTables
 from starload.storage.scratch import materialize
 from starload.storage.warehouse import Warehouse, publish
@@ -33,7 +35,9 @@ def daily_revenue(store: DataFrame) -> DataFrame:
 
 def candidate_forecasts(daily: DataFrame, origin: date) -> DataFrame:
     """Per merchant and day from ``origin``: the ``actual`` revenue, and ``forecasts`` with each half-life."""
-    history = daily.where(F.col("txn_date") < origin)
+    history = daily.where(F.col("txn_date") < origin).withColumns(
+        {name: F.expr(f"IF(is_freak, 0, {name})") for name in ("txns", "revenue")}
+    )
     revenue, weekday = F.col("revenue").cast("double"), F.weekday("txn_date")
     takings = F.array(
         *(F.expr(f"sum(IF(weekday(txn_date) = {day} AND revenue > 0, revenue, 0D))") for day in _WEEKDAYS)
@@ -76,6 +80,7 @@ def _shrunk_share(weekday: Column, usual: Column) -> Column:
 def forecast_revenue(store: DataFrame, origin: date) -> DataFrame:
     """Forecast four weeks from ``origin`` for each merchant that traded before it."""
     daily = materialize(daily_revenue(store))
+    daily = daily.withColumn("is_freak", is_freak_day(daily.where(F.col("txn_date") < origin), F.sum("txns")))
     trial = candidate_forecasts(daily, origin - timedelta(HORIZON_DAYS))
     choices = range(len(HALF_LIVES_IN_WEEKS))
     forecasts = F.col("forecasts")

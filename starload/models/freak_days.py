@@ -1,0 +1,16 @@
+"""Days whose trade is no guide to any other day, such as a one-off sale or a till's default date."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A day is a freak if it has this many times the trade of the median trading day.
+FREAK_FACTOR = 10
+
+
+def is_freak_day(history: DataFrame, trade: Column) -> Column:
+    """Whether a row's ``txn_date`` is a day on which the aggregate ``trade`` of ``history`` was freakish."""
+    by_day = history.groupBy("txn_date").agg(trade.alias("trade"))
+    usual = by_day.agg(F.median("trade")).scalar()
+    # Fewer than half of the calendar's days can lie above the median, however many rows there are.
+    days = [row.txn_date for row in by_day.where(F.col("trade") > FREAK_FACTOR * usual).collect()]
+    return F.col("txn_date").isin(days)

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.models.freak_days import is_freak_day
 from starload.models.logistic import LogisticModel
 from starload.retail.tables import RetailTables, purchases
 from starload.storage.scratch import materialize
@@ -19,35 +20,43 @@ TRAINING_PERIODS = 2
 RECENT_SPANS = (30, 90, 180, 365)
 
 FEATURES = {
+    "freak_days_only": "visits = 0",
     "recency": "recency / 365",
     "log_recency": "log1p(recency)",
     "log_tenure": "log1p(tenure)",
     "log_visits": "log1p(visits)",
     "visits_missed": "log1p(recency * visits / (tenure - recency + 30))",
-    "log_spend_per_visit": "log1p(spend / visits)",
+    "log_spend_per_visit": "log1p(try_divide(spend, visits))",
     **{f"log_visits_in_{span}_days": f"log1p(visits_{span})" for span in RECENT_SPANS},
 }
 
 
 def buying_histories(store: DataFrame, cutoff: date) -> DataFrame:
-    """Each buyer's history and whether it then ``bought``, at the cutoff and ``periods_back`` before it."""
-    visits = purchases(store).groupBy("consumer_id", "txn_date").agg(F.sum("amount").alias("amount"))
+    """Each buyer's habits and whether it then ``bought``, at the cutoff and ``periods_back`` before it.
+
+    A visit on a freak day shows no habit. It counts only for who is a buyer, and for the real outcome.
+    """
+    bought = purchases(store)
+    ordinary = ~is_freak_day(bought.where(F.col("txn_date") < cutoff), F.count("*"))
+    visits = bought.groupBy("consumer_id", "txn_date").agg(F.sum("amount").alias("amount"))
     viewed = visits.withColumn("periods_back", F.explode(F.lit(list(range(TRAINING_PERIODS + 1)))))
     months_back = F.col("periods_back") * HORIZON_MONTHS
     age = F.datediff(F.add_months(F.lit(cutoff), -months_back), "txn_date")
-    past_age = F.when(age > 0, age)
+    is_habit = (age > 0) & ordinary
+    habit_age = F.when(is_habit, age)
     return (
         viewed.where(F.col("txn_date") < F.add_months(F.lit(cutoff), HORIZON_MONTHS - months_back))
         .groupBy("consumer_id", "periods_back")
         .agg(
-            F.min(past_age).alias("recency"),
-            F.max(past_age).alias("tenure"),
-            F.count(past_age).alias("visits"),
-            F.sum(F.when(age > 0, F.col("amount"))).cast("double").alias("spend"),
-            *(F.count_if(past_age <= span).alias(f"visits_{span}") for span in RECENT_SPANS),
-            F.bool_or(age <= 0).alias("bought"),
+            F.min(habit_age).alias("recency"),
+            F.max(habit_age).alias("tenure"),
+            F.count(habit_age).alias("visits"),
+            F.sum(F.when(is_habit, F.col("amount"))).cast("double").alias("spend"),
+            *(F.count_if(habit_age <= span).alias(f"visits_{span}") for span in RECENT_SPANS),
+            F.bool_or(age > 0).alias("is_buyer"),
+            F.bool_or((age <= 0) & (ordinary | (months_back == 0))).alias("bought"),
         )
-        .where("visits > 0")
+        .where("is_buyer")
     )
 
 

@@ -16,6 +16,8 @@ JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 HOT_KEY_SAMPLE = 0.01
 # A key that is sampled less often than this has too few rows to hold up a task.
 MIN_HOT_SAMPLES = 10
+# Salts reach their tasks by hash, so a handful of them would load the tasks unevenly.
+_MIN_SALTS = 256
 
 _HASHABLE_TYPES = (T.NumericType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -43,10 +45,11 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: Join
 
     # The salt doesn't depend on row order, so a task that is run again sends each row to the same place.
     content = (quoted(field.name) for field in rows.schema if isinstance(field.dataType, _HASHABLE_TYPES))
-    salt = F.pmod(F.hash(F.spark_partition_id(), *content), F.lit(tasks))
+    salts = max(_MIN_SALTS, 2 * tasks)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *content), F.lit(salts))
     is_hot = fingerprint.isin(hot)
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    last_salt = F.when(is_hot, tasks - 1).otherwise(0)
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
@@ -86,20 +89,24 @@ def join_without_ids(
 
 
 def having_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows, one per key, whose key occurs in ``others``. Null is a key value like any other."""
-    # Under a semi-join Spark would drop the distinct, and shuffle every repeat of a hot key.
-    return _match_keys(rows, others.select(*key).distinct(), key, "inner")
+    """Of one row per key, those whose key occurs in ``others``. Null is a key value like any other."""
+    return _with_presence(rows, others, key, "inner").drop("_present")
 
 
 def lacking_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``. Keys, null included, are unique on both sides."""
-    return _match_keys(rows, others.select(*key), key, "left_anti")
+    """Of one row per key, those whose key does not occur in ``others``. Null is a key value too."""
+    return _with_presence(rows, others, key, "left").where("_present IS NULL").drop("_present")
 
 
-def _match_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: JoinType) -> DataFrame:
-    other_names = [f"_other_{name}" for name in key]
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in zip(key, other_names)]
-    return rows.join(keys.toDF(*other_names), same_key, how).drop(*other_names)
+def _with_presence(rows: DataFrame, others: DataFrame, key: Sequence[str], how: JoinType) -> DataFrame:
+    # No semi or anti join, under which Spark would drop the distinct and shuffle every repeat of a hot key.
+    present = others.select(*key).distinct().select(F.struct(*key).alias("_present"))
+    return rows.join(present, same_key(key, "_present"), how)
+
+
+def same_key(key: Sequence[str], struct: str) -> list[Column]:
+    """The join condition that the key columns equal the struct's fields of those names, null included."""
+    return [F.col(name).eqNullSafe(F.col(struct)[name]) for name in key]
 
 
 def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:

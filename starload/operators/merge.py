@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.joins import having_key, lacking_key
+from starload.operators.joins import having_key, same_key
 from starload.storage.scratch import materialize_measured, scratch_scope
 from starload.storage.table import ParquetTable
 
@@ -23,7 +23,7 @@ def with_stored(table: ParquetTable, rows: DataFrame, key: Sequence[str]) -> Dat
         return rows.withColumn("stored", F.lit(None).cast(rows.schema.toNullable()))
     matching = having_key(table.read(table.partitions_of(rows)), rows, key)
     stored = matching.select(F.struct("*").alias("stored"))
-    return rows.join(stored, [F.col(name).eqNullSafe(F.col("stored")[name]) for name in key], "left")
+    return rows.join(stored, same_key(key, "stored"), "left")
 
 
 def upsert(table: ParquetTable, rows: DataFrame, key: Sequence[str], remove: Column | None = None) -> int:
@@ -53,7 +53,7 @@ def upsert_stored(
     if partitions is None:
         partitions = table.partitions_of(rows)
     if partitions:
-        others = lacking_key(table.read(partitions), rows, key)
+        others = _without_keys(table.read(partitions), rows, key)
         table.rewrite(others.unionByName(kept), partitions)
 
 
@@ -61,5 +61,10 @@ def insert_missing(table: ParquetTable, rows: DataFrame, key: Sequence[str]) ->
     """Append one row for each key that the table lacks, and return their number. No file is rewritten."""
     new_rows = rows.dropDuplicates(list(key))
     if table.exists():
-        new_rows = lacking_key(new_rows, table.read(table.partitions_of(rows)), key)
+        new_rows = _without_keys(new_rows, table.read(table.partitions_of(rows)), key)
     return table.append(new_rows)
+
+
+def _without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key ``others`` lacks. Both sides have one row per key, so no key is hot."""
+    return rows.join(others.select(F.struct(*key).alias("other")), same_key(key, "other"), "left_anti")

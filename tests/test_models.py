@@ -185,6 +185,24 @@ def test_forecasts_beat_naive_ones_without_seeing_the_future(spark, folder, fetc
     )
 
 
+def test_a_freak_day_misleads_no_model_and_loses_nobody(spark, folder, tmp_path):
+    one_day = "DATE '2023-06-05' AS txn_date"
+    with_freak_day = altered(
+        folder,
+        tmp_path,
+        sb_txns=f"""FROM sb_txns UNION ALL SELECT * REPLACE ({one_day}) FROM sb_txns UNION ALL
+                    SELECT * REPLACE ({one_day}, -1 AS consumer_id, -1 AS merchant_id) FROM sb_txns""",
+    )
+    scores = repeat_purchase_model(spark, with_freak_day).collect()
+    assert -1 in {row.consumer_id for row in scores}
+    assert abs(np.mean([row.score - row.bought for row in scores])) < 0.05
+
+    usual, disturbed = (merchant_revenue_forecast(spark, each).collect() for each in (folder, with_freak_day))
+    assert -1 in {row.merchant_id for row in disturbed}
+    expected_total = sum(row.forecast for row in usual)
+    assert sum(row.forecast for row in disturbed) == pytest.approx(expected_total, rel=0.02)
+
+
 def test_models_cope_with_next_to_no_data(spark, tmp_path):
     sale = {"txn_id": 1, "consumer_id": 1, "merchant_id": 1, "product_id": 1, "amount": Decimal(7)}
     tiny = write_tables(
