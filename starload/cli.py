@@ -33,7 +33,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"starload {arguments.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"starload {arguments.command}")
+    spark = builder.config("spark.ui.enabled", arguments.spark_ui).getOrCreate()
     try:
         with scratch_scope(spark):
             arguments.run(spark, read_config(*arguments.config), arguments)
@@ -92,12 +93,13 @@ def _print_report(report: RunReport) -> None:
             print(f"   {load.row_count} rows of {load.schema_text}")
         if load.rejected_files:
             print(f"   {load.rejected_files} files rejected")
-        for row in load.preview or ():
-            print("   " + " | ".join(map(str, row)))
+        for line in load.preview_lines:
+            print(f"   {line}")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starload", description="Load and analyse a star schema on Spark.")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while running")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def configured(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
@@ -135,13 +137,12 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--config", nargs="+", default=[], help=f"{_CONFIG_HELP}, that name the places")
     command.add_argument("--output", help=_OUTPUT_HELP)
     for parameter in _job_parameters(job):
-        if parameter.name not in _PLACES:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_OPTION_PARSERS[_type_of(parameter)],
-                default=parameter.default,
-                help="default: %(default)s",
-            )
+        flag, wanted = f"--{parameter.name.replace('_', '-')}", _type_of(parameter)
+        if wanted is bool:
+            command.add_argument(flag, action="store_true")
+        elif parameter.name not in _PLACES:
+            parse = _OPTION_PARSERS[wanted]
+            command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
 
 
 def _job_parameters(job: Callable) -> list[inspect.Parameter]:

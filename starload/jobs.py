@@ -23,6 +23,7 @@ JOBS = (
     mart.configured_sql_target,
     ledger.inner_join_drop_id,
     ledger.settled_postings_refresh,
+    preferences.profile_files_load,
     preferences.json_consent_load,
     exports.compacted_write,
     exports.online_feed_publish,
@@ -45,6 +46,7 @@ JOBS = (
     online_feed.online_feed_quarantine,
     online_feed.online_feed_latest_version,
     profiling.source_column_profile,
+    profiling.inferred_csv_load,
     profiling.approx_hot_keys,
     profiling.balanced_split_bounds,
     sampling.consistent_mart_sample,

@@ -65,7 +65,12 @@ class LoadResult:
     row_count: int | None = None
     schema_text: str | None = None
     rejected_files: int = 0
-    preview: list[Row] | None = field(default=None, repr=False)
+    preview: list[Row] = field(default_factory=list, repr=False)
+
+    @property
+    def preview_lines(self) -> list[str]:
+        """The previewed rows as text."""
+        return [" | ".join(map(str, row)) for row in self.preview]
 
 
 @dataclass(frozen=True)
@@ -77,11 +82,13 @@ class RunReport:
     loads: list[LoadResult]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per load, without the previews."""
-        values = attrgetter("step", "name", "layer", "outcome", "row_count", "rejected_files", "schema_text")
+        """One row per load."""
+        values = attrgetter(
+            "step", "name", "layer", "outcome", "row_count", "rejected_files", "schema_text", "preview_lines"
+        )
         schema = (
             "step int, load_name string, layer string, outcome string, "
-            "row_count bigint, rejected_files bigint, schema_text string"
+            "row_count bigint, rejected_files bigint, schema_text string, preview array<string>"
         )
         return local_frame(spark, map(values, self.loads), schema)
 

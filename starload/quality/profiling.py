@@ -1,5 +1,6 @@
 """What to know about a source before loading it: its values, its hot keys and where to split it."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,10 @@ from starload.functions.measures import count_total
 from starload.functions.text import quoted
 from starload.operators.sketches import frequent_values, quantiles
 from starload.retail.tables import ONLINE_FORMS, REGISTRATION_FORMS, RetailTables
+from starload.sources.inferred import describe_columns, read_inferred_csv
+from starload.storage.warehouse import Warehouse, publish, scratch_warehouse
+
+log = logging.getLogger(__name__)
 
 JOIN_KEYS = ("consumer_id", "merchant_id", "product_id")
 
@@ -73,6 +78,24 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns({"OL": tables.raw("ol_txns"), "1CP": tables.raw("cp_registrations")})
 
 
+def inferred_csv_load(
+    spark: SparkSession,
+    path: str,
+    warehouse: Warehouse | None = None,
+    table: str = "ADHOC",
+    delimiter: str = ",",
+) -> DataFrame:
+    """Store delimited files that came without a schema as a typed table, and describe its columns.
+
+    Files whose header differs from the first file's are listed in the table ``<table>_REJECTED``.
+    """
+    warehouse = warehouse or scratch_warehouse(spark)
+    records, rejected = read_inferred_csv(spark, path, delimiter)
+    if rejected_count := warehouse.replace(f"{table}_REJECTED", rejected):
+        log.warning("%s: %d files rejected", table, rejected_count)
+    return describe_columns(publish(records, table, warehouse) if records.columns else records)
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Find the consumers, merchants and products that hold enough of the store rows to skew a join."""
     found = frequent_values(RetailTables(spark, data_dir).store(), JOIN_KEYS, share)

@@ -141,10 +141,14 @@ def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_overview(load_mart(spark, data_dir))
 
 
-def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all six loads and report the rows and schema that each one wrote."""
-    report = raw_table_plan(spark, data_dir, configured_targets()).run(AS_OF)
-    return report.to_frame(spark).select("step", "load_name", "layer", "row_count", "schema_text")
+def load_report(spark: SparkSession, data_dir: str, preview: bool = False) -> DataFrame:
+    """Run all six loads and report the rows and schema that each one wrote.
+
+    ``preview`` adds a column with up to 20 of each load's stored rows.
+    """
+    report = raw_table_plan(spark, data_dir, configured_targets()).run(AS_OF, preview=preview)
+    loads = report.to_frame(spark).drop("outcome", "rejected_files")
+    return loads if preview else loads.drop("preview")
 
 
 def configured_sql_target(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,6 +82,14 @@ def _records(files: DataFrame, record_schema: str) -> DataFrame:
     return parse_documents(files, record_schema).select(F.inline_outer("records"))
 
 
+def profile_files_load(spark: SparkSession, path: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Read a folder of JSON profile files without a schema, and store one flat row per record.
+
+    A broken file fails nothing. It becomes a row marked ``corrupt``, whose text is kept in the table.
+    """
+    return publish(scan_profiles(spark, path), "PROFILE_RECORDS", warehouse).drop("broken_text")
+
+
 def json_consent_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Flatten the profile files into the table of current consents, and report the broken files."""
     warehouse = warehouse or scratch_warehouse(spark)

@@ -115,7 +115,7 @@ class ParquetTable:
 
     def partitions(self) -> set[str]:
         """The partitions that have a folder."""
-        return {_value(name) for name in self._folder.entries()}
+        return {_value(name) for name in self._folder.entries() if "=" in name}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to: one name per folder, however many rows there are."""

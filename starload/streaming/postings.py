@@ -1,5 +1,6 @@
 """Matching two streams: store transactions and the ledger postings that follow them."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,12 @@ from starload.functions.measures import MICROS_PER_SECOND, as_instant
 from starload.storage.warehouse import ParquetWarehouse
 from starload.streaming.batches import Progress, raw_table_stream
 
+log = logging.getLogger(__name__)
+
 LEDGER_MATCHES = "LEDGER_MATCHES"
 
 _REACHES_PER_PERIOD = 4
+_WATCH_SECONDS = 30
 
 
 def match_postings(store: DataFrame, ledger: DataFrame, within: timedelta, disorder: timedelta) -> DataFrame:
@@ -70,6 +74,19 @@ def start_ledger_match(
     return progress.start(match_postings(store, ledger, within, disorder), warehouse.table(name).append)
 
 
+def await_counting_late_rows(query: StreamingQuery) -> int:
+    """Wait for the query to end. Warn of rows that came too late to be matched, and return their number."""
+    late_rows, last_seen, ended = 0, -1, False
+    while not ended:
+        ended = query.awaitTermination(_WATCH_SECONDS)
+        for batch in query.recentProgress:
+            late = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+            if late and batch.batchId > last_seen:
+                log.warning("batch %d: %d rows came later than the allowed disorder", batch.batchId, late)
+                late_rows, last_seen = late_rows + late, batch.batchId
+    return late_rows
+
+
 def stream_ledger_match(
     spark: SparkSession,
     data_dir: str,
@@ -81,13 +98,15 @@ def stream_ledger_match(
     """Match arriving ledger postings to the store transactions that they follow within a week.
 
     No row of either stream may arrive more than ``disorder_days`` behind the newest of its kind.
+    One that does can no longer be matched, and is reported in the log.
     """
-    start_ledger_match(
+    query = start_ledger_match(
         raw_table_stream(spark, data_dir, "sb_txns"),
         raw_table_stream(spark, data_dir, "txn_fct"),
         warehouse,
         Progress.beside(warehouse, LEDGER_MATCHES, interval),
         within=timedelta(days=within_days),
         disorder=timedelta(days=disorder_days),
-    ).awaitTermination()
+    )
+    await_counting_late_rows(query)
     return warehouse.read(LEDGER_MATCHES)

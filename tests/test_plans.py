@@ -79,7 +79,7 @@ def test_the_report_describes_what_was_stored(spark, config):
     report = plan.run(preview=True)
     assert report.load_date in days | {today(spark)}
     assert_rows(
-        report.to_frame(spark).where("step IN (1, 4)").drop("rejected_files"),
+        report.to_frame(spark).where("step IN (1, 4)").drop("rejected_files", "preview"),
         [
             (1, "A", "staging", "loaded", 30, "id bigint, ins_ts date"),
             (4, "DIM", "warehouse", "loaded", 30, "key string, id bigint"),
@@ -240,7 +240,9 @@ def test_load_report_counts_all_six_loads(spark, awkward_dir):
     queries += [mart.REGISTRATION_DIMENSION_SQL, mart.CHILD_DIMENSION_SQL, mart.TRANSACTION_FACT_SQL]
     with duck(awkward_dir) as connection:
         counts = [len(connection.sql(query).fetchall()) for query in queries]
-    assert_rows(mart.load_report(spark, awkward_dir).select("step", "row_count"), enumerate(counts, start=1))
+    report = mart.load_report(spark, awkward_dir, preview=True)
+    assert_rows(report.select("step", "row_count"), enumerate(counts, start=1))
+    assert_rows(report.select(F.size("preview")), [(20,)] * 6)
 
 
 def test_command_line_exit_codes(spark, tmp_path, config, capsys):

@@ -160,6 +160,16 @@ def test_postings_match_for_exactly_seven_days_across_a_clock_change(warehouse,
     assert_rows(matches, [(10, 0), (12, 604_799), (13, 604_800)])
 
 
+def test_a_posting_that_breaks_the_promised_order_is_reported(warehouse, deliveries):
+    def late_rows(at: datetime) -> int:
+        store = deliveries.add("sb_txns", "txn_id created_at", (deliveries.count, NOON))
+        posted = deliveries.add("txn_fct", "id txn_id posted_at", (deliveries.count, 1, at))
+        query = postings.start_ledger_match(store, posted, warehouse, deliveries.progress)
+        return postings.await_counting_late_rows(query)
+
+    assert [late_rows(at) for at in (NOON, NOON, NOON - timedelta(days=2))] == [0, 0, 1]
+
+
 def test_no_match_is_lost_at_the_edge_of_a_period(spark):
     times = [NOON + timedelta(days) for days in range(40)]
     store = raw_rows(spark, "sb_txns", [{"txn_id": no, "created_at": at} for no, at in enumerate(times)])
