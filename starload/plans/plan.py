@@ -102,11 +102,7 @@ class _SourceLoad(Load):
 
     def write(self, load_date: date) -> Written:
         rows, rejected = self.source.extract(self.staging.spark)
-        rejected_count = 0
-        if rejected is not None:
-            report = self.staging.rejected_files(self.name)
-            if rejected_count := report.replace(rejected):
-                log.warning("%s: %d files rejected, listed in %s", self.name, rejected_count, report.path)
+        rejected_count = 0 if rejected is None else self._report(rejected)
         if self.source.incremental_on:
             extract = IncrementalExtract(self.staging, self.name, self.source.incremental_on)
             row_count = extract.run(rows, load_date)
@@ -117,6 +113,17 @@ class _SourceLoad(Load):
     def read(self, load_date: date) -> DataFrame:
         return self.staging.read(self.name, load_date)
 
+    def _report(self, rejected: DataFrame) -> int:
+        """Store the list of rejected files and return their number, unless there are too many to go on."""
+        report, limit = self.staging.rejected_files(self.name), self.source.max_rejected_files
+        count = report.replace(rejected)
+        message = f"{self.name}: {count} files rejected, listed in {report.path}"
+        if limit is not None and count > limit:
+            raise ValueError(message)
+        if count:
+            log.warning(message)
+        return count
+
 
 class _TargetLoad(Load):
     layer = "warehouse"

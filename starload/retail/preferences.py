@@ -71,7 +71,7 @@ def erasure_requests(files: DataFrame) -> DataFrame:
 
 def report_broken_files(files: DataFrame, warehouse: Warehouse) -> int:
     """Store the names of the files that could not be read, so that they can be asked for again."""
-    broken = parse_documents(files, "consumer_id string").where("broken").select("file_name")
+    broken = parse_documents(files, T.StructType()).where("broken").select("file_name")
     count = warehouse.replace(BROKEN_FILES, broken)
     if count:
         log.warning("%d profile files are broken; see the table %s", count, BROKEN_FILES)

@@ -28,6 +28,8 @@ FILE_PATH = "_file_path"
 FILE_NAME = "_file_name"
 
 _QUOTED_FIELD = r'"(?:[^"\\]++|\\.)*+"'
+# Spark's default of 20,480 would let one line of junk fail the whole load.
+_MAX_FIELDS = "1000000"
 
 
 class CheckedFeed(NamedTuple):
@@ -72,6 +74,7 @@ class DelimitedFeed(ABC):
     def __init__(self, lines: DataFrame, delimiter: str):
         self.lines = lines
         self.delimiter = delimiter
+        self._csv_options = {"sep": delimiter, "maxColumns": _MAX_FIELDS}
 
     @abstractmethod
     def records(self, columns: Sequence[str]) -> DataFrame:
@@ -90,10 +93,12 @@ class DelimitedFeed(ABC):
         Without ``columns``, the header of the first file by name is the standard.
         """
         header, columns = (self.delimiter.join(columns), columns) if columns else self._first_header()
-        rejected = self.headers.where(~F.col("header").eqNullSafe(header))
-        records = salted_join(self.records(columns), rejected.select(FILE_PATH), [FILE_PATH], "left_anti")
-        report = rejected.select(FILE_PATH, FILE_NAME, "header").toDF("file_path", "file_name", "header")
-        return CheckedFeed(records.drop(FILE_PATH), report)
+        conforms = F.col("header").eqNullSafe(header)
+        # Asking for the accepted files also keeps out any that landed after the headers were read.
+        accepted = self.headers.where(conforms).select(FILE_PATH)
+        records = salted_join(self.records(columns), accepted, [FILE_PATH], "left_semi")
+        rejected = self.headers.where(~conforms).select(FILE_PATH, FILE_NAME, "header")
+        return CheckedFeed(records.drop(FILE_PATH), rejected.toDF("file_path", "file_name", "header"))
 
     def align(self) -> DataFrame:
         """Read every file by its own header, into the columns that any of the files has.
@@ -139,7 +144,7 @@ class FeedFiles(DelimitedFeed):
         self.path = path
 
     def records(self, columns: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.csv(self.path, _text_schema(columns), sep=self.delimiter, header=True)
+        rows = self.spark.read.csv(self.path, _text_schema(columns), header=True, **self._csv_options)
         return rows.select(
             F.col("_metadata.file_path").alias(FILE_PATH),
             source_file_name().alias(FILE_NAME),
@@ -162,7 +167,7 @@ class FeedLines(DelimitedFeed):
     def records(self, columns: Sequence[str]) -> DataFrame:
         place = [FILE_PATH, "position"]
         body = self.lines.where(~is_blank("line")).join(self.headers.select(*place), place, "left_anti")
-        fields = F.from_csv("line", _text_schema(columns).toDDL(), {"sep": self.delimiter})
+        fields = F.from_csv("line", _text_schema(columns).toDDL(), self._csv_options)
         parsed = body.select(FILE_PATH, FILE_NAME, fields.alias("fields"))
         return parsed.select(FILE_PATH, FILE_NAME, *(f"fields.{quoted(name)}" for name in columns))
 

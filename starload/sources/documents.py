@@ -58,11 +58,13 @@ def parse_documents(files: DataFrame, record_schema: T.StructType | str) -> Data
     ``records`` is null for a file that is blank or broken, so nothing is taken from a cut-off file.
     """
     record = T.StructType.fromDDL(record_schema) if isinstance(record_schema, str) else record_schema
-    parsed = files.withColumn("records", F.from_json("body", T.ArrayType(record), _STRICT_SYNTAX))
-    whole = F.expr("coalesce(forall(records, record -> record IS NOT NULL), false)")
-    return parsed.withColumns(
-        {"records": F.when(whole, F.col("records")), "broken": ~whole & F.col("body").rlike(r"[^ \t\r\n]")}
-    )
+    # Spark makes the best of a syntax error inside a field that it was asked for, and returns the
+    # record so far. So a file is judged by a reading that asks for no field at all.
+    outline = F.from_json("body", T.ArrayType(T.StructType()), _STRICT_SYNTAX)
+    checked = files.withColumn("sound", F.coalesce(F.forall(outline, F.isnotnull), F.lit(False)))
+    sound, has_text = F.col("sound"), F.col("body").rlike(r"[^ \t\r\n]")
+    records = F.when(sound, F.from_json("body", T.ArrayType(record), _STRICT_SYNTAX))
+    return checked.withColumns({"records": records, "broken": ~sound & has_text}).drop("sound")
 
 
 def field_of(records: DataFrame, path: str, wanted: T.DataType = T.StringType()) -> Column:

@@ -70,6 +70,11 @@ def test_random_records_make_the_round_trip_across_file_splits(spark, feed_of, d
         assert_rows(audit_files(feed, list("abcd")), [("f.csv", "exact", len(rows), 0, 0, 0)])
 
 
+def test_a_record_with_very_many_fields_fails_nothing(feed_of):
+    records, _ = feed_of({"f.csv": "a|b\n" + "x|" * 30_000}).accept(["a", "b"])
+    assert_rows(records, [("f.csv", "x", "x")])
+
+
 DRIFTED = {
     "1.csv": "a|b\n1|2\n",
     "2.csv": "b|a\n4|3\n4\n4|3|\n",
@@ -86,6 +91,13 @@ def test_files_with_another_header_are_rejected_whole(feed_of):
     assert_rows(rejected.select("file_name", "header"), headers)
 
 
+def test_a_file_that_lands_during_the_read_is_not_taken_unchecked(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a|b\n1|2\n")
+    feed = FeedFiles(spark, str(tmp_path))
+    (tmp_path / "2.csv").write_text("b|a\n4|3\n")
+    assert_rows(feed.accept(["a", "b"]).records, [("1.csv", "1", "2")])
+
+
 def test_files_can_be_aligned_by_their_own_headers(feed_of):
     aligned = feed_of(DRIFTED).align().drop(FILE_NAME)
     assert aligned.columns == ["a", "b", "new"]

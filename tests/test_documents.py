@@ -1,10 +1,11 @@
 """The broken JSON in these tests is corrupted on purpose."""
 
 import gzip
+import json
 from datetime import datetime
 
 from starload.retail.preferences import BROKEN_FILES, current_consents, report_broken_files, scan_profiles
-from starload.sources.documents import BROKEN_TEXT, read_json
+from starload.sources.documents import BROKEN_TEXT, parse_documents, read_json
 from tests.support import assert_rows, raw_rows
 
 BROKEN = [
@@ -55,6 +56,17 @@ def test_a_broken_file_is_one_row_with_its_text(spark, tmp_path):
     assert_rows(profiles, [*expected, ("10.json", False, None, None, None, None, 0, None)])
 
 
+def test_nothing_is_taken_from_a_file_wherever_it_is_cut_off_or_garbled(spark):
+    record = {"consumer_id": "1", "consents": [{"channel": "sms", "granted": True}, {"channel": "post"}]}
+    sound = [json.dumps(record), json.dumps([record, record])]
+    damaged = [text[:end] for text in sound for end in range(1, len(text))]
+    damaged += [text.replace(*fault) for text in sound for fault in (("true", "tru"), ('"post"', "post"))]
+    files = raw_rows(spark, "profile_files", [{"body": text} for text in sound + damaged])
+    parsed = parse_documents(files, "consumer_id string, consents array<struct<granted boolean>>")
+    assert_rows(parsed.where("NOT broken OR records IS NOT NULL").select("body"), zip(sound))
+    assert_rows(current_consents(files), [(1, "sms", True, None, 3)])
+
+
 def test_one_odd_file_does_not_spoil_the_others(spark, tmp_path):
     sound = """[{"consumer_id": 900000000000000001, "address": {"city": " K\\u00f6ln", "postal_code": "007"},
                  "tags": ["b", "a", "b"], "consents": [{"channel": "sms"}, {}]},

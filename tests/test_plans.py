@@ -213,6 +213,35 @@ def test_the_fact_holds_the_stored_keys_in_every_kind_of_warehouse(spark, config
     assert rows_of(any_warehouse.read("FACT"), "key", "id") == rows_of(any_warehouse.read("DIM"))
 
 
+def test_too_many_rejected_files_keep_the_earlier_copy(spark, tmp_path, config):
+    feed = tmp_path / "feed.csv"
+    source = {"name": "A", "kind": "delimited", "directory": str(tmp_path), "file_name": feed.name}
+    sources = [source | {"columns": ["id"], "max_rejected_files": 0}]
+    plan = build_plan(spark, config | {"sources": sources})
+    feed.write_text("id\n1\n")
+    plan.ingest(MONDAY)
+    feed.write_text("number\n2\n")
+    with pytest.raises(LoadFailed, match="source A failed"):
+        plan.ingest(TUESDAY)
+    assert_rows(plan.staging.read("A"), [("1", MONDAY)])
+    assert_rows(plan.staging.rejected_files("A").read().select("header"), [("number",)])
+
+
+def test_files_without_a_declared_schema_are_sources_too(spark, tmp_path, config):
+    files = {"1.csv": "id,paid\n1,2.5\n", "2.csv": "PAID,id\n4,2\n", "1.json": '{"id": 2,\n"a": {"b": "x"}}'}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    csv = {"kind": "delimited", "directory": str(tmp_path), "file_name": "*.csv", "delimiter": ","}
+    config["sources"] = [
+        {"name": "C", **csv, "align_by_name": True, "infer_types": True},
+        {"name": "J", "kind": "json", "path": f"{tmp_path}/*.json"},
+    ]
+    query = "SELECT id, paid, a.b FROM C LEFT JOIN J USING (id)"
+    plan = build_plan(spark, config | {"targets": [{"name": "T", "staged": ["C", "J"], "query": query}]})
+    assert plan.run(MONDAY).loads[-1].schema_text == "id int, paid double, b string"
+    assert_rows(plan.warehouse.read("T"), [(1, 2.5, None), (2, 4.0, "x")])
+
+
 def test_concurrent_sources_finish_beside_a_failed_one_but_the_mart_waits(spark, config):
     failing(spark.range(5)).createOrReplaceTempView("source_B")
     with pytest.raises(LoadFailed, match="source B failed") as stopped:
