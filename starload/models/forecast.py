@@ -1,14 +1,15 @@
-"""Daily revenue forecasts for every merchant: a recent level times a weekday pattern.
+"""Daily revenue forecasts for every merchant: a weekly level times a weekday's share of the week.
 
 The level is an exponentially weighted mean. How fast it forgets is chosen by forecasting the last
-known four weeks with several half-lives. The weekday pattern is the merchant's own, shrunk towards
-that of all merchants. Freak days are not learned from. Everything is a sum, so days without trade
+known four weeks with several half-lives. The weekday shares are the merchant's own, shrunk towards
+those of all merchants. Freak days are not learned from. Everything is a sum, so days without trade
 never have to be filled in.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.measures import money
@@ -21,72 +22,79 @@ HORIZON_DAYS = 28
 HALF_LIVES_IN_WEEKS = (1, 2, 4, 8, 16, 52)
 
 _WEEKDAYS = range(7)
-# The number of transactions at which a merchant's own weekday pattern weighs as much as the common one.
-_PATTERN_PRIOR = 1000
+# The number of transactions at which a merchant's own weekday shares weigh as much as the common ones.
+_SHARES_PRIOR = 1000
 # A new merchant's level is taken over at least this many weeks, so that one sale makes no trend.
 _MIN_WEEKS = 4
 
 
 def daily_revenue(store: DataFrame) -> DataFrame:
-    """Transactions and revenue of each merchant's days with trade."""
+    """The ``txns`` and ``actual`` revenue of each merchant's days with trade."""
     by_day = store.dropna(subset=["merchant_id", "txn_date", "amount"]).groupBy("merchant_id", "txn_date")
-    return by_day.agg(F.count("*").alias("txns"), F.sum("amount").alias("revenue"))
+    return by_day.agg(F.count("*").alias("txns"), F.sum("amount").alias("actual"))
 
 
-def candidate_forecasts(daily: DataFrame, origin: date) -> DataFrame:
-    """Per merchant and day from ``origin``: the ``actual`` revenue, and ``forecasts`` with each half-life."""
-    history = daily.where(F.col("txn_date") < origin).withColumns(
-        {name: F.expr(f"IF(is_freak, 0, {name})") for name in ("txns", "revenue")}
-    )
-    revenue, weekday = F.col("revenue").cast("double"), F.weekday("txn_date")
-    takings = F.array(
-        *(F.expr(f"sum(IF(weekday(txn_date) = {day} AND revenue > 0, revenue, 0D))") for day in _WEEKDAYS)
-    )
-    overall = history.agg(takings.alias("takings"), F.sum("txns").alias("txns"))
-    common = overall.select(*(_shrunk_share(F.lit(day), F.lit(1 / 7)) for day in _WEEKDAYS)).first()
-
+def weekly_levels(history: DataFrame, origin: date, half_lives: Sequence[int]) -> DataFrame:
+    """Per merchant and ``half_life``, the ``level`` of weekly revenue just before ``origin``."""
     # Whole weeks share a weight, so that the level doesn't depend on the weekday of the origin.
     weeks_ago = F.floor((F.datediff(F.lit(origin), "txn_date") - 1) / 7)
     weeks = F.greatest(F.max(weeks_ago) + 1, F.lit(_MIN_WEEKS))
+    decay = F.pow(0.5, 1 / F.col("half_life"))
+    sum_of_weights = (1 - F.pow(decay, weeks)) / (1 - decay)
+    return (
+        history.withColumn("half_life", F.explode(F.lit(list(half_lives))))
+        .groupBy("merchant_id", "half_life")
+        .agg((F.sum(F.col("revenue") * F.pow(decay, weeks_ago)) / sum_of_weights).alias("level"))
+    )
 
-    def weekly_level(half_life: int) -> Column:
-        decay = 0.5 ** (1 / half_life)
-        return F.sum(revenue * F.pow(decay, weeks_ago)) * (1 - decay) / (1 - F.pow(decay, weeks))
 
-    merchants = history.groupBy("merchant_id").agg(
-        F.array(*map(weekly_level, HALF_LIVES_IN_WEEKS)).alias("levels"),
-        takings.alias("takings"),
-        F.sum("txns").alias("txns"),
-    )
-    last_day = origin + timedelta(HORIZON_DAYS - 1)
-    days = merchants.withColumn("txn_date", F.explode(F.sequence(F.lit(origin), F.lit(last_day))))
-    share = _shrunk_share(weekday, F.get(F.lit(list(common)), weekday))
-    actuals = daily.where(F.col("txn_date").between(origin, last_day)).drop("txns")
-    return days.join(actuals, ["merchant_id", "txn_date"], "left").select(
-        "merchant_id",
-        F.col("txn_date").alias("forecast_date"),
-        money("revenue").alias("actual"),
-        F.transform("levels", lambda level: level * share).alias("forecasts"),
-    )
+def weekday_shares(history: DataFrame) -> DataFrame:
+    """Per merchant, the seven ``shares`` of a week's takings, from Monday on."""
+    common = _shrunk_shares(history, [], [1 / 7] * 7).first().shares
+    return _shrunk_shares(history, ["merchant_id"], common)
 
 
-def _shrunk_share(weekday: Column, usual: Column) -> Column:
-    """A weekday's share of the week's ``takings``, moved towards ``usual`` the fewer ``txns`` there are."""
-    own = F.try_divide(F.get("takings", weekday), F.aggregate("takings", F.lit(0.0), lambda a, b: a + b))
-    trust = F.col("txns") / (F.col("txns") + _PATTERN_PRIOR)
-    return F.coalesce(trust * own + (1 - trust) * usual, usual)
+def _shrunk_shares(history: DataFrame, key: Sequence[str], usual: Sequence[float]) -> DataFrame:
+    """Each key's own shares, moved the further towards the ``usual`` ones the less trade it has."""
+    takings = "greatest(revenue, 0)"
+    trust = f"sum(txns) / (sum(txns) + {_SHARES_PRIOR})"
+
+    def share(day: int) -> str:
+        own = f"try_divide(sum(IF(weekday(txn_date) = {day}, {takings}, 0)), sum({takings}))"
+        return f"{usual[day]}D + coalesce({trust} * ({own} - {usual[day]}D), 0)"
+
+    return history.groupBy(*key).agg(F.array(*(F.expr(share(day)) for day in _WEEKDAYS)).alias("shares"))
+
+
+def _forecasts(daily: DataFrame, origin: date, half_lives: Sequence[int]) -> DataFrame:
+    """The ``forecast`` and ``actual`` revenue per merchant, half-life and day from ``origin`` on."""
+    history = daily.where(F.col("txn_date") < origin)
+    last_day = origin + timedelta(HORIZON_DAYS - 1)
+    return (
+        weekly_levels(history, origin, half_lives)
+        .join(weekday_shares(history), "merchant_id")
+        .withColumn("txn_date", F.explode(F.sequence(F.lit(origin), F.lit(last_day))))
+        .join(daily.where(F.col("txn_date").between(origin, last_day)), ["merchant_id", "txn_date"], "left")
+        .select(
+            "half_life",
+            "merchant_id",
+            F.col("txn_date").alias("forecast_date"),
+            money("actual").alias("actual"),
+            F.expr("level * shares[weekday(txn_date)]").alias("forecast"),
+        )
+    )
 
 
 def forecast_revenue(store: DataFrame, origin: date) -> DataFrame:
     """Forecast four weeks from ``origin`` for each merchant that traded before it."""
     daily = materialize(daily_revenue(store))
-    daily = daily.withColumn("is_freak", is_freak_day(daily.where(F.col("txn_date") < origin), F.sum("txns")))
-    trial = candidate_forecasts(daily, origin - timedelta(HORIZON_DAYS))
-    choices = range(len(HALF_LIVES_IN_WEEKS))
-    forecasts = F.col("forecasts")
-    errors = trial.agg(*(F.sum((forecasts[choice] - F.col("actual")) ** 2) for choice in choices)).first()
-    best = min(reversed(choices), key=lambda choice: errors[choice] or 0.0)
-    return candidate_forecasts(daily, origin).withColumn("forecast", forecasts[best]).drop("forecasts")
+    ordinary = (~is_freak_day(daily.where(F.col("txn_date") < origin), F.sum("txns"))).cast("double")
+    daily = daily.withColumns({"txns": ordinary * F.col("txns"), "revenue": ordinary * F.col("actual")})
+
+    trial = _forecasts(daily, origin - timedelta(HORIZON_DAYS), HALF_LIVES_IN_WEEKS)
+    errors = dict(trial.groupBy("half_life").agg(F.expr("sum(pow(forecast - actual, 2))")).collect())
+    best = min(reversed(HALF_LIVES_IN_WEEKS), key=lambda half_life: errors.get(half_life, 0.0))
+    return _forecasts(daily, origin, [best]).drop("half_life")
 
 
 def merchant_revenue_forecast(

@@ -1,24 +1,20 @@
 """The ingest job, the mart job, and both in one run."""
 
-import logging
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.errors import ParseException
-from pyspark.sql import DataFrame
 
-from starload.plans.runs import Load, PlanError, RunReport, Written, run_loads
+from starload.plans.loads import Load, SourceLoad, TargetLoad
+from starload.plans.runs import PlanError, RunReport, run_loads
 from starload.plans.sources import Source
 from starload.plans.targets import Target
 from starload.storage.files import checked_name
-from starload.storage.increments import IncrementalExtract
-from starload.storage.staging import StagingArea, stamp
+from starload.storage.staging import StagingArea
 from starload.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class LoadPlan:
@@ -51,12 +47,16 @@ class LoadPlan:
                     raise PlanError(f"target {target.name} is listed before {later.name}, which it reads")
 
     def check(self, after_ingest: bool = True) -> None:
-        """Refuse a target whose SQL doesn't parse, or that reads a dataset which won't have been staged."""
-        coming = {source.name for source in self.sources} if after_ingest else set()
+        """Refuse a target whose SQL doesn't parse, or whose inputs neither exist nor will be made by then."""
+        sources = {source.name for source in self.sources} if after_ingest else set()
+        tables = {target.destination.lower() for target in self.targets}
         for target in self.targets:
             for name in target.staged_views.values():
-                if name not in coming and not self.staging.holds(name):
+                if name not in sources and not self.staging.holds(name):
                     raise PlanError(f"target {target.name} reads {name}, which is not staged")
+            for name in target.stored_views.values():
+                if name.lower() not in tables and not self.warehouse.holds(name):
+                    raise PlanError(f"target {target.name} reads {name}, which is not in the warehouse")
             try:
                 # Only a syntax error makes EXPLAIN raise; the views need not exist yet.
                 self.staging.spark.sql(f"EXPLAIN {target.query}")
@@ -85,62 +85,11 @@ class LoadPlan:
         return run_loads(self.staging, loads, load_date, run_id, preview)
 
     def _source_loads(self) -> list[list[Load]]:
-        loads = [_SourceLoad(source, self.staging) for source in self.sources]
+        loads = [SourceLoad(source, self.staging) for source in self.sources]
         return [loads] if self.concurrent_sources else [[load] for load in loads]
 
     def _target_loads(self) -> list[list[Load]]:
-        return [[_TargetLoad(target, self.staging, self.warehouse)] for target in self.targets]
-
-
-class _SourceLoad(Load):
-    layer = "staging"
-
-    def __init__(self, source: Source, staging: StagingArea):
-        self.name = source.name
-        self.source = source
-        self.staging = staging
-
-    def write(self, load_date: date) -> Written:
-        rows, rejected = self.source.extract(self.staging.spark)
-        rejected_count = 0 if rejected is None else self._report(rejected)
-        if self.source.incremental_on:
-            extract = IncrementalExtract(self.staging, self.name, self.source.incremental_on)
-            row_count = extract.run(rows, load_date)
-        else:
-            row_count = self.staging.stage(self.name, rows, load_date)
-        return Written.of(stamp(rows, load_date), row_count, rejected_count)
-
-    def read(self, load_date: date) -> DataFrame:
-        return self.staging.read(self.name, load_date)
-
-    def _report(self, rejected: DataFrame) -> int:
-        """Store the list of rejected files and return their number, unless there are too many to go on."""
-        report, limit = self.staging.rejected_files(self.name), self.source.max_rejected_files
-        count = report.replace(rejected)
-        message = f"{self.name}: {count} files rejected, listed in {report.path}"
-        if limit is not None and count > limit:
-            raise ValueError(message)
-        if count:
-            log.warning(message)
-        return count
-
-
-class _TargetLoad(Load):
-    layer = "warehouse"
-
-    def __init__(self, target: Target, staging: StagingArea, warehouse: Warehouse):
-        self.name = target.name
-        self.target = target
-        self.staging = staging
-        self.warehouse = warehouse
-
-    def write(self, load_date: date) -> Written:
-        rows = self.target.rows(self.staging, self.warehouse, load_date)
-        row_count = self.warehouse.replace(self.target.destination, rows, self.target.partition_by)
-        return Written.of(rows, row_count)
-
-    def read(self, load_date: date) -> DataFrame:
-        return self.warehouse.read(self.target.destination)
+        return [[TargetLoad(target, self.staging, self.warehouse)] for target in self.targets]
 
 
 def _refuse_repeats(kind: str, names: Iterable[str]) -> None:

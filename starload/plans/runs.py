@@ -2,18 +2,18 @@
 
 import logging
 import uuid
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 from itertools import chain
 from operator import attrgetter
-from typing import Literal, NamedTuple
+from typing import Literal
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from starload.functions.frames import local_frame
+from starload.plans.loads import Layer, Load, Written
 from starload.session import concurrently
 from starload.storage.files import Folder
 from starload.storage.scratch import scratch_scope
@@ -23,37 +23,9 @@ log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 20
 
-Layer = Literal["staging", "warehouse"]
 Outcome = Literal["loaded", "skipped", "failed", "not_reached"]
 
 
-class Written(NamedTuple):
-    """What a finished load wrote, as the run's journal keeps it."""
-
-    row_count: int
-    schema_text: str
-    rejected_files: int = 0
-
-    @classmethod
-    def of(cls, rows: DataFrame, row_count: int, rejected_files: int = 0) -> "Written":
-        return cls(row_count, ", ".join(f"{name} {type_}" for name, type_ in rows.dtypes), rejected_files)
-
-
-class Load(ABC):
-    """One step of a run: a staged dataset or a warehouse table."""
-
-    name: str
-    layer: Layer
-
-    @abstractmethod
-    def write(self, load_date: date) -> Written:
-        """Make the load. Doing so again, after a failure or not, must be harmless."""
-
-    @abstractmethod
-    def read(self, load_date: date) -> DataFrame:
-        """The rows as they were stored."""
-
-
 @dataclass
 class LoadResult:
     """One line of a run's report."""

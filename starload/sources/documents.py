@@ -80,7 +80,8 @@ def field_of(records: DataFrame, path: str, wanted: T.DataType = T.StringType())
             value = F.from_json(value, found)
         if not isinstance(found, T.StructType) or name not in found.names:
             return F.lit(None).cast(wanted)
-        value, found = F.col(quoted(name)) if value is None else value[name], found[name].dataType
+        value = F.col(quoted(name)) if value is None else value[name]
+        found = found[name].dataType
     if not isinstance(wanted, T.ArrayType) or isinstance(found, T.ArrayType):
         return value.try_cast(wanted)
     return F.from_json(value, wanted) if isinstance(found, T.StringType) else F.lit(None).cast(wanted)

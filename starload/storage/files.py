@@ -38,6 +38,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(path))
         return sorted(name for name in names if "=" in name or not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._fs.exists(self._path(name))
+
     def read_json(self, name: str) -> Any | None:
         """The value that was last written in full under this name, or None."""
         content = self._read(name)

@@ -5,12 +5,14 @@ only when all tasks have succeeded. That also lets a table be rewritten from its
 and layout are kept in ``_table.json``, so an empty table stays readable and no read opens footers.
 
 A table has one writer at a time. The swap goes folder by folder, so a reader that starts during it
-can see some folders old and some new.
+can see some folders old and some new. Losing executors is harmless at any time. If the application
+itself dies during the swap, the folders not yet moved are left in the table's ``.spark-staging-*``.
 """
 
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starload.functions.text import quoted
-from starload.storage.files import Folder
+from starload.storage.files import Folder, checked_name
 from starload.storage.scratch import materialize, observe
 
 BATCH_COLUMN = "load_batch"
@@ -31,6 +33,9 @@ _DEFINITION = "_table.json"
 # The folder name that Spark gives to a null or empty partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# An innermost folder, as one value per level.
+_Leaf = tuple[str, ...]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -80,6 +85,11 @@ class Layout:
         return F.when(value != "", value).otherwise(_NULL_FOLDER)
 
 
+class _Definition(NamedTuple):
+    schema: StructType
+    layout: Layout
+
+
 class ParquetTable:
     """The table at ``path``. ``layout`` takes effect when the table is created or replaced."""
 
@@ -90,12 +100,13 @@ class ParquetTable:
         self._wanted_layout = layout
 
     def exists(self) -> bool:
+        """Whether the table has been created, with or without rows."""
         return self._definition() is not None
 
     @property
     def layout(self) -> Layout:
         definition = self._definition()
-        return definition[1] if definition else self._wanted_layout or Layout()
+        return definition.layout if definition else self._wanted_layout or Layout()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other folder is even listed."""
@@ -125,7 +136,7 @@ class ParquetTable:
         """Make ``rows`` the whole table, columns included, and return their number."""
         definition = self._definition()
         layout = self._wanted_layout or self.layout
-        same_folders = definition is not None and definition[1].levels == layout.levels
+        same_folders = definition is not None and definition.layout.levels == layout.levels
         if same_folders or not self._folder.entries():
             written = self._overwrite(rows, layout, self._leaves(layout))
         else:
@@ -157,22 +168,26 @@ class ParquetTable:
         definition = self._definition()
         if definition is None:
             self._define(rows.schema, layout)
-        elif _column_types(definition[0]) != _column_types(rows.schema):
-            raise ValueError(f"{self.path} has the columns {definition[0].simpleString()}")
+        elif _column_types(definition.schema) != _column_types(rows.schema):
+            raise ValueError(f"{self.path} has the columns {definition.schema.simpleString()}")
         return self._write(rows, layout, batch or uuid.uuid4().hex)["rows"]
 
     def has_batch(self, batch: str) -> bool:
         """Whether a batch is stored. In a table without partitions it appears whole or not at all."""
-        return any(leaf[-1] == batch for leaf in self._leaves(self.layout))
+        parents = [f"{name}/" for name in self._folder.entries()] if self.layout.column else [""]
+        return any(self._folder.has(f"{parent}{BATCH_COLUMN}={checked_name(batch)}") for parent in parents)
 
-    def _overwrite(self, rows: DataFrame, layout: Layout, earlier: list[tuple[str, ...]]) -> int:
+    def _overwrite(self, rows: DataFrame, layout: Layout, earlier: list[_Leaf]) -> int:
         """Write ``rows``, then empty those of the ``earlier`` folders that the write did not replace."""
-        if not earlier:
-            return self._write(rows, layout)["rows"]
-        seen = self._write(rows, layout, partitions=F.collect_set(layout.partition))
-        replaced = {(partition, FULL_LOAD)[: len(layout.levels)] for partition in seen["partitions"]}
+        if earlier and layout.column:
+            measured = self._write(rows, layout, partitions=F.collect_set(layout.partition))
+            filled = measured["partitions"]
+        else:
+            measured = self._write(rows, layout)
+            filled = [FULL_LOAD] if measured["rows"] else []
+        replaced = {(partition, FULL_LOAD)[: len(layout.levels)] for partition in filled}
         self._overwrite_with_nothing(layout, [leaf for leaf in earlier if leaf not in replaced])
-        return seen["rows"]
+        return measured["rows"]
 
     def _write(
         self,
@@ -181,7 +196,8 @@ class ParquetTable:
         batch: str = FULL_LOAD,
         overwrite_mode: str = "dynamic",
         **measures: Column,
-    ) -> dict:
+    ) -> dict[str, Any]:
+        """Write the rows into their folders; return their count, ``rows``, and the given aggregates."""
         derived = [level for level in layout.levels if layout.expression or level == BATCH_COLUMN]
         clashes = [name for name in rows.columns if name.lower() in derived]
         if clashes:
@@ -197,7 +213,7 @@ class ParquetTable:
         writer.partitionBy(*layout.levels).parquet(self.path)
         return observation.get
 
-    def _overwrite_with_nothing(self, layout: Layout, leaves: list[tuple[str, ...]]) -> None:
+    def _overwrite_with_nothing(self, layout: Layout, leaves: list[_Leaf]) -> None:
         """Dynamic overwrite skips partitions that get no rows, so these are overwritten by name."""
         if not leaves:
             return
@@ -212,8 +228,8 @@ class ParquetTable:
         finally:
             self.spark.catalog.dropTempView(view)
 
-    def _leaves(self, layout: Layout, partitions: Collection[str] | None = None) -> list[tuple[str, ...]]:
-        """The innermost folders of all or some partitions, as one value per level."""
+    def _leaves(self, layout: Layout, partitions: Collection[str] | None = None) -> list[_Leaf]:
+        """The innermost folders of all or some partitions."""
         outer = self._folder.entries()
         if partitions is not None and layout.column:
             outer = [name for name in outer if _value(name) in partitions]
@@ -221,9 +237,11 @@ class ParquetTable:
             return [(_value(name),) for name in outer]
         return [(_value(name), _value(inner)) for name in outer for inner in self._folder.entries(name)]
 
-    def _definition(self) -> tuple[StructType, Layout] | None:
+    def _definition(self) -> _Definition | None:
         stored = self._folder.read_json(_DEFINITION)
-        return stored and (StructType.fromJson(stored["schema"]), Layout(**stored["layout"]))
+        if stored is None:
+            return None
+        return _Definition(StructType.fromJson(stored["schema"]), Layout(**stored["layout"]))
 
     def _define(self, schema: StructType, layout: Layout) -> None:
         schema = StructType([StructField(field.name, field.dataType) for field in schema.toNullable()])

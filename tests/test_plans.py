@@ -59,6 +59,7 @@ def config(spark, tmp_path):
             "NO_SUCH_VARIABLE is not set",
         ),
         ({"sources": []}, "DIM reads A, which is not staged"),
+        ({"targets": [FACT]}, "FACT reads PUBLIC.D, which is not in the warehouse"),
         ({"targets": [FACT, DIMENSION]}, "FACT is listed before DIM"),
         ({"targets": [{**FACT, "table": "public.d"}]}, "FACT reads its own destination"),
         ({"targets": [DIMENSION, {**DIMENSION, "name": "TWIN"}]}, "table PUBLIC.D is listed more than once"),
