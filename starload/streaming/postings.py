@@ -16,6 +16,7 @@ log = logging.getLogger(__name__)
 LEDGER_MATCHES = "LEDGER_MATCHES"
 
 _REACHES_PER_PERIOD = 4
+_DEDUP_LANES = 1024
 _WATCH_SECONDS = 30
 
 
@@ -43,6 +44,9 @@ def match_postings(store: DataFrame, ledger: DataFrame, within: timedelta, disor
         ledger.dropna(subset=["txn_id", "posted_at"])
         .select("id", "txn_id", "amount", as_instant("posted_at").alias("posted"))
         .withWatermark("posted", delay)
+        # A stream cannot combine rows before a shuffle, so a flood of copies is first thinned out in lanes.
+        .withColumn("lane", F.spark_partition_id() % _DEDUP_LANES)
+        .dropDuplicates(["id", "posted", "lane"])
         .dropDuplicates(["id", "posted"])
         .withColumn("period", F.expr(f"unix_seconds(posted) DIV {period}"))
     )
