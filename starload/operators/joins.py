@@ -1,5 +1,6 @@
 """Joins that a hot key cannot overload."""
 
+import math
 from collections.abc import Sequence
 from typing import Literal
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starload.functions.frames import local_frame
 from starload.functions.text import quoted
 from starload.jvm import is_broadcast_size
 from starload.session import shuffle_partitions
@@ -16,8 +18,8 @@ JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 HOT_KEY_SAMPLE = 0.01
 # A key that is sampled less often than this has too few rows to hold up a task.
 MIN_HOT_SAMPLES = 10
-# Salts reach their tasks by hash, so a handful of them would load the tasks unevenly.
-_MIN_SALTS = 256
+# Salts reach their tasks by hash, so with only one for each task's share they would load the tasks unevenly.
+_SALTS_PER_SHARE = 32
 
 _HASHABLE_TYPES = (T.NumericType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -26,8 +28,8 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: Join
     """``rows.join(table, key, how)``, where one key (or null) may hold much of ``rows`` but not of ``table``.
 
     A table within the session's broadcast threshold is left for Spark to broadcast. Otherwise a sample
-    finds the keys with more than one task's share of the rows. Their rows are spread over all tasks,
-    and the table's rows for them are copied to each. The sample never affects the result.
+    finds the keys with more than one task's share of the rows. Their rows are dealt to salts, more for
+    a hotter key, and the table's rows for them are copied to each. The sample never affects the result.
 
     Adaptive execution cannot be relied on for this. It splits no join that has an aggregate as one
     side or whose partitioning is used again, and above 2,000 partitions it sees only average sizes.
@@ -35,31 +37,39 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: Join
     key = list(key)
     if is_broadcast_size(table) or (how == "inner" and is_broadcast_size(rows)):
         return rows.join(table, key, how)
-    tasks = shuffle_partitions(rows.sparkSession)
     fingerprint = F.xxhash64(*map(quoted, key))
     # Equal values of different types have different fingerprints, so such keys are not salted.
     same_types = all(rows.schema[name].dataType == table.schema[name].dataType for name in key)
-    hot = _hot_values(rows, fingerprint, tasks) if same_types else []
+    hot = _salts_of_hot_values(rows, fingerprint) if same_types else {}
     if not hot:
         return rows.join(table, key, how)
 
+    # There are fewer hot keys than shuffle partitions, however large the data is.
+    hot_keys = F.broadcast(local_frame(rows.sparkSession, hot.items(), "_hot bigint, _salts int"))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot_keys, fingerprint == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
     # The salt doesn't depend on row order, so a task that is run again sends each row to the same place.
     content = (quoted(field.name) for field in rows.schema if isinstance(field.dataType, _HASHABLE_TYPES))
-    salts = max(_MIN_SALTS, 2 * tasks)
-    salt = F.pmod(F.hash(F.spark_partition_id(), *content), F.lit(salts))
-    is_hot = fingerprint.isin(hot)
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = with_salt(rows, F.pmod(F.hash(F.spark_partition_id(), *content), salts))
+    copied = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
-def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
-    """The values, fewer than ``tasks``, that each have more than one task's share of a sample."""
-    counts = rows.select(value.alias("value")).sample(HOT_KEY_SAMPLE, seed=0).rollup("value").count()
-    commonest = dict(counts.orderBy(F.desc("count"), "value").take(tasks))
+def _salts_of_hot_values(rows: DataFrame, value: Column) -> dict[int, int]:
+    """The number of salts for each value that has more than one task's share of a sample."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    sample = rows.select(value.alias("value")).sample(fraction=HOT_KEY_SAMPLE, seed=0)
+    commonest = dict(sample.rollup("value").count().orderBy(F.desc("count"), "value").take(tasks))
     fair_share = commonest.pop(None, 0) / tasks
-    return [found for found, count in commonest.items() if count > max(fair_share, MIN_HOT_SAMPLES)]
+    return {
+        found: math.ceil(_SALTS_PER_SHARE * count / fair_share)
+        for found, count in commonest.items()
+        if count > max(fair_share, MIN_HOT_SAMPLES)
+    }
 
 
 def join_without_ids(

@@ -15,14 +15,10 @@ from starload.storage.table import ParquetTable
 
 
 def with_stored(table: ParquetTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``stored`` to one row per key: a struct of the table's row with the same key, or null.
-
-    The table is first narrowed to those keys, which needs no shuffle of it while ``rows`` are few.
-    """
+    """Add ``stored`` to one row per key: a struct of the table's row with the same key, or null."""
     if not table.exists():
         return rows.withColumn("stored", F.lit(None).cast(rows.schema.toNullable()))
-    matching = having_key(table.read(table.partitions_of(rows)), rows, key)
-    stored = matching.select(F.struct("*").alias("stored"))
+    stored = _stored_with_keys(table, rows, key).select(F.struct("*").alias("stored"))
     return rows.join(stored, same_key(key, "stored"), "left")
 
 
@@ -61,10 +57,15 @@ def insert_missing(table: ParquetTable, rows: DataFrame, key: Sequence[str]) ->
     """Append one row for each key that the table lacks, and return their number. No file is rewritten."""
     new_rows = rows.dropDuplicates(list(key))
     if table.exists():
-        new_rows = _without_keys(new_rows, table.read(table.partitions_of(rows)), key)
+        new_rows = _without_keys(new_rows, _stored_with_keys(table, rows, key), key)
     return table.append(new_rows)
 
 
+def _stored_with_keys(table: ParquetTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The table's rows with the keys of ``rows``. While those are few, the table is not shuffled."""
+    return having_key(table.read(table.partitions_of(rows)), rows, key)
+
+
 def _without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key ``others`` lacks. Both sides have one row per key, so no key is hot."""
     return rows.join(others.select(F.struct(*key).alias("other")), same_key(key, "other"), "left_anti")

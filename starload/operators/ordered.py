@@ -121,7 +121,7 @@ class OrderedGroups:
             return None, 0
         step = min(_SAMPLES_PER_CHUNK, chunk_rows)
         positions = rows.select(self._group.alias("_group"), self._position.alias("cut"))
-        sample = positions.sample(step / chunk_rows, seed=0)
+        sample = positions.sample(fraction=step / chunk_rows, seed=0)
         nth = F.row_number().over(Window.partitionBy("_group").orderBy("cut"))
         cuts, measured = materialize_measured(
             sample.withColumn("nth", nth)
@@ -142,7 +142,9 @@ class OrderedGroups:
         for bit in reversed(range(self._most_cuts.bit_length())):
             beyond = F.get("_cuts", chunk + (2**bit - 1)) < self._position
             placed = placed.withColumn("_chunk", F.when(beyond, chunk + 2**bit).otherwise(chunk))
-        return placed.drop("_group", "_cuts")
+        # The optimizer traces a join key back through all its steps, tripling the work with each one.
+        # It stops at a generator, so the result is passed through one.
+        return placed.drop("_group", "_cuts").withColumn("_chunk", F.explode(F.array(chunk)))
 
     def _carries(self, rows: DataFrame, calculations: dict[str, Calculation]) -> DataFrame:
         summaries = (

@@ -210,14 +210,17 @@ class DatabaseWarehouse(Warehouse):
         rows, measured = materialize_measured(rows)
         for _ in range(self.load_attempts):
             side_table = f"{name}_{uuid.uuid4().hex[:8]}"
+            complete = False
             try:
-                if self._load(side_table, rows) == measured["rows"]:
-                    self._swap(side_table, name)
-                    return measured["rows"]
-                log.warning("the load of %s does not hold %d rows", name, measured["rows"])
+                complete = self._load(side_table, rows) == measured["rows"]
             finally:
-                if self.holds(side_table):
+                if not complete and self.holds(side_table):
                     self.database.execute(self.spark, f"DROP TABLE {side_table}")
+            if complete:
+                # If this fails the side table stays, since not every database can undo half a swap.
+                self._swap(side_table, name)
+                return measured["rows"]
+            log.warning("the load of %s does not hold %d rows", name, measured["rows"])
         raise RuntimeError(f"{name} was not replaced: no load held each row exactly once")
 
     def _load(self, table: str, rows: DataFrame) -> int:

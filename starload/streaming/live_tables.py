@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starload.functions.measures import money_total
+from starload.jvm import is_broadcast_size
 from starload.maintenance.changes import MERCHANT_DAY, VALUES, TransactionTable
 from starload.maintenance.dimension import CONSUMER_DIM, RegistrationDimension, with_keys
+from starload.operators.joins import having_key
 from starload.operators.merge import upsert
 from starload.retail.mart import REGIS_DIM, with_registration
 from starload.retail.tables import PROFILE, TRANSACTION, typed_registrations
@@ -33,8 +35,13 @@ def start_fact_append(
     fact = warehouse.table(name)
 
     def append(rows: DataFrame, batch: str) -> None:
-        if not fact.has_batch(batch):
-            fact.append(with_keys(rows.select(*TRANSACTION), warehouse.read(dimension)), batch)
+        if fact.has_batch(batch):
+            return
+        keys = warehouse.read(dimension).select("consumer_id", "regis_key")
+        if not is_broadcast_size(keys):
+            # Narrowed to the batch's buyers, or every batch would shuffle the whole dimension.
+            keys = having_key(keys, rows, ["consumer_id"])
+        fact.append(with_keys(rows.select(*TRANSACTION), keys), batch)
 
     return progress.start(store, append)
 

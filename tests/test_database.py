@@ -2,6 +2,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from starload.sources.database import Database, RangeSplit, embedded_database
 from starload.storage.warehouse import DatabaseWarehouse
@@ -66,6 +67,21 @@ def test_a_load_that_inserted_rows_twice_is_not_published(spark, database):
     )
 
 
+def test_a_swap_that_the_database_refuses_loses_neither_copy(spark):
+    with embedded_database(spark) as database:
+        warehouse = DatabaseWarehouse(spark, database, connections=1)
+        warehouse.replace("T", spark.range(1))
+        database.execute(spark, "CREATE VIEW DEPENDENT AS SELECT * FROM T")
+        with pytest.raises(Py4JJavaError, match="DEPENDENT"):
+            warehouse.replace("T", spark.range(5))
+        tables = warehouse.query("SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'").collect()
+        assert [warehouse.read(name).count() for (name,) in sorted(tables)] == [1, 5]
+
+
+def test_a_stored_table_is_read_over_several_connections(spark, database):
+    assert DatabaseWarehouse(spark, database, connections=3).read("SB").rdd.getNumPartitions() == 3
+
+
 def test_credentials_travel_as_properties_and_are_never_shown():
     # These credentials are made up for the test.
     database = Database("jdbc:example://host/db?token=open-sesame", "ali", "open-sesame")

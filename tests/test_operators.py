@@ -81,6 +81,15 @@ def test_a_hot_group_is_cut_into_small_chunks(spark, monkeypatch):
     assert sized.agg(F.max("size")).first()[0] < 1500
 
 
+def test_thousands_of_chunks_can_be_planned_and_add_up(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MIN_CHUNK_ROWS", 2)
+    rows = spark.range(40_000)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "10000"}):
+        groups = ordered.OrderedGroups(rows, [], ["id"])
+    numbered = groups.calculate(rows, number=ordered.running_total(F.lit(1)))
+    assert numbered.where("number = id + 1").count() == 40_000
+
+
 def test_as_of_join_never_looks_ahead(spark, chance, monkeypatch):
     monkeypatch.setattr(ordered, "MIN_CHUNK_ROWS", 30)
     keys, days = [None, 1, 1, 1, 2, 3], [None, *range(40)]

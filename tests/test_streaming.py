@@ -80,7 +80,11 @@ def test_a_resend_vanishes_however_late_it_is(warehouse, deliveries):
     assert_rows(warehouse.read("ONLINE_VERSIONS_QUARANTINE").select("txn_id", "sent_at"), [("3", "soon")])
 
 
-def test_appended_fact_rows_keep_their_keys(spark, warehouse, deliveries):
+@pytest.mark.parametrize("large_dimension", [False, True])
+def test_appended_fact_rows_keep_their_keys(request, spark, warehouse, deliveries, large_dimension):
+    if large_dimension:
+        request.getfixturevalue("as_if_large")
+
     def run(*rows):
         store = deliveries.add("sb_txns", "txn_id consumer_id", *rows)
         live_tables.start_fact_append(store, warehouse, deliveries.progress).awaitTermination()
