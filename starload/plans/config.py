@@ -30,6 +30,7 @@ WAREHOUSE_KINDS: dict[str, type[Warehouse]] = {
 }
 
 _SECTIONS = {"run", "staging", "warehouse", "sources", "targets", "scan"}
+_SQL_SETTINGS = {"query", "audit"}
 _VARIABLE = re.compile(r"\$\{(\w+)\}")
 
 
@@ -97,7 +98,7 @@ def _kind_and_arguments(kinds: Mapping[str, type], settings: Mapping[str, Any])
 
 def _expanded(value: Any) -> Any:
     if isinstance(value, Mapping):
-        return {key: item if key == "query" else _expanded(item) for key, item in value.items()}
+        return {key: item if key in _SQL_SETTINGS else _expanded(item) for key, item in value.items()}
     if isinstance(value, list | tuple):
         return [_expanded(item) for item in value]
     return _VARIABLE.sub(_variable, value) if isinstance(value, str) else value

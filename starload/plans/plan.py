@@ -59,7 +59,8 @@ class LoadPlan:
                     raise PlanError(f"target {target.name} reads {name}, which is not in the warehouse")
             try:
                 # Only a syntax error makes EXPLAIN raise; the views need not exist yet.
-                self.staging.spark.sql(f"EXPLAIN {target.query}")
+                for sql in filter(None, (target.query, target.audit)):
+                    self.staging.spark.sql(f"EXPLAIN {sql}")
             except ParseException as error:
                 raise PlanError(f"target {target.name}: {error}") from error
 

@@ -15,6 +15,13 @@ from starload.storage.warehouse import Warehouse
 
 Inputs = str | Sequence[str] | Mapping[str, str]
 
+CANDIDATE = "CANDIDATE"
+_FINDINGS_SHOWN = 5
+
+
+class AuditFailed(ValueError):
+    """A target's audit found something, so its table was left as it was."""
+
 
 @dataclass(frozen=True)
 class Target:
@@ -24,6 +31,9 @@ class Target:
     either as names, which are then also the view names, or as a mapping from view to name.
     ``table`` defaults to the target's name. ``files`` fixes the number of files written.
     Where staging keeps history the query sees the run's load date only, unless ``all_dates`` is set.
+
+    ``audit`` is a second query, over the same inputs and the new rows as the view ``CANDIDATE``. The
+    table is replaced only if it returns no rows.
     """
 
     name: str
@@ -34,6 +44,7 @@ class Target:
     files: int | None = None
     partition_by: str | None = None
     all_dates: bool = False
+    audit: str | None = None
 
     def __post_init__(self):
         for name in (self.name, self.destination, *self.staged_views.values(), *self.stored_views.values()):
@@ -59,22 +70,27 @@ class Target:
         return _by_view(self.stored)
 
     def rows(self, staging: StagingArea, warehouse: Warehouse, load_date: date) -> DataFrame:
-        """The result of the loading query.
+        """The result of the loading query, once it has passed the audit."""
+        views = self._views(staging, warehouse, load_date)
+        rows = run_sql(staging.spark, self.query, views)
+        if self.audit or self.files or self.partition_by:
+            # Random keys are settled first. An audit must see the ones that get stored, and if only some
+            # inputs of a later shuffle were redone, rows could end up sharing a key.
+            rows = materialize(rows)
+        if self.audit:
+            findings = run_sql(staging.spark, self.audit, views | {CANDIDATE: rows}).take(_FINDINGS_SHOWN)
+            if findings:
+                raise AuditFailed(f"the audit of {self.name} found rows such as {findings}")
+        return in_files(rows, self.files) if self.files else rows
 
-        Dimensions come from the warehouse, never from their own queries, since those would draw
-        other random keys than the stored ones.
-        """
+    def _views(self, staging: StagingArea, warehouse: Warehouse, load_date: date) -> dict[str, DataFrame]:
+        """The inputs by view name. Dimensions are read as stored; their queries would draw other keys."""
         one_date = load_date if staging.keep_history and not self.all_dates else None
         for name in self.staged_views.values():
             if one_date and one_date not in staging.load_dates(name):
                 raise LookupError(f"{name} was not staged on {one_date}")
-        views = {view: staging.read(name, one_date) for view, name in self.staged_views.items()}
-        views |= {view: warehouse.read(name) for view, name in self.stored_views.items()}
-        rows = run_sql(staging.spark, self.query, views)
-        if self.files or self.partition_by:
-            # A shuffle follows. If only some of its inputs were redone, rows could share random keys.
-            rows = materialize(rows)
-        return in_files(rows, self.files) if self.files else rows
+        staged = {view: staging.read(name, one_date) for view, name in self.staged_views.items()}
+        return staged | {view: warehouse.read(name) for view, name in self.stored_views.items()}
 
 
 def _by_view(inputs: Inputs) -> dict[str, str]:

@@ -3,7 +3,7 @@
 import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +18,8 @@ LEDGER_MATCHES = "LEDGER_MATCHES"
 _REACHES_PER_PERIOD = 4
 _DEDUP_LANES = 1024
 _WATCH_SECONDS = 30
+_TWO_THOUSAND_YEARS = timedelta(days=730_485)
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def match_postings(store: DataFrame, ledger: DataFrame, within: timedelta, disorder: timedelta) -> DataFrame:
@@ -35,14 +37,14 @@ def match_postings(store: DataFrame, ledger: DataFrame, within: timedelta, disor
     period = _REACHES_PER_PERIOD * reach
     periods = f"sequence(unix_seconds(created) DIV {period}, (unix_seconds(created) + {reach}) DIV {period})"
     sales = (
-        store.select("txn_id", "amount", as_instant("created_at"))
+        store.select("txn_id", "amount", _event_time("created_at"))
         .toDF("sale_id", "source_amount", "created")
         .withColumn("sale_period", F.explode(F.expr(periods)))
         .withWatermark("created", delay)
     )
     postings = (
         ledger.dropna(subset=["txn_id", "posted_at"])
-        .select("id", "txn_id", "amount", as_instant("posted_at").alias("posted"))
+        .select("id", "txn_id", "amount", _event_time("posted_at").alias("posted"))
         .withWatermark("posted", delay)
         # A stream cannot combine rows before a shuffle, so a flood of copies is first thinned out in lanes.
         .withColumn("lane", F.spark_partition_id() % _DEDUP_LANES)
@@ -54,7 +56,7 @@ def match_postings(store: DataFrame, ledger: DataFrame, within: timedelta, disor
     lag = "(unix_micros(posted) - unix_micros(created))"
     return (
         postings.join(sales, F.expr(f"txn_id = sale_id AND period = sale_period AND {follows}"))
-        .where(f"{lag} <= {within // timedelta(microseconds=1)}")
+        .where(f"{lag} <= {within // _MICROSECOND}")
         .selectExpr(
             "id AS posting_id",
             "txn_id",
@@ -65,6 +67,11 @@ def match_postings(store: DataFrame, ledger: DataFrame, within: timedelta, disor
     )
 
 
+def _event_time(clock_time: str) -> Column:
+    """The time, 2,000 years on. A watermark starts at 1970, and would take anything older for late."""
+    return F.timestamp_micros(F.unix_micros(as_instant(clock_time)) + _TWO_THOUSAND_YEARS // _MICROSECOND)
+
+
 def start_ledger_match(
     store: DataFrame,
     ledger: DataFrame,

@@ -16,7 +16,9 @@ from starload.retail.tables import FEED_COLUMNS
 from starload.sources.database import embedded_database
 from starload.storage.staging import today
 from tests.support import (
+    assert_matches_sql,
     assert_rows,
+    data_dir,
     data_files,
     duck,
     failing,
@@ -26,6 +28,8 @@ from tests.support import (
     rows_of,
 )
 
+ROOT = Path(__file__).parents[1]
+MART_TABLES = ROOT / "starload/retail/mart.toml"
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 DIMENSION = {"name": "DIM", "staged": "A", "query": "SELECT FN_UUID() AS key, id FROM A", "table": "PUBLIC.D"}
 FACT = {
@@ -64,6 +68,7 @@ def config(spark, tmp_path):
         ({"targets": [{**FACT, "table": "public.d"}]}, "FACT reads its own destination"),
         ({"targets": [DIMENSION, {**DIMENSION, "name": "TWIN"}]}, "table PUBLIC.D is listed more than once"),
         ({"targets": [DIMENSION, {**FACT, "query": "SELECT (1"}]}, "(?s)target FACT.*PARSE_SYNTAX_ERROR"),
+        ({"targets": [{**DIMENSION, "audit": "SELECT (1"}]}, "(?s)target DIM.*PARSE_SYNTAX_ERROR"),
         ({"warehouse": {"kind": "attic"}}, "warehouse: unknown kind"),
         ({"source": []}, "unknown sections"),
     ],
@@ -145,6 +150,7 @@ def test_with_history_a_target_reads_one_load_date(spark, tmp_path, config):
 
 
 def test_the_example_deployment_runs_from_raw_sources_to_the_report(spark, tmp_path, monkeypatch):
+    # The person in these files is made up for the test.
     orders, members = ("|".join(FEED_COLUMNS[feed]) for feed in ("ol", "1cp"))
     files = {
         "landing/orders_1.csv": f"{orders}\n1| 07|2024-01-01|2.50\n2||x|N/A\n",
@@ -164,10 +170,7 @@ def test_the_example_deployment_runs_from_raw_sources_to_the_report(spark, tmp_p
         settings = {"MART_ROOT": tmp_path, "SB_URL": database.url, "SB_USER": "APP", "SB_PASSWORD": "made-up"}
         for name, value in settings.items():
             monkeypatch.setenv(name, str(value))
-        root = Path(__file__).parents[1]
-        plan = build_plan(
-            spark, read_config(root / "examples/deployment.toml", root / "starload/retail/mart.toml")
-        )
+        plan = build_plan(spark, read_config(ROOT / "examples/deployment.toml", MART_TABLES))
         report = plan.run(MONDAY)
 
     counts = {"OL": 2, "SB": 2, "1CP": 2, "REGIS_DIM": 1, "CHILD_DIM": 2, "RTL_TXN_FACT": 4}
@@ -214,6 +217,26 @@ def test_the_fact_holds_the_stored_keys_in_every_kind_of_warehouse(spark, config
     assert rows_of(any_warehouse.read("FACT"), "key", "id") == rows_of(any_warehouse.read("DIM"))
 
 
+def test_a_table_is_replaced_only_if_its_audit_finds_nothing(spark, config):
+    audited = {**FACT, "audit": "SELECT id FROM B EXCEPT SELECT id FROM CANDIDATE"}
+    plan = build_plan(spark, config | {"targets": [DIMENSION, audited]})
+    plan.run(MONDAY)
+    spark.range(31).createOrReplaceTempView("source_B")
+    with pytest.raises(LoadFailed, match="target FACT failed") as stopped:
+        plan.run(TUESDAY)
+    assert "Row(id=30)" in str(stopped.value.__cause__)
+    assert rows_of(plan.warehouse.read("FACT"), "ins_ts") == {(MONDAY,): 30}
+
+
+def test_incremental_nights_end_in_the_same_mart_as_one_full_load(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("RAW_TABLES", data_dir("sf0.001"))
+    monkeypatch.setenv("MART_ROOT", str(tmp_path))
+    plan = build_plan(spark, read_config(ROOT / "examples/raw_tables.toml", MART_TABLES))
+    for night in (date(2023, 1, 1), date(2030, 1, 1)):
+        assert plan.run(night).loads[1].row_count
+    assert_matches_sql(mart.segment_overview(plan.warehouse), mart.SEGMENT_OVERVIEW_SQL, data_dir("sf0.001"))
+
+
 def test_too_many_rejected_files_keep_the_earlier_copy(spark, tmp_path, config):
     feed = tmp_path / "feed.csv"
     source = {"name": "A", "kind": "delimited", "directory": str(tmp_path), "file_name": feed.name}

@@ -164,6 +164,24 @@ def test_postings_match_for_exactly_seven_days_across_a_clock_change(warehouse,
     assert_rows(matches, [(10, 0), (12, 604_799), (13, 604_800)])
 
 
+def test_times_before_1970_are_not_taken_for_late(warehouse, deliveries):
+    times = [datetime(1, 1, 1), datetime(1970, 1, 1), NOON]
+    store = deliveries.add("sb_txns", "txn_id created_at", *enumerate(times))
+    posted = deliveries.add("txn_fct", "id txn_id posted_at", *((no, no, at) for no, at in enumerate(times)))
+    postings.start_ledger_match(store, posted, warehouse, deliveries.progress).awaitTermination()
+    assert_rows(warehouse.read(postings.LEDGER_MATCHES).select("posting_id"), [(0,), (1,), (2,)])
+
+
+def test_a_backlog_can_be_taken_in_file_by_file(spark, deliveries):
+    for number in range(3):
+        deliveries.add("merchants", "id", (number,))
+    stream = read_deliveries(spark, str(deliveries.root / "merchants"), "id bigint", files_per_batch=1)
+    batches = {}
+    query = deliveries.progress.start(stream, lambda rows, name: batches.update({name: rows.count()}))
+    query.awaitTermination()
+    assert list(batches.values()) == [1, 1, 1]
+
+
 def test_a_posting_that_breaks_the_promised_order_is_reported(warehouse, deliveries):
     def late_rows(at: datetime) -> int:
         store = deliveries.add("sb_txns", "txn_id created_at", (deliveries.count, NOON))
