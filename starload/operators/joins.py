@@ -21,7 +21,8 @@ MIN_HOT_SAMPLES = 10
 # Salts reach their tasks by hash, so with only one for each task's share they would load the tasks unevenly.
 _SALTS_PER_SHARE = 32
 
-_HASHABLE_TYPES = (T.NumericType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
+# No floating-point types, whose sums can come out differently when a task is run again.
+_SALTING_TYPES = (T.IntegralType, T.DecimalType, T.StringType, T.DateType, T.TimestampNTZType)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: JoinType = "inner") -> DataFrame:
@@ -52,7 +53,7 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: Join
         return marked.withColumn("_salt", salt).drop("_hot", "_salts")
 
     # The salt doesn't depend on row order, so a task that is run again sends each row to the same place.
-    content = (quoted(field.name) for field in rows.schema if isinstance(field.dataType, _HASHABLE_TYPES))
+    content = (quoted(field.name) for field in rows.schema if isinstance(field.dataType, _SALTING_TYPES))
     salts = F.coalesce("_salts", F.lit(1))
     salted = with_salt(rows, F.pmod(F.hash(F.spark_partition_id(), *content), salts))
     copied = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))

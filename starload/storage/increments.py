@@ -47,10 +47,15 @@ class IncrementalExtract:
         if mark and load_date <= mark:
             return 0
         self._attempts.write_json(load_date.isoformat(), {})
-        rows = source.where(self._created < start_of(load_date))
-        if mark:
-            rows = rows.where(self._created >= start_of(mark))
-        return self.staging.stage(self.name, rows, load_date)
+        return self.staging.stage(self.name, self._created_between(source, mark, load_date), load_date)
+
+    def _created_between(self, source: DataFrame, start: date | None, end: date) -> DataFrame:
+        """The rows of that span. One without a time would belong to no run, so it fails the load instead."""
+        is_new, undated = self._created < start_of(end), self._created.isNull()
+        if start:
+            is_new &= self._created >= start_of(start)
+        refusal = F.raise_error(F.lit(f"{self.name} has a row without a creation time"))
+        return source.where(is_new | undated).where(F.when(undated, refusal).otherwise(True))
 
 
 def _latest_day(notes: Folder) -> date | None:

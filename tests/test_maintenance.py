@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from starload.functions.frames import local_frame
 from starload.maintenance.changes import DailySummary, TransactionTable
@@ -46,6 +47,12 @@ def test_a_stopped_extract_is_completed_by_the_next_run(spark, staging):
     assert_rows(staging.read("SB").drop("created"), [(0, JANUARY), (1, FEBRUARY), (2, MARCH)])
 
 
+def test_a_row_without_a_creation_time_is_not_lost_in_silence(spark, staging):
+    source = local_frame(spark, [(1, None)], "id int, created timestamp_ntz")
+    with pytest.raises(SparkRuntimeException, match="without a creation time"):
+        IncrementalExtract(staging, "SB", "created").run(source, JANUARY)
+
+
 def test_increments_are_not_added_to_a_full_copy(spark, staging):
     source = local_frame(spark, [(datetime(2023, 1, 1),)], "created timestamp_ntz")
     staging.stage("SB", source, JANUARY)
