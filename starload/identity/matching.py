@@ -5,6 +5,8 @@ field. A model learned from those comparisons gives each pair a probability. Acc
 matches connect become one person, and the person's row takes the latest value of each column.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,20 +126,25 @@ def _random_pairs(accounts: DataFrame, consumers: int) -> DataFrame:
     return draw("a").join(draw("b"), "slot").where("a <> b").drop("slot")
 
 
-def _compare(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each pair's level of agreement in every field."""
+def _comparable(accounts: DataFrame) -> DataFrame:
+    """Each consumer id with a struct of its fields, the texts in a standard spelling."""
 
-    def spellings(name: str, standard=folded) -> Column:
+    def spellings(name: str, standard: Callable[[str], Column] = folded) -> Column:
         return F.array(standard(f"first_{name}.value"), standard(f"latest_{name}.value"))
 
-    values = F.struct(
+    fields = F.struct(
         spellings("consumer_name").alias("name"),
         spellings("email").alias("email"),
         spellings("phone", digits_of).alias("phone"),
         spellings("postal_code").alias("postal_code"),
         "children",
     )
-    sides = accounts.select("consumer_id", values)
+    return accounts.select("consumer_id", fields)
+
+
+def _compare(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each pair's level of agreement in every field."""
+    sides = _comparable(accounts)
     x, y = F.col("x"), F.col("y")
 
     def overlap(field: str) -> Column:

@@ -19,6 +19,7 @@ JOBS = (
     mart.child_dim_load,
     mart.rtl_txn_fact_load,
     mart.mart_refresh,
+    mart.mart_revenue_report,
     mart.load_report,
     mart.configured_sql_target,
     ledger.inner_join_drop_id,

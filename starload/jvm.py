@@ -16,6 +16,7 @@ def _java(spark: SparkSession, class_name: str):
 
 
 def hadoop_path(spark: SparkSession, uri: str) -> JavaObject:
+    """A Hadoop ``Path``."""
     return _java(spark, "org.apache.hadoop.fs.Path")(uri)
 
 
@@ -54,4 +55,5 @@ def _jdbc_dialect(spark: SparkSession, url: str) -> JavaObject:
 
 
 def set_system_property(spark: SparkSession, name: str, value: str) -> None:
+    """Set a property of the application's own JVM; executors don't see it."""
     _java(spark, "java.lang.System").setProperty(name, value)

@@ -67,16 +67,9 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     )
     reach = 1
     while True:
-        shortcuts = state.drop("parent").toDF("ancestor", "further", "further_steps", "further_rooted")
         moving = state.where("NOT rooted")
         for _ in range(_JUMPS_PER_PASS):
-            moving = salted_join(moving, shortcuts, ["ancestor"]).selectExpr(
-                "node",
-                "parent",
-                "further AS ancestor",
-                "steps + further_steps AS steps",
-                "further_rooted AS rooted",
-            )
+            moving = _jump(moving, state)
         state, measured = materialize_measured(
             state.where("rooted").union(moving), deepest=F.max(F.when(F.col("rooted"), F.col("steps")))
         )
@@ -91,6 +84,14 @@ def trace_roots(parents: DataFrame) -> DataFrame:
             )
 
 
+def _jump(moving: DataFrame, state: DataFrame) -> DataFrame:
+    """Move each node on to where its present ancestor has got to."""
+    shortcuts = state.selectExpr("node AS ancestor", "struct(ancestor, steps, rooted) AS further")
+    return salted_join(moving, shortcuts, ["ancestor"]).selectExpr(
+        "node", "parent", "further.ancestor", "steps + further.steps AS steps", "further.rooted"
+    )
+
+
 def ancestry(parents: DataFrame) -> DataFrame:
     """Each ``node`` paired once with every ``ancestor``, itself included. Unknown parents end a path."""
     nodes = parents.select("node")

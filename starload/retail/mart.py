@@ -26,7 +26,6 @@ from starload.storage.warehouse import Warehouse
 REGIS_DIM = "REGIS_DIM"
 CHILD_DIM = "CHILD_DIM"
 RTL_TXN_FACT = "RTL_TXN_FACT"
-SURROGATE_KEYS = {REGIS_DIM: "regis_key", CHILD_DIM: "child_key", RTL_TXN_FACT: "txn_key"}
 
 # The staged datasets in ingest order, and the raw table behind each.
 SOURCE_TABLES = {"OL": "ol_txns", "SB": "sb_txns", "1CP": "cp_registrations"}
@@ -141,6 +140,14 @@ def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_overview(load_mart(spark, data_dir))
 
 
+def mart_revenue_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Report the stored fact's transactions and revenue by country and feed.
+
+    Without a ``warehouse``, the mart is first loaded from ``data_dir`` into scratch space.
+    """
+    return revenue_by_country(warehouse or load_mart(spark, data_dir, REGIS_DIM, RTL_TXN_FACT))
+
+
 def load_report(spark: SparkSession, data_dir: str, preview: bool = False) -> DataFrame:
     """Run all six loads and report the rows and schema that each one wrote.
 
@@ -188,6 +195,12 @@ SELECT segment, count(*) AS consumers, CAST(sum(children) AS BIGINT) AS children
 FROM per_consumer GROUP BY segment
 """
 
+REVENUE_BY_COUNTRY_SQL = f"""
+WITH {READINGS}
+SELECT coalesce(country, 'UNREGISTERED') AS country, feed, count(*) AS txns, {total("amount")} AS revenue
+FROM transactions LEFT JOIN profiles USING (consumer_id) GROUP BY 1, 2
+"""
+
 CATEGORY_REVENUE_SQL = f"""
 WITH monthly AS (
     SELECT {month("txn_date")} AS month, category, count(*) AS txns, {total("amount")} AS revenue
