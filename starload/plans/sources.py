@@ -8,9 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.sources.database import Database, RangeSplit
-from starload.sources.delimited import FILE_NAME, FeedFiles
+from starload.sources.delimited import FeedFiles
 from starload.sources.documents import read_json
 from starload.sources.inferred import with_inferred_types
+from starload.sources.origin import FILE_NAME
 
 
 class Extract(NamedTuple):

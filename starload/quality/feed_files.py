@@ -11,7 +11,8 @@ from starload.functions.measures import count_total
 from starload.functions.text import folded, is_blank
 from starload.retail import typed_sql
 from starload.retail.tables import AS_OF, FEED_COLUMNS, RetailTables
-from starload.sources.delimited import FILE_NAME, FILE_PATH, DelimitedFeed, field_count, header_names
+from starload.sources.delimited import DelimitedFeed, field_count, header_names
+from starload.sources.origin import FILE_NAME, FILE_PATH
 from starload.storage.scratch import scratch_folder
 from starload.storage.staging import LOAD_DATE, StagingArea
 

@@ -21,12 +21,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from starload.functions.text import folded, is_blank, quoted
 from starload.operators.joins import salted_join
+from starload.sources.origin import FILE_NAME, FILE_PATH, with_source_file
 from starload.storage.scratch import materialize
 
-# Columns that say where a record came from, named so as not to clash with a feed's own.
-FILE_PATH = "_file_path"
-FILE_NAME = "_file_name"
-
 _QUOTED_FIELD = r'"(?:[^"\\]++|\\.)*+"'
 # Spark's default of 20,480 would let one line of junk fail the whole load.
 _MAX_FIELDS = "1000000"
@@ -39,12 +36,6 @@ class CheckedFeed(NamedTuple):
     rejected: DataFrame
 
 
-def source_file_name() -> Column:
-    """The name of the file a row was read from. Spark reports it percent-encoded, but not its ``+``."""
-    name = "_metadata.file_name"
-    return F.expr(f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})")
-
-
 def field_count(line: Column, delimiter: str) -> Column:
     """The number of fields in a line, empty ones included."""
     bare = F.when(line.contains('"'), F.regexp_replace(line, f"(?s){_QUOTED_FIELD}", "")).otherwise(line)
@@ -145,11 +136,7 @@ class FeedFiles(DelimitedFeed):
 
     def records(self, columns: Sequence[str]) -> DataFrame:
         rows = self.spark.read.csv(self.path, _text_schema(columns), header=True, **self._csv_options)
-        return rows.select(
-            F.col("_metadata.file_path").alias(FILE_PATH),
-            source_file_name().alias(FILE_NAME),
-            *map(quoted, columns),
-        )
+        return with_source_file(rows).select(FILE_PATH, FILE_NAME, *map(quoted, columns))
 
 
 class FeedLines(DelimitedFeed):
@@ -174,12 +161,8 @@ class FeedLines(DelimitedFeed):
 
 def with_origin(text: DataFrame) -> DataFrame:
     """Add the file and block that each line of a batch or streaming text scan was read from."""
-    return text.select(
-        F.col("_metadata.file_path").alias(FILE_PATH),
-        source_file_name().alias(FILE_NAME),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
+    lines = with_source_file(text)
+    return lines.selectExpr(FILE_PATH, FILE_NAME, "input_file_block_start() AS block", "value AS line")
 
 
 def numbered(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from starload.functions.text import quoted
 from starload.jvm import infer_json_schema
 from starload.session import shuffle_partitions
-from starload.sources.delimited import FILE_NAME, source_file_name
+from starload.sources.origin import FILE_NAME, with_source_file
 
 BROKEN_TEXT = "_corrupt_record"
 
@@ -35,11 +35,10 @@ def read_json(
         texts = spark.read.load(path, "binaryFile").withColumn("value", F.col("content").cast("string"))
     else:
         texts = spark.read.text(path, wholetext=multi_line)
+    files = with_source_file(texts).select(FILE_NAME, F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("body"))
     if multi_line:
         # Spark makes a task of every 32 small files, which would also mean as many small files written.
-        texts = texts.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
-    body = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
-    files = texts.select(source_file_name().alias(FILE_NAME), body.alias("body"))
+        files = files.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
     options = {"primitivesAsString": values_as_text, "columnNameOfCorruptRecord": BROKEN_TEXT}
     inferred = infer_json_schema(files.select("body"), options | _STRICT_SYNTAX)

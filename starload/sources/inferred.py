@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from starload.functions.frames import local_frame
 from starload.functions.text import quoted
 from starload.functions.typed import CLOCK_PATTERN, DAY_PATTERN
-from starload.sources.delimited import FILE_NAME, CheckedFeed, FeedFiles
+from starload.sources.delimited import CheckedFeed, FeedFiles
+from starload.sources.origin import FILE_NAME
 
 # The types in order of preference, each with the kinds of value that fit it. Anything else is text.
 TYPES = {

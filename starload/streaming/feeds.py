@@ -11,7 +11,8 @@ from starload.functions.frames import local_frame
 from starload.functions.typed import ID, TIME, with_types
 from starload.operators.merge import insert_missing
 from starload.retail.tables import FEED_COLUMNS, ONLINE_FORMS, SCHEMAS
-from starload.sources.delimited import FILE_NAME, FeedLines, numbered, with_origin
+from starload.sources.delimited import FeedLines, numbered, with_origin
+from starload.sources.origin import FILE_NAME
 from starload.storage.staging import LOAD_DATE, StagingArea, today
 from starload.storage.table import Layout
 from starload.storage.warehouse import ParquetWarehouse

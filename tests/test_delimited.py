@@ -6,8 +6,9 @@ import pytest
 from starload.functions.frames import local_frame
 from starload.quality.feed_files import audit_files
 from starload.session import session_settings
-from starload.sources.delimited import FILE_NAME, FeedFiles, FeedLines
+from starload.sources.delimited import FeedFiles, FeedLines
 from starload.sources.inferred import describe_columns, infer_types, read_inferred_csv
+from starload.sources.origin import FILE_NAME
 from tests.support import assert_rows
 
 
