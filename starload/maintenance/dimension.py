@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starload.functions.frames import local_frame
 from starload.operators.joins import salted_join, side_by_side
 from starload.operators.merge import upsert, with_stored
 from starload.retail.tables import (
@@ -41,7 +40,7 @@ class RegistrationDimension:
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first merge."""
-        return self.table.read() if self.table.exists() else local_frame(self.table.spark, [], self._schema)
+        return self.table.read_or_empty(_COLUMNS)
 
     def merge(self, registrations: DataFrame) -> int:
         """Take in typed registrations and return the number of rows added or changed.

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starload.functions.frames import local_frame
 from starload.functions.text import quoted
 from starload.storage.files import Folder, checked_name
 from starload.storage.scratch import materialize, observe
@@ -124,6 +125,11 @@ class ParquetTable:
             rows = reader.option("basePath", self.path).parquet(*folders)
         return rows.selectExpr(*map(quoted, schema.names))
 
+    def read_or_empty(self, columns: str) -> DataFrame:
+        """The columns given as DDL, without rows if nothing has been written to the table yet."""
+        schema = StructType.fromDDL(columns)
+        return self.read().select(*schema.names) if self.exists() else local_frame(self.spark, [], schema)
+
     def partitions(self) -> set[str]:
         """The partitions that have a folder."""
         return {_value(name) for name in self._folder.entries() if "=" in name}

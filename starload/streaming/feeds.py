@@ -96,4 +96,6 @@ def stream_online_dedup(
     """Store each version of an arriving online transaction once, however often it is resent."""
     progress = Progress.beside(warehouse, ONLINE_VERSIONS, interval)
     start_online_dedup(raw_table_stream(spark, data_dir, "ol_txns"), warehouse, progress).awaitTermination()
-    return warehouse.read(ONLINE_VERSIONS)
+    return warehouse.table(ONLINE_VERSIONS).read_or_empty(
+        "txn_id bigint, sent_at timestamp_ntz, consumer_id bigint, txn_date date, amount decimal(18,2)"
+    )

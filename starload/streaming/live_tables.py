@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starload.functions.measures import money_total
 from starload.jvm import is_broadcast_size
-from starload.maintenance.changes import MERCHANT_DAY, VALUES, TransactionTable
+from starload.maintenance.changes import MERCHANT_DAY, TransactionTable
 from starload.maintenance.dimension import CONSUMER_DIM, RegistrationDimension, with_keys
 from starload.operators.joins import having_key
 from starload.operators.merge import upsert
@@ -95,8 +95,10 @@ def stream_fact_append(
     store = raw_table_stream(spark, data_dir, "sb_txns")
     progress = Progress.beside(warehouse, LIVE_FACT, interval)
     start_fact_append(store, warehouse, progress, dimension=dimension).awaitTermination()
-    fact = with_registration(warehouse.read(LIVE_FACT), warehouse.read(dimension))
-    return fact.select("txn_id", "consumer_id", "txn_date", "amount", "registered", "country")
+    fact = warehouse.table(LIVE_FACT).read_or_empty(
+        "regis_key string, txn_id bigint, consumer_id bigint, txn_date date, amount decimal(18,2)"
+    )
+    return with_registration(fact, warehouse.read(dimension))
 
 
 def stream_merchant_daily_revenue(
@@ -105,7 +107,9 @@ def stream_merchant_daily_revenue(
     """Keep revenue per merchant and business day current; a late row corrects its own day."""
     progress = Progress.beside(warehouse, LIVE_REVENUE, interval)
     start_daily_revenue(raw_table_stream(spark, data_dir, "sb_txns"), warehouse, progress).awaitTermination()
-    return warehouse.read(LIVE_REVENUE)
+    return warehouse.table(LIVE_REVENUE).read_or_empty(
+        "merchant_id bigint, txn_date date, txns bigint, revenue decimal(28,2), late_txns bigint"
+    )
 
 
 def stream_regis_dim_upsert(
@@ -126,4 +130,7 @@ def stream_txn_change_apply(
     transactions = TransactionTable(warehouse, LIVE_STATES)
     progress = Progress.beside(warehouse, LIVE_STATES, interval)
     start_change_apply(log, transactions, progress).awaitTermination()
-    return warehouse.read(LIVE_STATES).select("txn_id", "last_change_id", "deleted", *VALUES)
+    return transactions.table.read_or_empty(
+        "txn_id bigint, last_change_id bigint, deleted boolean, "
+        "consumer_id bigint, txn_date date, amount decimal(18,2), merchant_id bigint"
+    )

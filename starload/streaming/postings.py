@@ -120,4 +120,7 @@ def stream_ledger_match(
         disorder=timedelta(days=disorder_days),
     )
     await_counting_late_rows(query)
-    return warehouse.read(LEDGER_MATCHES)
+    return warehouse.table(LEDGER_MATCHES).read_or_empty(
+        "posting_id bigint, txn_id bigint, source_amount decimal(18,2), posted_amount decimal(18,2), "
+        "lag_seconds bigint"
+    )

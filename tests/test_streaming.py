@@ -172,6 +172,24 @@ def test_times_before_1970_are_not_taken_for_late(warehouse, deliveries):
     assert_rows(warehouse.read(postings.LEDGER_MATCHES).select("posting_id"), [(0,), (1,), (2,)])
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        feeds.stream_online_dedup,
+        live_tables.stream_fact_append,
+        live_tables.stream_merchant_daily_revenue,
+        live_tables.stream_regis_dim_upsert,
+        live_tables.stream_txn_change_apply,
+        postings.stream_ledger_match,
+    ],
+)
+def test_a_job_can_run_before_anything_has_arrived(spark, warehouse, tmp_path, job):
+    for table in SCHEMAS:
+        (tmp_path / f"{table}.parquet").mkdir()
+    warehouse.replace("REGIS_DIM", RegistrationDimension(warehouse).read())
+    assert job(spark, str(tmp_path), warehouse).isEmpty()
+
+
 def test_a_backlog_can_be_taken_in_file_by_file(spark, deliveries):
     for number in range(3):
         deliveries.add("merchants", "id", (number,))
