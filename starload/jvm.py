@@ -25,6 +25,12 @@ def file_system(spark: SparkSession, path: JavaObject) -> JavaObject:
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
 
+def qualified_uri(spark: SparkSession, uri: str) -> str:
+    """A location with the scheme and authority that Spark assumes where it has none."""
+    path = hadoop_path(spark, uri)
+    return file_system(spark, path).makeQualified(path).toString()
+
+
 def is_broadcast_size(frame: DataFrame) -> bool:
     """Whether Spark's estimate of the frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -4,10 +4,11 @@ import json
 import re
 from contextlib import closing
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
-from starload.jvm import file_system, hadoop_path
+from starload.jvm import file_system, hadoop_path, qualified_uri
 
 _PLAIN_NAME = re.compile(r"[^\W_][\w .$-]*")
 
@@ -22,6 +23,19 @@ def checked_name(name: str) -> str:
     return name
 
 
+def direct_uri(spark: SparkSession, uri: str) -> str:
+    """Where a task that uses Arrow's file systems finds the location that Spark knows as ``uri``.
+
+    Arrow knows neither the session's default file system nor its mounts, so both are resolved here.
+    """
+    path, below = hadoop_path(spark, qualified_uri(spark, uri)), ""
+    system = file_system(spark, path)
+    while not (path.isRoot() or system.exists(path)):
+        path, below = path.getParent(), f"/{quote(path.getName())}{below}"
+    resolved = system.resolvePath(path).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", resolved).rstrip("/") + below
+
+
 class Folder:
     """A folder that need not exist yet."""
 
