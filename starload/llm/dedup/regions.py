@@ -12,7 +12,7 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.frames import stack
@@ -45,8 +45,8 @@ def linked_nodes(sets: DataFrame, threshold: Fraction, task_shingles: int, every
     the same connected components, about one for each set in each task.
     """
     found = []
-    no_value = F.lit(None).cast("bigint")
-    sets = sets.select("region", *_SET, no_value.alias("pivot"), no_value.alias("parent_members"))
+    unsplit = ["bigint(NULL) AS pivot", "region AS parent", "bigint(NULL) AS parent_members"]
+    sets = sets.selectExpr("region", *_SET, *unsplit)
     for depth in count():
         sets, needs = _planned(materialize(sets), task_shingles)
         if needs["task"] or not found:
@@ -71,11 +71,13 @@ def _planned(sets: DataFrame, task_shingles: int) -> tuple[DataFrame, dict[str,
         chunks(F.lit(True)).alias("chunks"),
         chunks(F.col("pivot").isNull()).alias("open_chunks"),
         chunks(F.col("pivot").isNotNull()).alias("core_chunks"),
-        F.max("parent_members").alias("before"),
+        F.max("parent").alias("family"),
+        F.pow(F.max("parent_members"), 2).alias("earlier_pairs"),
     )
+    pairs = F.sum(F.pow("members", 2)).over(Window.partitionBy("family"))
     plan = (
         F.when(F.col("chunks") == 1, "task")
-        .when((F.col("open_chunks") == 0) | (F.col("members") > SHRINKAGE * F.col("before")), "tiles")
+        .when((F.col("open_chunks") == 0) | (pairs > SHRINKAGE * F.col("earlier_pairs")), "tiles")
         .otherwise("split")
     )
     planned = salted_join(sets, regions.where("members > 1").withColumn("plan", plan), ["region"])
@@ -103,7 +105,7 @@ def _split(sets: DataFrame, threshold: Fraction, every_pair: bool, depth: int) -
 
     together = chunked.groupBy("region", "chunk").cogroup(materialize(candidates).groupBy("region", "chunk"))
     return together.applyInArrow(assigned, _ASSIGNED).selectExpr(
-        "xxhash64(region, part) AS region", *_SET, "pivot", "members AS parent_members"
+        "xxhash64(region, part) AS region", *_SET, "pivot", "region AS parent", "members AS parent_members"
     )
 
 

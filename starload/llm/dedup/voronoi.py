@@ -23,7 +23,7 @@ from starload.llm.words import scramble
 REACH = 0.5
 PIVOT_CANDIDATES = 16
 SHRINKAGE = 0.9
-"""A region is split again only if it has at most this share of the sets of the region that it came from."""
+"""A split is worth going on with if its regions together have at most this share of the earlier pairs."""
 
 _ROUNDING = 1e-9
 _MATRIX_CELLS = 1 << 21
@@ -114,7 +114,7 @@ def join_region(sets: Sets, threshold: Fraction, every_pair: bool) -> Iterator[L
     """The links within a region, found by splitting it again and again. A link may come more than once.
 
     Unless ``every_pair`` is wanted, the *core* of sets linked to a pivot is connected through that pivot
-    alone, and only the other members are compared.
+    alone, and only the other members are compared. Sets that won't split stay with the largest core.
     """
     pending = [sets]
     while pending:
@@ -122,10 +122,13 @@ def join_region(sets: Sets, threshold: Fraction, every_pair: bool) -> Iterator[L
         candidates = np.argsort(scramble(sets.node + len(sets.node)))[:PIVOT_CANDIDATES]
         pivots = spread_pivots(sets.take(candidates), threshold)
         members, cores = assign(sets, pivots, threshold)
+        cores &= not every_pair
+        shrinks = np.square(members.sum(axis=0)).sum() <= SHRINKAGE * len(members) ** 2
+        if not shrinks:
+            members[:] = np.arange(members.shape[1]) == cores.sum(axis=0).argmax()
         for region in np.flatnonzero(members.sum(axis=0) > 1):
-            inside = sets.take(np.flatnonzero(members[:, region]))
-            core = cores[members[:, region], region] & (not every_pair)
-            if (~core).sum() > PIVOT_CANDIDATES and len(core) <= SHRINKAGE * len(sets.node):
+            inside, core = sets.take(np.flatnonzero(members[:, region])), cores[members[:, region], region]
+            if shrinks and (~core).sum() > PIVOT_CANDIDATES:
                 pending.append(inside)
                 continue
             if core.any():
