@@ -1,4 +1,7 @@
-"""Undoing the spellings by which a word evades a list: case, accents, look-alike letters and digits."""
+"""Undoing the spellings by which a word evades a list: case, look-alike letters, digits, hidden characters.
+
+Accented letters stay, because in many languages they tell words apart.
+"""
 
 import re
 import string
@@ -41,7 +44,7 @@ def _signs_within_words(signs: re.Match) -> bytes:
 
 def _plain_letters(text: str) -> str:
     """Fold each distinct character beyond ASCII once."""
-    points = np.frombuffer(unicodedata.normalize("NFKD", text).encode("utf-32-le"), np.int32).copy()
+    points = np.frombuffer(unicodedata.normalize("NFKC", text).encode("utf-32-le"), np.int32).copy()
     wide = np.flatnonzero(points >= 0x80)
     found = points[wide].tolist()
     plain = {point: _plain_letter(chr(point)) for point in set(found)}
@@ -50,7 +53,7 @@ def _plain_letters(text: str) -> str:
 
 
 def _plain_letter(letter: str) -> int:
-    """The code point to put in its place, or -1 for an accent or an invisible character."""
+    """The code point to put in its place, or -1 for a stray accent or an invisible character."""
     category = unicodedata.category(letter)
     if category in ("Mn", "Me", "Cf"):
         return -1

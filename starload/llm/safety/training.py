@@ -15,12 +15,14 @@ from starload.llm.safety.folding import fold
 from starload.llm.safety.lexicon import HARMLESS_PHRASES, Lexicon, Matcher
 from starload.session import shuffle_partitions
 
-STEM_LETTERS = (4, 5, 6)
-# A term must be in so many toxic examples, and so many times likelier in a toxic one than in a clean one.
-_MIN_EXAMPLES = 2
+STEM_LETTERS = range(3, 9)
+# A term must be used so often in toxic examples, and so many times more per example than in clean ones.
+_MIN_USES = 2
 _MIN_LIFT = 10
-# A toxic example is explained by so many matches, and a term is kept if it supplies so many that lack.
+# A toxic example is explained by so many matches. A term gains one for each that it supplies, pays for
+# each use in a clean example, and is kept if enough remains.
 _EXPLAINING_MATCHES = 3
+_CLEAN_USE_COST = 0.5
 _MIN_GAIN = 4
 
 
@@ -60,15 +62,20 @@ def _by_label(entries: DataFrame) -> DataFrame:
 
 
 def _candidates(examples: DataFrame, limit: int) -> dict[str, tuple[int, int]]:
-    """The likeliest terms, with the numbers of toxic and of clean examples that have each."""
+    """The likeliest terms, with their uses in toxic and in clean examples. A word counts once in each."""
     totals = Counter(dict(examples.groupBy("label").count().collect()))
     if not totals[1]:
         return {}
-    stems = [f"transform(filter(words, w -> length(w) >= {n}), w -> left(w, {n}) || '*')" for n in STEM_LETTERS]
-    words = examples.selectExpr("label", "array_remove(array_distinct(split(folded, ' ')), '') AS words")
-    entries = words.selectExpr("label", f"explode(array_distinct(concat(words, {', '.join(stems)}))) AS entry")
+    words = _by_label(examples.selectExpr("label", "explode(array_distinct(split(folded, ' '))) AS entry"))
+    stems = ", ".join(f"IF(length(entry) >= {n}, left(entry, {n}) || '*', '')" for n in STEM_LETTERS)
+    entries = (
+        words.selectExpr(f"explode(array(entry, {stems})) AS entry", "toxic", "clean")
+        .where("entry <> ''")
+        .groupBy("entry")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    )
     lift = (F.col("toxic") / totals[1]) / ((F.col("clean") + 0.5) / (totals[0] + 1))
-    likely = _by_label(entries).where((F.col("toxic") >= _MIN_EXAMPLES) & (lift >= _MIN_LIFT))
+    likely = entries.where((F.col("toxic") >= _MIN_USES) & (lift >= _MIN_LIFT))
     best = likely.orderBy(F.desc(F.col("toxic") * F.log(lift)), "entry").take(limit)
     return {entry: (toxic, clean) for entry, toxic, clean in best}
 
@@ -109,7 +116,7 @@ def _explaining_terms(
     toxic, clean = np.array([candidates[entry] for entry in entries]).reshape(-1, 2).T
     weight, lacking, chosen = toxic / (toxic + clean + 1), np.full(len(terms), _EXPLAINING_MATCHES, np.int8), {}
     while matches.size:
-        gain = np.minimum(matches, lacking).sum(axis=1) - _EXPLAINING_MATCHES * clean
+        gain = np.minimum(matches, lacking).sum(axis=1) - _CLEAN_USE_COST * clean
         best = gain.argmax()
         if gain[best] < _MIN_GAIN:
             break
@@ -131,7 +138,7 @@ def _harmless_contexts(examples: DataFrame, terms: Iterable[str], limit: int) ->
         return {context.strip() for context in found}
 
     counted = _by_label(_from_matches(examples, lambda: Matcher(terms), contexts, "entry string"))
-    harmless = counted.where((F.col("toxic") == 0) & (F.col("clean") >= _MIN_EXAMPLES))
+    harmless = counted.where((F.col("toxic") == 0) & (F.col("clean") >= _MIN_USES))
     return [row.entry for row in harmless.orderBy(F.desc("clean"), "entry").take(limit)]
 
 
