@@ -116,7 +116,7 @@ class Ragged:
     def as_bytes(self) -> Iterator[bytes]:
         """The bytes of each list."""
         content = self.values.tobytes()
-        return (content[start:end] for start, end in pairwise((self.offsets * self.values.itemsize).tolist()))
+        return (content[start:end] for start, end in pairwise((self.offsets * self.values.itemsize).data))
 
     @property
     def lengths(self) -> np.ndarray:

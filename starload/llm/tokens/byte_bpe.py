@@ -19,7 +19,7 @@ from starload.llm.arrays import Ragged
 from starload.llm.blocks import Block, Blocks
 from starload.llm.lookups import PARCELS, Route, answer, lists_in
 from starload.llm.tokens.merging import GONE, merge_pairs
-from starload.llm.tokens.pretokens import pretokens, spaced_words
+from starload.llm.tokens.pretokens import pretokens
 from starload.llm.tokens.vocabularies import read_rank_file, rules_of_ranks
 from starload.llm.words import Words
 
@@ -39,11 +39,10 @@ def encode_texts(
     shards = blocks.shards(-(-block_bytes // 4))
 
     def explode(block: Block) -> tuple[Ragged, Ragged, Route]:
-        words, text_words = spaced_words(block.texts)
-        pieces, word_pieces = pretokens(words)
+        pieces, by_position = pretokens(block.texts)
         as_words = Words(pieces.values, pieces.offsets[:-1], pieces.lengths, np.array([0, len(pieces)]))
         route = Route(block.number, as_words.fingerprints().values, shards)
-        return pieces, text_words.expand(word_pieces), route
+        return pieces, by_position, route
 
     def distinct_pieces(block: Block) -> list:
         pieces, _, route = explode(block)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from starload.llm.arrays import Ragged
 from starload.llm.frames import PORTION_BYTES, map_texts
 from starload.llm.tokens.merging import merge_pairs
-from starload.llm.tokens.pretokens import pretokens, spaced_words
+from starload.llm.tokens.pretokens import pretokens
 from starload.llm.tokens.vocabularies import rules_of_definition
 
 # Each distinct pre-token is merged once in this much text.
-_SHARED_BYTES = 24 << 20
+_SHARED_BYTES = 20 << 20
 
 
 def count_tokens(docs: DataFrame, definition_file: str, text: str = "text") -> DataFrame:
@@ -26,18 +26,15 @@ def count_tokens(docs: DataFrame, definition_file: str, text: str = "text") -> D
     """
     definition = json.loads(Path(definition_file).read_bytes())
     rules = rules_of_definition(definition)
-    special = [token["content"] for token in definition.get("added_tokens", ())]
-    whole = {string.encode() for string in special}
+    special = {token["content"].encode() for token in definition.get("added_tokens", ())}
 
     def count(piece: bytes) -> int:
-        return 1 if piece in whole else len(piece) - merge_pairs(piece, rules)[1]
+        return 1 if piece in special else len(piece) - merge_pairs(piece, rules)[1]
 
     def counts(texts: Ragged) -> pa.Array:
-        words, text_words = spaced_words(texts)
-        pieces, word_pieces = pretokens(words, special)
-        by_piece = np.fromiter(map(count, pieces.as_bytes()), np.int64)
-        by_word = word_pieces.sums(by_piece[word_pieces.values])
-        totals = [some.sums(by_word[some.values]) for some in text_words.portions(PORTION_BYTES)]
+        pieces, codes = pretokens(texts, list(special))
+        by_piece = np.fromiter(map(count, pieces.as_bytes()), np.int32)
+        totals = [some.sums(by_piece[some.values]) for some in codes.portions(PORTION_BYTES)]
         return pa.array(np.concatenate(totals))
 
     return docs.withColumn("n_tokens", map_texts(F.col(text), counts, "bigint", _SHARED_BYTES))

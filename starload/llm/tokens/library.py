@@ -1,30 +1,31 @@
 """Encoding with the ``tokenizers`` library inside a task."""
 
 import json
-from collections.abc import Callable, Iterator
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from starload.llm.arrays import Ragged, offsets_of
+from starload.llm.arrays import Ragged
 from starload.llm.frames import PORTION_BYTES
-from starload.llm.tokens.pretokens import spaced_words
-from starload.llm.tokens.vocabularies import is_plain_byte_level
+from starload.llm.tokens.pretokens import pretokens
+from starload.llm.tokens.vocabularies import BYTE_LETTERS, is_plain_byte_level
 
-# Each distinct word is encoded once in this much text.
-_SHARED_BYTES = 36 << 20
-# The library needs about a hundred bytes of memory for each byte that it is given.
-_CALL_BYTES = 1 << 14
+# Each distinct pre-token is encoded once in this much text.
+_SHARED_BYTES = 20 << 20
 
 
 class LibraryEncoder:
-    """A tokenizer definition that can travel to tasks. It adds, truncates and pads nothing."""
+    """A tokenizer definition that can travel to tasks. It adds, truncates and pads nothing.
+
+    For plain byte-level BPE, the library's model sees only distinct pre-tokens. Other kinds get whole texts.
+    """
 
     def __init__(self, definition_file: str):
         self._definition = Path(definition_file).read_text(encoding="utf-8")
-        self._by_word = is_plain_byte_level(json.loads(self._definition))
+        self._is_plain = is_plain_byte_level(json.loads(self._definition))
         self.largest_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
 
     def load(self) -> Callable[[Ragged], Iterator[Ragged]]:
@@ -32,23 +33,32 @@ class LibraryEncoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenize = tokenizer.model.tokenize
+        special = {token.content.encode(): id_ for id_, token in tokenizer.get_added_tokens_decoder().items()}
+
+        def ids_of_text(text: bytes) -> list[int]:
+            return tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+        def ids_of_piece(piece: bytes) -> list[int]:
+            if piece in special:
+                return [special[piece]]
+            return [token.id for token in tokenize(piece.decode("latin-1").translate(BYTE_LETTERS))]
 
-        def whole(texts: Ragged) -> Iterator[Ragged]:
-            return (_encode(tokenizer, some) for some in texts.portions(PORTION_BYTES))
+        def by_text(texts: Ragged) -> Iterator[Ragged]:
+            return (_gathered(map(ids_of_text, some.as_bytes())) for some in texts.portions(PORTION_BYTES))
 
-        def by_word(texts: Ragged) -> Iterator[Ragged]:
-            for words, text_words in map(spaced_words, texts.portions(_SHARED_BYTES)):
-                word_ids = _encode(tokenizer, words)
-                yield from (some.expand(word_ids) for some in text_words.portions(PORTION_BYTES // 4))
+        def by_piece(texts: Ragged) -> Iterator[Ragged]:
+            for shared in texts.portions(_SHARED_BYTES):
+                pieces, codes = pretokens(shared, list(special))
+                ids = _gathered(map(ids_of_piece, pieces.as_bytes()))
+                yield from (some.expand(ids) for some in codes.portions(PORTION_BYTES // 4))
 
-        return by_word if self._by_word else whole
+        return by_piece if self._is_plain else by_text
 
 
-def _encode(tokenizer: Tokenizer, texts: Ragged) -> Ragged:
-    ids, lengths = [], []
-    for some in texts.portions(_CALL_BYTES):
-        strings = [text.decode(errors="replace") for text in some.as_bytes()]
-        lists = [found.ids for found in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
-        lengths.append(np.fromiter(map(len, lists), np.int64))
-    return Ragged(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
+def _gathered(lists: Iterable[list[int]]) -> Ragged:
+    ids, offsets = array("i"), array("q", [0])
+    for some in lists:
+        ids.extend(some)
+        offsets.append(len(ids))
+    return Ragged(np.asarray(ids), np.asarray(offsets))

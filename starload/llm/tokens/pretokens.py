@@ -1,25 +1,31 @@
-"""Cutting texts into pre-tokens, the pieces that byte-level BPE encodes one by one."""
+"""Cutting texts into pre-tokens, the pieces that byte-level BPE encodes one by one.
+
+The pieces are the matches of ``SPLIT_PATTERN``. Whether one starts at a character depends only on the
+characters next to it, so all starts are found at once by comparing arrays of character classes.
+"""
 
 import os
+import re
 from collections.abc import Sequence
-from itertools import chain
 
 import numpy as np
-import regex
+import pyarrow as pa
+from tokenizers import Regex, normalizers
 
-from starload.llm.arrays import Ragged, offsets_of
-from starload.llm.words import is_space
+from starload.llm.arrays import Ragged, changes, offsets_of, ranges
+from starload.llm.frames import PORTION_BYTES
+from starload.llm.words import BYTE_MASKS, eight_bytes
 
-# The split pattern of the public byte-level vocabularies.
+# The split pattern of the public byte-level vocabularies, and the endings that it takes with an apostrophe.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 
-WORD_PORTION_BYTES = 1 << 18
-"""So many bytes of distinct words are made into Python strings at a time."""
-
-# The last two UTF-8 bytes of each white-space character beyond ASCII.
-_WIDE_SPACE_ENDINGS = [
-    int.from_bytes(letter.encode()[-2:]) for letter in map(chr, range(0x80, 0x3001)) if letter.isspace()
-]
+_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+_CLASS_PATTERNS = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _SPACE: r"\s"}
+_ASCII_CLASSES = bytes(
+    _LETTER * byte.isalpha() + _NUMBER * byte.isdigit() + _SPACE * byte.isspace()
+    for byte in map(int.to_bytes, range(256))
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,42 +33,72 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def spaced_words(texts: Ragged) -> tuple[Ragged, Ragged]:
-    """The distinct words with the white space before them, and each text as a list of their numbers.
+def pretokens(texts: Ragged, special: Sequence[bytes] = ()) -> tuple[Ragged, Ragged]:
+    """The distinct pre-tokens, and each text as a list of their numbers. Special strings stay whole."""
+    pieces, counts = [], []
+    for some in texts.portions(PORTION_BYTES):
+        cuts = _cuts(some, special)
+        pieces.append(Ragged(some.values, cuts).to_binary().cast(pa.binary()))
+        counts.append(np.diff(np.searchsorted(cuts, some.offsets)))
+    encoded = pa.chunked_array(pieces).dictionary_encode()
+    pieces.clear()
+    encoded = encoded.combine_chunks()
+    codes = Ragged(encoded.indices.to_numpy(), offsets_of(np.concatenate(counts)))
+    return Ragged.from_binary(encoded.dictionary), codes
 
-    No match of the split pattern runs from other characters on into white space, or looks beyond that
-    point. So these words can be tokenized apart, and each of them only once.
-    """
+
+def _cuts(texts: Ragged, special: Sequence[bytes]) -> np.ndarray:
+    """The byte at which each pre-token starts, and then the end."""
     content = texts.values
-    cuts = np.zeros(len(content) + 1, bool)
-    cuts[2:-1] = is_space(content[2:])
-    cuts[2:-1] &= content[1:-1] > 0x20
-    wide = np.flatnonzero(cuts[1:] & (content >= 0x80))
-    endings = content[wide - 1].astype(np.uint16) << 8 | content[wide]
-    cuts[wide[np.isin(endings, _WIDE_SPACE_ENDINGS)] + 1] = False
-    cuts[texts.offsets] = True
-    cuts = np.flatnonzero(cuts)
-    words, codes = Ragged(content, cuts).distinct()
-    return words, Ragged(codes, np.searchsorted(cuts, texts.offsets))
-
-
-def pretokens(words: Ragged, special: Sequence[str] = ()) -> tuple[Ragged, Ragged]:
-    """The distinct pre-tokens, and each word as a list of their numbers. Special strings stay whole."""
-    matches = regex.compile(SPLIT_PATTERN).findall
-    alternatives = "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
-    around_special = regex.compile(f"({alternatives})").split
-
-    def with_special(word: str) -> list[str]:
-        parts = enumerate(around_special(word))
-        return [piece for place, part in parts for piece in ([part] if place % 2 else matches(part))]
-
-    counts, lengths = [], []
-    for portion in words.portions(WORD_PORTION_BYTES):
-        content = portion.values.tobytes()
-        split = with_special if any(string.encode() in content for string in special) else matches
-        pieces = [split(word.decode(errors="surrogateescape")) for word in portion.as_bytes()]
-        sizes = (len(piece.encode(errors="surrogateescape")) for piece in chain.from_iterable(pieces))
-        counts.append(np.fromiter(map(len, pieces), np.int64))
-        lengths.append(np.fromiter(sizes, np.int64))
-    distinct, codes = Ragged(words.values, offsets_of(np.concatenate(lengths))).distinct()
-    return distinct, Ragged(codes, offsets_of(np.concatenate(counts)))
+    special_starts, special_ends = _special_spans(texts, special)
+    # The pattern is matched afresh after each text and each special string.
+    restarts = np.zeros(len(content) + 1, bool)
+    restarts[np.r_[texts.offsets, special_starts, special_ends]] = True
+
+    begins_character = ((content & 0xC0) != 0x80) | restarts[:-1]
+    kind, first_byte = _classes(content)[begins_character], content[begins_character]
+    fresh, space = restarts[:-1][begins_character], kind == _SPACE
+    starts = changes(kind)
+    # The last white space before other characters leaves its run. If it is a plain space, it joins them.
+    leads = space[:-1] & ~space[1:] & ~fresh[1:]
+    starts[:-1] |= leads
+    starts[1:] &= ~(leads & (first_byte[:-1] == 0x20))
+    cuts = restarts.copy()
+    cuts[:-1][begins_character] = starts | fresh
+
+    apostrophes = np.flatnonzero(cuts[:-1] & (content == ord("'")))
+    following, ends = eight_bytes(content)[apostrophes], np.flatnonzero(restarts)
+    room = ends[np.searchsorted(ends, apostrophes, "right")] - apostrophes
+    for ending in _CONTRACTIONS:
+        spelled = following & BYTE_MASKS[len(ending)] == int.from_bytes(ending, "little")
+        found = apostrophes[spelled & (room >= len(ending))]
+        cuts[found + 1], cuts[found + len(ending)] = False, True
+    cuts[ranges(special_starts + 1, special_ends - special_starts - 1)] = False
+    return np.flatnonzero(cuts)
+
+
+def _classes(content: np.ndarray) -> np.ndarray:
+    """The class of the character that begins at each byte.
+
+    Beyond ASCII the tokenizer library is asked, because Unicode versions differ on what is a letter.
+    """
+    classes = np.frombuffer(bytearray(content).translate(_ASCII_CLASSES), np.uint8)
+    wide = np.flatnonzero(content >= 0xC0)
+    lengths = 2 + (content[wide] >= 0xE0) + (content[wide] >= 0xF0)
+    spellings, codes = np.unique(eight_bytes(content)[wide] & BYTE_MASKS[lengths], return_inverse=True)
+    letters = [spelling.decode(errors="replace")[0] for spelling in spellings.view("S8").tolist()]
+    found = np.full(len(letters), _OTHER, np.uint8)
+    for kind, pattern in _CLASS_PATTERNS.items():
+        members = set(normalizers.Replace(Regex(f"[^{pattern}]"), "").normalize_str("".join(letters)))
+        found[[letter in members for letter in letters]] = kind
+    classes[wide] = found[codes]
+    return classes
+
+
+def _special_spans(texts: Ragged, special: Sequence[bytes]) -> np.ndarray:
+    content, spans = texts.values.tobytes(), []
+    if any(string in content for string in special):
+        search = re.compile(b"|".join(map(re.escape, sorted(special, key=len, reverse=True)))).finditer
+        for start, end in zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist()):
+            spans += [found.span() for found in search(content, start, end)]
+    return np.array(spans, np.int64).reshape(-1, 2).T

@@ -7,8 +7,11 @@ from typing import Any
 
 from starload.llm.tokens.merging import MergeRules
 
-# The bytes that a tokenizer definition writes as the Latin-1 character of the same number.
+# A definition writes these bytes as the character of the same number, and the others from U+0100 on.
 _PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_OTHER_BYTES = sorted(set(range(0x100)) - _PRINTABLE_BYTES)
+BYTE_LETTERS = [chr(n if n in _PRINTABLE_BYTES else 0x100 + _OTHER_BYTES.index(n)) for n in range(0x100)]
+
 _MODEL_VARIATIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _TOKEN_VARIATIONS = ("single_word", "lstrip", "rstrip")
 
@@ -54,9 +57,8 @@ def rules_of_definition(definition: Mapping[str, Any]) -> MergeRules:
         raise ValueError("the tokenizer is not plain byte-level BPE")
     ids, merges = definition["model"]["vocab"], definition["model"]["merges"]
     pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
-    stand_ins = iter(range(0x100, 0x200))
     return MergeRules(
-        [ids[chr(byte if byte in _PRINTABLE_BYTES else next(stand_ins))] for byte in range(256)],
+        [ids[letter] for letter in BYTE_LETTERS],
         {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(pairs)},
         [ids[left + right] for left, right in pairs],
     )
