@@ -9,7 +9,7 @@ from starload.functions.measures import start_of
 from starload.models.logistic import LogisticModel
 from starload.operators.joins import salted_join
 from starload.retail.tables import RetailTables
-from starload.storage.scratch import materialize_measured
+from starload.storage.scratch import materialize, materialize_measured
 from starload.storage.warehouse import Warehouse, publish, scratch_warehouse
 
 FEATURES = {
@@ -42,7 +42,7 @@ def decided_postings(ledger: DataFrame, store: DataFrame) -> DataFrame:
     sales = store.selectExpr(
         "txn_id", "consumer_id IS NULL AS guest", "promo", "hour(created_at) AS sale_hour"
     )
-    return salted_join(postings, sales, ["txn_id"], "left").drop("txn_id")
+    return salted_join(materialize(postings), sales, ["txn_id"], "left").drop("txn_id")
 
 
 def merchant_risks(training: DataFrame, base_rate: float) -> DataFrame:

@@ -2,8 +2,7 @@
 
 The level is an exponentially weighted mean. How fast it forgets is chosen by forecasting the last
 known four weeks with several half-lives. The weekday shares are the merchant's own, shrunk towards
-those of all merchants. Freak days are not learned from. Everything is a sum, so days without trade
-never have to be filled in.
+those of all merchants. Days without trade never have to be filled in.
 """
 
 from collections.abc import Sequence
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.measures import money
-from starload.models.freak_days import is_freak_day
 from starload.retail.tables import RetailTables
 from starload.storage.scratch import materialize
 from starload.storage.warehouse import Warehouse, publish
@@ -55,15 +53,25 @@ def weekday_shares(history: DataFrame) -> DataFrame:
 
 
 def _shrunk_shares(history: DataFrame, key: Sequence[str], usual: Sequence[float]) -> DataFrame:
-    """Each key's own shares, moved the further towards the ``usual`` ones the less trade it has."""
+    """Each key's own shares, moved the further towards the ``usual`` ones the less trade it has.
+
+    They are a mean over weeks, in which a week weighs the logarithm of its trade. So a single rush, such as
+    a one-off sale, is learnt from without becoming the pattern of every week.
+    """
     takings = "greatest(revenue, 0)"
+    by_day = (f"sum(IF(weekday(txn_date) = {day}, {takings}, 0))" for day in _WEEKDAYS)
+    weeks = history.groupBy(*key, F.trunc("txn_date", "week")).agg(
+        F.sum("txns").alias("txns"),
+        F.expr(f"IF(sum({takings}) > 0, log1p(sum(txns)), 0) AS weight"),
+        *(F.expr(f"try_divide({part}, sum({takings})) AS on_{day}") for day, part in enumerate(by_day)),
+    )
     trust = f"sum(txns) / (sum(txns) + {_SHARES_PRIOR})"
 
     def share(day: int) -> str:
-        own = f"try_divide(sum(IF(weekday(txn_date) = {day}, {takings}, 0)), sum({takings}))"
+        own = f"try_divide(sum(weight * on_{day}), sum(weight))"
         return f"{usual[day]}D + coalesce({trust} * ({own} - {usual[day]}D), 0)"
 
-    return history.groupBy(*key).agg(F.array(*(F.expr(share(day)) for day in _WEEKDAYS)).alias("shares"))
+    return weeks.groupBy(*key).agg(F.array(*(F.expr(share(day)) for day in _WEEKDAYS)).alias("shares"))
 
 
 def _forecasts(daily: DataFrame, origin: date, half_lives: Sequence[int]) -> DataFrame:
@@ -87,10 +95,7 @@ def _forecasts(daily: DataFrame, origin: date, half_lives: Sequence[int]) -> Dat
 
 def forecast_revenue(store: DataFrame, origin: date) -> DataFrame:
     """Forecast four weeks from ``origin`` for each merchant that traded before it."""
-    daily = materialize(daily_revenue(store))
-    ordinary = (~is_freak_day(daily.where(F.col("txn_date") < origin), F.sum("txns"))).cast("double")
-    daily = daily.withColumns({"txns": ordinary * F.col("txns"), "revenue": ordinary * F.col("actual")})
-
+    daily = materialize(daily_revenue(store)).withColumn("revenue", F.col("actual").cast("double"))
     trial = _forecasts(daily, origin - timedelta(HORIZON_DAYS), HALF_LIVES_IN_WEEKS)
     errors = dict(trial.groupBy("half_life").agg(F.expr("sum(pow(forecast - actual, 2))")).collect())
     best = min(reversed(HALF_LIVES_IN_WEEKS), key=lambda half_life: errors.get(half_life, 0.0))

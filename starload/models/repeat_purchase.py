@@ -2,6 +2,9 @@
 
 The model learns by standing at earlier cutoffs, whose following three months are already known, and
 is then applied at the real cutoff. Nothing dated on or after that day affects a score.
+
+Each earlier period has an intercept of its own, and scores use the latest. So growth, or a one-off sale
+that brought everybody in, is not taken for a sign in the buyers' habits.
 """
 
 from datetime import date
@@ -9,18 +12,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.models.freak_days import is_freak_day
 from starload.models.logistic import LogisticModel
 from starload.retail.tables import RetailTables, purchases
 from starload.storage.scratch import materialize
 from starload.storage.warehouse import Warehouse, publish, scratch_warehouse
 
 HORIZON_MONTHS = 3
-TRAINING_PERIODS = 2
 RECENT_SPANS = (30, 90, 180, 365)
 
 FEATURES = {
-    "freak_days_only": "visits = 0",
     "recency": "recency / 365",
     "log_recency": "log1p(recency)",
     "log_tenure": "log1p(tenure)",
@@ -31,18 +31,13 @@ FEATURES = {
 }
 
 
-def buying_histories(store: DataFrame, cutoff: date) -> DataFrame:
-    """Each buyer's habits and whether it then ``bought``, at the cutoff and ``periods_back`` before it.
-
-    A visit on a freak day shows no habit. It counts only for who is a buyer, and for the real outcome.
-    """
-    bought = purchases(store)
-    ordinary = ~is_freak_day(bought.where(F.col("txn_date") < cutoff), F.count("*"))
-    visits = bought.groupBy("consumer_id", "txn_date").agg(F.sum("amount").alias("amount"))
-    viewed = visits.withColumn("periods_back", F.explode(F.lit(list(range(TRAINING_PERIODS + 1)))))
+def buying_histories(store: DataFrame, cutoff: date, periods: int) -> DataFrame:
+    """Each buyer's habits and whether it then ``bought``, at the cutoff and ``periods_back`` before it."""
+    visits = purchases(store).groupBy("consumer_id", "txn_date").agg(F.sum("amount").alias("amount"))
+    viewed = visits.withColumn("periods_back", F.explode(F.lit(list(range(periods + 1)))))
     months_back = F.col("periods_back") * HORIZON_MONTHS
     age = F.datediff(F.add_months(F.lit(cutoff), -months_back), "txn_date")
-    is_habit = (age > 0) & ordinary
+    is_habit = age > 0
     habit_age = F.when(is_habit, age)
     return (
         viewed.where(F.col("txn_date") < F.add_months(F.lit(cutoff), HORIZON_MONTHS - months_back))
@@ -54,22 +49,28 @@ def buying_histories(store: DataFrame, cutoff: date) -> DataFrame:
             F.sum(F.when(is_habit, F.col("amount"))).cast("double").alias("spend"),
             *(F.count_if(habit_age <= span).alias(f"visits_{span}") for span in RECENT_SPANS),
             F.bool_or(age > 0).alias("is_buyer"),
-            F.bool_or((age <= 0) & (ordinary | (months_back == 0))).alias("bought"),
+            F.bool_or(age <= 0).alias("bought"),
         )
         .where("is_buyer")
     )
 
 
 def repeat_purchase_model(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: date = date(2023, 11, 1)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoff: date = date(2023, 11, 1),
+    training_periods: int = 2,
 ) -> DataFrame:
     """Learn which store buyers will buy again in the three months from ``cutoff``, and score them all.
 
+    The labelled rows are all buyers at each of ``training_periods`` earlier cutoffs, three months apart.
     Stores the model and each buyer's ``score``, beside what really happened in ``bought``.
     """
     warehouse = warehouse or scratch_warehouse(spark)
-    histories = materialize(buying_histories(RetailTables(spark, data_dir).store(), cutoff))
-    model = LogisticModel.fit(histories.where("periods_back > 0"), FEATURES, "bought")
+    histories = materialize(buying_histories(RetailTables(spark, data_dir).store(), cutoff, training_periods))
+    intercepts = {f"period_{back}": f"periods_back = {back}" for back in range(2, training_periods + 1)}
+    model = LogisticModel.fit(histories.where("periods_back > 0"), FEATURES | intercepts, "bought")
     warehouse.replace("REPEAT_PURCHASE_MODEL", model.to_frame(spark))
     at_cutoff = histories.where("periods_back = 0")
     scores = at_cutoff.select("consumer_id", "bought", model.probability.alias("score"))

@@ -16,6 +16,7 @@ from starload.models.repeat_purchase import repeat_purchase_model
 from starload.models.segments import consumer_spend_clusters
 from tests.support import assert_rows, data_dir, duck, write_tables
 
+SALES = "SELECT merchant_id, txn_date, amount FROM sb_txns"
 PURCHASES = "sb_txns WHERE consumer_id IS NOT NULL AND amount > 0"
 
 
@@ -160,47 +161,68 @@ def test_a_buyer_is_offered_only_what_is_left(spark):
     assert_rows(recommendations.recommend(history, products, 10).drop("score"), [(2, 1, 11)])
 
 
-def test_forecasts_beat_naive_ones_without_seeing_the_future(spark, folder, fetch, tmp_path):
-    start, revenue = date(2024, 1, 1), defaultdict(Decimal)
-    for merchant, day, amount in fetch("SELECT merchant_id, txn_date, amount FROM sb_txns"):
+def revenue_by_day(sales) -> dict:
+    revenue = defaultdict(Decimal)
+    for merchant, day, amount in sales:
         if None not in (merchant, day, amount):
             revenue[merchant, day] += amount
+    return revenue
+
+
+def squared_errors(rows, revenue: dict, start: date = date(2024, 1, 1)) -> np.ndarray:
+    """Of the forecasts, which must be complete; of repeating the last week; and of the last 28 days' mean."""
     merchants = {merchant for merchant, day in revenue if day < start}
-    rows = merchant_revenue_forecast(spark, folder).collect()
     assert sorted(row[:2] for row in rows) == sorted(
         (m, start + timedelta(d)) for m in merchants for d in range(28)
     )
-
     errors = np.zeros(3)
     for merchant, day, actual, forecast in rows:
         assert actual == revenue[merchant, day]
         last_week = revenue[merchant, start + timedelta((day - start).days % 7 - 7)]
         recent_mean = sum(revenue[merchant, start - timedelta(back)] for back in range(1, 29)) / 28
         errors += (np.array([forecast, last_week, recent_mean], dtype=float) - float(actual)) ** 2
-    assert errors.argmin() == 0
+    return errors
+
 
-    past_only = altered(folder, tmp_path, sb_txns=f"FROM sb_txns WHERE txn_date < '{start}'")
+def test_forecasts_beat_naive_ones_without_seeing_the_future(spark, folder, fetch, tmp_path):
+    rows = merchant_revenue_forecast(spark, folder).collect()
+    assert squared_errors(rows, revenue_by_day(fetch(SALES))).argmin() == 0
+
+    past_only = altered(folder, tmp_path, sb_txns="FROM sb_txns WHERE txn_date < '2024-01-01'")
     assert_rows(
         merchant_revenue_forecast(spark, past_only).drop("actual"), [(*row[:2], row.forecast) for row in rows]
     )
 
 
-def test_a_freak_day_misleads_no_model_and_loses_nobody(spark, folder, tmp_path):
+def uneven_trade(kind: str, target) -> str:
+    if kind == "growth":
+        grown = "FROM sb_txns WHERE txn_date >= '2023-06-01' OR txn_id % 20 = 0"
+        return altered(data_dir("sf0.1"), target, sb_txns=grown)
     one_day = "DATE '2023-06-05' AS txn_date"
-    with_freak_day = altered(
-        folder,
-        tmp_path,
+    return altered(
+        data_dir("sf0.01"),
+        target,
         sb_txns=f"""FROM sb_txns UNION ALL SELECT * REPLACE ({one_day}) FROM sb_txns UNION ALL
                     SELECT * REPLACE ({one_day}, -1 AS consumer_id, -1 AS merchant_id) FROM sb_txns""",
     )
-    scores = repeat_purchase_model(spark, with_freak_day).collect()
-    assert -1 in {row.consumer_id for row in scores}
-    assert abs(np.mean([row.score - row.bought for row in scores])) < 0.05
-
-    usual, disturbed = (merchant_revenue_forecast(spark, each).collect() for each in (folder, with_freak_day))
-    assert -1 in {row.merchant_id for row in disturbed}
-    expected_total = sum(row.forecast for row in usual)
-    assert sum(row.forecast for row in disturbed) == pytest.approx(expected_total, rel=0.02)
+
+
+@pytest.mark.parametrize("kind", ["growth", "one-day rush"])
+def test_uneven_trade_misleads_no_model_and_loses_nobody(spark, tmp_path, kind):
+    folder = uneven_trade(kind, tmp_path)
+    with duck(folder) as connection:
+        latest = f"SELECT consumer_id, max(txn_date) FROM {PURCHASES} AND txn_date < '2023-11-01' GROUP BY 1"
+        last_visit = dict(connection.sql(latest).fetchall())
+        revenue = revenue_by_day(connection.sql(SALES).fetchall())
+
+    buyers, bought, scores = zip(*repeat_purchase_model(spark, folder).collect())
+    assert set(buyers) == last_visit.keys()
+    by_recency = area_under_curve(bought, [last_visit[buyer].toordinal() for buyer in buyers])
+    assert area_under_curve(bought, scores) > by_recency
+    assert abs(np.mean(scores) - np.mean(bought)) < 0.1
+
+    own, last_week, recent_mean = squared_errors(merchant_revenue_forecast(spark, folder).collect(), revenue)
+    assert own <= min(last_week, 1.05 * recent_mean)
 
 
 def test_models_cope_with_next_to_no_data(spark, tmp_path):
