@@ -6,7 +6,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -19,3 +19,8 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def stored_schema(rows: DataFrame) -> StructType:
+    """The columns as a Parquet folder gives them back: all nullable, and without metadata."""
+    return StructType([StructField(field.name, field.dataType) for field in rows.schema.toNullable()])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starload.functions.frames import stack
 from starload.functions.measures import count_total, money, money_total
 from starload.operators.latest import latest_per_key
-from starload.operators.merge import upsert, upsert_stored, with_stored
+from starload.operators.merge import append_once, upsert, with_stored
 from starload.retail.tables import RetailTables
 from starload.retail.typed_sql import total
 from starload.session import concurrently
@@ -32,6 +32,10 @@ def final_states(log: DataFrame) -> DataFrame:
     return latest_per_key(entries, ["txn_id"], ["last_change_id", "deleted", *VALUES])
 
 
+def _untouched(transactions: DataFrame) -> DataFrame:
+    return transactions.selectExpr("txn_id", "bigint(NULL) AS last_change_id", "false AS deleted", *VALUES)
+
+
 class TransactionTable:
     """Transactions that follow a change log. Each row remembers the last entry applied to it.
 
@@ -39,24 +43,17 @@ class TransactionTable:
     when parts of the log can arrive out of order, or an older entry would bring it back.
     """
 
-    def __init__(
-        self,
-        warehouse: ParquetWarehouse,
-        name: str = "STORE_TXNS",
-        keep_deleted: bool = True,
-        buckets: int | None = None,
-    ):
-        self.table = warehouse.table(name, Layout.by_key(warehouse.spark, "txn_id", buckets))
+    def __init__(self, warehouse: ParquetWarehouse, name: str = "STORE_TXNS", keep_deleted: bool = True):
+        self.table = warehouse.table(name, Layout(order="txn_id"))
         self.keep_deleted = keep_deleted
-        self.buckets = buckets
 
     def load(self, transactions: DataFrame) -> None:
         """Start from a full copy of the source."""
-        spark = self.table.spark
-        untouched = ["CAST(NULL AS BIGINT) AS last_change_id", "false AS deleted"]
-        rows = transactions.selectExpr("txn_id", *untouched, *VALUES)
-        layout = Layout.by_key(spark, "txn_id", self.buckets, rows.count())
-        ParquetTable(spark, self.table.path, layout).replace(rows)
+        self.table.replace(_untouched(transactions))
+
+    def append(self, transactions: DataFrame) -> None:
+        """Add source rows that neither the table nor any merged log has had."""
+        append_once(self.table, _untouched(transactions))
 
     def current(self) -> DataFrame:
         """The transactions that haven't been deleted."""
@@ -124,8 +121,8 @@ class DailySummary:
             return
         days, states = self._pending_days.read(), self._pending_states.read().drop("stored")
         writes = [
-            partial(upsert_stored, self.table, days, MERCHANT_DAY, remove=F.col("txns") == 0),
-            partial(upsert_stored, self.transactions.table, states, ["txn_id"]),
+            partial(upsert, self.table, days, MERCHANT_DAY, remove=F.col("txns") == 0),
+            partial(upsert, self.transactions.table, states, ["txn_id"]),
         ]
         concurrently(self.spark, writes)
         self._notes.write_json("phase", "settled")

@@ -34,8 +34,8 @@ class RegistrationDimension:
     A buyer who hasn't registered can be given a placeholder row, which has ``registered`` false.
     """
 
-    def __init__(self, warehouse: ParquetWarehouse, name: str = CONSUMER_DIM, buckets: int | None = None):
-        self.table = warehouse.table(name, Layout.by_key(warehouse.spark, "consumer_id", buckets))
+    def __init__(self, warehouse: ParquetWarehouse, name: str = CONSUMER_DIM):
+        self.table = warehouse.table(name, Layout(order="consumer_id"))
         self._schema = StructType.fromDDL(_COLUMNS)
 
     def read(self) -> DataFrame:

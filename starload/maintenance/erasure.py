@@ -29,7 +29,7 @@ class Erasure(NamedTuple):
 def erase_consumers(warehouse: ParquetWarehouse, consumers: DataFrame) -> dict[str, Erasure]:
     """Erase the distinct ``consumer_id`` values from the three tables of the star schema.
 
-    Only partitions that hold such a row are rewritten, in place, so no earlier copy of them is left.
+    The partitions that hold such a row are rewritten, and no earlier copy of a table is left.
     Staged data and the sources are not part of the mart: erase again after every full refresh.
     """
     treatments = {REGIS_DIM: _without_erased, CHILD_DIM: _without_erased, RTL_TXN_FACT: _anonymised}
@@ -49,6 +49,8 @@ def _erase(table: ParquetTable, requests: DataFrame, treat: Callable[[DataFrame]
     if affected:
         rows = table.read(affected)
         table.rewrite(treat(marked(rows)).select(*rows.columns), affected)
+    else:
+        table.purge()
     return Erasure(sum(row_count for _, row_count, _ in tallies), sum(affected.values()))
 
 

@@ -16,7 +16,7 @@ FACT_COLUMNS = [*TRANSACTION, "created_at"]
 
 def monthly_fact(warehouse: ParquetWarehouse, name: str = "MONTHLY_TXN_FACT") -> ParquetTable:
     """The fact table, with one partition for each business month."""
-    return warehouse.table(name, Layout.by_month("txn_date", appendable=True))
+    return warehouse.table(name, Layout.by_month("txn_date", order="txn_id"))
 
 
 def add_delivery(fact: ParquetTable, delivery: DataFrame) -> int:

@@ -6,6 +6,7 @@ They run until they are done, however deep the graph is, and loops are harmless.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.jvm import is_broadcast_size
 from starload.operators.joins import salted_join
 from starload.storage.scratch import materialize, materialize_measured
 
@@ -68,8 +69,9 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     reach = 1
     while True:
         moving = state.where("NOT rooted")
-        for _ in range(_JUMPS_PER_PASS):
-            moving = _jump(moving, state)
+        for jumps in range(_JUMPS_PER_PASS):
+            # A salted join samples its rows first, which would repeat all the jumps before it.
+            moving = _jump(moving if not jumps or is_broadcast_size(state) else materialize(moving), state)
         state, measured = materialize_measured(
             state.where("rooted").union(moving), deepest=F.max(F.when(F.col("rooted"), F.col("steps")))
         )

@@ -1,7 +1,7 @@
 """Joins that a hot key cannot overload."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +30,8 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: Join
 
     A table within the session's broadcast threshold is left for Spark to broadcast. Otherwise a sample
     finds the keys with more than one task's share of the rows. Their rows are dealt to salts, more for
-    a hotter key, and the table's rows for them are copied to each. The sample never affects the result.
+    a hotter key, and the table's rows for them are copied to each. The sample never affects the result,
+    but it is a pass of its own: materialize ``rows`` first if they are costly to compute.
 
     Adaptive execution cannot be relied on for this. It splits no join that has an aggregate as one
     side or whose partitioning is used again, and above 2,000 partitions it sees only average sizes.
@@ -41,7 +42,7 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: Join
     fingerprint = F.xxhash64(*map(quoted, key))
     # Equal values of different types have different fingerprints, so such keys are not salted.
     same_types = all(rows.schema[name].dataType == table.schema[name].dataType for name in key)
-    hot = _salts_of_hot_values(rows, fingerprint) if same_types else {}
+    hot = salts_of_hot_values(rows, fingerprint) if same_types else {}
     if not hot:
         return rows.join(table, key, how)
 
@@ -60,16 +61,17 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: Join
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
-def _salts_of_hot_values(rows: DataFrame, value: Column) -> dict[int, int]:
-    """The number of salts for each value that has more than one task's share of a sample."""
+def salts_of_hot_values(rows: DataFrame, value: Column) -> dict[Hashable, int]:
+    """The number of salts for each value, null included, that has more than one task's share of a sample."""
     tasks = shuffle_partitions(rows.sparkSession)
     sample = rows.select(value.alias("value")).sample(fraction=HOT_KEY_SAMPLE, seed=0)
-    commonest = dict(sample.rollup("value").count().orderBy(F.desc("count"), "value").take(tasks))
-    fair_share = commonest.pop(None, 0) / tasks
+    counts = sample.rollup("value").agg(F.count("*").alias("times"), F.grouping("value").alias("is_total"))
+    commonest = counts.orderBy(F.desc("is_total"), F.desc("times"), "value").take(tasks)
+    fair_share = commonest.pop(0).times / tasks if commonest else 0
     return {
-        found: math.ceil(_SALTS_PER_SHARE * count / fair_share)
-        for found, count in commonest.items()
-        if count > max(fair_share, MIN_HOT_SAMPLES)
+        row.value: math.ceil(_SALTS_PER_SHARE * row.times / fair_share)
+        for row in commonest
+        if row.times > max(fair_share, MIN_HOT_SAMPLES)
     }
 
 
@@ -109,6 +111,11 @@ def lacking_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataF
     return _with_presence(rows, others, key, "left").where("_present IS NULL").drop("_present")
 
 
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key ``others`` lacks. Both sides have one row per key, so no key is hot."""
+    return rows.join(others.select(F.struct(*key).alias("_other")), same_key(key, "_other"), "left_anti")
+
+
 def _with_presence(rows: DataFrame, others: DataFrame, key: Sequence[str], how: JoinType) -> DataFrame:
     # No semi or anti join, under which Spark would drop the distinct and shuffle every repeat of a hot key.
     present = others.select(*key).distinct().select(F.struct(*key).alias("_present"))

@@ -19,10 +19,17 @@ def latest_per_key(
     return grouped.select(*key, "_latest.*", *aggregates)
 
 
-def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows of each key, numbered by ``place``.
+def top_per_key(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    count: int,
+    place: str | None = "place",
+) -> DataFrame:
+    """The first ``count`` rows of each key, numbered in the column ``place`` unless that is None.
 
     Spark applies the limit in every task before the shuffle, so a large group is never moved whole.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    best = rows.withColumn(place or "_place", number).where(F.col(place or "_place") <= count)
+    return best.drop("_place")

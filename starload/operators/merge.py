@@ -1,16 +1,17 @@
-"""Merges into stored tables that read and rewrite only the partitions they concern.
+"""Merges into stored tables that write only the rows which change.
 
 A key must always fall in the same partition. Each operation can be repeated without effect, which is
-what makes a stopped job or a replayed stream batch safe.
+what makes a stopped job or a replayed stream batch safe. A table that they fragment is compacted.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.joins import having_key, same_key
-from starload.storage.scratch import materialize_measured, scratch_scope
+from starload.functions.text import quoted
+from starload.operators.joins import having_key, same_key, without_keys
+from starload.storage.scratch import materialize, scratch_scope
 from starload.storage.table import ParquetTable
 
 
@@ -28,44 +29,41 @@ def upsert(table: ParquetTable, rows: DataFrame, key: Sequence[str], remove: Col
     A row for which ``remove`` is true only takes the stored row away.
     """
     with scratch_scope(table.spark):
-        # Written down first, so that random keys are settled before the rows are shuffled into place.
-        rows, measured = materialize_measured(rows, partitions=F.collect_set(table.layout.partition))
-        upsert_stored(table, rows, key, remove, set(measured["partitions"]))
-    return measured["rows"]
-
-
-def upsert_stored(
-    table: ParquetTable,
-    rows: DataFrame,
-    key: Sequence[str],
-    remove: Column | None = None,
-    partitions: Collection[str] | None = None,
-) -> None:
-    """``upsert`` for rows that come straight from storage, and so are the same each time they are read."""
-    kept = rows if remove is None else rows.where(~remove)
-    if not table.exists():
-        table.replace(kept)
-        return
-    if partitions is None:
-        partitions = table.partitions_of(rows)
-    if partitions:
-        others = _without_keys(table.read(partitions), rows, key)
-        table.rewrite(others.unionByName(kept), partitions)
+        # Random keys must be settled before rows are shuffled into their partitions.
+        row_count = table.change(materialize(rows) if table.layout.column else rows, key, remove)
+    _tidy(table)
+    return row_count
+
+
+def append_once(table: ParquetTable, rows: DataFrame, batch: str | None = None) -> int:
+    """Append ``rows`` unless a batch of that name is stored, and return the number added."""
+    row_count = table.append(rows, batch)
+    _tidy(table)
+    return row_count
 
 
 def insert_missing(table: ParquetTable, rows: DataFrame, key: Sequence[str]) -> int:
-    """Append one row for each key that the table lacks, and return their number. No file is rewritten."""
+    """Append one row for each key that the table lacks, and return their number."""
     new_rows = rows.dropDuplicates(list(key))
     if table.exists():
-        new_rows = _without_keys(new_rows, _stored_with_keys(table, rows, key), key)
-    return table.append(new_rows)
+        new_rows = without_keys(new_rows, _stored_with_keys(table, rows, key), key)
+    return append_once(table, new_rows)
 
 
-def _stored_with_keys(table: ParquetTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table's rows with the keys of ``rows``. While those are few, the table is not shuffled."""
-    return having_key(table.read(table.partitions_of(rows)), rows, key)
+def _tidy(table: ParquetTable) -> None:
+    if table.is_fragmented():
+        table.compact()
 
 
-def _without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key ``others`` lacks. Both sides have one row per key, so no key is hot."""
-    return rows.join(others.select(F.struct(*key).alias("other")), same_key(key, "other"), "left_anti")
+def _stored_with_keys(table: ParquetTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The table's rows with the keys of ``rows``. While those are few, the table is not shuffled.
+
+    Only their partitions are read, and of files sorted by a key column only the row groups in their range.
+    """
+    layout = table.layout
+    name = layout.order if layout.order in key else key[0]
+    column, data_type = F.col(quoted(name)), rows.schema[name].dataType
+    bounds = (extreme(column).cast("string") for extreme in (F.min, F.max))
+    partitions, lowest, highest = rows.agg(F.collect_set(layout.partition), *bounds).first()
+    in_range = column.between(F.lit(lowest).cast(data_type), F.lit(highest).cast(data_type)) | column.isNull()
+    return table.read(partitions, lambda stored: having_key(stored.where(in_range), rows, key))

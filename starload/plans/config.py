@@ -18,13 +18,15 @@ from pyspark.sql import SparkSession
 from starload.plans.plan import LoadPlan
 from starload.plans.runs import PlanError
 from starload.plans.sources import SOURCE_KINDS, Source
-from starload.plans.targets import Target
+from starload.plans.targets import HotKeys, Target
 from starload.sources.database import Database, RangeSplit
+from starload.storage.releases import ReleaseWarehouse
 from starload.storage.staging import StagingArea
 from starload.storage.warehouse import CatalogWarehouse, DatabaseWarehouse, ParquetWarehouse, Warehouse
 
 WAREHOUSE_KINDS: dict[str, type[Warehouse]] = {
     "parquet": ParquetWarehouse,
+    "releases": ReleaseWarehouse,
     "catalog": CatalogWarehouse,
     "database": DatabaseWarehouse,
 }
@@ -81,7 +83,10 @@ def _source(settings: Mapping[str, Any]) -> Source:
 
 def _target(settings: Mapping[str, Any]) -> Target:
     with _explained(f"target {settings.get('name')}"):
-        return Target(**_expanded(settings))
+        arguments = _expanded(settings)
+        if "hot_keys" in arguments:
+            arguments["hot_keys"] = HotKeys(**arguments["hot_keys"])
+        return Target(**arguments)
 
 
 def _kind_and_arguments(kinds: Mapping[str, type], settings: Mapping[str, Any]) -> tuple[type, dict]:

@@ -54,8 +54,8 @@ class SourceLoad(Load):
     def write(self, load_date: date) -> Written:
         rows, rejected = self.source.extract(self.staging.spark)
         rejected_count = 0 if rejected is None else self._report(rejected)
-        if self.source.incremental_on:
-            extract = IncrementalExtract(self.staging, self.name, self.source.incremental_on)
+        if created := self.source.incremental_on:
+            extract = IncrementalExtract(self.staging, self.name, created, self.source.to_latest)
             row_count = extract.run(rows, load_date)
         else:
             row_count = self.staging.stage(self.name, rows, load_date)

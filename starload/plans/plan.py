@@ -1,5 +1,6 @@
 """The ingest job, the mart job, and both in one run."""
 
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -75,22 +76,31 @@ class LoadPlan:
     ) -> RunReport:
         """Rebuild every target from the staged datasets and the tables stored before it."""
         self.check(after_ingest=False)
-        return run_loads(self.staging, self._target_loads(), load_date, run_id, preview)
+        return self._load_targets([], load_date, run_id, preview)
 
     def run(
         self, load_date: date | None = None, run_id: str | None = None, preview: bool = False
     ) -> RunReport:
         """Ingest and then, if every source was staged, refresh the mart."""
         self.check()
-        loads = self._source_loads() + self._target_loads()
-        return run_loads(self.staging, loads, load_date, run_id, preview)
+        return self._load_targets(self._source_loads(), load_date, run_id, preview)
 
     def _source_loads(self) -> list[list[Load]]:
         loads = [SourceLoad(source, self.staging) for source in self.sources]
         return [loads] if self.concurrent_sources else [[load] for load in loads]
 
-    def _target_loads(self) -> list[list[Load]]:
-        return [[TargetLoad(target, self.staging, self.warehouse)] for target in self.targets]
+    def _load_targets(
+        self, first: list[list[Load]], load_date: date | None, run_id: str | None, preview: bool
+    ) -> RunReport:
+        """Make the ``first`` loads and then those of the targets, which are published if all succeed."""
+        if not self.targets:
+            return run_loads(self.staging, first, load_date, run_id, preview)
+        run_id = run_id or uuid.uuid4().hex
+        draft = self.warehouse.draft(run_id)
+        loads = [*first, *([TargetLoad(target, self.staging, draft)] for target in self.targets)]
+        report = run_loads(self.staging, loads, load_date, run_id, preview)
+        self.warehouse.publish(run_id)
+        return report
 
 
 def _refuse_repeats(kind: str, names: Iterable[str]) -> None:

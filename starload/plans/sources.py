@@ -26,12 +26,14 @@ class Source(ABC):
     """An input that is staged under ``name``, by default in full on every run.
 
     ``incremental_on`` names a column with each row's creation time, which must never be null. A run
-    then adds only the rows created since the run before it. With ``max_rejected_files``, a delivery
-    with more rejected files than that fails its load instead of replacing a complete earlier copy.
+    then adds only the rows created since the run before it: until its load date begins or, with
+    ``to_latest``, all that there are. With ``max_rejected_files``, a delivery with more rejected files
+    than that fails its load instead of replacing a complete earlier copy.
     """
 
     name: str
     incremental_on: str | None = field(default=None, kw_only=True)
+    to_latest: bool = field(default=False, kw_only=True)
     max_rejected_files: int | None = field(default=None, kw_only=True)
 
     @abstractmethod

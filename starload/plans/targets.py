@@ -4,9 +4,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starload.functions.frames import local_frame
 from starload.functions.sql import run_sql
+from starload.jvm import is_broadcast_size
+from starload.operators.joins import salts_of_hot_values
 from starload.storage.compaction import in_files
 from starload.storage.files import checked_name
 from starload.storage.scratch import materialize
@@ -16,6 +20,7 @@ from starload.storage.warehouse import Warehouse
 Inputs = str | Sequence[str] | Mapping[str, str]
 
 CANDIDATE = "CANDIDATE"
+HOT_KEYS = "HOT_KEYS"
 _FINDINGS_SHOWN = 5
 
 
@@ -23,6 +28,22 @@ class AuditFailed(ValueError):
     """A target's audit found something, so its table was left as it was."""
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys by which a loading query should salt a join. ``query`` gives the key of each joined row."""
+
+    query: str
+    joined_with: str
+    """The view on the other side. While Spark can broadcast that, no key is hot and ``query`` isn't run."""
+
+    def rows(self, spark: SparkSession, views: Mapping[str, DataFrame]) -> DataFrame:
+        """Each ``hot_key`` that would overload a task, null included, and its number of ``salts``."""
+        keys = run_sql(spark, self.query, views).toDF("key")
+        hot = {} if is_broadcast_size(views[self.joined_with]) else salts_of_hot_values(keys, F.col("key"))
+        # There are fewer hot keys than shuffle partitions, however large the data is.
+        return F.broadcast(local_frame(spark, hot.items(), f"hot_key {keys.dtypes[0][1]}, salts int"))
+
+
 @dataclass(frozen=True)
 class Target:
     """A warehouse table that ``query`` fills in full. Dimensions and facts are defined alike.
@@ -30,7 +51,8 @@ class Target:
     ``staged`` and ``stored`` name the staged datasets and warehouse tables that the query reads,
     either as names, which are then also the view names, or as a mapping from view to name.
     ``table`` defaults to the target's name. ``files`` fixes the number of files written.
-    Where staging keeps history the query sees the run's load date only, unless ``all_dates`` is set.
+    The query sees each source as it stood on the load date: that date's snapshot, or all increments
+    until then. With ``all_dates`` it sees everything that is staged. ``hot_keys`` adds the view ``HOT_KEYS``.
 
     ``audit`` is a second query, over the same inputs and the new rows as the view ``CANDIDATE``. The
     table is replaced only if it returns no rows.
@@ -45,6 +67,7 @@ class Target:
     partition_by: str | None = None
     all_dates: bool = False
     audit: str | None = None
+    hot_keys: HotKeys | None = None
 
     def __post_init__(self):
         for name in (self.name, self.destination, *self.staged_views.values(), *self.stored_views.values()):
@@ -54,6 +77,8 @@ class Target:
         views = [view.lower() for view in (*self.staged_views, *self.stored_views)]
         if len(views) != len(set(views)):
             raise ValueError("two inputs have the same view name")
+        if self.hot_keys and self.hot_keys.joined_with not in self.staged_views | self.stored_views:
+            raise ValueError(f"hot_keys names {self.hot_keys.joined_with}, which is no input")
         if self.files is not None and (self.files < 1 or self.partition_by):
             raise ValueError("files must be at least 1 and cannot be combined with partition_by")
 
@@ -85,12 +110,12 @@ class Target:
 
     def _views(self, staging: StagingArea, warehouse: Warehouse, load_date: date) -> dict[str, DataFrame]:
         """The inputs by view name. Dimensions are read as stored; their queries would draw other keys."""
-        one_date = load_date if staging.keep_history and not self.all_dates else None
-        for name in self.staged_views.values():
-            if one_date and one_date not in staging.load_dates(name):
-                raise LookupError(f"{name} was not staged on {one_date}")
-        staged = {view: staging.read(name, one_date) for view, name in self.staged_views.items()}
-        return staged | {view: warehouse.read(name) for view, name in self.stored_views.items()}
+        views = {view: warehouse.read(name) for view, name in self.stored_views.items()}
+        for view, name in self.staged_views.items():
+            views[view] = staging.read(name) if self.all_dates else staging.as_of(name, load_date)
+        if self.hot_keys:
+            views[HOT_KEYS] = self.hot_keys.rows(staging.spark, views)
+        return views
 
 
 def _by_view(inputs: Inputs) -> dict[str, str]:

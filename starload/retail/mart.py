@@ -98,6 +98,22 @@ def revenue_by_country(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def trade_by_load(warehouse: Warehouse) -> DataFrame:
+    """The stored fact per feed, staging date and country: its rows, those of parents, and their revenue."""
+    trade = _trade_by(warehouse.read(RTL_TXN_FACT), "regis_key", "consumer_id", "feed", "ins_ts")
+    parents = warehouse.read(CHILD_DIM).select("consumer_id", F.lit(True).alias("is_parent")).distinct()
+    return (
+        salted_join(trade, warehouse.read(REGIS_DIM).select("regis_key", "country"), ["regis_key"], "left")
+        .join(parents, "consumer_id", "left")
+        .groupBy("feed", "ins_ts", "country")
+        .agg(
+            count_total("txns").alias("txns"),
+            count_total(F.when(F.col("is_parent"), F.col("txns"))).alias("parent_txns"),
+            money_total("revenue").alias("revenue"),
+        )
+    )
+
+
 def segment_overview(warehouse: Warehouse) -> DataFrame:
     """Consumers, children, transactions and revenue per segment, from the three stored tables."""
     children = warehouse.read(CHILD_DIM).groupBy("consumer_id").agg(F.count("*").alias("children"))

@@ -2,7 +2,8 @@
 
 import json
 import re
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 from urllib.parse import quote
 
@@ -12,6 +13,9 @@ from starload.jvm import file_system, hadoop_path, qualified_uri
 
 _PLAIN_NAME = re.compile(r"[^\W_][\w .$-]*")
 
+# The folders that this process has made. No others are ever removed.
+_own_folders: set[str] = set()
+
 
 def checked_name(name: str) -> str:
     """Refuse a name that, used as a folder, would be hidden from Spark or point outside its parent."""
@@ -56,6 +60,24 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._path(name))
 
+    @contextmanager
+    def making(self, name: str) -> Iterator[None]:
+        """For a block that makes the folder ``name`` anew. If it fails, a folder that it began is removed."""
+        if not self.has(name):
+            _own_folders.add(f"{self.uri}/{name}")
+        try:
+            yield
+        except BaseException:
+            self.remove_if_own(name)
+            raise
+        _own_folders.add(f"{self.uri}/{name}")
+
+    def remove_if_own(self, name: str) -> None:
+        """Remove a folder if this process made it. What another run or tool made stays."""
+        if f"{self.uri}/{name}" in _own_folders:
+            self._fs.delete(self._path(name), True)
+            _own_folders.discard(f"{self.uri}/{name}")
+
     def read_json(self, name: str) -> Any | None:
         """The value that was last written in full under this name, or None."""
         content = self._read(name)

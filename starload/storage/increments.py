@@ -1,62 +1,83 @@
 """Staging only the rows that a source has gained since the last run, each exactly once."""
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.measures import start_of
 from starload.functions.text import quoted
 from starload.storage.files import Folder
 from starload.storage.staging import StagingArea
 
 
 class IncrementalExtract:
-    """Adds to a staged dataset the rows created from the saved mark until the load date begins.
+    """Adds to a staged dataset the rows created from the saved mark on.
+
+    A run takes the rows created before its load date begins, which becomes the next mark. With
+    ``to_latest`` it takes all that the source has, and the mark is set just past the newest of them. That
+    is safe only for a source in which no row appears with a time that has been passed already.
 
     A run's rows are the whole partition of its load date, so writing them again repeats nothing.
     A run that stopped before it saved its mark is completed by whichever run comes next.
     """
 
-    def __init__(self, staging: StagingArea, name: str, created_column: str):
-        self.staging = StagingArea(staging.spark, staging.root, keep_history=True)
+    def __init__(self, staging: StagingArea, name: str, created_column: str, to_latest: bool = False):
+        self.staging = staging
         self.name = name
         self._created = F.col(quoted(created_column))
+        self._to_latest = to_latest
         self._marks = staging.control_folder("marks", name)
         self._attempts = staging.control_folder("attempts", name)
 
     @property
-    def mark(self) -> date | None:
-        """The day before which every row is staged."""
-        return _latest_day(self._marks)
+    def mark(self) -> datetime | None:
+        """The time before which every row is staged."""
+        finished = _latest_day(self._marks)
+        saved = finished and self._marks.read_json(finished.isoformat())["mark"]
+        return saved and datetime.fromisoformat(saved)
 
     def run(self, source: DataFrame, load_date: date) -> int:
-        """Stage the new rows, save the mark and return the number of rows."""
+        """Stage the new rows, save the mark and return the number of rows. A finished date adds none."""
+        if load_date <= (_latest_day(self._marks) or date.min):
+            return 0
         row_count = self.write_rows(source, load_date)
-        self._marks.write_json(load_date.isoformat(), {})
+        mark = self._past_newest(load_date) if self._to_latest else datetime.combine(load_date, time())
+        self._marks.write_json(load_date.isoformat(), {"mark": mark and mark.isoformat()})
         return row_count
 
     def write_rows(self, source: DataFrame, load_date: date) -> int:
         """The first half of a run. The time filter reaches the source, which sends only the new rows."""
-        mark, attempted = self.mark, _latest_day(self._attempts)
+        attempted = _latest_day(self._attempts)
         if attempted is None and self.staging.holds(self.name):
             raise ValueError(f"{self.name} was staged in full, so increments would repeat its rows")
-        if attempted not in (None, mark, load_date):
+        if attempted not in (None, load_date):
             self.run(source, attempted)
-            mark = attempted
-        if mark and load_date <= mark:
+        if load_date <= (_latest_day(self._marks) or date.min):
             return 0
         self._attempts.write_json(load_date.isoformat(), {})
-        return self.staging.stage(self.name, self._created_between(source, mark, load_date), load_date)
+        return self.staging.stage(self.name, self._new_rows(source, load_date), load_date, increment=True)
 
-    def _created_between(self, source: DataFrame, start: date | None, end: date) -> DataFrame:
-        """The rows of that span. One without a time would belong to no run, so it fails the load instead."""
-        is_new, undated = self._created < start_of(end), self._created.isNull()
-        if start:
-            is_new &= self._created >= start_of(start)
+    def _new_rows(self, source: DataFrame, load_date: date) -> DataFrame:
+        """A row without a time would belong to no run, so it fails the load instead."""
+        is_new, undated = F.lit(True), self._created.isNull()
+        if mark := self.mark:
+            is_new &= self._created >= _clock_time(mark)
+        if not self._to_latest:
+            is_new &= self._created < _clock_time(load_date)
         refusal = F.raise_error(F.lit(f"{self.name} has a row without a creation time"))
         return source.where(is_new | undated).where(F.when(undated, refusal).otherwise(True))
 
+    def _past_newest(self, load_date: date) -> datetime | None:
+        staged = self.staging.read(self.name, load_date)
+        newest = staged.agg(F.max(self._created.cast("timestamp_ntz"))).first()[0]
+        return newest + timedelta(microseconds=1) if newest else self.mark
+
+
+def _clock_time(moment: date) -> Column:
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
 
 def _latest_day(notes: Folder) -> date | None:
-    return max(map(date.fromisoformat, notes.entries()), default=None)
+    """The last date that has a note. One that a stop has left empty doesn't count."""
+    names = (name for name in reversed(notes.entries()) if notes.read_json(name) is not None)
+    return next(map(date.fromisoformat, names), None)

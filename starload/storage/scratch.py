@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starload.jvm import file_system, hadoop_path
+from starload.jvm import file_system, hadoop_path, qualified_uri
 
 _scope_steps: ContextVar[list[str] | None] = ContextVar("scope_steps", default=None)
 
@@ -20,7 +20,7 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
-        return root.rstrip("/")
+        return qualified_uri(spark, root).rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starload-"))

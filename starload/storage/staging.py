@@ -1,17 +1,25 @@
 """The staging area: one Parquet folder per source, partitioned by load date."""
 
+import json
+import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, NumericType, StructField, StructType
 
+from starload.functions.frames import stack, stored_schema
+from starload.functions.text import quoted
 from starload.storage.files import Folder, checked_name
-from starload.storage.table import Layout, ParquetTable
+from starload.storage.scratch import observe
+from starload.storage.table import BATCH_COLUMN, ParquetTable
 
 LOAD_DATE = "ins_ts"
 
-_LOAD_DATES = "_load_dates.json"
+_LOADS = "_loads.json"
 
 
 def today(spark: SparkSession) -> date:
@@ -25,12 +33,23 @@ def stamp(rows: DataFrame, load_date: date) -> DataFrame:
     return rows.drop(*incoming).withColumn(LOAD_DATE, F.lit(load_date))
 
 
+class _Load(NamedTuple):
+    """What a dataset's record of loads says of one load date."""
+
+    schema: str | None = None
+    """Its own columns, as JSON. They are unknown if another tool staged it."""
+    increment: bool = False
+    """Whether it adds to the earlier dates, as opposed to being a full snapshot."""
+    aside: str = ""
+    """The hidden folder that holds it while a rerun overwrites its own folder."""
+
+
 class StagingArea:
     """Staged datasets below ``root``.
 
     A load replaces the whole dataset or, with ``keep_history``, only the rows of its own load date.
-    Either way readers see the earlier copy until the new one is complete, and never both. The load
-    date is a constant, so staging neither shuffles nor sorts.
+    Either way readers see the earlier copy until the new one is complete, and never both. Each date is
+    written straight into its folder, without a shuffle or a sort, and keeps the columns that it came with.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep_history: bool = False):
@@ -38,39 +57,65 @@ class StagingArea:
         self.root = root.rstrip("/")
         self.keep_history = keep_history
 
-    def stage(self, name: str, rows: DataFrame, load_date: date) -> int:
-        """Stamp and write ``rows``, and return their number."""
-        dataset, partition = self._dataset(name), {load_date.isoformat()}
-        row_count = dataset.rewrite(stamp(rows, load_date), partition)
-        if self.keep_history:
-            self._record_load_dates(name, [*self.load_dates(name), load_date])
-        else:
-            self._record_load_dates(name, [load_date])
-            dataset.keep_only(partition)
+    def stage(self, name: str, rows: DataFrame, load_date: date, increment: bool = False) -> int:
+        """Stamp and write ``rows``, and return their number. An ``increment`` leaves other dates alone."""
+        dataset, loads, stamped = self._dataset(name), self._loads(name), stamp(rows, load_date)
+        load, folder = _Load(stored_schema(stamped).json(), increment), _folder_of(load_date)
+        kept = loads if self.keep_history or increment else {}
+        if load_date in loads:
+            aside = "_rerun_b" if loads[load_date].aside == "_rerun_a" else "_rerun_a"
+            with dataset.making(aside):
+                _write(stamped, dataset, f"{aside}/{folder}")
+            self._record(name, kept | {load_date: load._replace(aside=aside)})
+            stamped = self.read(name, load_date)
+        row_count = _write(stamped, dataset, folder)
+        self._record(name, kept | {load_date: load})
+        if load_date in loads:
+            dataset.remove_if_own(aside)
+        if not (self.keep_history or increment):
+            self._keep_only(dataset, load_date)
         return row_count
 
     def append(self, name: str, rows: DataFrame, load_date: date, batch: str) -> int:
         """Add one batch to a dataset that is fed continuously; repeating a batch adds nothing."""
-        row_count = self._dataset(name, appendable=True).append(stamp(rows, load_date), batch)
-        self._record_load_dates(name, [*self.load_dates(name), load_date])
+        loads, stamped = self._loads(name), stamp(rows, load_date)
+        load = _Load(stored_schema(stamped).json(), increment=True)
+        if loads.get(load_date, load) != load:
+            raise ValueError(f"{name} has a full load or other columns on {load_date}")
+        folder = f"{_folder_of(load_date)}/{BATCH_COLUMN}={checked_name(batch)}"
+        row_count = _write(stamped, self._dataset(name), folder)
+        self._record(name, loads | {load_date: load})
         return row_count
 
     def read(self, name: str, load_date: date | None = None) -> DataFrame:
-        """The whole dataset, or the rows of one load date."""
-        days = [load_date] if load_date else self.load_dates(name)
-        return self._dataset(name).read({day.isoformat() for day in days})
+        """The rows of one load date just as they were staged, or the whole dataset.
+
+        Over several dates, a column is null where a date lacks it. If its type has changed, numbers take
+        the wider type and anything else becomes text.
+        """
+        return self._read(name, [load_date] if load_date else self.load_dates(name))
+
+    def as_of(self, name: str, load_date: date) -> DataFrame:
+        """The source as it stood on a load date: all its increments until then, or else its snapshot."""
+        loads = self._loads(name)
+        if loads and all(load.increment for load in loads.values()):
+            return self._read(name, [day for day in loads if day <= load_date])
+        if not self.keep_history:
+            return self.read(name)
+        if load_date not in loads or loads[load_date].increment:
+            raise LookupError(f"{name} was not staged on {load_date} in full")
+        return self.read(name, load_date)
 
     def holds(self, name: str) -> bool:
         """Whether a load of the dataset has been completed."""
-        return bool(self.load_dates(name))
+        return bool(self._loads(name))
 
     def load_dates(self, name: str) -> list[date]:
         """The dates whose loads the dataset holds, oldest first, empty loads included.
 
         For a dataset that another tool staged, they are the dates of its folders.
         """
-        recorded = Folder(self.spark, self._location(name)).read_json(_LOAD_DATES)
-        return sorted(map(date.fromisoformat, recorded or self._dataset(name).partitions()))
+        return sorted(self._loads(name))
 
     def rejected_files(self, name: str) -> ParquetTable:
         """The report of the files that the source's latest load turned away."""
@@ -80,13 +125,84 @@ class StagingArea:
         """Where jobs keep lasting notes about the staged data, such as run journals and extract marks."""
         return Folder(self.spark, f"{self.root}/_{kind}/{checked_name(name)}")
 
-    def _record_load_dates(self, name: str, days: Iterable[date]) -> None:
-        folder = Folder(self.spark, self._location(name))
-        folder.write_json(_LOAD_DATES, sorted({day.isoformat() for day in days}))
-
-    def _dataset(self, name: str, appendable: bool = False) -> ParquetTable:
-        layout = Layout(LOAD_DATE, appendable=appendable, gather=False)
-        return ParquetTable(self.spark, self._location(name), layout)
-
-    def _location(self, name: str) -> str:
-        return f"{self.root}/{checked_name(name)}"
+    def _read(self, name: str, days: Iterable[date]) -> DataFrame:
+        dataset, loads = self._dataset(name), self._loads(name)
+        if not loads:
+            raise LookupError(f"{name} has not been staged")
+        alike = defaultdict(list)
+        for day in sorted(loads.keys() & set(days)):
+            alike[loads[day]].append(day)
+        groups = alike or {loads[max(loads)]: []}
+        return stack(_with_common_types([_scan(dataset, *group) for group in groups.items()]))
+
+    def _keep_only(self, dataset: Folder, load_date: date) -> None:
+        """Complete the overwrite of a dataset: its other partitions are given no rows."""
+        if not (others := set(_dates_in(dataset)) - {load_date}):
+            return
+        view = f"staged_{uuid.uuid4().hex}"
+        for day in others:
+            reader = self.spark.read.schema(f"no_value INT, {LOAD_DATE} STRING")
+            reader.parquet(dataset.uri).createTempView(view)
+            try:
+                self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({LOAD_DATE} = '{day}') SELECT 0 LIMIT 0")
+            finally:
+                self.spark.catalog.dropTempView(view)
+
+    def _loads(self, name: str) -> dict[date, _Load]:
+        dataset = self._dataset(name)
+        if (recorded := dataset.read_json(_LOADS)) is None:
+            return dict.fromkeys(_dates_in(dataset), _Load())
+        return {date.fromisoformat(day): _Load(**load) for day, load in recorded.items()}
+
+    def _record(self, name: str, loads: dict[date, _Load]) -> None:
+        self._dataset(name).write_json(_LOADS, {str(day): load._asdict() for day, load in loads.items()})
+
+    def _dataset(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/{checked_name(name)}")
+
+
+def _folder_of(load_date: date) -> str:
+    return f"{LOAD_DATE}={load_date}"
+
+
+def _dates_in(dataset: Folder, below: str = "") -> list[date]:
+    folders = (name.partition("=") for name in dataset.entries(below))
+    return [date.fromisoformat(value) for column, _, value in folders if column == LOAD_DATE]
+
+
+def _write(stamped: DataFrame, dataset: Folder, folder: str) -> int:
+    if not dataset.has(_LOADS) and not dataset.entries():
+        # Without a record, a first load that stops half-way would pass for the work of another tool.
+        dataset.write_json(_LOADS, {})
+    rows, observation = observe(stamped.drop(LOAD_DATE))
+    with dataset.making(folder):
+        rows.write.parquet(f"{dataset.uri}/{folder}", mode="overwrite")
+    if not observation.get["rows"]:
+        dataset.remove_if_own(folder)
+    return observation.get["rows"]
+
+
+def _scan(dataset: Folder, load: _Load, days: list[date]) -> DataFrame:
+    """The rows of dates that are stored alike. No other date's folder is listed."""
+    base = f"{dataset.uri}/{load.aside}"
+    reader = dataset.spark.read.option("basePath", base)
+    if load.schema:
+        schema = StructType.fromJson(json.loads(load.schema))
+        reader = reader.schema(schema)
+    filled = set(_dates_in(dataset, load.aside))
+    rows = reader.parquet(*(f"{base}/{_folder_of(day)}" for day in days if day in filled))
+    return rows.select(*map(quoted, schema.names)) if load.schema else rows
+
+
+def _with_common_types(frames: list[DataFrame]) -> list[DataFrame]:
+    types = defaultdict(set)
+    for field in (field for rows in frames for field in rows.schema):
+        types[field.name.lower()].add(field.dataType)
+
+    def common(field: StructField) -> str:
+        found, name = types[field.name.lower()], quoted(field.name)
+        if len(found) == 1 or all(isinstance(each, NumericType) for each in found):
+            return name
+        return f"{'string' if isinstance(field.dataType, AtomicType) else 'to_json'}({name}) AS {name}"
+
+    return [rows.selectExpr(*map(common, rows.schema)) for rows in frames] if len(frames) > 1 else frames

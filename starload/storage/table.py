@@ -1,94 +1,80 @@
-"""A partitioned Parquet folder that a failed write leaves as it was.
+"""A Parquet table that a failed write leaves as it was, and in which a change costs what it holds.
 
-Every write is a dynamic partition overwrite: Spark collects the new files aside and swaps them in
-only when all tasks have succeeded. That also lets a table be rewritten from its own rows. The schema
-and layout are kept in ``_table.json``, so an empty table stays readable and no read opens footers.
+    <table>/_table.json                                  the columns, the current copy and its batches
+    <table>/copy_a/load_batch=0/[<column>=<value>/]      the last full load
+    <table>/copy_a/load_batch=1/[<column>=<value>/]      rows appended or changed since
 
-A table has one writer at a time. The swap goes folder by folder, so a reader that starts during it
-can see some folders old and some new. Losing executors is harmless at any time. If the application
-itself dies during the swap, the folders not yet moved are left in the table's ``.spark-staging-*``.
+Every write is one Spark job with the session's own committer, into a folder that no reader uses. It takes
+effect when ``_table.json`` names it. A full load overwrites whichever of ``copy_a`` and ``copy_b`` is
+idle. The copy that it replaces is removed if this process made it, and otherwise stays until the next
+full load overwrites it, or until ``purge``. A table has one writer at a time.
 """
 
-import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
-from typing import Any, NamedTuple
-from urllib.parse import unquote
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from starload.functions.frames import local_frame
+from starload.functions.frames import local_frame, stored_schema
 from starload.functions.text import quoted
-from starload.storage.files import Folder, checked_name
-from starload.storage.scratch import materialize, observe
+from starload.operators.joins import without_keys
+from starload.operators.latest import top_per_key
+from starload.storage.compaction import files_needed
+from starload.storage.files import Folder
+from starload.storage.scratch import materialize_measured, observe, scratch_scope
 
 BATCH_COLUMN = "load_batch"
-FULL_LOAD = "full"
+REMOVED = "row_removed"
+ROWS_PER_FILE = 5_000_000
+MAX_BATCHES = 64
+"""A table with more batches than this is fragmented. The names of so many outlast a compaction."""
 
-_MIN_KEY_RUN = 1024
-_ROWS_PER_BUCKET = 20_000_000
-_MAX_BUCKETS = 4096
 _DEFINITION = "_table.json"
+_OTHER_COPY = {"copy_a": "copy_b", "copy_b": "copy_a"}
 # The folder name that Spark gives to a null or empty partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# An innermost folder, as one value per level.
-_Leaf = tuple[str, ...]
-
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are divided among folders.
+    """How the rows of a batch are divided among folders and ordered in files.
 
     ``column`` names the partition folders. It is one of the table's columns or, with ``expression``,
-    a value derived from them that readers don't see. An ``appendable`` table keeps every added batch
-    in a sub-folder of its own; a table without a partition column always does. ``gather`` shuffles
-    each partition's rows together so that files come out large, splitting partitions that are big.
+    a value derived from them that readers don't see. Each partition's rows are shuffled together so
+    that files come out large. Files are sorted by the column ``order``, so that lookups skip row groups.
     """
 
     column: str | None = None
     expression: str | None = None
-    appendable: bool = False
-    gather: bool = True
+    order: str | None = None
 
     @classmethod
-    def by_month(cls, day_column: str, appendable: bool = False) -> "Layout":
+    def by_month(cls, day_column: str, order: str | None = None) -> "Layout":
         """One partition for each calendar month of a date or time column."""
-        return cls("month", f"trunc(CAST({quoted(day_column)} AS DATE), 'month')", appendable)
-
-    @classmethod
-    def by_key(cls, spark: SparkSession, key: str, buckets: int | None = None, rows: int = 0) -> "Layout":
-        """Deal runs of consecutive integer keys to buckets: one per core, or more for a large table.
-
-        With about ``rows`` sequential keys each bucket holds one run, so changes to recent rows
-        touch few buckets. However the keys are spread, the number of folders stays fixed.
-        """
-        wanted = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_BUCKET)
-        buckets = buckets or min(wanted, _MAX_BUCKETS)
-        run = max(_MIN_KEY_RUN, rows // buckets)
-        return cls("bucket", f"pmod({quoted(key)} DIV {run}, {buckets})")
-
-    @property
-    def levels(self) -> list[str]:
-        """The folder levels, outermost first."""
-        if self.column is None:
-            return [BATCH_COLUMN]
-        return [self.column, BATCH_COLUMN] if self.appendable else [self.column]
+        return cls("month", f"trunc(CAST({quoted(day_column)} AS DATE), 'month')", order)
 
     @property
     def partition(self) -> Column:
         """The name of a row's partition."""
-        if self.column is None:
-            return F.lit(FULL_LOAD)
-        value = F.expr(self.expression or quoted(self.column)).cast("string")
-        return F.when(value != "", value).otherwise(_NULL_FOLDER)
+        return _folder_name(F.expr(self.expression or quoted(self.column)) if self.column else F.lit(None))
 
 
-class _Definition(NamedTuple):
+class _State(NamedTuple):
+    """The content of ``_table.json``."""
+
     schema: StructType
     layout: Layout
+    copy: str
+    batch_rows: list[int]
+    """The number of records in each batch."""
+    batch_names: list[str]
+    """The latest names under which batches were appended."""
+    key: list[str] | None = None
+    first_change: int | None = None
+    """From this batch on, a record takes the place of all earlier ones with its ``key``."""
 
 
 class ParquetTable:
@@ -102,166 +88,190 @@ class ParquetTable:
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
-        return self._definition() is not None
+        return self._state() is not None
 
     @property
     def layout(self) -> Layout:
-        definition = self._definition()
-        return definition.layout if definition else self._wanted_layout or Layout()
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions, in which case no other folder is even listed."""
-        definition = self._definition()
-        if definition is None:
-            rows = self.spark.read.parquet(self.path)
-            return rows if partitions is None else rows.where(self.layout.partition.isin(*partitions))
-        schema, layout = definition
-        hidden = [StructField(level, StringType()) for level in layout.levels if level not in schema.names]
-        reader = self.spark.read.schema(StructType(schema.fields + hidden))
-        if partitions is None or layout.column is None:
-            rows = reader.parquet(self.path)
-        else:
-            folders = [f"{self.path}/{name}" for name in self._folder.entries() if _value(name) in partitions]
-            rows = reader.option("basePath", self.path).parquet(*folders)
-        return rows.selectExpr(*map(quoted, schema.names))
+        state = self._state()
+        return state.layout if state else self._wanted_layout or Layout()
+
+    def read(
+        self,
+        partitions: Collection[str] | None = None,
+        by_key: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows of all or some partitions. A plain Parquet folder can be read too.
+
+        ``by_key`` may pick rows by their key. It is applied before changes are resolved.
+        """
+        state = self._state()
+        if state is None:
+            return by_key(self.spark.read.parquet(self.path))
+        numbers, columns = range(len(state.batch_rows)), list(map(quoted, state.schema.names))
+        loaded = by_key(self._records(state, numbers[: state.first_change], partitions).select(*columns))
+        if state.first_change is None:
+            return loaded
+        changes = by_key(self._records(state, numbers[state.first_change :], partitions))
+        if state.first_change < numbers[-1]:
+            changes = top_per_key(changes, state.key, [F.desc(BATCH_COLUMN)], 1, place=None)
+        return without_keys(loaded, changes, state.key).union(
+            changes.where(f"{REMOVED} IS NOT TRUE").select(*columns)
+        )
 
     def read_or_empty(self, columns: str) -> DataFrame:
         """The columns given as DDL, without rows if nothing has been written to the table yet."""
         schema = StructType.fromDDL(columns)
         return self.read().select(*schema.names) if self.exists() else local_frame(self.spark, [], schema)
 
-    def partitions(self) -> set[str]:
-        """The partitions that have a folder."""
-        return {_value(name) for name in self._folder.entries() if "=" in name}
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong to: one name per folder, however many rows there are."""
-        return {row[0] for row in rows.select(self.layout.partition).distinct().collect()}
-
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, columns included, and return their number."""
-        definition = self._definition()
-        layout = self._wanted_layout or self.layout
-        same_folders = definition is not None and definition.layout.levels == layout.levels
-        if same_folders or not self._folder.entries():
-            written = self._overwrite(rows, layout, self._leaves(layout))
-        else:
-            # Folders of another shape cannot be swapped one by one, so the rows are secured first.
-            written = self._write(materialize(rows), layout, overwrite_mode="static")["rows"]
-        self._define(rows.schema, layout)
-        return written
-
-    def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> int:
-        """Make ``rows`` the content of ``partitions``; one that gets no row ends up empty."""
-        layout = self.layout
-        stray = F.raise_error(f"a row falls outside the partitions being rewritten in {self.path}")
-        inside = rows.where(F.when(layout.partition.isin(*partitions), True).otherwise(stray))
-        written = self._overwrite(inside, layout, self._leaves(layout, partitions))
-        self._define(rows.schema, layout)
-        return written
-
-    def keep_only(self, partitions: Collection[str]) -> None:
-        """Overwrite every other partition with no rows."""
-        if others := self.partitions() - set(partitions):
-            layout = self.layout
-            self._overwrite_with_nothing(layout, self._leaves(layout, others))
+        return self._load(rows, self._wanted_layout or self.layout, [])
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
-        """Add ``rows`` without touching other files. Writing a ``batch`` again replaces its rows."""
-        layout = self.layout
-        if BATCH_COLUMN not in layout.levels:
-            raise ValueError(f"{self.path} was not created as an appendable table")
-        definition = self._definition()
-        if definition is None:
-            self._define(rows.schema, layout)
-        elif _column_types(definition.schema) != _column_types(rows.schema):
-            raise ValueError(f"{self.path} has the columns {definition.schema.simpleString()}")
-        return self._write(rows, layout, batch or uuid.uuid4().hex)["rows"]
+        """Add ``rows`` and return their number. A named ``batch`` that is stored already adds nothing."""
+        state, names = self._state(), [batch] if batch else []
+        if state is None:
+            return self._load(rows, self.layout, names)
+        if batch in state.batch_names:
+            return 0
+        return self._add(rows, state._replace(batch_names=[*state.batch_names, *names][-MAX_BATCHES:]))
 
     def has_batch(self, batch: str) -> bool:
-        """Whether a batch is stored. In a table without partitions it appears whole or not at all."""
-        parents = [f"{name}/" for name in self._folder.entries()] if self.layout.column else [""]
-        return any(self._folder.has(f"{parent}{BATCH_COLUMN}={checked_name(batch)}") for parent in parents)
-
-    def _overwrite(self, rows: DataFrame, layout: Layout, earlier: list[_Leaf]) -> int:
-        """Write ``rows``, then empty those of the ``earlier`` folders that the write did not replace."""
-        if earlier and layout.column:
-            measured = self._write(rows, layout, partitions=F.collect_set(layout.partition))
-            filled = measured["partitions"]
-        else:
-            measured = self._write(rows, layout)
-            filled = [FULL_LOAD] if measured["rows"] else []
-        replaced = {(partition, FULL_LOAD)[: len(layout.levels)] for partition in filled}
-        self._overwrite_with_nothing(layout, [leaf for leaf in earlier if leaf not in replaced])
+        """Whether rows were lately appended under this name."""
+        state = self._state()
+        return state is not None and batch in state.batch_names
+
+    def change(self, rows: DataFrame, key: Sequence[str], remove: Column | None = None) -> int:
+        """Put ``rows``, one per key, in place of the stored ones, and return their number.
+
+        A row for which ``remove`` is true only takes the stored row away. No stored file is touched. A key
+        must stay in its partition.
+        """
+        state, removed = self._state(), F.lit(False) if remove is None else remove
+        if state is None:
+            return self.replace(rows.where(~removed))
+        if state.key not in (None, list(key)):
+            raise ValueError(f"{self.path} has changes by the key {state.key}")
+        changed = state._replace(key=list(key), first_change=state.first_change or len(state.batch_rows))
+        return self._add(rows, changed, **{REMOVED: removed})
+
+    def is_fragmented(self) -> bool:
+        """Whether the table has so many batches that it should be compacted."""
+        state = self._state()
+        return state is not None and len(state.batch_rows) > MAX_BATCHES
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> int:
+        """Rewrite the current rows as one batch, so that no superseded record is left; return their number.
+
+        Readers see the same rows before, after and if it fails. A partitioned table leaves the size of its
+        files to Spark.
+        """
+        state, rows = self._state(), self.read()
+        if not state.layout.column:
+            files, order = files_needed(sum(state.batch_rows), rows_per_file), state.layout.order
+            rows = rows.repartitionByRange(files, quoted(order)) if order else rows.repartition(files)
+        row_count = self._load(rows, state.layout, state.batch_names)
+        self.purge()
+        return row_count
+
+    def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> int:
+        """Make ``rows`` the content of ``partitions``, leaving no trace of their earlier rows in storage.
+
+        Where the table is one batch and no partition ends up empty, other partitions keep their files.
+        """
+        state, partitions = self._state(), set(partitions)
+        partition = state.layout.partition
+        with scratch_scope(self.spark):
+            rows, measured = materialize_measured(rows, filled=F.collect_set(partition))
+            if set(measured["filled"]) - partitions:
+                raise ValueError(f"a row falls outside the partitions being rewritten in {self.path}")
+            if state.layout.column and len(state.batch_rows) == 1 and set(measured["filled"]) == partitions:
+                self._write(rows, state.layout, _batch_folder(state, 0), overwrite_mode="dynamic")
+            else:
+                others = self.read().where(~partition.isin(partitions))
+                self._load(others.unionByName(rows), state.layout, state.batch_names)
+        self.purge()
         return measured["rows"]
 
-    def _write(
-        self,
-        rows: DataFrame,
-        layout: Layout,
-        batch: str = FULL_LOAD,
-        overwrite_mode: str = "dynamic",
-        **measures: Column,
-    ) -> dict[str, Any]:
-        """Write the rows into their folders; return their count, ``rows``, and the given aggregates."""
-        derived = [level for level in layout.levels if layout.expression or level == BATCH_COLUMN]
-        clashes = [name for name in rows.columns if name.lower() in derived]
-        if clashes:
+    def purge(self) -> None:
+        """Overwrite what earlier runs left in storage with the current rows, until one copy remains."""
+        for _ in _OTHER_COPY:
+            state = self._state()
+            if state and self._folder.has(_OTHER_COPY[state.copy]):
+                self._load(self.read(), state.layout, state.batch_names)
+
+    def stored_files(self) -> DataFrame:
+        """Each data file in storage, current or not, with its number of ``records``."""
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        files = reader.load(self.path, "binaryFile").selectExpr("_metadata.file_path AS file", "0 AS records")
+        records = reader.schema("no_value int").parquet(self.path).selectExpr("_metadata.file_path", "1")
+        return files.union(records).groupBy("file").agg(F.sum("records").alias("records"))
+
+    def _records(self, state: _State, batches: range, partitions: Collection[str] | None) -> DataFrame:
+        hidden = [StructField(BATCH_COLUMN, IntegerType()), StructField(REMOVED, BooleanType())]
+        if state.layout.expression:
+            hidden.append(StructField(state.layout.column, StringType()))
+        reader = self.spark.read.schema(StructType(state.schema.fields + hidden))
+        folders = (f"{self.path}/{_batch_folder(state, n)}" for n in batches if state.batch_rows[n])
+        records = reader.option("basePath", f"{self.path}/{state.copy}").parquet(*folders)
+        if partitions is None or state.layout.column is None:
+            return records
+        return records.where(_folder_name(F.col(quoted(state.layout.column))).isin(*partitions))
+
+    def _load(self, rows: DataFrame, layout: Layout, batch_names: list[str]) -> int:
+        earlier = self._state()
+        if earlier is None and self._folder.entries() not in ([], ["copy_a"]):
+            raise ValueError(f"{self.path} holds files that are not a table of this warehouse")
+        taken = {BATCH_COLUMN, REMOVED, layout.expression and layout.column}
+        if clashes := [name for name in rows.columns if name.lower() in taken]:
             raise ValueError(f"the column names {clashes} are taken by the folders of {self.path}")
+        copy = _OTHER_COPY[earlier.copy] if earlier else "copy_a"
+        with self._folder.making(copy):
+            row_count = self._write(rows.withColumn(BATCH_COLUMN, F.lit(0)), layout, copy)
+        self._save(_State(stored_schema(rows), layout, copy, [row_count], batch_names))
+        self._folder.remove_if_own(_OTHER_COPY[copy])
+        return row_count
+
+    def _add(self, rows: DataFrame, state: _State, **marks: Column) -> int:
+        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in state.schema}:
+            raise ValueError(f"{self.path} has the columns {state.schema.simpleString()}")
+        folder = _batch_folder(state, len(state.batch_rows))
+        with self._folder.making(folder):
+            row_count = self._write(rows.withColumns(marks), state.layout, folder)
+        if row_count:
+            self._save(state._replace(batch_rows=[*state.batch_rows, row_count]))
+        else:
+            self._folder.remove_if_own(folder)
+        return row_count
+
+    def _write(self, rows: DataFrame, layout: Layout, folder: str, overwrite_mode: str = "static") -> int:
         if layout.expression:
             rows = rows.withColumn(layout.column, F.expr(layout.expression))
-        if layout.column and layout.gather:
+        if layout.column:
             rows = rows.hint("rebalance", F.col(quoted(layout.column)))
-        rows, observation = observe(rows, **measures)
-        if BATCH_COLUMN in layout.levels:
-            rows = rows.withColumn(BATCH_COLUMN, F.lit(batch))
+        levels = [name for name in (BATCH_COLUMN, layout.column) if name in rows.columns]
+        if layout.order:
+            rows = rows.sortWithinPartitions(*map(quoted, [*levels, layout.order]))
+        rows, observation = observe(rows)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*layout.levels).parquet(self.path)
-        return observation.get
-
-    def _overwrite_with_nothing(self, layout: Layout, leaves: list[_Leaf]) -> None:
-        """Dynamic overwrite skips partitions that get no rows, so these are overwritten by name."""
-        if not leaves:
-            return
-        levels = [quoted(level) for level in layout.levels]
-        schema = ", ".join(["no_value INT", *(f"{level} STRING" for level in levels)])
-        view = f"table_{uuid.uuid4().hex}"
-        self.spark.read.schema(schema).parquet(self.path).createTempView(view)
-        try:
-            for leaf in leaves:
-                spec = ", ".join(f"{level} = {_literal(value)}" for level, value in zip(levels, leaf))
-                self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({spec}) SELECT 0 WHERE false")
-        finally:
-            self.spark.catalog.dropTempView(view)
-
-    def _leaves(self, layout: Layout, partitions: Collection[str] | None = None) -> list[_Leaf]:
-        """The innermost folders of all or some partitions."""
-        outer = self._folder.entries()
-        if partitions is not None and layout.column:
-            outer = [name for name in outer if _value(name) in partitions]
-        if len(layout.levels) == 1:
-            return [(_value(name),) for name in outer]
-        return [(_value(name), _value(inner)) for name in outer for inner in self._folder.entries(name)]
-
-    def _definition(self) -> _Definition | None:
+        writer.partitionBy(levels).parquet(f"{self.path}/{folder}")
+        return observation.get["rows"]
+
+    def _state(self) -> _State | None:
         stored = self._folder.read_json(_DEFINITION)
         if stored is None:
             return None
-        return _Definition(StructType.fromJson(stored["schema"]), Layout(**stored["layout"]))
-
-    def _define(self, schema: StructType, layout: Layout) -> None:
-        schema = StructType([StructField(field.name, field.dataType) for field in schema.toNullable()])
-        if self._definition() != (schema, layout):
-            self._folder.write_json(_DEFINITION, {"schema": schema.jsonValue(), "layout": asdict(layout)})
-
+        typed = {"schema": StructType.fromJson(stored["schema"]), "layout": Layout(**stored["layout"])}
+        return _State(**stored | typed)
 
-def _value(folder_name: str) -> str:
-    return unquote(folder_name.partition("=")[2])
+    def _save(self, state: _State) -> None:
+        plain = {"schema": state.schema.jsonValue(), "layout": asdict(state.layout)}
+        self._folder.write_json(_DEFINITION, state._asdict() | plain)
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _batch_folder(state: _State, number: int) -> str:
+    return f"{state.copy}/{BATCH_COLUMN}={number}"
 
 
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
+def _folder_name(value: Column) -> Column:
+    return F.when(value.cast("string") != "", value.cast("string")).otherwise(_NULL_FOLDER)

@@ -5,6 +5,7 @@ import re
 import uuid
 from abc import ABC, abstractmethod
 from collections import Counter
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -57,6 +58,13 @@ class Warehouse(ABC):
         with scratch_scope(rows.sparkSession):
             return self._replace(name, rows, partition_by)
 
+    def draft(self, run_id: str) -> "Warehouse":
+        """Where a run loads its tables. Unless a warehouse has releases, each table is current at once."""
+        return self
+
+    def publish(self, run_id: str) -> None:
+        """Make the tables of a run's draft current. Doing so again changes nothing."""
+
     @abstractmethod
     def _replace(self, name: str, rows: DataFrame, partition_by: str | None) -> int: ...
 
@@ -73,6 +81,14 @@ class Warehouse(ABC):
         return True
 
 
+def query_named_tables(
+    spark: SparkSession, sql: str, names: Iterable[str], read: Callable[[str], DataFrame]
+) -> DataFrame:
+    """Plan ``sql`` over those of the tables whose names it has."""
+    named = [name for name in names if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", sql, re.IGNORECASE)]
+    return run_sql(spark, sql, {name: read(name) for name in named})
+
+
 class ParquetWarehouse(Warehouse):
     """One Parquet folder per table. Its tables can also be merged into and appended to."""
 
@@ -88,6 +104,10 @@ class ParquetWarehouse(Warehouse):
         """As in SQL, the letter case of a name doesn't matter."""
         return f"{self.root}/{checked_name(name).upper()}"
 
+    def names(self) -> list[str]:
+        """The tables that have been stored."""
+        return list(filter(self.holds, Folder(self.spark, self.root).entries()))
+
     def holds(self, name: str) -> bool:
         return self.table(name).exists()
 
@@ -95,9 +115,7 @@ class ParquetWarehouse(Warehouse):
         return self.table(name).read()
 
     def query(self, sql: str) -> DataFrame:
-        stored = Folder(self.spark, self.root).entries()
-        named = [name for name in stored if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", sql, re.IGNORECASE)]
-        return run_sql(self.spark, sql, {name: self.read(name) for name in named})
+        return query_named_tables(self.spark, sql, Folder(self.spark, self.root).entries(), self.read)
 
     def _replace(self, name: str, rows: DataFrame, partition_by: str | None) -> int:
         return self.table(name, Layout(partition_by)).replace(rows)
@@ -218,7 +236,8 @@ class DatabaseWarehouse(Warehouse):
                     self.database.execute(self.spark, f"DROP TABLE {side_table}")
             if complete:
                 # If this fails the side table stays, since not every database can undo half a swap.
-                self._swap(side_table, name)
+                swap = swap_statements(self.database.url, side_table, name, self.holds(name))
+                self.database.execute(self.spark, *swap)
                 return measured["rows"]
             log.warning("the load of %s does not hold %d rows", name, measured["rows"])
         raise RuntimeError(f"{name} was not replaced: no load held each row exactly once")
@@ -228,13 +247,15 @@ class DatabaseWarehouse(Warehouse):
         writer.jdbc(self.database.url, table, properties=self.database.properties)
         return self.query(f"SELECT COUNT(*) AS loaded FROM {table}").first()[0]
 
-    def _swap(self, side_table: str, name: str) -> None:
-        bare_name = name.rpartition(".")[2]
-        if self.database.url.startswith("jdbc:derby:"):
-            rename = f"RENAME TABLE {side_table} TO {bare_name}"
-        elif self.database.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
-            rename = f"RENAME TABLE {side_table} TO {name}"
-        else:
-            rename = f"ALTER TABLE {side_table} RENAME TO {bare_name}"
-        make_way = [f"DROP TABLE {name}"] if self.holds(name) else []
-        self.database.execute(self.spark, *make_way, rename)
+
+def swap_statements(url: str, side_table: str, name: str, replaces: bool) -> list[str]:
+    """The SQL that gives a side table the name of another, so that readers never find that name missing."""
+    if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+        # These commit each such statement by itself, but can rename two tables in one.
+        if not replaces:
+            return [f"RENAME TABLE {side_table} TO {name}"]
+        earlier = f"{side_table}_old"
+        return [f"RENAME TABLE {name} TO {earlier}, {side_table} TO {name}", f"DROP TABLE {earlier}"]
+    rename = "RENAME TABLE {} TO {}" if url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+    make_way = [f"DROP TABLE {name}"] if replaces else []
+    return [*make_way, rename.format(side_table, name.rpartition(".")[2])]

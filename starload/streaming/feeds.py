@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starload.functions.frames import local_frame
 from starload.functions.typed import ID, TIME, with_types
-from starload.operators.merge import insert_missing
+from starload.operators.merge import append_once, insert_missing
 from starload.retail.tables import FEED_COLUMNS, ONLINE_FORMS, SCHEMAS
 from starload.sources.delimited import FeedLines, numbered, with_origin
 from starload.sources.origin import FILE_NAME
@@ -48,7 +48,7 @@ def start_feed_staging(
 
     def stage(lines: DataFrame, batch: str) -> None:
         records, rejected = FeedLines(numbered(lines), delimiter).accept(columns)
-        if rejected_count := report.append(rejected, batch):
+        if rejected_count := append_once(report, rejected, batch):
             log.warning("%s: %d files rejected, listed in %s", name, rejected_count, report.path)
         staging.append(name, records, load_date or first_tried(batch), batch)
 
@@ -61,15 +61,15 @@ def start_online_dedup(
     """Append each version of an online transaction once, however late it is resent.
 
     Stream state would have to keep every version for ever, or drop late rows. Instead a batch is
-    checked against the table, and only against the months in which its rows were sent.
+    checked against the table, and only against the span of time in which its rows were sent.
     Rows without a readable id or time go to ``<name>_QUARANTINE`` with their original text.
     """
-    versions = warehouse.table(name, Layout.by_month("sent_at", appendable=True))
+    versions = warehouse.table(name, Layout.by_month("sent_at", order="sent_at"))
     quarantine = warehouse.table(f"{name}_QUARANTINE")
     identified = ID("txn_id").isNotNull() & TIME("sent_at").isNotNull()
 
     def pass_on(rows: DataFrame, batch: str) -> None:
-        quarantine.append(rows.where(~identified), batch)
+        append_once(quarantine, rows.where(~identified), batch)
         insert_missing(versions, with_types(rows.where(identified), ONLINE_FORMS).select(*VERSION), VERSION)
 
     return progress.start(feed, pass_on)

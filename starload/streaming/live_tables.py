@@ -9,7 +9,7 @@ from starload.jvm import is_broadcast_size
 from starload.maintenance.changes import MERCHANT_DAY, TransactionTable
 from starload.maintenance.dimension import CONSUMER_DIM, RegistrationDimension, with_keys
 from starload.operators.joins import having_key
-from starload.operators.merge import upsert
+from starload.operators.merge import append_once, upsert
 from starload.retail.mart import REGIS_DIM, with_registration
 from starload.retail.tables import PROFILE, TRANSACTION, typed_registrations
 from starload.storage.table import Layout
@@ -41,7 +41,7 @@ def start_fact_append(
         if not is_broadcast_size(keys):
             # Narrowed to the batch's buyers, or every batch would shuffle the whole dimension.
             keys = having_key(keys, rows, ["consumer_id"])
-        fact.append(with_keys(rows.select(*TRANSACTION), keys), batch)
+        append_once(fact, with_keys(rows.select(*TRANSACTION), keys), batch)
 
     return progress.start(store, append)
 

@@ -1,77 +1,42 @@
-"""Matching two streams: store transactions and the ledger postings that follow them."""
+"""Matching two streams: store transactions and the ledger postings that follow them.
+
+A join of two streams keeps its state small by dropping rows behind a watermark. Here both streams are
+stored by month instead, and each batch is joined with the stored rows within its reach in time. So a row
+finds its match however late it comes, and a late batch only reads the weeks that it concerns.
+"""
 
-import logging
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.functions.measures import MICROS_PER_SECOND, as_instant
+from starload.functions.frames import stack
+from starload.functions.measures import MICROS_PER_SECOND, micros_in, month_of
+from starload.operators.joins import salted_join
+from starload.operators.merge import append_once, insert_missing
+from starload.storage.scratch import materialize
+from starload.storage.table import Layout, ParquetTable
 from starload.storage.warehouse import ParquetWarehouse
 from starload.streaming.batches import Progress, raw_table_stream
 
-log = logging.getLogger(__name__)
-
 LEDGER_MATCHES = "LEDGER_MATCHES"
 
-_REACHES_PER_PERIOD = 4
-_DEDUP_LANES = 1024
-_WATCH_SECONDS = 30
-_TWO_THOUSAND_YEARS = timedelta(days=730_485)
-_MICROSECOND = timedelta(microseconds=1)
-
-
-def match_postings(store: DataFrame, ledger: DataFrame, within: timedelta, disorder: timedelta) -> DataFrame:
-    """Each posting, once, with its transaction, if it was posted no later than ``within`` after it.
 
-    Both streams must advance in time, give or take ``disorder``. That lets Spark forget rows that can
-    no longer match, so the state holds a few days of trade however long the streams run.
-    """
-    delay = f"{int(disorder.total_seconds())} seconds"
-    # Spark adds intervals by the session's calendar, in which a day can be short. So the join is a
-    # little generous, and the exact limit is applied to the elapsed time.
-    reach = int((within + timedelta(hours=2)).total_seconds())
-    # The period is part of the join key, so an id that is posted to again and again does not keep
-    # all its rows in one state partition. A sale is offered to each period that it can reach.
-    period = _REACHES_PER_PERIOD * reach
-    periods = f"sequence(unix_seconds(created) DIV {period}, (unix_seconds(created) + {reach}) DIV {period})"
-    sales = (
-        store.select("txn_id", "amount", _event_time("created_at"))
-        .toDF("sale_id", "source_amount", "created")
-        .withColumn("sale_period", F.explode(F.expr(periods)))
-        .withWatermark("created", delay)
-    )
-    postings = (
-        ledger.dropna(subset=["txn_id", "posted_at"])
-        .select("id", "txn_id", "amount", _event_time("posted_at").alias("posted"))
-        .withWatermark("posted", delay)
-        # A stream cannot combine rows before a shuffle, so a flood of copies is first thinned out in lanes.
-        .withColumn("lane", F.spark_partition_id() % _DEDUP_LANES)
-        .dropDuplicates(["id", "posted", "lane"])
-        .dropDuplicates(["id", "posted"])
-        .withColumn("period", F.expr(f"unix_seconds(posted) DIV {period}"))
-    )
-    follows = f"posted >= created AND posted <= created + INTERVAL {reach} SECONDS"
-    lag = "(unix_micros(posted) - unix_micros(created))"
+def match_postings(store: DataFrame, ledger: DataFrame, within: timedelta) -> DataFrame:
+    """Each posting with its transaction, if it was posted no earlier and at most ``within`` later."""
+    sales = store.select("txn_id", F.col("amount").alias("source_amount"), "created_at")
+    postings = ledger.selectExpr("id AS posting_id", "txn_id", "amount AS posted_amount", "posted_at")
+    lag = F.col("posted_at") - F.col("created_at")
     return (
-        postings.join(sales, F.expr(f"txn_id = sale_id AND period = sale_period AND {follows}"))
-        .where(f"{lag} <= {within // _MICROSECOND}")
-        .selectExpr(
-            "id AS posting_id",
-            "txn_id",
-            "source_amount",
-            "amount AS posted_amount",
-            f"{lag} DIV {MICROS_PER_SECOND} AS lag_seconds",
-        )
+        salted_join(postings, sales, ["txn_id"])
+        .where(lag.between(timedelta(0), within))
+        .withColumn("lag", micros_in(lag))
+        .withColumn("lag_seconds", F.expr(f"lag DIV {MICROS_PER_SECOND}"))
+        .select("posting_id", "txn_id", "source_amount", "posted_amount", "lag_seconds")
     )
 
 
-def _event_time(clock_time: str) -> Column:
-    """The time, 2,000 years on. A watermark starts at 1970, and would take anything older for late."""
-    return F.timestamp_micros(F.unix_micros(as_instant(clock_time)) + _TWO_THOUSAND_YEARS // _MICROSECOND)
-
-
 def start_ledger_match(
     store: DataFrame,
     ledger: DataFrame,
@@ -79,23 +44,44 @@ def start_ledger_match(
     progress: Progress,
     name: str = LEDGER_MATCHES,
     within: timedelta = timedelta(days=7),
-    disorder: timedelta = timedelta(days=1),
 ) -> StreamingQuery:
-    """Append every match to a table once."""
-    return progress.start(match_postings(store, ledger, within, disorder), warehouse.table(name).append)
-
-
-def await_counting_late_rows(query: StreamingQuery) -> int:
-    """Wait for the query to end. Warn of rows that came too late to be matched, and return their number."""
-    late_rows, last_seen, ended = 0, -1, False
-    while not ended:
-        ended = query.awaitTermination(_WATCH_SECONDS)
-        for batch in query.recentProgress:
-            late = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
-            if late and batch.batchId > last_seen:
-                log.warning("batch %d: %d rows came later than the allowed disorder", batch.batchId, late)
-                late_rows, last_seen = late_rows + late, batch.batchId
-    return late_rows
+    """Append every match to a table once. The streams are kept as ``<name>_SALES`` and ``_POSTINGS``."""
+    matches = warehouse.table(name, Layout(order="posting_id"))
+    sales = warehouse.table(f"{name}_SALES", Layout.by_month("created_at", order="created_at"))
+    postings = warehouse.table(f"{name}_POSTINGS", Layout.by_month("posted_at", order="posted_at"))
+    sold = store.select("txn_id", "amount", "created_at")
+    posted = ledger.dropna(subset=["txn_id", "posted_at"]).select("id", "txn_id", "amount", "posted_at")
+
+    def match(arrivals: DataFrame, batch: str) -> None:
+        arrivals = materialize(arrivals)
+        new_sales = arrivals.where("created_at IS NOT NULL").select(*sold.columns)
+        new_postings = arrivals.where("posted_at IS NOT NULL").select(*posted.columns)
+        append_once(sales, new_sales, batch)
+        their_sales = _within_reach(sales, new_postings.select("posted_at"), -within, timedelta(0))
+        found = [match_postings(their_sales, new_postings, within)]
+        if postings.exists():
+            waiting = _within_reach(postings, new_sales.select("created_at"), timedelta(0), within)
+            found.append(match_postings(new_sales, waiting, within))
+        insert_missing(matches, materialize(stack(found)), ["posting_id"])
+        append_once(postings, new_postings, batch)
+
+    return progress.start(stack([sold, posted]), match)
+
+
+def _within_reach(table: ParquetTable, times: DataFrame, earliest: timedelta, latest: timedelta) -> DataFrame:
+    """At least the rows of a monthly table whose time lies that far from any of the ``times``."""
+    days = times.select(F.col(times.columns[0]).cast("date").alias("day")).distinct()
+    around = F.sequence(F.date_add("day", earliest.days), F.date_sub("day", (-latest).days))
+    # One row for each calendar month in reach.
+    months = (
+        days.select(F.explode(around).alias("day"))
+        .groupBy(month_of("day").cast("string").alias("month"))
+        .agg(F.expr("unix_date(min(day)) AS first"), F.expr("unix_date(max(day)) + 1 AS end"))
+        .collect()
+    )
+    first, end = min((row.first for row in months), default=0), max((row.end for row in months), default=0)
+    bounds = (F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz") for day in (first, end))
+    return table.read({row.month for row in months}).where(F.col(table.layout.order).between(*bounds))
 
 
 def stream_ledger_match(
@@ -103,23 +89,19 @@ def stream_ledger_match(
     data_dir: str,
     warehouse: ParquetWarehouse,
     within_days: int = 7,
-    disorder_days: int = 1,
     interval: str | None = None,
 ) -> DataFrame:
     """Match arriving ledger postings to the store transactions that they follow within a week.
 
-    No row of either stream may arrive more than ``disorder_days`` behind the newest of its kind.
-    One that does can no longer be matched, and is reported in the log.
+    Either may arrive first, and any time later.
     """
-    query = start_ledger_match(
+    start_ledger_match(
         raw_table_stream(spark, data_dir, "sb_txns"),
         raw_table_stream(spark, data_dir, "txn_fct"),
         warehouse,
         Progress.beside(warehouse, LEDGER_MATCHES, interval),
         within=timedelta(days=within_days),
-        disorder=timedelta(days=disorder_days),
-    )
-    await_counting_late_rows(query)
+    ).awaitTermination()
     return warehouse.table(LEDGER_MATCHES).read_or_empty(
         "posting_id bigint, txn_id bigint, source_amount decimal(18,2), posted_amount decimal(18,2), "
         "lag_seconds bigint"

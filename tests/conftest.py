@@ -3,6 +3,7 @@ import pytest
 from starload.operators import joins, ordered
 from starload.session import session_settings
 from starload.sources.database import embedded_database
+from starload.storage.releases import ReleaseWarehouse
 from starload.storage.staging import StagingArea
 from starload.storage.warehouse import CatalogWarehouse, DatabaseWarehouse, ParquetWarehouse
 from tests.awkward import write_awkward_tables
@@ -24,10 +25,12 @@ def warehouse(spark, tmp_path):
     return ParquetWarehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture(params=["parquet", "catalog", "database"])
+@pytest.fixture(params=["parquet", "releases", "catalog", "database"])
 def any_warehouse(request, spark, tmp_path, warehouse):
     if request.param == "parquet":
         yield warehouse
+    elif request.param == "releases":
+        yield ReleaseWarehouse(spark, str(tmp_path / "releases"))
     elif request.param == "catalog":
         yield CatalogWarehouse(spark, tmp_path.name, str(tmp_path / "catalog"))
     else:

@@ -2,7 +2,9 @@
 
 import math
 import os
+import uuid
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.frames import local_frame
 from starload.retail.tables import SCHEMAS
+from starload.storage import files
 
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz", "blob": "binary"}
 
@@ -46,8 +49,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     for table in SCHEMAS:
         path = Path(folder) / f"{table}.parquet"
         if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{pattern}'")
     return connection
 
 
@@ -104,6 +107,22 @@ def data_files(folder) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
+def start_anew() -> None:
+    """From here on, everything in storage counts as the work of an earlier process."""
+    files._own_folders.clear()
+
+
+def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of Spark jobs that an action runs."""
+    group, context = uuid.uuid4().hex, spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, after running the frame so that adaptive choices show."""
     frame.collect()

@@ -15,7 +15,7 @@ from starload.maintenance.monthly_fact import add_delivery, monthly_fact
 from starload.retail.tables import typed_registrations
 from starload.storage.increments import IncrementalExtract
 from starload.storage.table import ParquetTable
-from tests.support import assert_rows, data_files, failing, raw_rows, rows_of
+from tests.support import assert_rows, data_files, failing, raw_rows, rows_of, start_anew
 
 JANUARY, FEBRUARY, MARCH = date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1)
 
@@ -39,14 +39,23 @@ def test_a_stopped_extract_is_completed_by_the_next_run(spark, staging):
     extract = IncrementalExtract(staging, "SB", "created")
     extract.run(source, JANUARY)
     extract.write_rows(source, FEBRUARY)
-    assert extract.mark == JANUARY
+    assert extract.mark == datetime(2024, 1, 1)
 
     restarted = IncrementalExtract(staging, "SB", "created")
     assert [restarted.run(source, day) for day in (MARCH, MARCH, JANUARY)] == [1, 0, 0]
-    assert restarted.mark == MARCH
+    assert restarted.mark == datetime(2024, 3, 1)
     assert_rows(staging.read("SB").drop("created"), [(0, JANUARY), (1, FEBRUARY), (2, MARCH)])
 
 
+def test_an_extract_to_the_latest_row_goes_on_just_after_it(spark, staging):
+    times = [datetime(2024, 1, 1, 9), datetime(2024, 1, 1, 9, 0, 0, 1)]
+    source = local_frame(spark, enumerate(times), "id int, created timestamp_ntz")
+    extract = IncrementalExtract(staging, "SB", "created", to_latest=True)
+    nights = [(source.where("id = 0"), JANUARY), (source.where("id = 0"), FEBRUARY), (source, MARCH)]
+    assert [extract.run(*night) for night in nights] == [1, 0, 1]
+    assert_rows(staging.as_of("SB", FEBRUARY).drop("created"), [(0, JANUARY)])
+
+
 def test_a_row_without_a_creation_time_is_not_lost_in_silence(spark, staging):
     source = local_frame(spark, [(1, None)], "id int, created timestamp_ntz")
     with pytest.raises(SparkRuntimeException, match="without a creation time"):
@@ -71,8 +80,8 @@ def test_a_delivery_adds_files_only_to_months_with_new_rows(spark, warehouse):
     assert add_delivery(fact, delivery) == 0 and data_files(fact.path) == after
 
 
-def test_a_merge_rewrites_only_the_buckets_it_changes_and_only_once(spark, warehouse):
-    transactions = TransactionTable(warehouse, keep_deleted=False, buckets=4)
+def test_a_merge_rewrites_no_file_and_takes_effect_only_once(spark, warehouse):
+    transactions = TransactionTable(warehouse, keep_deleted=False)
     transactions.load(sales(spark, (1, JANUARY), (1500, JANUARY), (2500, JANUARY)))
     before = data_files(transactions.table.path)
     log = change_log(
@@ -80,26 +89,36 @@ def test_a_merge_rewrites_only_the_buckets_it_changes_and_only_once(spark, wareh
     )
     assert transactions.merge(log) == 3
     after = data_files(transactions.table.path)
-    assert [file.split("/")[0] for file in before & after] == ["bucket=2"]
+    assert before < after
     assert transactions.merge(log) == 0 and data_files(transactions.table.path) == after
     assert_rows(
         transactions.table.read().select("txn_id", "txn_date"), [(1, MARCH), (2, None), (2500, JANUARY)]
     )
 
 
+def test_scattered_edits_write_only_their_own_rows(spark, warehouse):
+    transactions = TransactionTable(warehouse)
+    transactions.load(sales(spark, *((no, JANUARY) for no in range(20_000))))
+    before = rows_of(transactions.table.stored_files())
+    transactions.merge(change_log(spark, *((no, "U", no, MARCH) for no in range(0, 20_000, 1_000))))
+    after = rows_of(transactions.table.stored_files())
+    assert before < after and sum(records for _, records in after - before) == 20
+    assert rows_of(transactions.current(), "txn_date") == {(JANUARY,): 19_980, (MARCH,): 20}
+
+
 @pytest.mark.parametrize("stopped_table", ["DAILY_SUMMARY", "DAILY_SUMMARY_TXNS"])
 def test_the_summary_survives_a_stop_between_its_two_tables(spark, warehouse, monkeypatch, stopped_table):
     summary = DailySummary(warehouse)
     summary.load(sales(spark, (1, JANUARY), (2, FEBRUARY)))
     newer = change_log(spark, (8, "U", 1, FEBRUARY), (9, "D", 3))
     older = change_log(spark, (7, "I", 3, MARCH))
-    rewrite = ParquetTable.rewrite
+    change = ParquetTable.change
 
-    def rewrite_or_fail(table, rows, partitions):
-        return rewrite(table, failing(rows) if table.path.endswith(stopped_table) else rows, partitions)
+    def change_or_fail(table, rows, *how):
+        return change(table, failing(rows) if table.path.endswith(stopped_table) else rows, *how)
 
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="boom|outside the partitions"):
-        patch.setattr(ParquetTable, "rewrite", rewrite_or_fail)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="boom"):
+        patch.setattr(ParquetTable, "change", change_or_fail)
         summary.apply(newer)
     assert summary.transactions.current().count() == 2
 
@@ -148,7 +167,7 @@ def test_erasure_leaves_no_trace_and_touches_nobody_else(spark, warehouse):
     before_and_affected = {"RTL_TXN_FACT": (4, 2), "CHILD_DIM": (1, 1), "REGIS_DIM": (2, 1)}
     assert erase_consumers(warehouse, requests) == before_and_affected
     after = data_files(warehouse.root)
-    assert [file.split("/")[1] for file in before & after] == ["feed=b"]
+    assert [file.split("/")[-2] for file in before & after] == ["feed=b"]
     assert_rows(
         warehouse.read("RTL_TXN_FACT"), [("t1", None, None, "a"), ("t2", None, None, "a"), *facts[2:]]
     )
@@ -156,3 +175,15 @@ def test_erasure_leaves_no_trace_and_touches_nobody_else(spark, warehouse):
     assert warehouse.read("CHILD_DIM").isEmpty()
     assert not any(erasure.rows_affected for erasure in erase_consumers(warehouse, requests).values())
     assert data_files(warehouse.root) == after
+
+
+def test_erasure_reaches_the_copies_that_earlier_runs_left(spark, warehouse):
+    people = local_frame(spark, [("k1", 1), ("k2", 2)], "regis_key string, consumer_id bigint")
+    for name in ("REGIS_DIM", "CHILD_DIM", "RTL_TXN_FACT"):
+        warehouse.replace(name, people)
+    start_anew()
+    warehouse.replace("CHILD_DIM", people.where("consumer_id = 2"))
+    start_anew()
+    erase_consumers(warehouse, people.where("consumer_id = 1"))
+    stored = spark.read.parquet(warehouse.root, recursiveFileLookup=True)
+    assert_rows(stored, [("k2", 2)] * 3 + [(None, None)])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starload import LoadFailed, PlanError, build_plan, read_config
 from starload.cli import main
 from starload.functions.measures import start_of
+from starload.maintenance.housekeeping import release_rollback
 from starload.quality.staged import staged_fill_counts, staged_state
 from starload.retail import mart
 from starload.retail.tables import FEED_COLUMNS
@@ -22,6 +23,7 @@ from tests.support import (
     data_files,
     duck,
     failing,
+    jobs_of,
     largest_task_share,
     plan_of,
     raw_rows,
@@ -203,7 +205,37 @@ def test_the_fact_join_spreads_the_house_card_and_the_guests(spark, staging, war
     assert rows_of(fact, "regis_key") == {("k1",): 20_000, ("k2",): 1, (None,): 40_000}
     assert largest_task_share(fact) < 0.16
     plan = plan_of(fact)
-    assert "Python" not in plan and "memo" not in plan and "Broadcast" not in plan
+    assert "Python" not in plan and "memo" not in plan and "SortMergeJoin" in plan
+
+
+def test_a_broadcast_fact_join_scans_each_feed_once(spark, staging, warehouse):
+    staging.stage("SB", raw_rows(spark, "sb_txns", [{"consumer_id": 1}] * 5_000), MONDAY)
+    staging.stage("OL", raw_rows(spark, "ol_txns", [{}]), MONDAY)
+    warehouse.replace("REGIS_DIM", spark.range(3).selectExpr("'k' || id AS regis_key", "id AS consumer_id"))
+    (target,) = mart.scratch_plan(spark, [], mart.configured_targets("RTL_TXN_FACT")).targets
+    assert jobs_of(spark, lambda: target.rows(staging, warehouse, MONDAY)) == 0
+    plan = plan_of(target.rows(staging, warehouse, MONDAY))
+    assert plan.count("FileScan") == 3 and plan.count("Join") == 1 and "hashpartitioning" not in plan
+
+
+def test_a_release_appears_whole_and_can_be_rolled_back(spark, config):
+    config["warehouse"]["kind"] = "releases"
+    plan = build_plan(spark, config)
+    plan.run(MONDAY)
+    first, keys = plan.warehouse.snapshot(), rows_of(plan.warehouse.read("PUBLIC.D"))
+    faulty = {**FACT, "query": "SELECT id, assert_true(id < 29) IS NULL AS ok FROM B"}
+    with pytest.raises(LoadFailed, match="target FACT failed"):
+        build_plan(spark, config | {"targets": [DIMENSION, faulty]}).refresh_mart(MONDAY, "night-2")
+    assert rows_of(plan.warehouse.read("PUBLIC.D")) == keys
+
+    plan.refresh_mart(run_id="night-2")
+    new_keys = rows_of(plan.warehouse.read("PUBLIC.D"))
+    assert rows_of(plan.warehouse.read("FACT"), "key", "id") == new_keys != rows_of(first.read("PUBLIC.D"))
+    releases = release_rollback(spark, plan.warehouse.root)
+    assert_rows(releases.select("release", "current"), [(0, True), (1, False)])
+    assert rows_of(plan.warehouse.read("FACT"), "key", "id") == keys
+    with pytest.raises(LookupError, match="no earlier release"):
+        plan.warehouse.roll_back()
 
 
 def test_the_fact_holds_the_stored_keys_in_every_kind_of_warehouse(spark, config, any_warehouse):
@@ -228,10 +260,13 @@ def test_a_table_is_replaced_only_if_its_audit_finds_nothing(spark, config):
     assert rows_of(plan.warehouse.read("FACT"), "ins_ts") == {(MONDAY,): 30}
 
 
-def test_incremental_nights_end_in_the_same_mart_as_one_full_load(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("keep_history", [False, True])
+def test_incremental_nights_end_in_the_same_mart_as_one_full_load(spark, tmp_path, monkeypatch, keep_history):
     monkeypatch.setenv("RAW_TABLES", data_dir("sf0.001"))
     monkeypatch.setenv("MART_ROOT", str(tmp_path))
-    plan = build_plan(spark, read_config(ROOT / "examples/raw_tables.toml", MART_TABLES))
+    config = read_config(ROOT / "examples/raw_tables.toml", MART_TABLES)
+    config["staging"]["keep_history"] = keep_history
+    plan = build_plan(spark, config)
     for night in (date(2023, 1, 1), date(2030, 1, 1)):
         assert plan.run(night).loads[1].row_count
     assert_matches_sql(mart.segment_overview(plan.warehouse), mart.SEGMENT_OVERVIEW_SQL, data_dir("sf0.001"))

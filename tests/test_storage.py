@@ -8,13 +8,16 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from starload.functions.frames import local_frame
+from starload.maintenance.housekeeping import table_compaction
+from starload.operators.merge import append_once, upsert
+from starload.storage import table as table_module
 from starload.storage.compaction import files_needed, write_compacted
 from starload.storage.files import Folder
 from starload.storage.scratch import materialize, scratch_root, scratch_scope
 from starload.storage.staging import StagingArea
 from starload.storage.table import Layout, ParquetTable
-from starload.storage.warehouse import UnstorableColumns
-from tests.support import assert_rows, data_files, failing
+from starload.storage.warehouse import UnstorableColumns, swap_statements
+from tests.support import assert_rows, data_files, failing, jobs_of, start_anew
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -45,7 +48,7 @@ def test_a_failed_write_leaves_the_earlier_copy(spark, staging, day):
 
 @pytest.mark.parametrize(
     ("owner", "step", "expected"),
-    [(StagingArea, "_record_load_dates", (0, MONDAY)), (ParquetTable, "keep_only", (5, TUESDAY))],
+    [(StagingArea, "_record", (0, MONDAY)), (StagingArea, "_keep_only", (5, TUESDAY))],
 )
 def test_a_stop_after_the_write_shows_one_copy_and_not_both(
     spark, staging, monkeypatch, owner, step, expected
@@ -80,6 +83,28 @@ def test_history_replaces_only_the_date_that_is_loaded(spark, tmp_path):
     assert staging.load_dates("SB") == [MONDAY, TUESDAY]
 
 
+def test_earlier_dates_keep_their_columns_and_types(spark, tmp_path):
+    staging = StagingArea(spark, str(tmp_path), keep_history=True)
+    staging.stage("OL", spark.sql("SELECT 1 AS code, 2 AS size, 'x' AS dropped, array(1) AS tags"), MONDAY)
+    staging.stage("OL", spark.sql("SELECT 'A1' AS CODE, 2.5D AS size, 'none' AS tags, 3 AS added"), TUESDAY)
+    assert_rows(staging.read("OL", MONDAY), [(1, 2, "x", [1], MONDAY)])
+    assert_rows(staging.read("OL", TUESDAY), [("A1", 2.5, "none", 3, TUESDAY)])
+    assert_rows(
+        staging.read("OL"), [("1", 2.0, "x", "[1]", MONDAY, None), ("A1", 2.5, None, "none", TUESDAY, 3)]
+    )
+
+
+def test_a_rerun_that_stops_while_overwriting_its_date_loses_nothing(spark, staging, monkeypatch):
+    staging.stage("OL", spark.range(1), MONDAY)
+    read = StagingArea.read
+    with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException):
+        patch.setattr(StagingArea, "read", lambda *arguments: failing(read(*arguments)))
+        staging.stage("OL", spark.range(5, 6), MONDAY)
+    assert_rows(staging.read("OL"), [(5, MONDAY)])
+    staging.stage("OL", staging.read("OL").selectExpr("id + 1 AS id"), MONDAY)
+    assert_rows(spark.read.parquet(f"{staging.root}/OL"), [(6, MONDAY)])
+
+
 def test_a_folder_staged_by_another_tool_can_be_read_and_replaced(spark, staging):
     stamped = spark.range(2).withColumn("ins_ts", F.lit(MONDAY))
     stamped.write.partitionBy("ins_ts").parquet(f"{staging.root}/OL")
@@ -107,7 +132,7 @@ def test_odd_partition_values_are_replaced_like_any_other(spark, tmp_path):
 def test_a_rewrite_refuses_rows_of_other_partitions(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), Layout("half", "id DIV 2"))
     table.replace(spark.range(4))
-    with pytest.raises(SparkRuntimeException, match="outside the partitions"):
+    with pytest.raises(ValueError, match="outside the partitions"):
         table.rewrite(spark.range(1, 3), {"0"})
     assert table.read().count() == 4
 
@@ -125,6 +150,64 @@ def test_appending_a_batch_again_adds_nothing(spark, tmp_path):
     assert_rows(table.read(), [(9,)])
 
 
+def test_a_replacement_is_one_job_however_many_batches_it_replaces(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path))
+    for number in range(5):
+        table.append(spark.range(number, number + 1))
+    assert jobs_of(spark, lambda: table.replace(spark.range(9, 10, numPartitions=1))) == 1
+    assert len(data_files(tmp_path)) == 1
+
+
+def test_the_copy_of_an_earlier_run_stays_until_it_is_overwritten(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path))
+    table.replace(spark.range(3))
+    reader = table.read()
+    start_anew()
+    table.replace(spark.range(9, 10))
+    assert_rows(reader, [(0,), (1,), (2,)])
+    table.purge()
+    assert_rows(spark.read.parquet(str(tmp_path), recursiveFileLookup=True), [(9,)])
+
+
+def test_a_folder_of_other_files_is_read_but_not_written_to(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "T"))
+    table = ParquetTable(spark, str(tmp_path / "T"))
+    with pytest.raises(ValueError, match="not a table"):
+        table.replace(spark.range(5))
+    assert_rows(table.read(), [(0,)])
+
+
+def test_the_newest_change_wins_and_compaction_frees_the_rest(spark, tmp_path):
+    def rows(*values):
+        return local_frame(spark, values, "id int, value string")
+
+    table = ParquetTable(spark, str(tmp_path), Layout(order="id"))
+    table.replace(rows((1, "a"), (2, "a"), (3, "a"), (None, "a")))
+    for batch in (rows((1, "b"), (2, None), (None, "b")), rows((1, None), (2, "c"), (4, "c"))):
+        upsert(table, batch, ["id"], remove=F.isnull("value"))
+    table.append(rows((5, "d")))
+    current = [(2, "c"), (3, "a"), (4, "c"), (5, "d"), (None, "b")]
+    assert_rows(table.read(), current)
+    start_anew()
+    assert_rows(table_compaction(spark, table.path).drop("data_files"), [("before", 11), ("after", 5)])
+    assert_rows(table.read(), current)
+    assert len(data_files(tmp_path)) == 1
+
+
+def test_batch_folders_stay_few_and_replays_are_known_after_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_BATCHES", 3)
+    table = ParquetTable(spark, str(tmp_path))
+    for number in range(5):
+        added = [append_once(table, spark.range(number, number + 1), f"b{number}") for _ in range(2)]
+        assert added == [1, 0] and len(list(tmp_path.glob("*/load_batch=*"))) <= 3
+    assert_rows(table.read(), zip(range(5)))
+
+
+def test_a_database_without_transactional_renames_swaps_in_one_statement():
+    first, *_ = swap_statements("jdbc:mysql://host/shop", "T_side", "T", replaces=True)
+    assert first == "RENAME TABLE T TO T_side_old, T_side TO T"
+
+
 @pytest.mark.parametrize(("rows", "files"), [(0, 1), (100, 1), (101, 2), (250, 3)])
 def test_compaction_gives_the_number_of_files_asked_for(spark, tmp_path, rows, files):
     write_compacted(spark.range(500), str(tmp_path), 5)

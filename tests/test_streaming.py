@@ -200,19 +200,17 @@ def test_a_backlog_can_be_taken_in_file_by_file(spark, deliveries):
     assert list(batches.values()) == [1, 1, 1]
 
 
-def test_a_posting_that_breaks_the_promised_order_is_reported(warehouse, deliveries):
-    def late_rows(at: datetime) -> int:
-        store = deliveries.add("sb_txns", "txn_id created_at", (deliveries.count, NOON))
-        posted = deliveries.add("txn_fct", "id txn_id posted_at", (deliveries.count, 1, at))
-        query = postings.start_ledger_match(store, posted, warehouse, deliveries.progress)
-        return postings.await_counting_late_rows(query)
-
-    assert [late_rows(at) for at in (NOON, NOON, NOON - timedelta(days=2))] == [0, 0, 1]
-
-
-def test_no_match_is_lost_at_the_edge_of_a_period(spark):
-    times = [NOON + timedelta(days) for days in range(40)]
-    store = raw_rows(spark, "sb_txns", [{"txn_id": no, "created_at": at} for no, at in enumerate(times)])
-    entries = [{"id": no, "txn_id": no, "posted_at": at + timedelta(7)} for no, at in enumerate(times)]
-    matches = postings.match_postings(store, raw_rows(spark, "txn_fct", entries), timedelta(7), timedelta(1))
-    assert_rows(matches.select("posting_id"), [(no,) for no in range(40)])
+def test_a_late_row_of_either_stream_is_matched_exactly_once(warehouse, deliveries):
+    def run(sales, entries):
+        store = deliveries.add("sb_txns", "txn_id created_at", *sales)
+        posted = deliveries.add("txn_fct", "id txn_id posted_at", *entries)
+        postings.start_ledger_match(store, posted, warehouse, deliveries.progress).awaitTermination()
+
+    sales = [(no, NOON + timedelta(no)) for no in range(40)]
+    entries = [(no, no, at + timedelta(7)) for no, at in sales]
+    years_on = NOON + timedelta(900)
+    run([*sales[::2], (99, years_on)], [*entries[1::2], (99, 99, years_on)])
+    run(sales[1::2], [*entries[::2], entries[0], entries[1], (99, 99, years_on)])
+    deliveries.forget_last_batch()
+    run([], [])
+    assert_rows(warehouse.read(postings.LEDGER_MATCHES).select("posting_id"), zip([*range(40), 99]))
