@@ -37,9 +37,13 @@ class MatchModel(NamedTuple):
     pairs: np.ndarray
     chances: np.ndarray
 
+    def weights(self, patterns: np.ndarray) -> np.ndarray:
+        """The expected number of pairs of each kind (rows) with each pattern of levels (columns)."""
+        return self.pairs[:, None] * self.chances[:, np.arange(len(FIELDS)), patterns].prod(axis=2)
+
     def posterior(self, patterns: np.ndarray) -> np.ndarray:
         """The probability of each kind (rows) for each pattern of levels (columns)."""
-        weights = self.pairs[:, None] * self.chances[:, np.arange(len(FIELDS)), patterns].prod(axis=2)
+        weights = self.weights(patterns)
         return weights / weights.sum(axis=0)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:

@@ -1,93 +1,94 @@
 """Probabilistic record linkage: which registrations are one person.
 
-Pairs of accounts that share a contact, or a postal code and nearly a name, are compared field by
-field. A model learned from those comparisons gives each pair a probability. Accounts that probable
+Accounts that are equal in every field are first reduced to one. Candidate pairs are then compared by all
+the values that either account ever had. A model learned from those comparisons gives each pair a
+probability, in which agreement on a value counts for less the more accounts hold it. Accounts that probable
 matches connect become one person, and the person's row takes the latest value of each column.
 """
 
-from collections.abc import Callable
+import math
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.frames import local_frame
+from starload.functions.frames import local_frame, stack
 from starload.functions.text import digits_of, folded
-from starload.identity.links import CONTACT, addressed_names, contacts, namesakes, without_placeholders
+from starload.identity.candidates import candidate_pairs
 from starload.identity.match_model import (
     CLOSE,
     DIFFERENT,
     EQUAL,
     FIELDS,
+    KINDS,
     MISSING,
-    PERSON,
+    STRANGERS,
     MatchModel,
     fit_match_model,
 )
 from starload.operators.graph import connected_components
+from starload.operators.joins import salted_join
 from starload.operators.similarity import MAX_EDITS
 from starload.retail.tables import RetailTables
-from starload.session import concurrently
-from starload.storage.scratch import materialize
+from starload.storage.scratch import materialize, materialize_measured
 from starload.storage.warehouse import Warehouse, publish, scratch_warehouse
 
 MERGED_COLUMNS = ("consumer_name", "email", "phone", "postal_code", "country", "segment")
 
+# Added to the number of accounts, so that a value isn't taken for common just because there are few.
+_UNSEEN_ACCOUNTS = 100
+# Up to so many holders of a value may well be one family, and don't make it any commoner.
+_FAMILY_ACCOUNTS = 4
 
-def account_records(registrations: DataFrame) -> DataFrame:
-    """One row per consumer id: the first and the latest filled value of each column, with their times.
 
-    ``children`` has a bit for each birth year, which keeps the row small however many edits there are.
-    """
+def account_records(registrations: DataFrame) -> DataFrame:
+    """One row per consumer id: the latest filled value of each column, with its time."""
     dated = {
         name: F.expr(f"IF(trim({name}) <> '', struct(updated_at, trim({name}) AS value), NULL)")
         for name in MERGED_COLUMNS
     }
     return registrations.groupBy("consumer_id").agg(
-        *(F.min(value).alias(f"first_{name}") for name, value in dated.items()),
         *(F.max(value).alias(f"latest_{name}") for name, value in dated.items()),
-        F.expr("bit_or(shiftleft(1L, pmod(child_birth_year, 64)))").alias("children"),
         F.min("registered_on").alias("registered_on"),
     )
 
 
-def candidate_pairs(registrations: DataFrame) -> DataFrame:
-    """The pairs ``a`` < ``b`` that have something in common, and whether they share an email or a phone.
-
-    Placeholders, names included, identify nobody. So every group that is paired out is small.
-    """
-    shared = without_placeholders(contacts(registrations), CONTACT).where("holders > 1")
-    holders = shared.select(*CONTACT, "consumer_id")
-    by_contact = holders.toDF(*CONTACT, "a").join(holders.toDF(*CONTACT, "b"), CONTACT)
-    names = addressed_names(registrations)
-    by_name = namesakes(without_placeholders(names, ["block", "text"]).select(*names.columns))
-    links = by_contact.where("a < b").select("a", "b", "kind")
-    links = links.union(by_name.selectExpr("consumer_a", "consumer_b", "'name'"))
-    return links.groupBy("a", "b").agg(
-        F.bool_or(F.col("kind") == "email").alias("shares_email"),
-        F.bool_or(F.col("kind") == "phone").alias("shares_phone"),
-    )
+def standard_edits(registrations: DataFrame) -> DataFrame:
+    """Each consumer's distinct edits, with the compared ``FIELDS`` in a standard spelling."""
+    fields = {
+        "name": folded("consumer_name"),
+        "email": folded("email"),
+        "phone": digits_of("phone"),
+        "postal_code": folded("postal_code"),
+        "children": F.col("child_birth_year").cast("string"),
+    }
+    return registrations.select("consumer_id", *(fields[name].alias(name) for name in FIELDS)).distinct()
 
 
-def match_probabilities(candidates: DataFrame, accounts: DataFrame) -> tuple[DataFrame, MatchModel]:
-    """Each candidate pair with the ``probability`` that it is one person, and the model that says so."""
-    consumers = accounts.count()
-    pairs = candidates.withColumn("is_candidate", F.lit(True))
-    pairs = pairs.union(_random_pairs(accounts, consumers).selectExpr("a", "b", "false", "false", "false"))
-    compared = materialize(_compare(pairs, accounts))
+def match_probabilities(edits: DataFrame, consumers: int) -> tuple[DataFrame, MatchModel]:
+    """Pairs ``a``, ``b`` with the ``probability`` that they are one person, and the model that says so.
 
-    tally = compared.groupBy(*FIELDS).agg(F.count_if("is_candidate"), F.count_if(~F.col("is_candidate")))
+    An account that equals others in every field is paired only with the first of them, its ``original``.
+    """
+    originals = materialize(_originals(edits))
+    edits = materialize(salted_join(edits, originals, ["consumer_id"]).select("original", *FIELDS).distinct())
+    edits, copies = edits.toDF("consumer_id", *FIELDS), originals.where("consumer_id <> original")
+    # A comparison of an original with itself stands for those with all its copies.
+    candidates = candidate_pairs(edits).union(copies.select("original", "original").distinct())
+    pairs = stack([candidates.withColumn("is_candidate", F.lit(True)), _random_pairs(originals, consumers)])
+    compared = materialize(_compare(materialize(pairs), edits))
+
+    # Pairs that only a common value brings together would teach the model that strangers are housemates.
+    shares_rarity = F.least(*(f"{name}_holders" for name in FIELDS)) <= _FAMILY_ACCOUNTS
+    telling = F.col("is_candidate") & (shares_rarity | (F.col("name") >= CLOSE))
+    tally = compared.groupBy(*FIELDS).agg(F.count_if(telling), F.count_if(F.isnull("is_candidate")))
     counts = np.array(sorted(tally.collect()), dtype=np.int64).reshape(-1, len(FIELDS) + 2)
     patterns = counts[:, : len(FIELDS)]
     model = fit_match_model(patterns, counts[:, -2], counts[:, -1], consumers)
-    verdicts = local_frame(
-        accounts.sparkSession,
-        zip(*patterns.T.tolist(), model.posterior(patterns)[PERSON]),
-        ", ".join(f"{field} int" for field in FIELDS) + ", probability double",
-    )
-    # One verdict per pattern of levels, so their number is fixed.
-    scored = compared.where("is_candidate").join(F.broadcast(verdicts), list(FIELDS))
-    return scored.select("a", "b", "probability"), model
+    scored = _scored(compared.where("is_candidate"), model, patterns, consumers)
+    own = scored.where("a = b").select("a", "probability")
+    copied = salted_join(copies.selectExpr("original AS a", "consumer_id AS b"), own, ["a"])
+    return scored.where("a <> b").unionByName(copied), model
 
 
 def assign_persons(accounts: DataFrame, matches: DataFrame) -> DataFrame:
@@ -116,61 +117,78 @@ def person_dimension(accounts: DataFrame, assignments: DataFrame) -> DataFrame:
     )
 
 
-def _random_pairs(accounts: DataFrame, consumers: int) -> DataFrame:
+def _values(edits: DataFrame) -> DataFrame:
+    return edits.unpivot(["consumer_id"], list(FIELDS), "field", "value").dropna().distinct()
+
+
+def _originals(edits: DataFrame) -> DataFrame:
+    """Each consumer who has any value, with the smallest id that has just the same values."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "field", "value")) for seed in (1, 2))
+    signed = materialize(_values(edits).groupBy("consumer_id").agg(F.array(*halves).alias("signature")))
+    firsts = signed.groupBy("signature").agg(F.min("consumer_id").alias("original"))
+    return salted_join(signed, firsts, ["signature"]).drop("signature")
+
+
+def _random_pairs(originals: DataFrame, consumers: int) -> DataFrame:
     """About one pair per consumer: those that land on the same slot in two independent draws."""
 
     def draw(side: str) -> DataFrame:
         slot = f"pmod(xxhash64('{side}', consumer_id), {consumers + 1})"
-        return accounts.selectExpr(f"consumer_id AS {side}", f"{slot} AS slot")
+        return originals.where("consumer_id = original").selectExpr(f"original AS {side}", f"{slot} AS slot")
 
     return draw("a").join(draw("b"), "slot").where("a <> b").drop("slot")
 
 
-def _comparable(accounts: DataFrame) -> DataFrame:
-    """Each consumer id with a struct of its fields, the texts in a standard spelling."""
+def _compare(pairs: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each pair's level of agreement in every field, and the holders of the rarest value that they share."""
+    values = materialize(_values(edits))
+    holders = values.groupBy("field", "value").agg(F.count("*").alias("holders"))
+    held = materialize(salted_join(values, holders, ["field", "value"]).withColumnRenamed("consumer_id", "a"))
+    offered = materialize(salted_join(pairs.select("a", "b"), held, ["a"]))
+    others = values.withColumnRenamed("consumer_id", "b")
+    names = others.where("field = 'name'").selectExpr("b", "value AS other")
+    close = salted_join(offered.where("field = 'name'"), names, ["b"]).where(
+        F.levenshtein("value", "other", MAX_EDITS) > 0
+    )
+    equal = salted_join(offered, others, others.columns)
+    rarest = (F.expr(f"min(holders) FILTER (WHERE field = '{name}') AS {name}_holders") for name in FIELDS)
+    by_pair = stack([equal, close.selectExpr("a", "b", "true AS close")]).groupBy("a", "b")
+    filled = values.groupBy("consumer_id").agg(F.collect_set("field"))
+    for end in ("a", "b"):
+        pairs = salted_join(pairs, filled.toDF(end, f"fields_{end}"), [end])
+    compared = pairs.join(by_pair.agg(F.max("close").alias("close"), *rarest), ["a", "b"], "left")
+
+    def level(name: str) -> Column:
+        return (
+            F.when(F.isnotnull(f"{name}_holders"), EQUAL)
+            .when(F.col("close") & F.lit(name == "name"), CLOSE)
+            .when(F.array_contains("fields_a", name) & F.array_contains("fields_b", name), DIFFERENT)
+            .otherwise(MISSING)
+        )
 
-    def spellings(name: str, standard: Callable[[str], Column] = folded) -> Column:
-        return F.array(standard(f"first_{name}.value"), standard(f"latest_{name}.value"))
+    return compared.withColumns({name: level(name) for name in FIELDS}).drop("close", "fields_a", "fields_b")
 
-    fields = F.struct(
-        spellings("consumer_name").alias("name"),
-        spellings("email").alias("email"),
-        spellings("phone", digits_of).alias("phone"),
-        spellings("postal_code").alias("postal_code"),
-        "children",
-    )
-    return accounts.select("consumer_id", fields)
-
-
-def _compare(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each pair's level of agreement in every field."""
-    sides = _comparable(accounts)
-    x, y = F.col("x"), F.col("y")
-
-    def overlap(field: str) -> Column:
-        return F.arrays_overlap(x[field], y[field])
-
-    def level(equal: Column) -> Column:
-        return F.when(equal, EQUAL).when(~equal, DIFFERENT).otherwise(MISSING)
-
-    def contact_level(kind: str) -> Column:
-        """Equal values that don't count as shared are placeholders, and say nothing."""
-        return F.when(F.col(f"shares_{kind}"), EQUAL).when(~overlap(kind), DIFFERENT).otherwise(MISSING)
-
-    edits = [F.levenshtein(x["name"][i], y["name"][j], MAX_EDITS) for i in (0, 1) for j in (0, 1)]
-    nearly_equal = ~overlap("name") & (F.greatest(*edits) > 0)
-    both = pairs.join(sides.toDF("a", "x"), "a").join(sides.toDF("b", "y"), "b")
-    return both.select(
-        "a",
-        "b",
-        "is_candidate",
-        F.when(nearly_equal, CLOSE).otherwise(level(overlap("name"))).alias("name"),
-        contact_level("email").alias("email"),
-        contact_level("phone").alias("phone"),
-        level(overlap("postal_code")).alias("postal_code"),
-        level(x["children"].bitwiseAND(y["children"]) != 0).alias("children"),
+
+def _scored(compared: DataFrame, model: MatchModel, patterns: np.ndarray, consumers: int) -> DataFrame:
+    """The model's verdict, with the chance of each agreement among strangers taken from the value itself."""
+    weights = local_frame(
+        compared.sparkSession,
+        zip(*patterns.T.tolist(), *model.weights(patterns).tolist()),
+        ", ".join([*(f"{name} int" for name in FIELDS), *(f"{kind} double" for kind in KINDS)]),
     )
 
+    def commonness(name: str) -> Column:
+        unrelated = F.greatest(F.col(f"{name}_holders") - _FAMILY_ACCOUNTS, F.lit(1))
+        share = unrelated / (consumers + _UNSEEN_ACCOUNTS)
+        usual = float(model.chances[STRANGERS, FIELDS.index(name), EQUAL])
+        return F.when(F.col(name) == EQUAL, share / usual).otherwise(1)
+
+    person, household, strangers = map(F.col, KINDS)
+    others = household * commonness("name") + strangers * math.prod(map(commonness, FIELDS))
+    # One row of weights per pattern of levels, so their number is fixed.
+    weighed = compared.join(F.broadcast(weights), list(FIELDS))
+    return weighed.select("a", "b", (person / (person + others)).alias("probability"))
+
 
 def probabilistic_consumer_match(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, threshold: float = 0.9
@@ -181,13 +199,9 @@ def probabilistic_consumer_match(
     """
     warehouse = warehouse or scratch_warehouse(spark)
     registrations = RetailTables(spark, data_dir).registrations()
-    preparations = [
-        lambda: materialize(account_records(registrations)),
-        lambda: materialize(candidate_pairs(registrations)),
-    ]
-    accounts, candidates = concurrently(spark, preparations)
-    scored, model = match_probabilities(candidates, accounts)
+    accounts, measured = materialize_measured(account_records(registrations))
+    scored, model = match_probabilities(materialize(standard_edits(registrations)), measured["rows"])
     warehouse.replace("PERSON_MATCH_MODEL", model.to_frame(spark))
-    assignments = assign_persons(accounts, scored.where(F.col("probability") >= threshold))
+    assignments = assign_persons(accounts, materialize(scored.where(F.col("probability") >= threshold)))
     assignments = publish(assignments, "CONSUMER_PERSON", warehouse)
     return publish(person_dimension(accounts, assignments), "PERSON_DIM", warehouse)

@@ -1,7 +1,7 @@
 """All people, addresses and phone numbers here are made up for the tests."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 from string import ascii_lowercase
 
 from starload.identity.links import MAX_HOLDERS, identity_clusters, similar_name_registrations
@@ -62,14 +62,27 @@ def test_planted_double_accounts_are_merged_but_housemates_are_not(spark, tmp_pa
         else:
             again["consumer_name"] = somebody()["consumer_name"]
         accounts.append(again)
-    accounts += [{"consumer_name": "test", "postal_code": "0", "email": "none@shop.example"}] * 40 + [{}]
+    placeholders = {"postal_code": "0", "email": "none@shop.example", "phone": "000"}
+    strangers = range(len(accounts), len(accounts) + 81)
+    accounts += [somebody() | placeholders for _ in range(40)] + [placeholders] * 40 + [{}]
+    crowds = {len(accounts): 21, len(accounts) + 21: 1_000}
+    for size in crowds.values():
+        accounts += [somebody() | {"segment": "PREMIUM"}] * size
+    # These two have a name and a postal code in common only in the middle one of three edits.
+    middle, pair = somebody() | {"segment": "PREMIUM"}, (len(accounts), len(accounts) + 1)
+    accounts += [middle, middle]
     rows = [account | {"consumer_id": str(no)} for no, account in enumerate(accounts)]
+    for no, year in product(pair, (2021, 2023)):
+        other = {"consumer_name": word(), "postal_code": word(), "updated_at": f"{year}-01-01 00:00:00"}
+        rows.append(rows[no] | other)
 
     persons = probabilistic_consumer_match(
         spark, write_tables(spark, tmp_path, cp_registrations=rows), warehouse
     )
     assigned = warehouse.read("CONSUMER_PERSON").collect()
     merged = {(row.person_id, row.consumer_id) for row in assigned if row.person_id != row.consumer_id}
-    assert len(merged & doubles) >= 0.97 * max(len(merged), len(doubles))
+    certain = {pair, *((first, first + step) for first, size in crowds.items() for step in range(1, size))}
+    assert certain <= merged and not any(consumer in strangers for _, consumer in merged)
+    assert len(merged & doubles) >= 0.97 * max(len(merged - certain), len(doubles))
     assert sum(row.accounts for row in persons.collect()) == len(assigned) == len(accounts)
     assert {row.segment for row in persons.where("accounts > 1").collect()} == {"PREMIUM"}
