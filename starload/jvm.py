@@ -37,11 +37,29 @@ def is_broadcast_size(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def reads_same_files(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two scans have listed the same files. The names are compared without leaving the JVM."""
+    wrap = _java(one.sparkSession, "scala.Predef").genericWrapArray
+    return wrap(one._jdf.inputFiles()).toSet().equals(wrap(other._jdf.inputFiles()).toSet())
+
+
 def infer_json_schema(texts: DataFrame, options: Mapping[str, str | bool]) -> StructType:
-    """Run Spark's JSON schema inference over a frame's single text column, in parallel tasks."""
+    """Run Spark's JSON schema inference over a frame's single text column, in parallel tasks.
+
+    It runs in a copy of the session that tells names apart by letter case, as JSON does.
+    """
     spark = texts.sparkSession
-    strings = getattr(texts._jdf, "as")(_java(spark, "org.apache.spark.sql.Encoders").STRING())
-    return DataFrame(spark.read.options(**options)._jreader.json(strings), spark).schema
+    exact = spark._jsparkSession.cloneSession()
+    exact.conf().set("spark.sql.caseSensitive", "true")
+    rows = _java(spark, "org.apache.spark.sql.classic.Dataset").ofRows(exact, texts._jdf.logicalPlan())
+    strings = getattr(rows, "as")(_java(spark, "org.apache.spark.sql.Encoders").STRING())
+    reader = exact.read().options({name: str(value) for name, value in options.items()})
+    activate = _java(spark, "org.apache.spark.sql.classic.SparkSession").setActiveSession
+    activate(exact)
+    try:
+        return DataFrame(reader.json(strings), spark).schema
+    finally:
+        activate(spark._jsparkSession)
 
 
 def jdbc_connection(spark: SparkSession, url: str, properties: Mapping[str, str]) -> JavaObject:

@@ -28,8 +28,8 @@ def scan_profiles(spark: SparkSession, path: str) -> DataFrame:
     The nested shape is inferred. Plain values are kept as text and typed like any other feed's, so
     that one absurd number in one file cannot turn everybody's id into a floating-point value.
     """
-    records = read_json(spark, path, values_as_text=True)
     texts = T.ArrayType(T.StringType())
+    records = read_json(spark, path, values_as_text=True, fallback={"consents": texts})
     flat = records.select(
         F.col(FILE_NAME).alias("file_name"),
         F.col(BROKEN_TEXT).isNotNull().alias("corrupt"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starload.functions.text import folded, is_blank, quoted
+from starload.jvm import is_broadcast_size, reads_same_files
 from starload.operators.joins import salted_join
 from starload.sources.origin import FILE_NAME, FILE_PATH, with_source_file
 from starload.storage.scratch import materialize
@@ -75,9 +76,20 @@ class DelimitedFeed(ABC):
     def headers(self) -> DataFrame:
         """Each file's ``header`` line and its ``position``; both are null if all lines are blank."""
         text = F.when(~is_blank("line"), F.struct("position", F.col("line").alias("header")))
-        first = self.lines.groupBy(FILE_PATH, FILE_NAME).agg(F.min(text).alias("first"))
+        first = self._possible_headers(text).groupBy(FILE_PATH, FILE_NAME).agg(F.min("text").alias("first"))
         return materialize(first.select(FILE_PATH, FILE_NAME, "first.*"))
 
+    def _possible_headers(self, text: Column) -> DataFrame:
+        """The ``text`` of at least those lines that may be the first of their file to have one."""
+        return self.lines.withColumn("text", text)
+
+    def _of_files(self, records: DataFrame, chosen: Column) -> DataFrame:
+        """The records of the files whose headers are ``chosen``. Only the other files' paths are joined."""
+        others = self.headers.where(~chosen).select(FILE_PATH)
+        # Once they are stored by themselves, Spark sees how few they are.
+        measured = others if is_broadcast_size(others) else materialize(others)
+        return salted_join(records, measured, [FILE_PATH], "left_anti")
+
     def accept(self, columns: Sequence[str] | None = None) -> CheckedFeed:
         """Take the files whose header is exactly ``columns`` and reject the others whole.
 
@@ -85,9 +97,7 @@ class DelimitedFeed(ABC):
         """
         header, columns = (self.delimiter.join(columns), columns) if columns else self._first_header()
         conforms = F.col("header").eqNullSafe(header)
-        # Asking for the accepted files also keeps out any that landed after the headers were read.
-        accepted = self.headers.where(conforms).select(FILE_PATH)
-        records = salted_join(self.records(columns), accepted, [FILE_PATH], "left_semi")
+        records = self._of_files(self.records(columns), conforms)
         rejected = self.headers.where(~conforms).select(FILE_PATH, FILE_NAME, "header")
         return CheckedFeed(records.drop(FILE_PATH), rejected.toDF("file_path", "file_name", "header"))
 
@@ -138,6 +148,17 @@ class FeedFiles(DelimitedFeed):
         rows = self.spark.read.csv(self.path, _text_schema(columns), header=True, **self._csv_options)
         return with_source_file(rows).select(FILE_PATH, FILE_NAME, *map(quoted, columns))
 
+    def _possible_headers(self, text: Column) -> DataFrame:
+        # One task reads a split in order, so its first text needs no comparisons.
+        splits = self.lines.groupBy(FILE_PATH, FILE_NAME, "position.block")
+        return splits.agg(F.first(text, ignorenulls=True).alias("text"))
+
+    def _of_files(self, records: DataFrame, chosen: Column) -> DataFrame:
+        if reads_same_files(records, self.lines):
+            return super()._of_files(records, chosen)
+        # Files have landed since the headers were read. Asking for the chosen ones keeps them out.
+        return salted_join(records, self.headers.where(chosen).select(FILE_PATH), [FILE_PATH], "left_semi")
+
 
 class FeedLines(DelimitedFeed):
     """Files held as rows of file path, file name, ``position`` and ``line``."""

@@ -1,5 +1,8 @@
 """Whole-file JSON: each file is one record or an array of records, and a broken file fails nothing."""
 
+from collections.abc import Mapping, Sequence
+from itertools import chain, count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +24,7 @@ def read_json(
     multi_line: bool = True,
     values_as_text: bool = False,
     compressed: bool = False,
+    fallback: Mapping[str, T.DataType] | None = None,
 ) -> DataFrame:
     """The records at ``path`` with an inferred nested schema, and the name of each one's file.
 
@@ -28,6 +32,10 @@ def read_json(
     line is a document of its own. With ``values_as_text`` only the nesting is inferred. Multi-line
     files are unpacked by their extension only if ``compressed`` is set, which opens them more slowly.
 
+    Inference leaves out a field that only ever holds empty objects; ``fallback`` gives such fields a type.
+    Of names that differ in letter case alone, one keeps its name, by preference that in lower case. The
+    others are numbered, as in ``Tags_2``.
+
     The files are read as text first, because Spark's multi-line JSON reader infers the schema of many
     small files in very few tasks.
     """
@@ -42,15 +50,32 @@ def read_json(
 
     options = {"primitivesAsString": values_as_text, "columnNameOfCorruptRecord": BROKEN_TEXT}
     inferred = infer_json_schema(files.select("body"), options | _STRICT_SYNTAX)
-    parsed = parse_documents(files, T.StructType([field for field in inferred if field.name != BROKEN_TEXT]))
+    types = dict(fallback or {}) | {field.name: field.dataType for field in inferred}
+    record = T.StructType([T.StructField(*field) for field in types.items() if field[0] != BROKEN_TEXT])
+    parsed = parse_documents(files, record)
 
-    records = F.when(F.col("broken"), F.array(F.lit(None))).otherwise(F.col("records"))
+    renamed = F.col("records").cast(T.ArrayType(_with_distinct_names(record, [BROKEN_TEXT, FILE_NAME])))
+    records = F.when(F.col("broken"), F.array(F.lit(None))).otherwise(renamed)
     broken_text = F.when(F.col("broken"), F.col("body"))
     # The body is let go before the records are listed, or each of them would carry the whole file.
     listed = parsed.select(records.alias("records"), broken_text.alias(BROKEN_TEXT), FILE_NAME)
     return listed.withColumn("record", F.explode("records")).select("record.*", BROKEN_TEXT, FILE_NAME)
 
 
+def _with_distinct_names(data_type: T.DataType, reserved: Sequence[str] = ()) -> T.DataType:
+    """The type with names that Spark can tell apart, at every level."""
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_with_distinct_names(data_type.elementType))
+    if not isinstance(data_type, T.StructType):
+        return data_type
+    taken, names = {name.lower() for name in reserved}, {}
+    for name in sorted(data_type.names, key=lambda name: name != name.lower()):
+        numbered = (f"{name}_{number}" for number in count(2))
+        names[name] = next(free for free in chain([name], numbered) if free.lower() not in taken)
+        taken.add(names[name].lower())
+    return T.StructType([T.StructField(names[f.name], _with_distinct_names(f.dataType)) for f in data_type])
+
+
 def parse_documents(files: DataFrame, record_schema: T.StructType | str) -> DataFrame:
     """Add ``records`` and ``broken`` to a table with the ``body`` of one JSON file per row.
 

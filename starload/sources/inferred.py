@@ -13,6 +13,7 @@ from starload.functions.text import quoted
 from starload.functions.typed import CLOCK_PATTERN, DAY_PATTERN
 from starload.sources.delimited import CheckedFeed, FeedFiles
 from starload.sources.origin import FILE_NAME
+from starload.storage.scratch import materialize
 
 # The types in order of preference, each with the kinds of value that fit it. Anything else is text.
 TYPES = {
@@ -57,7 +58,8 @@ def _narrowest_type(kinds: set[str]) -> str:
 
 
 def with_inferred_types(text: DataFrame) -> DataFrame:
-    """Cast each text column to the narrowest type that fits all its values."""
+    """Cast each text column to the narrowest type that fits all its values. The input is read once."""
+    text = materialize(text) if text.columns else text
     types = infer_types(text)
     return text.select(*(F.col(quoted(name)).try_cast(type_).alias(name) for name, type_ in types.items()))
 

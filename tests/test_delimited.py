@@ -9,7 +9,7 @@ from starload.session import session_settings
 from starload.sources.delimited import FeedFiles, FeedLines
 from starload.sources.inferred import describe_columns, infer_types, read_inferred_csv
 from starload.sources.origin import FILE_NAME
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 @pytest.fixture(params=["files", "lines"])
@@ -99,6 +99,16 @@ def test_a_file_that_lands_during_the_read_is_not_taken_unchecked(spark, tmp_pat
     assert_rows(feed.accept(["a", "b"]).records, [("1.csv", "1", "2")])
 
 
+def test_records_are_not_shuffled_however_many_files_are_accepted(spark, tmp_path):
+    for number in range(24):
+        (tmp_path / random.randbytes(100).hex()).write_text("a|b\n1|2\n" if number else "b|a\n4|3\n")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        records, _ = FeedFiles(spark, str(tmp_path)).accept(["a", "b"])
+        plan = plan_of(records)
+    assert plan.count("FileScan csv") == 1 and "LeftAnti" in plan and "hashpartitioning" not in plan
+    assert records.count() == 23
+
+
 def test_files_can_be_aligned_by_their_own_headers(feed_of):
     aligned = feed_of(DRIFTED).align().drop(FILE_NAME)
     assert aligned.columns == ["a", "b", "new"]

@@ -79,6 +79,19 @@ def test_one_odd_file_does_not_spoil_the_others(spark, tmp_path):
     )
 
 
+def test_names_that_differ_only_in_case_are_different_fields(spark, tmp_path):
+    capitals = '{"Tags": ["no"], "address": {"City": "no"}, "_file_name": "no"}'
+    path = land(tmp_path, capitals, '{"tags": ["yes"], "address": {"city": "yes"}}')
+    profiles = scan_profiles(spark, path).select("file_name", "tags", "city")
+    assert_rows(profiles, [("0.json", None, None), ("1.json", ["yes"], "yes")])
+    assert_rows(read_json(spark, path).select("Tags_2", "address.City_2"), [(["no"], "no"), (None, None)])
+
+
+def test_empty_consents_are_counted_even_if_no_file_has_a_filled_one(spark, tmp_path):
+    profiles = scan_profiles(spark, land(tmp_path, '{"consents": [null, {}]}'))
+    assert_rows(profiles.select("consent_count"), [(2,)])
+
+
 def test_latest_consent_wins_and_refusal_breaks_ties(spark, warehouse):
     bodies = [
         """{"consumer_id": 1,
