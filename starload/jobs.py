@@ -7,9 +7,18 @@ leaving it out makes a trial run in scratch space.
 
 from starload.analytics import affinity, consumers, estimates, households, merchants, revenue
 from starload.identity import links, matching
-from starload.maintenance import changes, dimension, erasure, extracts, history, monthly_fact
+from starload.maintenance import changes, dimension, erasure, extracts, history, housekeeping, monthly_fact
 from starload.models import chargebacks, forecast, recommendations, repeat_purchase, segments
-from starload.quality import control_totals, feed_files, keys, online_feed, profiling, sampling, store_txns
+from starload.quality import (
+    control_totals,
+    drift,
+    feed_files,
+    keys,
+    online_feed,
+    profiling,
+    sampling,
+    store_txns,
+)
 from starload.retail import exports, ledger, mart, preferences
 from starload.streaming import feeds, live_tables, postings
 
@@ -41,9 +50,12 @@ JOBS = (
     history.regis_dim_history,
     history.fact_point_in_time_load,
     erasure.consumer_erasure,
+    housekeeping.table_compaction,
+    housekeeping.release_rollback,
     # Data quality
     feed_files.feed_file_audit,
     feed_files.feed_schema_drift_load,
+    drift.delivery_drift_report,
     online_feed.online_feed_quarantine,
     online_feed.online_feed_latest_version,
     profiling.source_column_profile,

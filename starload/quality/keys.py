@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.frames import stack
 from starload.functions.measures import count_total, money_total
-from starload.operators.joins import lacking_key
+from starload.operators.joins import lacking_key, same_key
 from starload.retail.mart import CHILD_DIM, REGIS_DIM, RTL_TXN_FACT, load_mart, raw_table_plan
 from starload.retail.tables import AS_OF, RetailTables
 from starload.retail.typed_sql import READINGS, total
@@ -67,11 +67,21 @@ def check_unique(rows: DataFrame, *key: str) -> DataFrame:
     return _tally(rows.groupBy(*key).count(), fails)
 
 
-def check_link(rows: DataFrame, dimension: DataFrame, *key: str) -> DataFrame:
-    """One row: the ``rows_checked`` for having the key, and the ``rows_failing`` to find it."""
-    used = rows.dropna(subset=key).groupBy(*key).count()
-    known = dimension.select(*key, F.lit(True).alias("found")).distinct()
-    return _tally(used.join(known, list(key), "left"), F.isnull("found"))
+def check_link(rows: DataFrame, dimension: DataFrame, key: str, *agreeing: str) -> DataFrame:
+    """One row: the ``rows_checked`` for having a ``key``, and the ``rows_failing`` to find its dimension row.
+
+    That row must also agree in the further columns, where null equals only null.
+    """
+    columns = [key, *agreeing]
+    used = rows.dropna(subset=key).groupBy(*columns).count()
+    known = dimension.select(*columns).distinct().select(F.struct(*columns).alias("found"))
+    return _tally(used.join(known, same_key(columns, "found"), "left"), F.isnull("found"))
+
+
+def check_keyed(rows: DataFrame, dimension: DataFrame, member: str, key: str) -> DataFrame:
+    """One row: the ``rows_checked`` for naming a ``member`` of the dimension, and those without a ``key``."""
+    used = rows.groupBy(member, F.isnull(key).alias("unkeyed")).count()
+    return _tally(used.join(dimension.select(member).distinct(), member), F.col("unkeyed"))
 
 
 def _tally(keys: DataFrame, fails: Column) -> DataFrame:
@@ -96,6 +106,7 @@ def mart_key_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
         (CHILD_DIM, "consumer found", check_link(children, consumers, "consumer_id")),
         (RTL_TXN_FACT, "unique key", check_unique(fact, "txn_key")),
         (RTL_TXN_FACT, "consumer found", check_link(fact, consumers, "regis_key", "consumer_id")),
+        (RTL_TXN_FACT, "consumer keyed", check_keyed(fact, consumers, "consumer_id", "regis_key")),
     ]
     return stack(
         counts.select(F.lit(table).alias("target"), F.lit(rule).alias("rule"), "*")
@@ -150,7 +161,8 @@ SELECT *, CAST(0 AS BIGINT) AS rows_failing FROM (
     UNION ALL
     SELECT 'RTL_TXN_FACT', 'unique key', count(*) FROM transactions
     UNION ALL
-    SELECT 'RTL_TXN_FACT', 'consumer found', count(*) FROM transactions JOIN profiles USING (consumer_id))
+    SELECT 'RTL_TXN_FACT', unnest(['consumer found', 'consumer keyed']), count(*)
+    FROM transactions JOIN profiles USING (consumer_id))
 """
 
 KEY_AUDIT_SQL = """

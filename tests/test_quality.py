@@ -7,7 +7,9 @@ from itertools import pairwise
 import pytest
 
 from starload.functions.frames import local_frame
+from starload.functions.typed import ID
 from starload.quality.control_totals import control_totals, publish_if_balanced
+from starload.quality.drift import column_drift, value_counts
 from starload.quality.keys import audit_keys, mart_key_audit
 from starload.quality.store_txns import sequence_gaps
 from tests.support import assert_rows, rows_of
@@ -33,7 +35,8 @@ def test_the_key_audit_finds_repeated_missing_stale_and_crossed_keys(spark, ware
         "CHILD_DIM": ("child_key string, consumer_id bigint, child_no int", [("c1", 1, 1), (None, 9, 1)]),
         "RTL_TXN_FACT": (
             "txn_key string, regis_key string, consumer_id bigint",
-            [("t1", "k1", 1), ("t1", None, 5), ("t3", "stale", 1), ("t4", "k1", 2)],
+            [("t1", "k1", 1), ("t1", None, 5), ("t3", "stale", 1), ("t4", "k1", 2)]
+            + [("t5", "dangling", None), ("t6", "k1", None), ("t7", None, 1)],
         ),
     }
     for name, (schema, rows) in tables.items():
@@ -44,12 +47,22 @@ def test_the_key_audit_finds_repeated_missing_stale_and_crossed_keys(spark, ware
         ("CHILD_DIM", "unique key", 2, 1),
         ("CHILD_DIM", "one row per child", 2, 0),
         ("CHILD_DIM", "consumer found", 2, 1),
-        ("RTL_TXN_FACT", "unique key", 4, 2),
-        ("RTL_TXN_FACT", "consumer found", 3, 2),
+        ("RTL_TXN_FACT", "unique key", 7, 2),
+        ("RTL_TXN_FACT", "consumer found", 5, 4),
+        ("RTL_TXN_FACT", "consumer keyed", 4, 1),
     ]
     assert_rows(mart_key_audit(spark, "not read", warehouse), expected)
 
 
+def test_drift_is_zero_for_equal_spreads_and_one_for_ranges_that_part(spark):
+    columns = "same string, moved string, gone string"
+    old = local_frame(spark, [("a", "9", "x"), ("b", "N/A", "x")], columns)
+    new = local_frame(spark, [("a", "10", " "), ("b", "011", None)] * 2, columns)
+    drift = column_drift(value_counts("S", old, new, {"same": None, "moved": ID, "gone": None}))
+    expected = [("same", 2, 4, 0, 0, 0), ("moved", 2, 4, 0.5, 0, 1), ("gone", 2, 4, 0, 1, None)]
+    assert_rows(drift.drop("source"), expected)
+
+
 def test_the_uuid_audit_finds_repeated_malformed_and_shared_keys(spark):
     proper = "00000000-0000-4000-8000-000000000000"
     loads = [[proper, proper, None], [proper, proper.replace("4", "1")]]
