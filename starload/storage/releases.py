@@ -13,7 +13,7 @@ class ReleaseWarehouse(Warehouse):
 
     A refresh writes a new folder and touches no earlier one. A single control file then makes all its
     tables current at once, so a fact is never seen with the dimension keys of another refresh. Tables that
-    a release doesn't load are carried over. No release is ever removed; give old ones an expiry rule.
+    a release doesn't load are carried over. No release is ever removed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
