@@ -1,6 +1,7 @@
 """Lists of unequal length in two flat arrays, and the index arithmetic that goes with them."""
 
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -89,6 +90,15 @@ class Ragged:
         """One list for each byte string."""
         return cls.from_binary(pa.array(items, pa.large_binary()), dtype)
 
+    @classmethod
+    def from_integers(cls, lists: Iterable[list[int]], dtype: DTypeLike = np.int32) -> Self:
+        """The given lists, none of which has to stay in memory."""
+        values, offsets = array(np.dtype(dtype).char), array("q", [0])
+        for integers in lists:
+            values.extend(integers)
+            offsets.append(len(values))
+        return cls(np.asarray(values), np.asarray(offsets))
+
     @classmethod
     def from_lists(cls, column: pa.Array | pa.ChunkedArray) -> Self:
         """The content of a column of lists of numbers. Null is empty."""

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from starload.functions.frames import stack
 from starload.llm.arrays import Ragged, portions
-from starload.llm.frames import arrow_schema, checkpoint, text_bytes
+from starload.llm.frames import arrow_schema, checkpoint, release_memory, text_bytes
 
 BLOCK_BYTES = 4 << 20
 PLACE_BITS = 32
@@ -105,7 +105,9 @@ class Blocks:
         def computed(packed: pa.Table | pa.RecordBatch, *tables: pa.Table) -> pa.Table:
             rows = pa.ipc.open_stream(packed["content"][0].as_buffer()).read_all()
             block = Block(packed["block"][0].as_py(), rows, Ragged.from_binary(rows.column(text)))
-            return pa.table(list(compute(block, *tables)), schema=schema)
+            result = pa.table(list(compute(block, *tables)), schema=schema)
+            release_memory()
+            return result
 
         def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

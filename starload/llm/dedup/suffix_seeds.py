@@ -13,7 +13,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from starload.llm.arrays import Ragged, changes, least_by_code, offsets_of, owners, portions, ranges
+from starload.llm.arrays import Ragged, changes, least_by_code, offsets_of, owners, ranges
 from starload.llm.blocks import Block, Blocks
 from starload.llm.dedup.rank_runs import RUNS, Runs
 from starload.llm.frames import checkpoint

@@ -34,6 +34,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         return rows.select("*").checkpoint()
 
 
+def release_memory() -> None:
+    """Hand freed buffers back to the system. Otherwise a reused worker stays as large as it ever was."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     text: Column, compute: Callable[[Ragged], pa.Array], returns: str, portion_bytes: int = PORTION_BYTES
 ) -> Column:

@@ -19,6 +19,9 @@ from starload.llm.frames import arrow_schema, numbers
 PARCELS = "shard bigint, block bigint, entries bigint, records binary, lengths binary, lists binary"
 """Each entry may have a record of fixed size, a list, or both."""
 
+# A list's length travels as bytes that add up to it. The first byte below this value is its last.
+_FULL_BYTE = 255
+
 
 class Route:
     """The way of one block's entries to the shards, chosen by the upper half of their 64-bit keys."""
@@ -63,8 +66,9 @@ def records_in(parcels: pa.Table, dtype: DTypeLike) -> np.ndarray:
 
 def lists_in(parcels: pa.Table, dtype: DTypeLike = np.uint8) -> Ragged:
     """The lists of all entries."""
-    lengths = Ragged.from_binary(parcels["lengths"], np.int32).values
-    return Ragged(Ragged.from_binary(parcels["lists"], dtype).values, offsets_of(lengths))
+    summands = Ragged.from_binary(parcels["lengths"]).values
+    offsets = offsets_of(summands)[np.r_[True, summands < _FULL_BYTE]]
+    return Ragged(Ragged.from_binary(parcels["lists"], dtype).values, offsets)
 
 
 def answer(parcels: DataFrame, respond: Callable[[pa.Table], np.ndarray | Ragged]) -> DataFrame:
@@ -87,6 +91,9 @@ def _parcels(
     if records is not None:
         content[0] = Ragged(records, bounds).to_binary()
     if lists is not None:
-        content[1] = Ragged(lists.lengths.astype(np.int32), bounds).to_binary()
+        ends = offsets_of(lists.lengths // _FULL_BYTE + 1)
+        summands = np.full(ends[-1], _FULL_BYTE, np.uint8)
+        summands[ends[1:] - 1] = lists.lengths % _FULL_BYTE
+        content[1] = Ragged(summands, ends[bounds]).to_binary()
         content[2] = Ragged(lists.values, lists.offsets[bounds]).to_binary()
     return [shard, block, np.diff(bounds), *content]

@@ -24,9 +24,10 @@ from starload.llm.quality.rules import apply_rules, fit_rules
 from starload.llm.quality.statistics import with_statistics
 from starload.llm.safety.lexicon import Lexicon
 from starload.llm.safety.training import fit_lexicon
-from starload.llm.tokens.byte_bpe import decode_ids, encode_texts
+from starload.llm.tokens.byte_bpe import encode_texts
 from starload.llm.tokens.counts import count_tokens
 from starload.llm.tokens.files import read_token_files, write_token_files
+from starload.llm.tokens.outputs import PACKED_IDS, decoded_bytes
 from starload.llm.tokens.pretokens import tokenizer_file
 from starload.storage.scratch import scratch_folder
 
@@ -138,11 +139,11 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
     ranks = tokenizer_file(TOKENIZER_RANKS)
-    return decode_ids(encode_texts(_texts(spark, folder), ranks), ranks).select(
+    return encode_texts(_texts(spark, folder), ranks, [PACKED_IDS, decoded_bytes(ranks)]).selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

@@ -8,7 +8,7 @@
 A word that makes up a third of the corpus thus travels once per block, not once per occurrence.
 """
 
-from array import array
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +19,28 @@ from starload.llm.arrays import Ragged
 from starload.llm.blocks import Block, Blocks
 from starload.llm.lookups import PARCELS, Route, answer, lists_in
 from starload.llm.tokens.merging import GONE, merge_pairs
+from starload.llm.tokens.outputs import IDS, Output, columns_of, decoded_bytes, deliver
 from starload.llm.tokens.pretokens import pretokens
 from starload.llm.tokens.vocabularies import read_rank_file, rules_of_ranks
 from starload.llm.words import Words
 
-_DECODED_AT_ONCE = 1 << 18
+_IDS_AT_ONCE = 1 << 18
 
 
 def encode_texts(
-    docs: DataFrame, rank_file: str, text: str = "text", block_bytes: int = 12 << 20
+    docs: DataFrame,
+    rank_file: str,
+    outputs: Sequence[Output] = (IDS,),
+    text: str = "text",
+    block_bytes: int = 12 << 20,
 ) -> DataFrame:
-    """Add ``ids``: the tokens of each text by the ranks of a ``.tiktoken`` file, without special tokens.
+    """Add the tokens of each text by the ranks of a ``.tiktoken`` file, without special tokens.
 
     Null and empty texts get an empty list. Larger blocks send fewer words and need more memory.
     """
     tokens = read_rank_file(rank_file)
     rules, whole = rules_of_ranks(tokens), {token: number for number, token in enumerate(tokens)}
+    id_type = np.min_scalar_type(len(tokens))
     blocks = Blocks.shuffled(docs, text, block_bytes)
     shards = blocks.shards(-(-block_bytes // 4))
 
@@ -48,33 +54,32 @@ def encode_texts(
         pieces, _, route = explode(block)
         return route.parcels(lists=pieces)
 
-    def encode(piece: bytes) -> bytes:
+    def encode(piece: bytes) -> list[int]:
         symbols = [whole[piece]] if piece in whole else merge_pairs(piece, rules)[0]
-        return array("i", [symbol for symbol in symbols if symbol != GONE]).tobytes()
+        return [symbol for symbol in symbols if symbol != GONE]
 
     def encode_once(parcels: pa.Table) -> Ragged:
         pieces, codes = lists_in(parcels).distinct()
-        return Ragged.from_bytes([encode(piece) for piece in pieces.as_bytes()], np.int32).take(codes)
+        return Ragged.from_integers(map(encode, pieces.as_bytes()), id_type).take(codes)
 
     def reassemble(block: Block, replies: pa.Table) -> list:
         _, by_position, route = explode(block)
-        return [by_position.expand(route.lists(replies, np.int32)).to_lists()]
+        ids = route.lists(replies, id_type)
+        return deliver(outputs, (some.expand(ids) for some in by_position.portions(_IDS_AT_ONCE)))
 
     encoded = answer(blocks.map(distinct_pieces, PARCELS), encode_once)
-    return blocks.annotate(reassemble, "ids array<int>", encoded)
+    return blocks.annotate(reassemble, columns_of(outputs), encoded)
 
 
 def decode_ids(docs: DataFrame, rank_file: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``: the bytes of each list of ids, which are valid UTF-8 if the list is a whole text.
 
-    The ids are joined with the token-byte table inside each task. That table has the size of the
-    vocabulary, and the ids keep their order without a shuffle. A null list gives no bytes, and an id that
-    the table lacks is an error.
+    A null list gives no bytes. Nothing is shuffled.
     """
-    token_bytes = Ragged.from_bytes(read_rank_file(rank_file))
+    outputs = [decoded_bytes(rank_file)]
 
     def decoded(lists: pa.Array) -> pa.Array:
-        joined = (some.expand(token_bytes) for some in Ragged.from_lists(lists).portions(_DECODED_AT_ONCE))
-        return pa.concat_arrays([texts.to_binary().cast(pa.binary()) for texts in joined])
+        (texts,) = deliver(outputs, Ragged.from_lists(lists).portions(_IDS_AT_ONCE))
+        return texts.combine_chunks().cast(pa.binary())
 
     return docs.withColumn("decoded", F.arrow_udf(decoded, "binary")(ids))

@@ -1,11 +1,9 @@
 """Encoding with the ``tokenizers`` library inside a task."""
 
 import json
-from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
-import numpy as np
 from tokenizers import Tokenizer
 
 from starload.llm.arrays import Ragged
@@ -45,20 +43,13 @@ class LibraryEncoder:
             return [token.id for token in tokenize(piece.decode("latin-1").translate(BYTE_LETTERS))]
 
         def by_text(texts: Ragged) -> Iterator[Ragged]:
-            return (_gathered(map(ids_of_text, some.as_bytes())) for some in texts.portions(PORTION_BYTES))
+            for some in texts.portions(PORTION_BYTES):
+                yield Ragged.from_integers(map(ids_of_text, some.as_bytes()))
 
         def by_piece(texts: Ragged) -> Iterator[Ragged]:
             for shared in texts.portions(_SHARED_BYTES):
                 pieces, codes = pretokens(shared, list(special))
-                ids = _gathered(map(ids_of_piece, pieces.as_bytes()))
+                ids = Ragged.from_integers(map(ids_of_piece, pieces.as_bytes()))
                 yield from (some.expand(ids) for some in codes.portions(PORTION_BYTES // 4))
 
         return by_piece if self._is_plain else by_text
-
-
-def _gathered(lists: Iterable[list[int]]) -> Ragged:
-    ids, offsets = array("i"), array("q", [0])
-    for some in lists:
-        ids.extend(some)
-        offsets.append(len(ids))
-    return Ragged(np.asarray(ids), np.asarray(offsets))
