@@ -150,6 +150,11 @@ class Ragged:
         """The lists with these numbers."""
         return Ragged.from_binary(self.to_binary().take(rows), self.values.dtype)
 
+    def followed_by(self, other: Self) -> Self:
+        """These lists and then the other's."""
+        offsets = np.r_[self.offsets, len(self.values) + other.offsets[1:]]
+        return Ragged(np.r_[self.values, other.values], offsets)
+
     def filter(self, keep: np.ndarray) -> Self:
         """All lists, with only the marked elements."""
         return Ragged(self.values[keep], offsets_of(self.sums(keep)))

@@ -4,15 +4,8 @@ The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxi
 (item_id, text). Long outputs are reported by their digests, so that two runs can be compared cheaply.
 """
 
-import hashlib
-import zlib
-from collections.abc import Callable
+from pyspark.sql import DataFrame, SparkSession
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from starload.llm.arrays import Ragged
 from starload.llm.dedup.jaccard import JaccardJoin
 from starload.llm.dedup.substrings import remove_repeated_windows
 from starload.llm.dedup.suffixes import remove_repeated_bytes
@@ -57,16 +50,6 @@ def _statistics(spark: SparkSession, folder: str) -> DataFrame:
     return checkpoint(with_statistics(_texts(spark, folder)).drop("text"))
 
 
-def _digest_of_ids(digest: Callable[[memoryview], int | str], returns: str) -> Column:
-    """A digest of ``ids`` as little-endian 32-bit integers."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        ids = Ragged.from_lists(lists)
-        return pa.array([digest(ids[row].astype("<u4").data) for row in range(len(ids))])
-
-    return F.arrow_udf(digests, returns)("ids")
-
-
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality, by a quadratic discriminant."""
     described = _statistics(spark, folder)
@@ -151,9 +134,6 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token files in scratch space, and describe each document as it is read back."""
     files = scratch_folder(spark, "tokens")
     write_token_files(_texts(spark, folder), files, tokenizer_file(TOKENIZER_DEFINITION), END_ID)
-    return read_token_files(spark, files).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _digest_of_ids(zlib.crc32, "bigint").alias("ids_crc32"),
+    return read_token_files(spark, files, outputs=[PACKED_IDS]).selectExpr(
+        "doc_id", "start", "length(packed_ids) DIV 4 AS n_tokens", "crc32(packed_ids) AS ids_crc32"
     )

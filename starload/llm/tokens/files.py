@@ -18,7 +18,7 @@ What a lost executor leaves behind is therefore never read. The manifest is writ
 import io
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -32,6 +32,7 @@ from starload.jvm import qualified_uri
 from starload.llm.arrays import Ragged, offsets_of, portions
 from starload.llm.frames import PORTION_BYTES, arrow_schema, text_bytes
 from starload.llm.tokens.library import LibraryEncoder
+from starload.llm.tokens.outputs import IDS, Output, columns_of, deliver
 from starload.llm.tokens.seekable import FrameReader, FrameWriter
 from starload.operators.joins import salted_join
 from starload.operators.ordered import OrderedGroups, running_total
@@ -40,7 +41,6 @@ from starload.storage.files import direct_uri
 
 _INDEX = "doc_id bigint, file string, frame bigint, n_tokens bigint"
 _MANIFEST = "file string, n_tokens bigint, start bigint"
-_DOCUMENTS = "doc_id bigint, start bigint, ids array<int>"
 
 
 def write_token_files(
@@ -50,7 +50,7 @@ def write_token_files(
     end_id: int,
     text: str = "text",
     doc_id: str = "doc_id",
-    text_bytes_per_file: int = 32 << 20,
+    text_bytes_per_file: int = 64 << 20,
 ) -> None:
     """Encode each text with a ``tokenizers`` definition, append ``end_id``, and write a new folder.
 
@@ -96,13 +96,16 @@ def _manifest(index: DataFrame) -> DataFrame:
     return totals.selectExpr("file", "n_tokens", "end - n_tokens AS start")
 
 
-def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
-    """``doc_id``, ``start`` (the number of tokens before it) and ``ids`` of the stored documents.
+def read_token_files(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None, outputs: Sequence[Output] = (IDS,)
+) -> DataFrame:
+    """``doc_id``, ``start`` (the number of tokens before it) and the ids of the stored documents.
 
     Given a table of ``wanted`` values of ``doc_id``, only their frames are read; unknown ones are passed
     over. A frame that fails its checksum raises ``DamagedFileError``.
     """
-    data, schema = direct_uri(spark, f"{folder}/data"), arrow_schema(_DOCUMENTS)
+    returns = f"doc_id bigint, start bigint, {columns_of(outputs)}"
+    data, schema = direct_uri(spark, f"{folder}/data"), arrow_schema(returns)
     files = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     read_ahead = PORTION_BYTES if wanted is None else 1
     if wanted is not None:
@@ -115,10 +118,10 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
         store, path = FileSystem.from_uri(data)
         for file in chain.from_iterable(batch.to_pylist() for batch in batches):
             with io.BufferedReader(store.open_input_file(f"{path}/{file['file']}"), read_ahead) as stream:
-                for columns in _documents(FrameReader(stream), file["start"], file.get("frames")):
-                    yield pa.record_batch(columns, schema=schema)
+                for *place, ids in _documents(FrameReader(stream), file["start"], file.get("frames")):
+                    yield from pa.table([*place, *deliver(outputs, [ids])], schema=schema).to_batches()
 
-    return files.repartition(shuffle_partitions(spark)).mapInArrow(read_files, _DOCUMENTS)
+    return files.repartition(shuffle_partitions(spark)).mapInArrow(read_files, returns)
 
 
 def _documents(reader: FrameReader, start: int, frames: Iterable[int] | None) -> Iterator[list]:
@@ -129,4 +132,4 @@ def _documents(reader: FrameReader, start: int, frames: Iterable[int] | None) ->
     for first, end in portions(reader.sizes[frames], PORTION_BYTES):
         some = frames[first:end]
         ids = Ragged.from_bytes([reader.frame(number) for number in some], f"<u{width}")
-        yield [doc_ids.take(some), starts[some], Ragged(ids.values.astype(np.int32), ids.offsets).to_lists()]
+        yield [doc_ids.take(some), starts[some], ids]

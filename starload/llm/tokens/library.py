@@ -1,18 +1,22 @@
 """Encoding with the ``tokenizers`` library inside a task."""
 
+import codecs
 import json
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from starload.llm.arrays import Ragged
-from starload.llm.frames import PORTION_BYTES
+from starload.llm.frames import PORTION_BYTES, release_memory
 from starload.llm.tokens.pretokens import pretokens
 from starload.llm.tokens.vocabularies import BYTE_LETTERS, is_plain_byte_level
 
-# Each distinct pre-token is encoded once in this much text.
-_SHARED_BYTES = 20 << 20
+_TEXT_AT_ONCE = 12 << 20
+# A task starts afresh when the pre-tokens that it remembers have grown to this size.
+_REMEMBERED_BYTES = 8 << 20
 
 
 class LibraryEncoder:
@@ -31,25 +35,45 @@ class LibraryEncoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        tokenize = tokenizer.model.tokenize
-        special = {token.content.encode(): id_ for id_, token in tokenizer.get_added_tokens_decoder().items()}
 
-        def ids_of_text(text: bytes) -> list[int]:
+        def ids_of(text: bytes) -> list[int]:
             return tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
 
-        def ids_of_piece(piece: bytes) -> list[int]:
-            if piece in special:
-                return [special[piece]]
-            return [token.id for token in tokenize(piece.decode("latin-1").translate(BYTE_LETTERS))]
-
         def by_text(texts: Ragged) -> Iterator[Ragged]:
             for some in texts.portions(PORTION_BYTES):
-                yield Ragged.from_integers(map(ids_of_text, some.as_bytes()))
+                yield Ragged.from_integers(map(ids_of, some.as_bytes()))
+
+        return _PieceEncoder(tokenizer).encode if self._is_plain else by_text
+
+
+class _PieceEncoder:
+    """Remembers the ids of the pre-tokens that it has seen."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenize = tokenizer.model.tokenize
+        added = tokenizer.get_added_tokens_decoder()
+        self._special = {token.content.encode(): [number] for number, token in added.items()}
+        self._forget()
+
+    def encode(self, texts: Ragged) -> Iterator[Ragged]:
+        for portion in texts.portions(_TEXT_AT_ONCE):
+            pieces, codes = pretokens(portion, list(self._special))
+            ids = self._ids_of(pieces)
+            release_memory()
+            yield from (some.expand(ids) for some in codes.portions(PORTION_BYTES // 4))
 
-        def by_piece(texts: Ragged) -> Iterator[Ragged]:
-            for shared in texts.portions(_SHARED_BYTES):
-                pieces, codes = pretokens(shared, list(special))
-                ids = Ragged.from_integers(map(ids_of_piece, pieces.as_bytes()))
-                yield from (some.expand(ids) for some in codes.portions(PORTION_BYTES // 4))
+    def _ids_of(self, pieces: Ragged) -> Ragged:
+        if len(self._pieces.values) > _REMEMBERED_BYTES:
+            self._forget()
+        known = len(self._pieces)
+        self._pieces, codes = self._pieces.followed_by(pieces).distinct()
+        new = self._pieces.take(np.arange(known, len(self._pieces)))
+        spelled, _ = codecs.charmap_decode(new.values, "strict", "".join(BYTE_LETTERS))
+        found = (self._tokenize(spelled[start:end]) for start, end in pairwise(new.offsets.data))
+        ids = ([token.id for token in tokens] for tokens in found)
+        self._ids = self._ids.followed_by(Ragged.from_integers(ids))
+        return self._ids.take(codes[known:])
 
-        return by_piece if self._is_plain else by_text
+    def _forget(self) -> None:
+        self._pieces = Ragged.from_bytes(list(self._special))
+        self._ids = Ragged.from_integers(self._special.values())
