@@ -1,5 +1,6 @@
 """Exact checks of whether a stretch of a document restates a benchmark item."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ from starload.llm.leakage.passages import terms_of
 
 
 class Evidence(NamedTuple):
-    """How much of an item a stretch has, each from 0 to 1."""
+    """How much of an item a stretch has."""
 
     in_order: float
     """The share of its words in their longest common subsequence."""
@@ -17,6 +18,8 @@ class Evidence(NamedTuple):
     """The share of its distinct words in any order, weighted by rarity."""
     answer: float
     """The same for the words of its answer."""
+    verbatim: int
+    """The most words of it in a row."""
 
 
 class Criteria(NamedTuple):
@@ -25,15 +28,19 @@ class Criteria(NamedTuple):
     min_cosine: float = 0.35
     """From here on, a pair of passages is a candidate."""
     min_content: float = 0.5
-    """Every leak needs this much, so common words in the right order prove nothing."""
+    """A copy or paraphrase needs this much, so common words in the right order prove nothing."""
     copy_in_order: float = 0.65
     """So much in order is a copy, whether or not the answer is given."""
     paraphrase_in_order: float = 0.35
     """So much in order is a paraphrase, if the answer is given too."""
     min_answer: float = 0.7
+    excerpt_words: int = 13
+    """So many words in a row are a leak, however long the item is."""
 
     def are_met(self, evidence: Evidence) -> bool:
-        """Whether the evidence shows a copy or a paraphrase."""
+        """Whether the evidence shows an excerpt, a copy or a paraphrase."""
+        if evidence.verbatim >= self.excerpt_words:
+            return True
         needed = self.paraphrase_in_order if evidence.answer >= self.min_answer else self.copy_in_order
         return evidence.content >= self.min_content and evidence.in_order >= needed
 
@@ -50,14 +57,26 @@ def common_subsequence_length(left: Sequence[int], right: Sequence[int]) -> int:
     return len(left) - column.bit_count()
 
 
+def common_run_length(left: Sequence[int], right: Sequence[int]) -> int:
+    """The most consecutive words that both have."""
+    places = defaultdict(list)
+    for place, word in enumerate(left):
+        places[word].append(place)
+    longest, ending_at = 0, {}
+    for word in right:
+        ending_at = {place: ending_at.get(place - 1, 0) + 1 for place in places.get(word, ())}
+        longest = max([longest, *ending_at.values()])
+    return longest
+
+
 def weigh_evidence(item: np.ndarray, answer: np.ndarray, stretch: np.ndarray, idf: np.ndarray) -> Evidence:
     """Compare the word fingerprints of an item and its answer with those of a stretch."""
-    found = stretch.tolist()
+    wanted, found = item.tolist(), stretch.tolist()
     present = set(found)
 
     def weighted_share(words: np.ndarray) -> float:
         weights = dict(zip(words.tolist(), idf[terms_of(words)].tolist()))
         return sum(weight for word, weight in weights.items() if word in present) / sum(weights.values())
 
-    in_order = common_subsequence_length(item.tolist(), found) / len(item)
-    return Evidence(in_order, weighted_share(item), weighted_share(answer))
+    in_order = common_subsequence_length(wanted, found) / len(item)
+    return Evidence(in_order, weighted_share(item), weighted_share(answer), common_run_length(wanted, found))

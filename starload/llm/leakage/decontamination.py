@@ -1,4 +1,4 @@
-"""Finding documents that copy or paraphrase benchmark items.
+"""Finding documents that quote, copy or paraphrase benchmark items.
 
 Every passage of every document is searched against the benchmark's passages in a latent space. Around
 each candidate, the document is then checked word by word against the whole item and its answer. The corpus
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.arrays import Ragged
 from starload.llm.frames import checkpoint, map_texts
-from starload.llm.leakage.checks import Criteria, weigh_evidence
+from starload.llm.leakage.checks import Criteria, Evidence, weigh_evidence
 from starload.llm.leakage.latent import LatentIndex, randomised_svd
 from starload.llm.leakage.passages import STRIDE, Passages, inverse_frequencies, plain_words
 from starload.operators.ordered import OrderedGroups, running_total
@@ -24,7 +24,8 @@ from starload.storage.scratch import materialize_measured, scratch_scope
 CLOSING_WORDS = 6
 """Where an item has no answer of its own, so many of its last words stand for it."""
 
-_LEAKS = "array<struct<in_order:double,content:double,answer:double,cosine:double,item_id:bigint,word:bigint>>"
+_EVIDENCE = "in_order:double,content:double,answer:double,verbatim:bigint"
+_LEAKS = f"array<struct<{_EVIDENCE},cosine:double,item_id:bigint,word:bigint>>"
 
 
 def find_leaks(
@@ -39,7 +40,7 @@ def find_leaks(
     """Add ``contaminated`` and ``leaks``, which has the best match of each leaked item, clearest first.
 
     ``benchmark`` has an integer ``item_id``, ``text``, and optionally the column named by ``answer``. A
-    leak has its ``Evidence``, ``cosine``, ``item_id``, and the ``word`` at which its passage starts.
+    leak has its ``Evidence``, ``cosine``, ``item_id``, and roughly the ``word`` at which it starts.
     Null texts and texts without words match nothing, on either side. Items with equal texts are all
     reported, a repeated item once. ``part_bytes`` bounds the benchmark text that is held at a time.
     """
@@ -93,25 +94,32 @@ class _Searcher(NamedTuple):
     criteria: Criteria
 
     def leaks(self, texts: Ragged) -> pa.Array:
+        """For each text, the clearest place of each item that it leaks."""
         words = plain_words(texts)
-        passages = Passages.of(words)
-        best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
+        matches = [
+            (evidence, cosine, doc, item, start)
+            for (doc, item, start), cosine in self._candidates(words).items()
+            if self.criteria.are_met(evidence := self._evidence(words[doc], item, start))
+        ]
+        best: list[dict[int, dict]] = [{} for _ in range(len(texts))]
+        for evidence, cosine, doc, item, start in sorted(matches):
+            place = {"cosine": cosine, "item_id": self.item_ids[item], "word": max(start, 0)}
+            best[doc][item] = evidence._asdict() | place
+        return pa.array([list(found.values()) for found in best])
+
+    def _candidates(self, words: Ragged) -> dict[tuple[int, int, int], float]:
+        """The best cosine by text, item, and the word at which an exact copy of the item would start."""
+        passages, found = Passages.of(words), {}
         for passage, indexed, cosine in self.index.search(passages.terms(), self.criteria.min_cosine):
-            doc, item = passages.text[passage], self.passages.text[indexed]
-            wording, answer = self.words[item], self.answers[item]
-            # The item would start here if it were copied exactly. A paraphrase may be longer or reordered.
-            start = passages.start[passage] - self.passages.start[indexed]
-            slack = 2 * STRIDE + len(wording) // 2 + len(answer)
-            stretch = words[doc][max(start - slack, 0) : start + len(wording) + slack]
-            answer = answer if len(answer) else wording[-CLOSING_WORDS:]
-            evidence = weigh_evidence(wording, answer, stretch, self.index.space.idf)
-            if self.criteria.are_met(evidence):
-                match = evidence, cosine, int(passages.start[passage])
-                best[doc][item] = max(best[doc].get(item, match), match)
-        return pa.array(
-            [
-                evidence._asdict() | {"cosine": cosine, "item_id": self.item_ids[item], "word": word}
-                for item, (evidence, cosine, word) in found.items()
-            ]
-            for found in best
-        )
+            start = int(passages.start[passage] - self.passages.start[indexed])
+            candidate = passages.text[passage], self.passages.text[indexed], start
+            found[candidate] = max(cosine, found.get(candidate, 0))
+        return found
+
+    def _evidence(self, words: np.ndarray, item: int, start: int) -> Evidence:
+        wording, answer = self.words[item], self.answers[item]
+        # A paraphrase may be longer or reordered.
+        slack = 2 * STRIDE + len(wording) // 2 + len(answer)
+        stretch = words[max(start - slack, 0) : start + len(wording) + slack]
+        answer = answer if len(answer) else wording[-CLOSING_WORDS:]
+        return weigh_evidence(wording, answer, stretch, self.index.space.idf)
