@@ -133,6 +133,10 @@ class Ragged:
         """The length of each list."""
         return np.diff(self.offsets)
 
+    def astype(self, dtype: DTypeLike) -> Self:
+        """The same lists with another type of element."""
+        return Ragged(self.values.astype(dtype), self.offsets)
+
     def sums(self, numbers: np.ndarray) -> np.ndarray:
         """Given an integer or truth value for each element, the total of each list."""
         totals = np.zeros(len(self), np.int64)

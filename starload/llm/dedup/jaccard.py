@@ -104,7 +104,7 @@ class JaccardJoin(NamedTuple):
         sets = materialize(shingle_sets(blocks, self.shingle_words, threshold, self.doc_id, shards))
         classes = sets.where("size > 0").groupBy("digest").agg(F.expr(f"min({_PRECEDENCE}) AS first"))
         members = materialize(
-            salted_join(sets.select("digest", "node", "doc_id", "size"), classes, ["digest"], "left").selectExpr(
+            salted_join(sets.drop("prefix", "shared"), classes, ["digest"], "left").selectExpr(
                 "node",
                 "doc_id",
                 "size",

@@ -22,7 +22,8 @@ RUNS = "block bigint, position bigint, length bigint, rank bigint"
 
 _PAIRS = "position bigint, length bigint, rank bigint, next_rank bigint"
 _PAIR = ["rank", "next_rank", "length"]
-_RERANKED = "rank bigint, next_rank bigint, length bigint, pieces array<struct<skip:int,size:int,first:bigint>>"
+_PIECE = "struct<skip:int,size:int,first:bigint>"
+_RERANKED = f"rank bigint, next_rank bigint, length bigint, pieces array<{_PIECE}>"
 # Runs are cut where their rank crosses a multiple of this. Only runs in one such cell can overlap, and
 # a cell has fewer than _CELL ** 2 different ones, however often a passage is copied.
 _CELL = 256

@@ -32,7 +32,9 @@ from starload.operators.joins import salted_join
 from starload.storage.scratch import materialize, materialize_measured
 
 _LINKS = "a bigint, b bigint, similarity double"
-_ASSIGNED = "node bigint, size bigint, shared binary, region bigint, members bigint, part bigint, pivot bigint"
+_ASSIGNED = (
+    "node bigint, size bigint, shared binary, region bigint, members bigint, part bigint, pivot bigint"
+)
 _SET = ["node", "size", "shared"]
 # What a set weighs besides its shingles. It bounds the number of sets in a task, whose square is compared.
 _SET_WEIGHT = 250

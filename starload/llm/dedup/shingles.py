@@ -14,7 +14,10 @@ from starload.llm.frames import checkpoint
 from starload.llm.lookups import PARCELS, Route, answer, records_in
 from starload.llm.words import sequence_fingerprints, split_words
 
-_SETS = "node bigint, doc_id bigint, size bigint, digest binary, unique bigint, prefix array<bigint>, shared binary"
+_SETS = (
+    "node bigint, doc_id bigint, size bigint, digest binary, "
+    "unique bigint, prefix array<bigint>, shared binary"
+)
 _TALLY = np.dtype([("shingle", np.uint32), ("docs", np.uint8)])
 _LEVELS_PER_DOUBLING = 4
 

@@ -19,7 +19,7 @@ def usable_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def labelled(rows: DataFrame, labels: DataFrame, max_labels: int | None = None) -> DataFrame:
-    """The rows that have a label, with it. ``max_labels`` takes a fixed pseudo-random sample of the labels."""
+    """The rows that have a label, with it. ``max_labels`` takes a fixed pseudo-random sample of those."""
     if max_labels is None:
         return salted_join(rows, labels, ["doc_id"])
     return rows.join(F.broadcast(labels.orderBy(F.xxhash64("doc_id")).limit(max_labels)), "doc_id")

@@ -75,10 +75,10 @@ def unit_weights(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return weights / np.linalg.norm(weights, axis=1, keepdims=True)
 
 
-def passage_terms(batches: Iterator[pa.RecordBatch], portion_bytes: int = PORTION_BYTES) -> Iterator[np.ndarray]:
+def passage_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The ``terms`` of all passages in a task's column ``text``, in portions."""
     for batch in batches:
-        for texts in Ragged.from_binary(batch["text"]).portions(portion_bytes):
+        for texts in Ragged.from_binary(batch["text"]).portions(PORTION_BYTES):
             yield Passages.of(plain_words(texts)).terms()
 
 
@@ -93,8 +93,9 @@ def summed_by_term(
         values = Ragged(matrix[rows].astype(np.float32).ravel(), shape[1] * np.arange(len(rows) + 1))
         yield pa.record_batch([rows, values.to_lists()], ["row", "values"])
 
-    cells = texts.mapInArrow(filled_rows, "row bigint, values array<float>").select("row", F.posexplode("values"))
-    totals = cells.groupBy(F.expr(f"int(row * {shape[1]} + pos) AS cell")).agg(F.expr("float(sum(col)) AS total"))
+    partials = texts.mapInArrow(filled_rows, "row bigint, values array<float>")
+    cells = partials.select((F.col("row") * shape[1]).alias("first"), F.posexplode("values"))
+    totals = cells.groupBy(F.expr("int(first + pos) AS cell")).agg(F.expr("float(sum(col)) AS total"))
     cell, total = numbers(totals.toArrow(), "cell", "total")
     matrix = np.zeros(shape, np.float32)
     matrix.ravel()[cell] = total

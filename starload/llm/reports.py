@@ -53,7 +53,8 @@ def _statistics(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality, by a quadratic discriminant."""
     described = _statistics(spark, folder)
-    scored = fit_discriminant(described, _training_labels(spark, folder, "quality", QUALITY_FOLD)).score(described)
+    model = fit_discriminant(described, _training_labels(spark, folder, "quality", QUALITY_FOLD))
+    scored = model.score(described)
     return scored.select("doc_id", is_held_out(*QUALITY_FOLD).alias("held_out"), "score", "predicted")
 
 
@@ -81,7 +82,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the strings of 200 bytes that the corpus has twice."""
     return remove_repeated_bytes(_texts(spark, folder)).selectExpr(
-        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
     )
 
 

@@ -46,9 +46,11 @@ def fit_lexicon(
     # A few labelled rows are much work each, so they are dealt out anew.
     spread = sample.repartition(shuffle_partitions(docs.sparkSession), "text")
     distinct = spread.groupBy("text").agg(F.max("label").alias("label"))
-    examples = checkpoint(distinct.select("label", map_texts(F.col("text"), _folded, "string").alias("folded")))
+    folded = map_texts(F.col("text"), _folded, "string")
+    examples = checkpoint(distinct.select("label", folded.alias("folded")))
 
-    weights = _explaining_terms(examples, _candidates(examples, max_entries), max_examples) | dict(known or {})
+    weights = _explaining_terms(examples, _candidates(examples, max_entries), max_examples)
+    weights.update(known or {})
     lexicon = Lexicon(weights, [*exceptions, *_harmless_contexts(examples, weights, max_entries)])
     return lexicon._replace(cutoff=_best_cutoff(examples, lexicon, max_examples))
 
@@ -58,7 +60,7 @@ def _folded(texts: Ragged) -> pa.Array:
 
 
 def _by_label(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("entry").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    return entries.groupBy("entry").agg(F.expr("sum(label) AS toxic"), F.expr("sum(1 - label) AS clean"))
 
 
 def _candidates(examples: DataFrame, limit: int) -> dict[str, tuple[int, int]]:
@@ -81,7 +83,10 @@ def _candidates(examples: DataFrame, limit: int) -> dict[str, tuple[int, int]]:
 
 
 def _from_matches(
-    examples: DataFrame, matcher: Callable[[], Matcher], rows: Callable[[str, Matcher], Iterable], returns: str
+    examples: DataFrame,
+    matcher: Callable[[], Matcher],
+    rows: Callable[[str, Matcher], Iterable],
+    returns: str,
 ) -> DataFrame:
     """``label`` and one further column, with a row for each value that ``rows`` gives for an example."""
     schema = arrow_schema(f"label int, {returns}")
@@ -114,7 +119,8 @@ def _explaining_terms(
     np.add.at(matches, (terms.values, np.repeat(np.arange(len(terms)), terms.lengths)), 1)
 
     toxic, clean = np.array([candidates[entry] for entry in entries]).reshape(-1, 2).T
-    weight, lacking, chosen = toxic / (toxic + clean + 1), np.full(len(terms), _EXPLAINING_MATCHES, np.int8), {}
+    weight, chosen = toxic / (toxic + clean + 1), {}
+    lacking = np.full(len(terms), _EXPLAINING_MATCHES, np.int8)
     while matches.size:
         gain = np.minimum(matches, lacking).sum(axis=1) - _CLEAN_USE_COST * clean
         best = gain.argmax()

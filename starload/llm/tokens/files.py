@@ -77,7 +77,7 @@ def write_token_files(
                 doc_ids += batch["doc_id"].to_pylist()
                 for ids in encode(Ragged.from_binary(batch["text"])):
                     counts += (ids.lengths + 1).tolist()
-                    for content in Ragged(ids.values.astype(id_type), ids.offsets).as_bytes():
+                    for content in ids.astype(id_type).as_bytes():
                         writer.add(content + ending)
             writer.add(json.dumps({"id_bytes": id_type.itemsize, "doc_ids": doc_ids}).encode())
             writer.finish()

@@ -20,10 +20,10 @@ class Output(NamedTuple):
     compute: Callable[[Ragged], pa.Array]
 
 
-IDS = Output("ids array<int>", lambda ids: Ragged(ids.values.astype(np.int32), ids.offsets).to_lists())
+IDS = Output("ids array<int>", lambda ids: ids.astype(np.int32).to_lists())
 """A list of integers."""
 
-PACKED_IDS = Output("packed_ids binary", lambda ids: Ragged(ids.values.astype("<u4"), ids.offsets).to_binary())
+PACKED_IDS = Output("packed_ids binary", lambda ids: ids.astype("<u4").to_binary())
 """Little-endian unsigned 32-bit integers, as training code maps them into memory."""
 
 
