@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.arrays import Ragged
+from starload.llm.arrays import Ragged, owners
 from starload.llm.frames import arrow_schema, checkpoint, map_texts, numbers
 from starload.llm.labels import labelled
 from starload.llm.safety.folding import fold
@@ -19,9 +19,10 @@ STEM_LETTERS = range(3, 9)
 # A term must be used so often in toxic examples, and so many times more per example than in clean ones.
 _MIN_USES = 2
 _MIN_LIFT = 10
-# A toxic example is explained by so many matches. A term gains one for each that it supplies, pays for
-# each use in a clean example, and is kept if enough remains.
+# A toxic example is explained by so many matches, and one more for every so many words. A term gains one
+# for each match that it supplies, pays for each use in a clean example, and is kept if enough remains.
 _EXPLAINING_MATCHES = 3
+_WORDS_PER_MATCH = 100
 _CLEAN_USE_COST = 0.5
 _MIN_GAIN = 4
 
@@ -109,26 +110,32 @@ def _explaining_terms(
     entries = sorted(candidates, key=lambda entry: (entry.endswith("*"), -len(entry), entry))
     place = {entry: number for number, entry in enumerate(entries)}
 
-    def matched(folded: str, matcher: Matcher) -> list[list[int]]:
+    def described(folded: str, matcher: Matcher) -> list[dict]:
         times = Counter(place[match.entry] for match in matcher.matches(folded))
-        return [[term for term in sorted(times) for _ in range(min(times[term], _EXPLAINING_MATCHES))]]
+        terms = [term for term in sorted(times) for _ in range(min(times[term], _EXPLAINING_MATCHES))]
+        return [{"terms": terms, "needed": _EXPLAINING_MATCHES + folded.count(" ") // _WORDS_PER_MATCH}]
 
-    found = _from_matches(examples.where("label = 1"), lambda: Matcher(entries), matched, "terms array<int>")
-    terms = Ragged.from_lists(found.orderBy(F.hash("terms")).limit(max_examples).toArrow()["terms"])
+    returns = "example struct<terms:array<int>,needed:int>"
+    found = _from_matches(examples.where("label = 1"), lambda: Matcher(entries), described, returns)
+    found = found.orderBy(F.hash("example")).select("example.*").limit(max_examples).toArrow()
+    terms, lacking = Ragged.from_lists(found["terms"]), found["needed"].to_numpy().copy()
     matches = np.zeros((len(entries), len(terms)), np.int8)
-    np.add.at(matches, (terms.values, np.repeat(np.arange(len(terms)), terms.lengths)), 1)
+    np.add.at(matches, (terms.values, owners(terms.lengths)), 1)
 
     toxic, clean = np.array([candidates[entry] for entry in entries]).reshape(-1, 2).T
     weight, chosen = toxic / (toxic + clean + 1), {}
-    lacking = np.full(len(terms), _EXPLAINING_MATCHES, np.int8)
     while matches.size:
-        gain = np.minimum(matches, lacking).sum(axis=1) - _CLEAN_USE_COST * clean
+        wanted = np.minimum(lacking, _EXPLAINING_MATCHES).astype(np.int8)
+        gain = np.minimum(matches, wanted).sum(axis=1) - _CLEAN_USE_COST * clean
         best = gain.argmax()
         if gain[best] < _MIN_GAIN:
             break
         chosen[entries[best]] = float(weight[best])
         lacking -= np.minimum(matches[best], lacking)
-        matches[best] = 0
+        # The matches of a stem or longer form of this term are partly the same ones.
+        stem = entries[best].rstrip("*")
+        related = [entry.startswith(stem) or stem.startswith(entry.rstrip("*")) for entry in entries]
+        matches[related] = np.maximum(matches[related] - matches[best], 0)
         matches, lacking = matches[:, lacking > 0], lacking[lacking > 0]
     return chosen
 
