@@ -1,6 +1,6 @@
 """Removing every byte string that the corpus holds twice, by distributed prefix doubling.
 
-Suffixes are first ranked by a short prefix. Each round then pairs a position's rank with the rank some
+Suffixes are first ranked by a short prefix. Each step then pairs a position's rank with the rank some
 bytes on, has Spark sort the pairs, and ranks again, which doubles the length of the prefix (Manber and
 Myers, 1993). A suffix leaves as soon as it is unique (Dementiev et al., 2008). Those that are left when
 the prefix reaches the threshold are exactly the starts of the repeated strings.
