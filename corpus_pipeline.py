@@ -12,7 +12,8 @@ from starload.llm.dedup.jaccard import JaccardJoin
 from starload.llm.dedup.suffixes import remove_repeated_bytes
 from starload.llm.leakage.decontamination import find_leaks
 from starload.llm.reports import TOKENIZER_RANKS, learnt_lexicon, read_table
-from starload.llm.tokens.byte_bpe import decode_ids, encode_texts
+from starload.llm.tokens.byte_bpe import encode_texts
+from starload.llm.tokens.outputs import IDS, decoded_bytes
 from starload.llm.tokens.pretokens import tokenizer_file
 from starload.storage.scratch import materialize
 
@@ -31,11 +32,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out all strings of 200 bytes that occur twice. A document goes if that takes all of its text."""
     cut = remove_repeated_bytes(_set_aside(docs)).where("n_removed = 0 OR n_removed < n_bytes")
-    shortened = _put_back(cut.withColumn("text", F.expr("IF(n_removed = 0, text, kept_text)")), docs)
-    if "n_chars" not in docs.columns:
-        return shortened
-    length = F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars")
-    return shortened.withColumn("n_chars", length)
+    shortened = {"text": F.expr("IF(n_removed = 0, text, kept_text)")}
+    if "n_chars" in docs.columns:
+        length = F.expr("IF(n_removed = 0, others.n_chars, length(kept_text))")
+        shortened["others"] = F.col("others").withField("n_chars", length)
+    return _put_back(cut.withColumns(shortened), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each ``doc_id`` with its token ``ids``, ``n_tokens``, and whether they decode to its text again."""
     ranks = tokenizer_file(TOKENIZER_RANKS)
-    return decode_ids(encode_texts(docs.select("doc_id", "text"), ranks), ranks).selectExpr(
+    return encode_texts(docs.select("doc_id", "text"), ranks, [IDS, decoded_bytes(ranks)]).selectExpr(
         "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded = binary(coalesce(text, '')) AS round_trip"
     )
 
