@@ -3,7 +3,7 @@
 A large region is dealt out in chunks, each with a copy of its pivot candidates, so no task holds it all.
 If pivots don't shrink it, its sets are all alike or all unrelated. It is then compared in *tiles* of one
 chunk with another, leaving out tiles whose sets are all connected through the pivot already. A cluster
-of near copies thus costs one comparison per copy, plus a full row for each copy that misses the pivot.
+of near copies thus costs a few comparisons per copy, and a full row only for one that misses all candidates.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,16 +17,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.frames import stack
 from starload.llm.arrays import changes
-from starload.llm.dedup.voronoi import (
-    PIVOT_CANDIDATES,
-    SHRINKAGE,
-    Links,
-    Sets,
-    assign,
-    join_exactly,
-    join_region,
-    spread_pivots,
-)
+from starload.llm.dedup.voronoi import SHRINKAGE, Links, Sets, join_exactly, join_region, split
 from starload.llm.frames import numbers, whole_groups
 from starload.operators.joins import salted_join
 from starload.storage.scratch import materialize, materialize_measured
@@ -38,6 +29,8 @@ _ASSIGNED = (
 _SET = ["node", "size", "shared"]
 # What a set weighs besides its shingles. It bounds the number of sets in a task, whose square is compared.
 _SET_WEIGHT = 250
+# The more pivot candidates a large cluster has, the more of it is connected through them.
+_CANDIDATES = 64
 
 
 def linked_nodes(sets: DataFrame, threshold: Fraction, task_shingles: int, every_pair: bool) -> DataFrame:
@@ -91,17 +84,16 @@ def _split(sets: DataFrame, threshold: Fraction, every_pair: bool, depth: int) -
     """Each set in each smaller region that it belongs to, with the ``pivot`` if it is in the core."""
     lot = F.xxhash64(F.lit(depth), "node")
     candidates = (
-        sets.groupBy("region", "chunks", F.pmod(lot, F.lit(PIVOT_CANDIDATES)).alias("slot"))
+        sets.groupBy("region", "chunks", F.pmod(lot, F.lit(_CANDIDATES)).alias("slot"))
         .agg(F.min_by(F.struct(*_SET), lot).alias("set"))
         .selectExpr("region", "explode(sequence(0L, chunks - 1)) AS chunk", "slot", "set.*")
     )
     chunked = sets.select("region", F.pmod(F.hash("node"), "chunks").alias("chunk"), "members", *_SET)
 
     def assigned(chunk: pa.Table, offered: pa.Table) -> pa.Table:
-        pivots = spread_pivots(Sets.from_table(offered.sort_by("slot")), threshold)
-        members, cores = assign(Sets.from_table(chunk), pivots, threshold)
+        pivots, members, cores = split(*map(Sets.from_table, (chunk, offered.sort_by("slot"))), threshold)
         row, part = np.nonzero(members)
-        pivot = pa.array(np.r_[pivots.node, 0][part], mask=~cores[row, part] | every_pair)
+        pivot = pa.array(np.r_[pivots, 0][part], mask=~cores[row, part] | every_pair)
         rows = chunk.select([*_SET, "region", "members"]).take(row)
         return rows.append_column("part", pa.array(part)).append_column("pivot", pivot)
 
@@ -156,5 +148,4 @@ def _stars(nodes: np.ndarray, found: Iterable[Links]) -> Links:
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
                 root = root[root]
-    joined = nodes[root] != nodes
-    return Links(nodes[root][joined], nodes[joined], np.full(joined.sum(), np.nan))
+    return Links.of_connected(nodes[root], nodes)

@@ -54,6 +54,11 @@ class Links(NamedTuple):
     b: np.ndarray
     similarity: np.ndarray
 
+    @classmethod
+    def of_connected(cls, a: np.ndarray, b: np.ndarray) -> Self:
+        """Pairs that stand for a path of links, and so have no similarity."""
+        return cls(a[a != b], b[a != b], np.full((a != b).sum(), np.nan))
+
 
 def compare(left: Sets, right: Sets, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """Matrices of the similarity of each pair, and of whether it reaches the threshold in whole numbers."""
@@ -81,24 +86,36 @@ def _intersections(left: Ragged, right: Ragged) -> np.ndarray:
     return common
 
 
-def spread_pivots(candidates: Sets, threshold: Fraction) -> Sets:
-    """The candidates that are out of reach of all pivots before them, so a dense cluster gets only one."""
-    similarity, _ = compare(candidates, candidates, threshold)
+class Regions(NamedTuple):
+    """A split. The matrices have a row per set and a column per region; the outer region comes last."""
+
+    pivots: np.ndarray
+    """The node of each pivot."""
+    members: np.ndarray
+    cores: np.ndarray
+    """Whether a set is known to be connected with the pivot: directly, or by way of other candidates."""
+
+
+def split(sets: Sets, candidates: Sets, threshold: Fraction) -> Regions:
+    """Pivots are the candidates out of reach of all pivots before them, so a dense cluster gets only one."""
+    similarity, connected = compare(candidates, candidates, threshold)
     chosen: list[int] = []
     for candidate, to_others in enumerate(similarity):
+        connected |= connected[:, [candidate]] & connected[candidate]
         if (1 - to_others[chosen] > REACH).all():
             chosen.append(candidate)
-    return candidates.take(np.array(chosen))
 
+    similarity, cores = compare(sets, candidates.take(np.array(chosen)), threshold)
+    missed = np.flatnonzero(~cores.any(axis=1) & (1 - similarity.max(axis=1) <= REACH))
+    if len(missed):
+        cores[missed] = compare(sets.take(missed), candidates, threshold)[1] @ connected[:, chosen]
 
-def assign(sets: Sets, pivots: Sets, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Matrices with a row per set and a column per region: is it a member, and is it linked to the pivot?"""
-    similarity, linked = compare(sets, pivots, threshold)
     radius = float(1 - threshold) + _ROUNDING
     distance = np.column_stack([1 - similarity, np.full(len(similarity), REACH)])
     home, nearest = distance.argmin(axis=1)[:, None], distance.min(axis=1)[:, None]
     in_window = distance <= np.minimum(nearest + 2 * radius, REACH + radius)
-    return in_window & (np.arange(distance.shape[1]) <= home), np.pad(linked, [(0, 0), (0, 1)])
+    members = in_window & (np.arange(distance.shape[1]) <= home)
+    return Regions(candidates.node[chosen], members, np.pad(cores, [(0, 0), (0, 1)]))
 
 
 def join_exactly(left: Sets, right: Sets, threshold: Fraction) -> Iterator[Links]:
@@ -113,15 +130,14 @@ def join_exactly(left: Sets, right: Sets, threshold: Fraction) -> Iterator[Links
 def join_region(sets: Sets, threshold: Fraction, every_pair: bool) -> Iterator[Links]:
     """The links within a region, found by splitting it again and again. A link may come more than once.
 
-    Unless ``every_pair`` is wanted, the *core* of sets linked to a pivot is connected through that pivot
-    alone, and only the other members are compared. Sets that won't split stay with the largest core.
+    Unless ``every_pair`` is wanted, the sets of a region's core are only paired with its pivot, and just
+    the other members are compared. Sets that won't split stay with the largest core.
     """
     pending = [sets]
     while pending:
         sets = pending.pop()
         candidates = np.argsort(scramble(sets.node + len(sets.node)))[:PIVOT_CANDIDATES]
-        pivots = spread_pivots(sets.take(candidates), threshold)
-        members, cores = assign(sets, pivots, threshold)
+        pivots, members, cores = split(sets, sets.take(candidates), threshold)
         cores &= not every_pair
         shrinks = np.square(members.sum(axis=0)).sum() <= SHRINKAGE * len(members) ** 2
         if not shrinks:
@@ -132,5 +148,5 @@ def join_region(sets: Sets, threshold: Fraction, every_pair: bool) -> Iterator[L
                 pending.append(inside)
                 continue
             if core.any():
-                yield from join_exactly(pivots.take(np.array([region])), inside, threshold)
+                yield Links.of_connected(np.full(core.sum(), pivots[region]), inside.node[core])
             yield from join_exactly(inside.take(np.flatnonzero(~core)), inside, threshold)

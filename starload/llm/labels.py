@@ -13,7 +13,7 @@ def is_held_out(folds: int, fold: int) -> Column:
 
 def usable_labels(labels: DataFrame, column: str) -> DataFrame:
     """One ``label``, 0 or 1, per ``doc_id``. Nulls, other values and ids with both labels are left out."""
-    given = labels.where(F.col("doc_id").isNotNull() & F.col(column).isin(0, 1))
+    given = labels.where(F.col("doc_id").isNotNull() & F.col(column).try_cast("double").isin(0, 1))
     bounds = given.groupBy("doc_id").agg(F.min(column).alias("label"), F.max(column).alias("highest"))
     return bounds.where("label = highest").selectExpr("doc_id", "int(label) AS label")
 
