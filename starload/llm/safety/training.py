@@ -44,11 +44,10 @@ def fit_lexicon(
     Without toxic examples nothing is learnt. Copies of a text count once.
     """
     sample = labelled(docs.select("doc_id", F.col(text).alias("text")), labels, max_examples)
+    distinct = sample.groupBy("text").agg(F.max("label").alias("label"))
     # A few labelled rows are much work each, so they are dealt out anew.
-    spread = sample.repartition(shuffle_partitions(docs.sparkSession), "text")
-    distinct = spread.groupBy("text").agg(F.max("label").alias("label"))
-    folded = map_texts(F.col("text"), _folded, "string")
-    examples = checkpoint(distinct.select("label", folded.alias("folded")))
+    spread = distinct.repartition(shuffle_partitions(docs.sparkSession), F.xxhash64("text"))
+    examples = checkpoint(spread.select("label", map_texts(F.col("text"), _folded, "string").alias("folded")))
 
     weights = _explaining_terms(examples, _candidates(examples, max_entries), max_examples)
     weights.update(known or {})
