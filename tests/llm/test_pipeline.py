@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from starload.functions.frames import local_frame
 from starload.llm import reports
-from starload.llm.__main__ import main
+from starload.llm.__main__ import REPORTS, main
 from starload.storage.scratch import materialize
 from tests.llm.corpora import edited, prose
 from tests.llm.test_tokens import rank_encoder
@@ -68,6 +68,12 @@ def empty_folder(spark, tmp_path_factory):
     return corpus_folder(spark, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def null_folder(spark, tmp_path_factory):
+    nulls = {name: [[None] * len(schema.split(","))] * 2 for name, schema in SCHEMAS.items()}
+    return corpus_folder(spark, tmp_path_factory.mktemp("nulls"), **nulls)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -83,6 +89,11 @@ def test_empty_tables_give_empty_results(spark, empty_folder, job):
     assert job(spark, empty_folder).collect() == []
 
 
+@pytest.mark.parametrize("report", REPORTS)
+def test_rows_of_nothing_but_nulls_are_reported_too(spark, null_folder, report):
+    assert [row.doc_id for row in report(spark, null_folder).collect()] == [None, None]
+
+
 def test_a_report_runs_from_the_command_line(spark, tmp_path):
     folder = corpus_folder(spark, tmp_path, documents=[(1, "one two", None, None, None, None)])
     main(["token_counts", folder, "--output", f"{folder}/counts"])

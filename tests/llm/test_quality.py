@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.frames import local_frame
 from starload.llm import reports
-from starload.llm.labels import is_held_out, usable_labels
+from starload.llm.labels import is_held_out, labelled, usable_labels
 from starload.llm.quality.discriminant import fit_discriminant
 from starload.llm.quality.rules import apply_rules, fit_rules
 from starload.llm.quality.statistics import features, with_statistics
@@ -47,6 +47,13 @@ def test_only_clear_labels_are_used(spark):
     assert_rows(labels_of(spark, rows), [(1, 1), (3, 0)])
 
 
+def test_the_sample_of_labels_has_the_size_asked_for_however_they_are_split(spark):
+    labels = spark.range(5_000).selectExpr("id AS doc_id", "1 AS label")
+    one, other = (labelled(labels.drop("label"), labels.repartition(parts), 30) for parts in (1, 7))
+    assert one.count() == 30
+    assert_rows(one, other.collect())
+
+
 def test_scores_are_the_posterior_of_the_two_gaussians(spark):
     folder = data_dir("sf0.01")
     described = with_statistics(reports.read_table(spark, folder, "documents")).drop("text").checkpoint()

@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from starload.llm import reports
 from starload.llm.arrays import Ragged
+from starload.llm.tokens import library
 from starload.llm.tokens.byte_bpe import decode_ids, encode_texts
 from starload.llm.tokens.counts import count_tokens
 from starload.llm.tokens.files import read_token_files, write_token_files
@@ -94,6 +95,14 @@ def test_decoding_takes_null_lists_and_refuses_unknown_ids(spark):
         decode_ids(spark.sql("SELECT array(1, 60000) AS ids"), RANKS).collect()
 
 
+def test_remembering_and_forgetting_pre_tokens_changes_no_id(monkeypatch):
+    monkeypatch.setattr(library, "_TEXT_AT_ONCE", 3_000)
+    monkeypatch.setattr(library, "_REMEMBERED_BYTES", 10_000)
+    texts = [row["text"] for row in table("documents")[:60]] + ["<|endoftext|>", ""]
+    portions = library.LibraryEncoder(DEFINITION).load()(Ragged.from_bytes([text.encode() for text in texts]))
+    assert [ids for some in portions for ids in some.to_lists().to_pylist()] == library_ids(texts)
+
+
 def seekable_file(contents: list[bytes]) -> bytes:
     stream = io.BytesIO()
     writer = FrameWriter(stream)
