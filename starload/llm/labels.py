@@ -22,7 +22,10 @@ def labelled(rows: DataFrame, labels: DataFrame, max_labels: int | None = None)
     """The rows that have a label, with it. ``max_labels`` takes a fixed pseudo-random sample of those."""
     if max_labels is None:
         return salted_join(rows, labels, ["doc_id"])
-    return rows.join(F.broadcast(labels.orderBy(F.xxhash64("doc_id")).limit(max_labels)), "doc_id")
+    # Labels whose lot is far too high go first, or every partition would send a full sample of its own.
+    lot, share = F.xxhash64("doc_id"), (2 * max_labels + 100) / (labels.count() + 1)
+    sample = labels.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(max_labels)
+    return rows.join(F.broadcast(sample), "doc_id")
 
 
 def with_prediction(docs: DataFrame, score: Column) -> DataFrame:
