@@ -45,10 +45,16 @@ def _distinct_edges(links: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the smallest hash."""
-    first = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{first} AS offer")
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS leader"))
+    """For each node, whichever of itself and its neighbours has the smallest hash.
+
+    That alone would only halve a star. So the first pass goes by the nodes' own order, since links often
+    lead to a group's smallest node, and in every other pass a node with one neighbour simply follows it.
+    """
+    rank = f"xxhash64({seed}, {{}})".format if seed else str
+    first = f"IF({rank('a')} < {rank('b')}, a, b) AS offer"
+    offers = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", first)
+    leader = f"IF(count(*) = 1 AND {seed % 2 == 1}, min(neighbour), min_by(offer, {rank('offer')}))"
+    return offers.groupBy("node").agg(F.expr(leader).alias("leader"))
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:
