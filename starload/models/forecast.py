@@ -2,7 +2,8 @@
 
 The level is an exponentially weighted mean. How fast it forgets is chosen by forecasting the last
 known four weeks with several half-lives. The weekday shares are the merchant's own, shrunk towards
-those of all merchants. Days without trade never have to be filled in.
+those of all merchants. Days without trade never have to be filled in, and a day of rush weighs as much
+as an ordinary good one.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.measures import money
+from starload.models.rushes import with_habitual_share
 from starload.retail.tables import RetailTables
 from starload.storage.scratch import materialize
 from starload.storage.warehouse import Warehouse, publish
@@ -95,7 +97,9 @@ def _forecasts(daily: DataFrame, origin: date, half_lives: Sequence[int]) -> Dat
 
 def forecast_revenue(store: DataFrame, origin: date) -> DataFrame:
     """Forecast four weeks from ``origin`` for each merchant that traded before it."""
-    daily = materialize(daily_revenue(store)).withColumn("revenue", F.col("actual").cast("double"))
+    known_txns = F.when(F.col("txn_date") < origin, F.col("txns"))
+    daily = with_habitual_share(materialize(daily_revenue(store)), known_txns)
+    daily = materialize(daily.withColumn("revenue", F.col("actual") * F.col("habitual")))
     trial = _forecasts(daily, origin - timedelta(HORIZON_DAYS), HALF_LIVES_IN_WEEKS)
     errors = dict(trial.groupBy("half_life").agg(F.expr("sum(pow(forecast - actual, 2))")).collect())
     best = min(reversed(HALF_LIVES_IN_WEEKS), key=lambda half_life: errors.get(half_life, 0.0))

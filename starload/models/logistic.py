@@ -25,13 +25,14 @@ class LogisticModel:
     ) -> "LogisticModel":
         """Learn from all examples. The ``ridge`` penalty is a fixed amount, so it fades as they grow.
 
-        Without examples of both outcomes, the model is just the smoothed base rate.
+        A label is a truth value or a probability. Without examples of both outcomes, the model is just
+        the smoothed base rate.
         """
         vector = array_to_vector(F.array(*map(_number, features.values())))
         with scratch_scope(examples.sparkSession):
             training, measured = materialize_measured(
                 examples.select(F.col(label).cast("double").alias("label"), vector.alias("features")),
-                positives=F.count_if(F.col("label") == 1),
+                positives=F.coalesce(F.sum("label"), F.lit(0)),
             )
             positives, negatives = measured["positives"], measured["rows"] - measured["positives"]
             if not (positives and negatives):

@@ -3,8 +3,9 @@
 The model learns by standing at earlier cutoffs, whose following three months are already known, and
 is then applied at the real cutoff. Nothing dated on or after that day affects a score.
 
-Each earlier period has an intercept of its own, and scores use the latest. So growth, or a one-off sale
-that brought everybody in, is not taken for a sign in the buyers' habits.
+Each earlier period has an intercept of its own, and scores use the latest, so growth is not taken for a
+sign in the buyers' habits. Nor is a one-off sale that brought everybody in: in features and labels alike,
+every visit counts by the chance that it would also have happened on an ordinary day.
 """
 
 from datetime import date
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.models.logistic import LogisticModel
+from starload.models.rushes import with_habitual_share
 from starload.retail.tables import RetailTables, purchases
 from starload.storage.scratch import materialize
 from starload.storage.warehouse import Warehouse, publish, scratch_warehouse
@@ -32,26 +34,37 @@ FEATURES = {
 
 
 def buying_histories(store: DataFrame, cutoff: date, periods: int) -> DataFrame:
-    """Each buyer's habits and whether it then ``bought``, at the cutoff and ``periods_back`` before it."""
-    visits = purchases(store).groupBy("consumer_id", "txn_date").agg(F.sum("amount").alias("amount"))
-    viewed = visits.withColumn("periods_back", F.explode(F.lit(list(range(periods + 1)))))
+    """Each buyer's habits and whether it then ``bought``, at the cutoff and ``periods_back`` before it.
+
+    ``bought_by_habit`` is the chance that it would have without a rush. It is known before the cutoff only.
+    """
+    per_day = purchases(store).groupBy("consumer_id", "txn_date")
+    visits = materialize(per_day.agg(F.sum("amount").alias("amount")))
+    weighted = with_habitual_share(visits, F.when(F.col("txn_date") < cutoff, 1))
+    viewed = weighted.withColumn("periods_back", F.explode(F.lit(list(range(periods + 1)))))
     months_back = F.col("periods_back") * HORIZON_MONTHS
     age = F.datediff(F.add_months(F.lit(cutoff), -months_back), "txn_date")
-    is_habit = age > 0
-    habit_age = F.when(is_habit, age)
+    weight = F.when(age > 0, F.col("habitual"))
+    # A buyer has at most one visit per calendar day, so the list is short even for a house card.
+    earlier = F.collect_list(F.when(age > 0, F.struct(age.alias("age"), "habitual")))
+    expected_recency = F.aggregate(
+        F.sort_array(earlier, asc=False),
+        F.max(age).cast("double"),
+        lambda so_far, visit: so_far + visit.habitual * (visit.age - so_far),
+    )
     return (
         viewed.where(F.col("txn_date") < F.add_months(F.lit(cutoff), HORIZON_MONTHS - months_back))
         .groupBy("consumer_id", "periods_back")
         .agg(
-            F.min(habit_age).alias("recency"),
-            F.max(habit_age).alias("tenure"),
-            F.count(habit_age).alias("visits"),
-            F.sum(F.when(is_habit, F.col("amount"))).cast("double").alias("spend"),
-            *(F.count_if(habit_age <= span).alias(f"visits_{span}") for span in RECENT_SPANS),
-            F.bool_or(age > 0).alias("is_buyer"),
+            expected_recency.alias("recency"),
+            F.max(age).alias("tenure"),
+            F.sum(weight).alias("visits"),
+            F.sum(weight * F.col("amount")).alias("spend"),
+            *(F.sum(F.when(age <= span, weight)).alias(f"visits_{span}") for span in RECENT_SPANS),
             F.bool_or(age <= 0).alias("bought"),
+            (1 - F.product(F.when(age <= 0, 1 - F.col("habitual")).otherwise(1))).alias("bought_by_habit"),
         )
-        .where("is_buyer")
+        .where("tenure > 0")
     )
 
 
@@ -70,7 +83,7 @@ def repeat_purchase_model(
     warehouse = warehouse or scratch_warehouse(spark)
     histories = materialize(buying_histories(RetailTables(spark, data_dir).store(), cutoff, training_periods))
     intercepts = {f"period_{back}": f"periods_back = {back}" for back in range(2, training_periods + 1)}
-    model = LogisticModel.fit(histories.where("periods_back > 0"), FEATURES | intercepts, "bought")
+    model = LogisticModel.fit(histories.where("periods_back > 0"), FEATURES | intercepts, "bought_by_habit")
     warehouse.replace("REPEAT_PURCHASE_MODEL", model.to_frame(spark))
     at_cutoff = histories.where("periods_back = 0")
     scores = at_cutoff.select("consumer_id", "bought", model.probability.alias("score"))

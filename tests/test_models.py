@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starload.functions.frames import local_frame
 from starload.models import recommendations
@@ -13,6 +14,7 @@ from starload.models.chargebacks import chargeback_risk_model
 from starload.models.forecast import merchant_revenue_forecast
 from starload.models.logistic import LogisticModel
 from starload.models.repeat_purchase import repeat_purchase_model
+from starload.models.rushes import with_habitual_share
 from starload.models.segments import consumer_spend_clusters
 from tests.support import assert_rows, data_dir, duck, write_tables
 
@@ -194,20 +196,27 @@ def test_forecasts_beat_naive_ones_without_seeing_the_future(spark, folder, fetc
     )
 
 
+RUSH_DAYS = {
+    "earlier rush": "DATE '2023-06-05'",
+    "recent rush": "DATE '2023-09-05'",
+    "rush on the last three days": "DATE '2023-10-29' + (txn_id % 3)::INT",
+}
+
+
 def uneven_trade(kind: str, target) -> str:
     if kind == "growth":
         grown = "FROM sb_txns WHERE txn_date >= '2023-06-01' OR txn_id % 20 = 0"
         return altered(data_dir("sf0.1"), target, sb_txns=grown)
-    one_day = "DATE '2023-06-05' AS txn_date"
+    rush = f"{RUSH_DAYS[kind]} AS txn_date"
     return altered(
         data_dir("sf0.01"),
         target,
-        sb_txns=f"""FROM sb_txns UNION ALL SELECT * REPLACE ({one_day}) FROM sb_txns UNION ALL
-                    SELECT * REPLACE ({one_day}, -1 AS consumer_id, -1 AS merchant_id) FROM sb_txns""",
+        sb_txns=f"""FROM sb_txns UNION ALL SELECT * REPLACE ({rush}) FROM sb_txns UNION ALL
+                    SELECT * REPLACE ({rush}, -1 AS consumer_id, -1 AS merchant_id) FROM sb_txns""",
     )
 
 
-@pytest.mark.parametrize("kind", ["growth", "one-day rush"])
+@pytest.mark.parametrize("kind", ["growth", *RUSH_DAYS])
 def test_uneven_trade_misleads_no_model_and_loses_nobody(spark, tmp_path, kind):
     folder = uneven_trade(kind, tmp_path)
     with duck(folder) as connection:
@@ -225,6 +234,16 @@ def test_uneven_trade_misleads_no_model_and_loses_nobody(spark, tmp_path, kind):
     assert own <= min(last_week, 1.05 * recent_mean)
 
 
+def test_a_rush_is_weighed_down_but_lasting_growth_is_not(spark):
+    days = spark.range(200).selectExpr(
+        "id",
+        "date_add(DATE '2023-01-01', int(id)) AS txn_date",
+        "CASE WHEN id = 40 THEN 1000 WHEN id < 100 THEN 10 WHEN id < 199 THEN 500 END AS txns",
+    )
+    shares = with_habitual_share(days, F.col("txns")).select("id", "habitual")
+    assert_rows(shares, [(day, {40: 0.01, 199: None}.get(day, 1.0)) for day in range(200)])
+
+
 def test_models_cope_with_next_to_no_data(spark, tmp_path):
     sale = {"txn_id": 1, "consumer_id": 1, "merchant_id": 1, "product_id": 1, "amount": Decimal(7)}
     tiny = write_tables(
