@@ -12,10 +12,11 @@ from starload.llm.dedup.jaccard import JaccardJoin
 from starload.llm.dedup.suffixes import remove_repeated_bytes
 from starload.llm.leakage.decontamination import find_leaks
 from starload.llm.reports import TOKENIZER_RANKS, learnt_lexicon, read_table
+from starload.llm.stages import run_stages
 from starload.llm.tokens.byte_bpe import encode_texts
 from starload.llm.tokens.outputs import IDS, decoded_bytes
 from starload.llm.tokens.pretokens import tokenizer_file
-from starload.storage.scratch import materialize
+from starload.storage.scratch import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,12 +63,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared scratch space and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    They go to shared scratch space, or to ``work_dir``. Given that folder again, a run that stopped goes
+    on after its last finished stage.
+    """
+    return run_stages(spark, STAGES, sf_dir, work_dir or scratch_folder(spark, "pipeline"))
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
