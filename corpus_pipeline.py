@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 texts pass every stage and end with no tokens. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from starload.llm.dedup.jaccard import JaccardJoin
 from starload.llm.dedup.suffixes import remove_repeated_bytes
 from starload.llm.leakage.decontamination import find_leaks
 from starload.llm.reports import TOKENIZER_RANKS, learnt_lexicon, read_table
-from starload.llm.stages import run_stages
+from starload.llm.stages import finished_stages, run_stages
 from starload.llm.tokens.byte_bpe import encode_texts
 from starload.llm.tokens.outputs import IDS, decoded_bytes
 from starload.llm.tokens.pretokens import tokenizer_file
@@ -72,6 +74,17 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     return run_stages(spark, STAGES, sf_dir, work_dir or scratch_folder(spark, "pipeline"))
 
 
+def main() -> None:
+    """Run or resume the pipeline, and show how many documents each stage kept and where they are."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("work_dir", help="shared storage for the results; give it again to resume a run")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("starload corpus").config("spark.ui.enabled", False).getOrCreate()
+    run(spark, arguments.folder, arguments.work_dir)
+    finished_stages(spark, arguments.work_dir).show(truncate=False)
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Id and text, with the other columns in a struct where no result of an operator can replace them."""
     return docs.selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS others")
@@ -80,3 +93,7 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 def _put_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
     columns = (F.col("text") if name.lower() == "text" else F.col("others")[name] for name in docs.columns)
     return rows.select(*columns).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()
