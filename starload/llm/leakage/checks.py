@@ -26,7 +26,7 @@ class Criteria(NamedTuple):
     """When a stretch counts as a leak."""
 
     min_cosine: float = 0.35
-    """From here on, a pair of passages is a candidate."""
+    """From here on, a pair of passages is a candidate. An excerpt is one at any cosine."""
     min_content: float = 0.5
     """A copy or paraphrase needs this much, so common words in the right order prove nothing."""
     copy_in_order: float = 0.65

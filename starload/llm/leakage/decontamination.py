@@ -1,6 +1,7 @@
 """Finding documents that quote, copy or paraphrase benchmark items.
 
-Every passage of every document is searched against the benchmark's passages in a latent space. Around
+Every passage of every document is searched against the benchmark's passages in a latent space. A short
+excerpt can be too faint there, so every window of an excerpt's length is also looked up exactly. Around
 each candidate, the document is then checked word by word against the whole item and its answer. The corpus
 is never shuffled. The benchmark goes to the tasks in parts of bounded size, one pass for each.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from starload.llm.arrays import Ragged
 from starload.llm.frames import checkpoint, map_texts
 from starload.llm.leakage.checks import Criteria, Evidence, weigh_evidence
+from starload.llm.leakage.excerpts import ExcerptIndex
 from starload.llm.leakage.latent import LatentIndex, randomised_svd
 from starload.llm.leakage.passages import STRIDE, Passages, inverse_frequencies, plain_words
 from starload.operators.ordered import OrderedGroups, running_total
@@ -79,7 +81,8 @@ def _leaks_of_part(text: Column, part: DataFrame, idf: np.ndarray, rank: int, cr
         return F.array().cast(_LEAKS)
     terms = passages.terms()
     index = LatentIndex.of(randomised_svd(part.select("text"), np.unique(terms[terms > 0]), idf, rank), terms)
-    searcher = _Searcher(items["item_id"].to_pylist(), words, answers, passages, index, criteria)
+    excerpts = ExcerptIndex.of(words, passages, criteria.excerpt_words)
+    searcher = _Searcher(items["item_id"].to_pylist(), words, answers, passages, index, excerpts, criteria)
     return map_texts(text, searcher.leaks, _LEAKS)
 
 
@@ -91,6 +94,7 @@ class _Searcher(NamedTuple):
     answers: Ragged
     passages: Passages
     index: LatentIndex
+    excerpts: ExcerptIndex
     criteria: Criteria
 
     def leaks(self, texts: Ragged) -> pa.Array:
@@ -110,12 +114,20 @@ class _Searcher(NamedTuple):
     def _candidates(self, words: Ragged) -> dict[tuple[int, int, int], float]:
         """The best cosine by text, item, and the word at which an exact copy of the item would start."""
         passages, found = Passages.of(words), {}
-        for passage, indexed, cosine in self.index.search(passages.terms(), self.criteria.min_cosine):
+        for passage, indexed, cosine in self._passage_pairs(words, passages):
             start = int(passages.start[passage] - self.passages.start[indexed])
             candidate = passages.text[passage], self.passages.text[indexed], start
             found[candidate] = max(cosine, found.get(candidate, 0))
         return found
 
+    def _passage_pairs(self, words: Ragged, passages: Passages) -> Iterator[tuple[int, int, float]]:
+        """Each passage, benchmark passage and cosine, where they are close or one excerpt starts in both."""
+        terms = passages.terms()
+        yield from self.index.search(terms, self.criteria.min_cosine)
+        for queries, indexed in self.excerpts.search(words, passages):
+            cosines = self.index.cosines(terms[queries], indexed)
+            yield from zip(queries.tolist(), indexed.tolist(), cosines.tolist())
+
     def _evidence(self, words: np.ndarray, item: int, start: int) -> Evidence:
         wording, answer = self.words[item], self.answers[item]
         # A paraphrase may be longer or reordered.

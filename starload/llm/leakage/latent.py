@@ -82,6 +82,10 @@ class LatentIndex(NamedTuple):
         points = space.project(terms)
         return cls(space, points / np.maximum(np.square(points).sum(axis=1, keepdims=True), 1e-12))
 
+    def cosines(self, terms: np.ndarray, indexed: np.ndarray) -> np.ndarray:
+        """The estimated cosine of each query passage with the indexed passage that is given for it."""
+        return np.vecdot(self.space.project(terms), self.points[indexed])
+
     def search(self, terms: np.ndarray, min_cosine: float) -> Iterator[tuple[int, int, float]]:
         """Each query passage, indexed passage and estimated cosine, wherever that reaches ``min_cosine``."""
         step = max(_COSINES_AT_ONCE // max(self.points.shape), 1)

@@ -1,6 +1,7 @@
 """The benchmark items and their leaks are made up for the tests."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from starload.llm.arrays import Ragged
 from starload.llm.leakage.checks import Criteria, common_subsequence_length
 from starload.llm.leakage.decontamination import find_leaks
 from starload.llm.leakage.latent import LatentIndex, randomised_svd
-from starload.llm.leakage.passages import Passages, inverse_frequencies, plain_words, unit_weights
+from starload.llm.leakage.passages import STRIDE, Passages, inverse_frequencies, plain_words, unit_weights
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, table, windows_of
 from tests.support import assert_rows, data_dir
 
@@ -97,6 +98,47 @@ def test_copies_and_paraphrases_are_found_and_nothing_else(spark, part_bytes):
     )
 
 
+def test_short_excerpts_are_found_at_every_offset_however_common_their_words_are(spark):
+    chance = random.Random(3)
+    items = [prose(chance, 80).split() for _ in range(STRIDE + 1)]
+
+    def rare(count: int) -> list[str]:
+        return [f"w{chance.getrandbits(40)}" for _ in range(count)]
+
+    cases = []
+    for size, before, first in product(range(12, 17), range(STRIDE), range(STRIDE)):
+        words = rare(STRIDE + before) + items[first][STRIDE + first :][:size] + rare(40)
+        cases.append((words, [(first, size)] if size >= 13 else []))
+    shared = items[STRIDE][-13:]
+    items.append(shared + rare(50))
+    both = [(STRIDE, 13), (STRIDE + 1, 13)]
+    cases += [(rare(number % 50) + shared + rare(number % 3 * 20), both) for number in range(600)]
+    # An excerpt doesn't run on from one document into the next.
+    cases += [(rare(30) + shared[:7], []), (shared[7:] + rare(30), [])]
+
+    docs = documents(spark, enumerate(" ".join(words) for words, _ in cases))
+    benchmark = local_frame(spark, enumerate(map(" ".join, items)), "item_id int, text string")
+    found = {row.doc_id: row for row in find_leaks(docs, benchmark).collect()}
+    wrong = [
+        number
+        for number, (_, leaks) in enumerate(cases)
+        if sorted((leak.item_id, leak.verbatim) for leak in found[number].leaks) != leaks
+    ]
+    assert not wrong, f"{len(wrong)} of {len(cases)} documents have the wrong leaks"
+    assert all(row.contaminated == bool(cases[number][1]) for number, row in found.items())
+
+
+@pytest.mark.parametrize("size", [5, 40])
+def test_the_criteria_set_the_length_of_an_excerpt(spark, size):
+    chance = random.Random(4)
+    item = [f"w{number}" for number in range(300)]
+    excerpts = [item[:size], item[-size:], item[100 : 99 + size]]
+    docs = documents(spark, enumerate(f"{prose(chance, 59)} {' '.join(words)}" for words in excerpts))
+    benchmark = local_frame(spark, [(1, " ".join(item))], "item_id int, text string")
+    searched = find_leaks(docs, benchmark, criteria=Criteria(excerpt_words=size))
+    assert_rows(searched.select("doc_id", "leaks.verbatim"), [(0, [size]), (1, [size]), (2, [])])
+
+
 def test_the_report_agrees_with_looking_up_every_word_window(spark):
     def windows(text: str) -> set[tuple]:
         return set(windows_of(tuple(plain_words(Ragged.from_bytes([text.encode()])).values.tolist()), 4))

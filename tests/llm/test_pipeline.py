@@ -63,6 +63,16 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
         assert_rows(docs, remaining)
 
 
+def test_documents_that_share_a_short_benchmark_excerpt_are_dropped(spark, tmp_path):
+    chance = random.Random(9)
+    item = prose(chance, 80)
+    folder = corpus_folder(spark, tmp_path, benchmark=[(1, item)])
+    excerpts = [" ".join(item.split()[20 : 20 + size]) for size in [12] + [13] * 200]
+    texts = (f"{prose(chance, 20 + no % 16)} {text} {prose(chance, 30)}" for no, text in enumerate(excerpts))
+    docs = local_frame(spark, enumerate(texts), "doc_id bigint, text string")
+    assert_rows(corpus_pipeline.drop_benchmark_leaks(spark, docs, folder).select("doc_id"), [(0,)])
+
+
 @pytest.fixture(scope="module")
 def empty_folder(spark, tmp_path_factory):
     return corpus_folder(spark, tmp_path_factory.mktemp("empty"))
