@@ -1,26 +1,31 @@
-"""Which pairs of accounts are worth comparing, without listing all pairs of any large group."""
+"""Which pairs of accounts are worth comparing, without listing all pairs that share a common value."""
 
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.identity.links import namesakes
 from starload.operators.joins import salted_join
 from starload.operators.latest import top_per_key
-from starload.operators.similarity import near_texts
 from starload.storage.scratch import materialize
 
 REPRESENTATIVES = 5
-"""Each account of a block is compared with so many of it. In a small block, those are all the others."""
+"""Besides its namesakes, each account of a block is compared with so many of it, whatever their names."""
 
-_BLOCKING_FIELDS = ("name", "email", "phone", "postal_code")
+_ADDRESSES = ("email", "phone", "postal_code")
+_BLOCKING_FIELDS = ("name", *_ADDRESSES)
 # A contact makes a block by itself. Where it is common, its combinations with other fields still are not.
 _COMPOUND_KEYS = [key for size in (2, 3, 4) for key in combinations(_BLOCKING_FIELDS, size)]
 _BLOCKS = [("email",), ("phone",), *_COMPOUND_KEYS]
 
 
 def candidate_pairs(edits: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` that share a contact, any two fields, or a postal code and nearly a name."""
+    """Pairs ``a`` < ``b`` of namesakes, and of each account with the representatives of its blocks.
+
+    Namesakes share an email, phone or postal code, and their names differ by two edits at most. All of
+    them are paired, however many accounts hold that value. A block shares a contact or any two fields.
+    """
     keys = (
         F.when(F.least(*map(F.isnotnull, key), F.lit(True)), F.xxhash64(F.lit(number), *key))
         for number, key in enumerate(_BLOCKS)
@@ -30,11 +35,8 @@ def candidate_pairs(edits: DataFrame) -> DataFrame:
     firsts = materialize(top_per_key(blocks, ["key"], ["consumer_id"], REPRESENTATIVES, place=None))
     in_blocks = salted_join(blocks.toDF("b", "key"), firsts.toDF("a", "key"), ["key"]).select("a", "b")
 
-    addressed = F.lit(_BLOCKS.index(("name", "postal_code")))
-    names = materialize(edits.selectExpr("postal_code AS block", "name AS text").dropna().distinct())
-    near = near_texts(names)
-    for end in ("a", "b"):
-        keyed = near.withColumn("key", F.xxhash64(addressed, f"text_{end}", "block"))
-        near = keyed.join(firsts.toDF(end, "key"), "key")
-    pairs = in_blocks.union(near.select("a", "b")).where("a <> b")
+    addressed = edits.unpivot(["consumer_id", "name"], list(_ADDRESSES), "field", "value").dropna()
+    names = addressed.selectExpr("consumer_id", "concat(field, ':', value) AS block", "name AS text")
+    near = namesakes(names.distinct()).select("consumer_a", "consumer_b")
+    pairs = in_blocks.union(near).where("a <> b")
     return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

@@ -4,11 +4,15 @@ import random
 from itertools import combinations, product
 from string import ascii_lowercase
 
+import pytest
+
+from starload.functions.frames import local_frame
+from starload.identity.candidates import REPRESENTATIVES, candidate_pairs
 from starload.identity.links import MAX_HOLDERS, identity_clusters, similar_name_registrations
 from starload.identity.matching import probabilistic_consumer_match
 from starload.retail.tables import typed_registrations
 from starload.retail.typed_sql import READINGS, folded
-from tests.support import assert_rows, duck, edit_distance, raw_rows, write_tables
+from tests.support import assert_rows, duck, edit_distance, raw_rows, rows_of, write_tables
 
 
 def test_similar_names_agree_with_comparing_every_pair(spark, awkward_dir):
@@ -35,6 +39,25 @@ def test_a_contact_links_consumers_until_it_is_a_placeholder(spark):
     assert_rows(clusters.groupBy("cluster_size").count(), [(MAX_HOLDERS, MAX_HOLDERS), (1, MAX_HOLDERS + 2)])
 
 
+@pytest.mark.parametrize("shared", ["email", "phone", "postal_code"])
+def test_all_near_names_under_a_crowded_contact_are_compared(spark, as_if_large, shared):
+    chance = random.Random(6)
+    names = ["".join(chance.choices(ascii_lowercase, k=12)) for _ in range(100)]
+    names += ["orla venn", "orla ven", "orlo vennn"] + ["tam quist", "tam qvist"] * (REPRESENTATIVES + 2)
+    accounts = [{"name": name, shared: "7"} for name in names] + [{"name": "orla venn", shared: "8"}]
+    fields = ("name", "email", "phone", "postal_code")
+    accounts += [{"name": "orla venn", field: "7"} for field in fields[1:] if field != shared]
+    rows = [(no, *map(account.get, fields)) for no, account in enumerate(accounts)]
+    schema = ", ".join(["consumer_id bigint", *(f"{field} string" for field in fields)])
+    pairs = rows_of(candidate_pairs(local_frame(spark, rows, schema)))
+
+    near = {(a, b) for a, b in combinations(range(len(names)), 2) if edit_distance(names[a], names[b]) <= 2}
+    missed = near - pairs.keys()
+    assert not missed, f"{len(missed)} of {len(near)} pairs are not compared"
+    assert all(a < REPRESENTATIVES and b < len(names) for a, b in pairs.keys() - near)
+    assert set(pairs.values()) == {1}
+
+
 def test_planted_double_accounts_are_merged_but_housemates_are_not(spark, tmp_path, warehouse):
     chance = random.Random(5)
 
