@@ -24,3 +24,11 @@ def digits_of(text: Column | str) -> Column:
 def quoted(name: str) -> str:
     """Quote a column name that came from data and may hold dots, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def packed_key(name: str) -> Column:
+    """A text key as bytes that are equal just when the keys are. A UUID takes 16 of them instead of 36."""
+    key = F.col(name).cast("string")
+    is_uuid = key.rlike(r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z")
+    longer_than_any_uuid = F.concat(F.lit(bytes(17)), key.cast("binary"))
+    return F.when(is_uuid, F.unhex(F.replace(key, F.lit("-")))).otherwise(longer_than_any_uuid)

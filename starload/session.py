@@ -7,7 +7,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 Result = TypeVar("Result")
 
@@ -17,6 +17,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def compressing_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of Parquet files that uses Zstandard, unless the session names a codec of its own.
+
+    Spark's default, Snappy, cannot shorten random keys, and those are most of a fact's bytes.
+    """
+    if rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None):
+        return rows.write
+    return rows.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 1)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change Spark SQL settings until the block ends. A stream started inside it keeps them."""

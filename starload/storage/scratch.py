@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starload.jvm import file_system, hadoop_path, qualified_uri
+from starload.session import compressing_writer
 
 _scope_steps: ContextVar[list[str] | None] = ContextVar("scope_steps", default=None)
 
@@ -39,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.parquet(path, mode="errorifexists")
+    compressing_writer(rows).parquet(path, mode="errorifexists")
     if (steps := _scope_steps.get()) is not None:
         steps.append(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -13,6 +13,7 @@ from pyspark.sql.types import AtomicType, NumericType, StructField, StructType
 
 from starload.functions.frames import stack, stored_schema
 from starload.functions.text import quoted
+from starload.session import compressing_writer
 from starload.storage.files import Folder, checked_name
 from starload.storage.scratch import observe
 from starload.storage.table import BATCH_COLUMN, ParquetTable
@@ -176,7 +177,7 @@ def _write(stamped: DataFrame, dataset: Folder, folder: str) -> int:
         dataset.write_json(_LOADS, {})
     rows, observation = observe(stamped.drop(LOAD_DATE))
     with dataset.making(folder):
-        rows.write.parquet(f"{dataset.uri}/{folder}", mode="overwrite")
+        compressing_writer(rows).parquet(f"{dataset.uri}/{folder}", mode="overwrite")
     if not observation.get["rows"]:
         dataset.remove_if_own(folder)
     return observation.get["rows"]

@@ -22,6 +22,7 @@ from starload.functions.frames import local_frame, stored_schema
 from starload.functions.text import quoted
 from starload.operators.joins import without_keys
 from starload.operators.latest import top_per_key
+from starload.session import compressing_writer
 from starload.storage.compaction import files_needed
 from starload.storage.files import Folder
 from starload.storage.scratch import materialize_measured, observe, scratch_scope
@@ -253,7 +254,7 @@ class ParquetTable:
         if layout.order:
             rows = rows.sortWithinPartitions(*map(quoted, [*levels, layout.order]))
         rows, observation = observe(rows)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer = compressing_writer(rows).mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(levels).parquet(f"{self.path}/{folder}")
         return observation.get["rows"]
 

@@ -5,6 +5,7 @@ import os
 import uuid
 from collections import Counter
 from collections.abc import Callable
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -123,6 +124,21 @@ def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that an action leaves. Spark may clean some up at any time."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    earlier, size = shuffle_files(), 0
+    action()
+    for path in shuffle_files() - earlier:
+        with suppress(FileNotFoundError):
+            size += path.stat().st_size
+    return size
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, after running the frame so that adaptive choices show."""
     frame.collect()
