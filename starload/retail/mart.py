@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.measures import count_total, money_total
+from starload.functions.text import packed_key
 from starload.operators.joins import salted_join
 from starload.plans.config import build_plan
 from starload.plans.plan import LoadPlan
@@ -102,8 +103,13 @@ def trade_by_load(warehouse: Warehouse) -> DataFrame:
     """The stored fact per feed, staging date and country: its rows, those of parents, and their revenue."""
     trade = _trade_by(warehouse.read(RTL_TXN_FACT), "regis_key", "consumer_id", "feed", "ins_ts")
     parents = warehouse.read(CHILD_DIM).select("consumer_id", F.lit(True).alias("is_parent")).distinct()
+    key = packed_key("regis_key")
+    countries = warehouse.read(REGIS_DIM).select(key.alias("regis_key"), F.lit(0).alias("salt"), "country")
+    # Among the sums only the missing key can be hot. A sample to find that out would sum the fact again.
+    salt = F.when(F.isnull("regis_key"), F.hash("consumer_id")).otherwise(0)
     return (
-        salted_join(trade, warehouse.read(REGIS_DIM).select("regis_key", "country"), ["regis_key"], "left")
+        trade.withColumns({"salt": salt, "regis_key": key})
+        .join(countries, ["regis_key", "salt"], "left")
         .join(parents, "consumer_id", "left")
         .groupBy("feed", "ins_ts", "country")
         .agg(

@@ -6,8 +6,10 @@ from urllib.parse import urlparse
 
 import pytest
 
+from starload.retail import mart
 from starload.session import session_settings
 from starload.storage.scratch import materialize
+from tests.support import assert_rows, jobs_of
 
 MONDAY = date(2024, 1, 1)
 
@@ -22,3 +24,15 @@ def test_random_keys_are_stored_compactly_by_default(spark, staging, warehouse,
     for stored in copies:
         size = sum(Path(urlparse(file).path).stat().st_size for file in stored.inputFiles())
         assert stored.count() == 20_000 and size // 20_000 in bytes_per_key
+
+
+def test_trade_by_load_sums_the_fact_only_once(spark, warehouse, as_if_large):
+    key = "CASE id WHEN 0 THEN uuid() WHEN 1 THEN 'plain' END AS regis_key"
+    buyers = materialize(spark.range(100).selectExpr("id AS consumer_id", key, "'c' || id AS country"))
+    sales = spark.range(3).selectExpr("'SB' AS feed", f"DATE '{MONDAY}' AS ins_ts", "2.00 AS amount")
+    warehouse.replace("REGIS_DIM", buyers.dropna())
+    warehouse.replace("CHILD_DIM", buyers.where("consumer_id IN (1, 2)"))
+    warehouse.replace("RTL_TXN_FACT", buyers.drop("country").crossJoin(sales))
+    assert jobs_of(spark, lambda: mart.trade_by_load(warehouse)) == 0
+    expected = [("c0", 3, 0, 6), ("c1", 3, 3, 6), (None, 294, 3, 588)]
+    assert_rows(mart.trade_by_load(warehouse), [("SB", MONDAY, *row) for row in expected])
