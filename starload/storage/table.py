@@ -228,7 +228,7 @@ class ParquetTable:
             raise ValueError(f"the column names {clashes} are taken by the folders of {self.path}")
         copy = _OTHER_COPY[earlier.copy] if earlier else "copy_a"
         with self._folder.making(copy):
-            row_count = self._write(rows.withColumn(BATCH_COLUMN, F.lit(0)), layout, copy)
+            row_count = self._write(rows, layout, copy, whole_copy=True)
         self._save(_State(stored_schema(rows), layout, copy, [row_count], batch_names))
         self._folder.remove_if_own(_OTHER_COPY[copy])
         return row_count
@@ -245,15 +245,25 @@ class ParquetTable:
             self._folder.remove_if_own(folder)
         return row_count
 
-    def _write(self, rows: DataFrame, layout: Layout, folder: str, overwrite_mode: str = "static") -> int:
+    def _write(
+        self,
+        rows: DataFrame,
+        layout: Layout,
+        folder: str,
+        overwrite_mode: str = "static",
+        whole_copy: bool = False,
+    ) -> int:
         if layout.expression:
             rows = rows.withColumn(layout.column, F.expr(layout.expression))
         if layout.column:
             rows = rows.hint("rebalance", F.col(quoted(layout.column)))
-        levels = [name for name in (BATCH_COLUMN, layout.column) if name in rows.columns]
+        levels = [layout.column] if layout.column in rows.columns else []
         if layout.order:
             rows = rows.sortWithinPartitions(*map(quoted, [*levels, layout.order]))
         rows, observation = observe(rows)
+        if whole_copy:
+            # Added last: Spark sorts all rows by a folder column unless it can see that it is constant.
+            rows, levels = rows.withColumn(BATCH_COLUMN, F.lit(0)), [BATCH_COLUMN, *levels]
         writer = compressing_writer(rows).mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(levels).parquet(f"{self.path}/{folder}")
         return observation.get["rows"]

@@ -1,5 +1,6 @@
 """What loads and reports cost in disk and memory, beside giving the right rows."""
 
+import time
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
@@ -36,3 +37,18 @@ def test_trade_by_load_sums_the_fact_only_once(spark, warehouse, as_if_large):
     assert jobs_of(spark, lambda: mart.trade_by_load(warehouse)) == 0
     expected = [("c0", 3, 0, 6), ("c1", 3, 3, 6), (None, 294, 3, 588)]
     assert_rows(mart.trade_by_load(warehouse), [("SB", MONDAY, *row) for row in expected])
+
+
+def test_a_full_load_writes_rows_as_they_come(spark, warehouse):
+    folder = Path(warehouse.location("SALES"))
+
+    def awaiting_a_file(batches):
+        yield from batches
+        deadline = time.monotonic() + 20
+        while not any(folder.rglob("*.parquet")):
+            if time.monotonic() > deadline:
+                raise TimeoutError("the task holds all its rows before it writes one")
+            time.sleep(0.05)
+
+    rows = spark.range(200_000, numPartitions=1).mapInArrow(awaiting_a_file, "id bigint")
+    assert warehouse.replace("SALES", rows) == warehouse.read("SALES").count() == 200_000
