@@ -34,7 +34,17 @@ def qualified_uri(spark: SparkSession, uri: str) -> str:
 def is_broadcast_size(frame: DataFrame) -> bool:
     """Whether Spark's estimate of the frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(frame) <= threshold
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of the frame's size. For a scan, that is the size of its files."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def setting_in_bytes(spark: SparkSession, name: str) -> int:
+    """A setting of the session that is spelled like ``64m``, as a number."""
+    return _java(spark, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(name))
 
 
 def reads_same_files(one: DataFrame, other: DataFrame) -> bool:

@@ -108,11 +108,17 @@ class Target:
                 raise AuditFailed(f"the audit of {self.name} found rows such as {findings}")
         return in_files(rows, self.files) if self.files else rows
 
+    def staged_inputs(self, staging: StagingArea, load_date: date) -> dict[str, DataFrame]:
+        """The staged rows that the query sees, by view name."""
+        return {
+            view: staging.read(name) if self.all_dates else staging.as_of(name, load_date)
+            for view, name in self.staged_views.items()
+        }
+
     def _views(self, staging: StagingArea, warehouse: Warehouse, load_date: date) -> dict[str, DataFrame]:
         """The inputs by view name. Dimensions are read as stored; their queries would draw other keys."""
         views = {view: warehouse.read(name) for view, name in self.stored_views.items()}
-        for view, name in self.staged_views.items():
-            views[view] = staging.read(name) if self.all_dates else staging.as_of(name, load_date)
+        views |= self.staged_inputs(staging, load_date)
         if self.hot_keys:
             views[HOT_KEYS] = self.hot_keys.rows(staging.spark, views)
         return views

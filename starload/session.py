@@ -1,6 +1,7 @@
 """Working with the caller's Spark session: its settings, and several actions at once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
@@ -9,8 +10,17 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from starload.jvm import estimated_bytes, setting_in_bytes
+
 Result = TypeVar("Result")
 
+# Compressed rows take about ten times this much memory in the task that sorts them.
+BYTES_PER_TASK = 16 * 2**20
+# Beyond so many tasks, a shuffle's bookkeeping costs more than letting each task spill.
+MAX_TASKS = 20_000
+
+_MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session divides a shuffle."""
@@ -43,6 +53,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def tasks_needed(work: float, per_task: int) -> int:
+    """The number of tasks that gives each at most ``per_task`` of the work."""
+    return min(math.ceil(work / per_task), MAX_TASKS)
+
+
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, scans: Iterable[DataFrame]) -> Iterator[None]:
+    """Until the block ends, larger ``scans`` give shuffles more tasks instead of larger ones."""
+    tasks = tasks_needed(sum(map(estimated_bytes, scans)), BYTES_PER_TASK)
+    settings = {
+        "spark.sql.shuffle.partitions": str(max(tasks, shuffle_partitions(spark))),
+        _MERGED_SIZE: str(min(BYTES_PER_TASK, setting_in_bytes(spark, _MERGED_SIZE))),
+    }
+    with session_settings(spark, settings if tasks > 1 else {}):
+        yield
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle.
 

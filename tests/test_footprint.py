@@ -10,7 +10,7 @@ import pytest
 from starload.retail import mart
 from starload.session import session_settings
 from starload.storage.scratch import materialize
-from tests.support import assert_rows, jobs_of
+from tests.support import assert_rows, jobs_of, raw_rows, rows_of
 
 MONDAY = date(2024, 1, 1)
 
@@ -52,3 +52,31 @@ def test_a_full_load_writes_rows_as_they_come(spark, warehouse):
 
     rows = spark.range(200_000, numPartitions=1).mapInArrow(awaiting_a_file, "id bigint")
     assert warehouse.replace("SALES", rows) == warehouse.read("SALES").count() == 200_000
+
+
+@pytest.fixture
+def sales(spark):
+    """A third of the sales are those of consumer 1. Every other buyer has one."""
+    ids = [f"id AS {name}" for name in ("txn_id", "merchant_id", "product_id")]
+    return spark.range(60_000, numPartitions=2).selectExpr(
+        *ids, "IF(id % 3 = 1, 1, id) AS consumer_id", f"DATE '{MONDAY}' AS txn_date", "1.00 AS amount"
+    )
+
+
+@pytest.fixture
+def consumers(spark):
+    return spark.range(3).selectExpr("'k' || id AS regis_key", "id AS consumer_id", "'c' || id AS country")
+
+
+def test_more_staged_rows_give_a_load_more_tasks(spark, sales, consumers, as_if_large, monkeypatch):
+    monkeypatch.setattr("starload.session.BYTES_PER_TASK", 8_000, raising=False)
+    plan = mart.scratch_plan(spark, [], mart.configured_targets("RTL_TXN_FACT"))
+    plan.staging.stage("SB", sales, MONDAY)
+    plan.staging.stage("OL", raw_rows(spark, "ol_txns", [{}]), MONDAY)
+    plan.warehouse.replace("REGIS_DIM", consumers)
+    settings = spark.conf.getAll
+    plan.refresh_mart(MONDAY)
+    fact = plan.warehouse.read("RTL_TXN_FACT")
+    assert rows_of(fact, "regis_key") == {("k0",): 1, ("k1",): 20_000, ("k2",): 1, (None,): 39_999}
+    assert max(rows_of(fact.selectExpr("input_file_name()")).values()) < 4_000
+    assert spark.conf.getAll == settings
