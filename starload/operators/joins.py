@@ -11,10 +11,12 @@ from pyspark.sql import types as T
 from starload.functions.frames import local_frame
 from starload.functions.text import quoted
 from starload.jvm import is_broadcast_size
-from starload.session import shuffle_partitions
+from starload.session import shuffle_partitions, tasks_needed
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
+# A join sorts the rows of each task, which for so many takes one or two hundred megabytes.
+ROWS_PER_TASK = 1_000_000
 HOT_KEY_SAMPLE = 0.01
 # A key that is sampled less often than this has too few rows to hold up a task.
 MIN_HOT_SAMPLES = 10
@@ -31,7 +33,8 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: Join
     A table within the session's broadcast threshold is left for Spark to broadcast. Otherwise a sample
     finds the keys with more than one task's share of the rows. Their rows are dealt to salts, more for
     a hotter key, and the table's rows for them are copied to each. The sample never affects the result,
-    but it is a pass of its own: materialize ``rows`` first if they are costly to compute.
+    but it is a pass of its own: materialize ``rows`` first if they are costly to compute. It also tells their
+    number, so that more rows get more tasks instead of larger ones.
 
     Adaptive execution cannot be relied on for this. It splits no join that has an aggregate as one
     side or whose partitioning is used again, and above 2,000 partitions it sees only average sizes.
@@ -42,11 +45,11 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: Join
     fingerprint = F.xxhash64(*map(quoted, key))
     # Equal values of different types have different fingerprints, so such keys are not salted.
     same_types = all(rows.schema[name].dataType == table.schema[name].dataType for name in key)
-    hot = salts_of_hot_values(rows, fingerprint) if same_types else {}
+    tasks, hot = _tasks_and_salts(rows, fingerprint) if same_types else (0, {})
     if not hot:
-        return rows.join(table, key, how)
+        return _join_in_tasks(rows, table, key, how, tasks)
 
-    # There are fewer hot keys than shuffle partitions, however large the data is.
+    # There are fewer hot keys than tasks, however large the data is.
     hot_keys = F.broadcast(local_frame(rows.sparkSession, hot.items(), "_hot bigint, _salts int"))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
@@ -58,19 +61,39 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: Join
     salts = F.coalesce("_salts", F.lit(1))
     salted = with_salt(rows, F.pmod(F.hash(F.spark_partition_id(), *content), salts))
     copied = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+    return _join_in_tasks(salted, copied, [*key, "_salt"], how, tasks).drop("_salt")
+
+
+def _join_in_tasks(rows: DataFrame, table: DataFrame, key: list[str], how: JoinType, tasks: int) -> DataFrame:
+    """Join in at least so many tasks. Left alone, adaptive execution may merge them into one per core."""
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
+    if tasks > min(partitions, spark.sparkContext.defaultParallelism):
+        rows, table = (side.repartition(max(tasks, partitions), *map(quoted, key)) for side in (rows, table))
+    return rows.join(table, key, how)
 
 
 def salts_of_hot_values(rows: DataFrame, value: Column) -> dict[Hashable, int]:
     """The number of salts for each value, null included, that has more than one task's share of a sample."""
-    tasks = shuffle_partitions(rows.sparkSession)
+    return _tasks_and_salts(rows, value)[1]
+
+
+def _tasks_and_salts(rows: DataFrame, value: Column) -> tuple[int, dict[Hashable, int]]:
+    """From one sample: the fewest tasks that the rows need, and the salts of their hot values."""
+    partitions = shuffle_partitions(rows.sparkSession)
     sample = rows.select(value.alias("value")).sample(fraction=HOT_KEY_SAMPLE, seed=0)
     counts = sample.rollup("value").agg(F.count("*").alias("times"), F.grouping("value").alias("is_total"))
-    commonest = counts.orderBy(F.desc("is_total"), F.desc("times"), "value").take(tasks)
-    fair_share = commonest.pop(0).times / tasks if commonest else 0
-    return {
+    ranked = counts.orderBy(F.desc("is_total"), F.desc("times"), "value")
+    commonest = ranked.take(partitions)
+    if not commonest:
+        return 0, {}
+    tasks = tasks_needed(commonest[0].times / HOT_KEY_SAMPLE, ROWS_PER_TASK)
+    fair_share = commonest[0].times / max(tasks, partitions)
+    if tasks > partitions and commonest[-1].times > fair_share:
+        commonest = ranked.take(tasks)
+    return tasks, {
         row.value: math.ceil(_SALTS_PER_SHARE * row.times / fair_share)
-        for row in commonest
+        for row in commonest[1:]
         if row.times > max(fair_share, MIN_HOT_SAMPLES)
     }
 

@@ -40,7 +40,7 @@ class HotKeys:
         """Each ``hot_key`` that would overload a task, null included, and its number of ``salts``."""
         keys = run_sql(spark, self.query, views).toDF("key")
         hot = {} if is_broadcast_size(views[self.joined_with]) else salts_of_hot_values(keys, F.col("key"))
-        # There are fewer hot keys than shuffle partitions, however large the data is.
+        # There are fewer hot keys than tasks, however large the data is.
         return F.broadcast(local_frame(spark, hot.items(), f"hot_key {keys.dtypes[0][1]}, salts int"))
 
 

@@ -6,11 +6,13 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from starload.operators.joins import salts_of_hot_values
 from starload.retail import mart
 from starload.session import session_settings
 from starload.storage.scratch import materialize
-from tests.support import assert_rows, jobs_of, raw_rows, rows_of
+from tests.support import assert_rows, jobs_of, largest_task_share, raw_rows, rows_of
 
 MONDAY = date(2024, 1, 1)
 
@@ -80,3 +82,20 @@ def test_more_staged_rows_give_a_load_more_tasks(spark, sales, consumers, as_if_
     assert rows_of(fact, "regis_key") == {("k0",): 1, ("k1",): 20_000, ("k2",): 1, (None,): 39_999}
     assert max(rows_of(fact.selectExpr("input_file_name()")).values()) < 4_000
     assert spark.conf.getAll == settings
+
+
+@pytest.fixture
+def small_tasks(as_if_large, monkeypatch):
+    monkeypatch.setattr("starload.operators.joins.ROWS_PER_TASK", 2_000, raising=False)
+
+
+@pytest.mark.parametrize(("key", "hot_rows"), [("consumer_id", 20_000), ("txn_id", 1)])
+def test_a_larger_fact_is_resolved_in_more_tasks(sales, consumers, small_tasks, key, hot_rows):
+    resolved = mart.with_registration(sales.selectExpr("*", f"'k' || {key} AS regis_key"), consumers)
+    expected = {("c0",): 1, ("c1",): hot_rows, ("c2",): 1, (None,): 59_998 - hot_rows}
+    assert rows_of(resolved, "country") == expected
+    assert largest_task_share(resolved) < 0.07
+
+
+def test_every_key_that_overfills_a_task_is_salted(sales, small_tasks):
+    assert salts_of_hot_values(sales, F.col("txn_id") % 12).keys() == set(range(12))
