@@ -2,12 +2,11 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.identity.links import namesakes
 from starload.operators.joins import salted_join
-from starload.operators.latest import top_per_key
 from starload.storage.scratch import materialize
 
 REPRESENTATIVES = 5
@@ -31,12 +30,32 @@ def candidate_pairs(edits: DataFrame) -> DataFrame:
         for number, key in enumerate(_BLOCKS)
     )
     keyed = edits.select("consumer_id", F.explode(F.array(*keys)).alias("key"))
-    blocks = materialize(keyed.dropna().distinct())
-    firsts = materialize(top_per_key(blocks, ["key"], ["consumer_id"], REPRESENTATIVES, place=None))
-    in_blocks = salted_join(blocks.toDF("b", "key"), firsts.toDF("a", "key"), ["key"]).select("a", "b")
+    in_blocks = _with_representatives(keyed.dropna())
 
     addressed = edits.unpivot(["consumer_id", "name"], list(_ADDRESSES), "field", "value").dropna()
     names = addressed.selectExpr("consumer_id", "concat(field, ':', value) AS block", "name AS text")
     near = namesakes(names.distinct()).select("consumer_a", "consumer_b")
     pairs = in_blocks.union(near).where("a <> b")
     return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _with_representatives(keyed: DataFrame) -> DataFrame:
+    """Each account ``b`` with every representative ``a`` of each ``key`` that it shares with another.
+
+    Most keys have one holder and are dropped after one shuffle. One holder more than the representatives
+    tells a crowded block, and only for those are the other holders looked up.
+    """
+    block = Window.partitionBy("key")
+    placed = keyed.withColumn("place", F.dense_rank().over(block.orderBy("consumer_id")))
+    blocks = materialize(
+        placed.where(F.col("place") <= REPRESENTATIVES + 1)
+        .withColumn("last_place", F.max("place").over(block))
+        .where("last_place > 1")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set("consumer_id")).alias("holders"))
+    )
+    is_crowded = F.size("holders") > REPRESENTATIVES
+    firsts = blocks.withColumn("a", F.explode(F.slice("holders", 1, REPRESENTATIVES)))
+    in_small = firsts.where(~is_crowded).select("a", F.explode("holders").alias("b"))
+    crowded = materialize(firsts.where(is_crowded).select("a", "key"))
+    return in_small.union(salted_join(keyed.toDF("b", "key"), crowded, ["key"]).select("a", "b"))
