@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from starload.maintenance.dimension import with_keys
 from starload.operators.joins import salts_of_hot_values
 from starload.retail import mart
 from starload.session import session_settings
@@ -99,3 +100,9 @@ def test_a_larger_fact_is_resolved_in_more_tasks(sales, consumers, small_tasks,
 
 def test_every_key_that_overfills_a_task_is_salted(sales, small_tasks):
     assert salts_of_hot_values(sales, F.col("txn_id") % 12).keys() == set(range(12))
+
+
+def test_more_sales_get_their_keys_in_more_tasks(sales, consumers, small_tasks):
+    fact = with_keys(sales, consumers)
+    assert rows_of(fact, "regis_key") == {("k0",): 1, ("k1",): 20_000, ("k2",): 1, (None,): 39_998}
+    assert largest_task_share(fact) < 0.07
