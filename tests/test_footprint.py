@@ -13,6 +13,8 @@ from starload.operators.joins import salts_of_hot_values
 from starload.retail import mart
 from starload.session import session_settings
 from starload.storage.scratch import materialize
+from starload.streaming.batches import Progress
+from starload.streaming.live_tables import LIVE_FACT, start_fact_append
 from tests.support import assert_rows, jobs_of, largest_task_share, raw_rows, rows_of
 
 MONDAY = date(2024, 1, 1)
@@ -106,3 +108,13 @@ def test_more_sales_get_their_keys_in_more_tasks(sales, consumers, small_tasks):
     fact = with_keys(sales, consumers)
     assert rows_of(fact, "regis_key") == {("k0",): 1, ("k1",): 20_000, ("k2",): 1, (None,): 39_998}
     assert largest_task_share(fact) < 0.07
+
+
+def test_a_larger_batch_is_appended_by_more_tasks(spark, warehouse, sales, consumers, small_tasks, tmp_path):
+    warehouse.replace("REGIS_DIM", consumers)
+    sales.write.parquet(str(tmp_path / "arrivals"))
+    store = spark.readStream.schema(sales.schema).parquet(str(tmp_path / "arrivals"))
+    start_fact_append(store, warehouse, Progress(str(tmp_path / "progress"))).awaitTermination()
+    fact = warehouse.read(LIVE_FACT)
+    assert rows_of(fact, "regis_key") == {("k0",): 1, ("k1",): 20_000, ("k2",): 1, (None,): 39_998}
+    assert max(rows_of(fact.selectExpr("input_file_name()")).values()) < 4_000
