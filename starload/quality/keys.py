@@ -11,6 +11,7 @@ from starload.operators.joins import lacking_key, same_key
 from starload.retail.mart import CHILD_DIM, REGIS_DIM, RTL_TXN_FACT, load_mart, raw_table_plan
 from starload.retail.tables import AS_OF, RetailTables
 from starload.retail.typed_sql import READINGS, total
+from starload.storage.scratch import in_bounded_tasks
 from starload.storage.warehouse import Warehouse
 
 RANDOM_UUID = r"\A[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\z"
@@ -108,10 +109,11 @@ def mart_key_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
         (RTL_TXN_FACT, "consumer found", check_link(fact, consumers, "regis_key", "consumer_id")),
         (RTL_TXN_FACT, "consumer keyed", check_keyed(fact, consumers, "consumer_id", "regis_key")),
     ]
-    return stack(
+    audit = stack(
         counts.select(F.lit(table).alias("target"), F.lit(rule).alias("rule"), "*")
         for table, rule, counts in checks
     )
+    return in_bounded_tasks(audit, [consumers, children, fact])
 
 
 def mart_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,11 @@ Result = TypeVar("Result")
 BYTES_PER_TASK = 16 * 2**20
 # Beyond so many tasks, a shuffle's bookkeeping costs more than letting each task spill.
 MAX_TASKS = 20_000
+# Spark takes a source that it cannot measure, such as a database table, to hold exabytes.
+_UNKNOWN_BYTES = 2**55
 
 _MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -58,10 +61,24 @@ def tasks_needed(work: float, per_task: int) -> int:
     return min(math.ceil(work / per_task), MAX_TASKS)
 
 
+def tasks_for(scans: Iterable[DataFrame]) -> int:
+    """The number of tasks that the bytes of ``scans`` need. A scan of unknown size asks for none."""
+    sizes = map(estimated_bytes, scans)
+    return tasks_needed(sum(size for size in sizes if size < _UNKNOWN_BYTES), BYTES_PER_TASK)
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Until the block ends, a task reads only as much of a scan as it can sum up in little memory."""
+    split_size = min(BYTES_PER_TASK, setting_in_bytes(spark, _SPLIT_SIZE))
+    with session_settings(spark, {_SPLIT_SIZE: str(split_size)}):
+        yield
+
+
 @contextmanager
 def shuffles_sized_for(spark: SparkSession, scans: Iterable[DataFrame]) -> Iterator[None]:
     """Until the block ends, larger ``scans`` give shuffles more tasks instead of larger ones."""
-    tasks = tasks_needed(sum(map(estimated_bytes, scans)), BYTES_PER_TASK)
+    tasks = tasks_for(scans)
     settings = {
         "spark.sql.shuffle.partitions": str(max(tasks, shuffle_partitions(spark))),
         _MERGED_SIZE: str(min(BYTES_PER_TASK, setting_in_bytes(spark, _MERGED_SIZE))),

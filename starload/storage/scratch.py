@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starload.jvm import file_system, hadoop_path, qualified_uri
-from starload.session import compressing_writer
+from starload.session import compressing_writer, shuffles_sized_for, small_splits, tasks_for
 
 _scope_steps: ContextVar[list[str] | None] = ContextVar("scope_steps", default=None)
 
@@ -52,6 +52,17 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(observed), observation.get
 
 
+def in_bounded_tasks(report: DataFrame, scans: Sequence[DataFrame]) -> DataFrame:
+    """The rows of a report over ``scans``, computed in more tasks instead of larger ones as those grow.
+
+    The sizes hold only for an action, so the report is materialized unless one task could read all its input.
+    """
+    if tasks_for(scans) <= 1:
+        return report
+    with shuffles_sized_for(report.sparkSession, scans), small_splits(report.sparkSession):
+        return materialize(report)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what ``materialize`` wrote inside the block, and nothing else, when the block ends.

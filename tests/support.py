@@ -115,13 +115,26 @@ def start_anew() -> None:
 
 def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
     """The number of Spark jobs that an action runs."""
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(job_group_of(spark, action)))
+
+
+def stage_widths(spark: SparkSession, group: str) -> set[int]:
+    """The numbers of tasks among which the stages of a job group were divided."""
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return {stage.numTasks for stage in stages if stage}
+
+
+def job_group_of(spark: SparkSession, action: Callable[[], object]) -> str:
+    """Run an action in a job group of its own, and return the group's name."""
     group, context = uuid.uuid4().hex, spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
         action()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    return len(context.statusTracker().getJobIdsForGroup(group))
+    return group
 
 
 def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
