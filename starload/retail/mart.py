@@ -21,7 +21,7 @@ from starload.plans.config import build_plan
 from starload.plans.plan import LoadPlan
 from starload.retail.tables import AS_OF, SCHEMAS, RetailTables
 from starload.retail.typed_sql import READINGS, month, total
-from starload.storage.scratch import scratch_folder
+from starload.storage.scratch import in_bounded_tasks, scratch_folder
 from starload.storage.warehouse import Warehouse
 
 REGIS_DIM = "REGIS_DIM"
@@ -91,12 +91,14 @@ def revenue_by_country(warehouse: Warehouse) -> DataFrame:
 
     The fact is summed per key first, so a hot consumer reaches the join as one row per feed.
     """
-    trade = _trade_by(warehouse.read(RTL_TXN_FACT), "regis_key", "feed")
-    return (
-        trade.join(warehouse.read(REGIS_DIM), "regis_key", "left")
+    fact, consumers = map(warehouse.read, (RTL_TXN_FACT, REGIS_DIM))
+    report = (
+        _trade_by(fact, "regis_key", "feed")
+        .join(consumers, "regis_key", "left")
         .groupBy(F.coalesce("country", F.lit("UNREGISTERED")).alias("country"), "feed")
         .agg(count_total("txns").alias("txns"), money_total("revenue").alias("revenue"))
     )
+    return in_bounded_tasks(report, [fact, consumers])
 
 
 def trade_by_load(warehouse: Warehouse) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from starload.quality.keys import mart_key_audit
+from starload.retail import mart
 from starload.session import session_settings
 from tests.support import assert_rows, job_group_of, jobs_of, stage_widths
 
@@ -67,3 +68,8 @@ def test_tables_of_unknown_size_are_not_taken_for_large(spark, any_warehouse):
         any_warehouse.replace(table, spark.range(1).selectExpr(*(f"id AS {name}" for name in names)))
     reading = jobs_of(spark, lambda: any_warehouse.read("REGIS_DIM"))
     assert jobs_of(spark, lambda: mart_key_audit(spark, "", any_warehouse)) == 3 * reading
+
+
+def test_more_trade_is_summed_by_country_in_more_tasks(spark, star):
+    expected = [("DE", "SB", 2 * CONSUMERS, 3 * CONSUMERS)]
+    assert_widened_rows(spark, lambda: mart.revenue_by_country(star), expected)
