@@ -124,11 +124,11 @@ def trade_by_load(warehouse: Warehouse) -> DataFrame:
 
 def segment_overview(warehouse: Warehouse) -> DataFrame:
     """Consumers, children, transactions and revenue per segment, from the three stored tables."""
-    children = warehouse.read(CHILD_DIM).groupBy("consumer_id").agg(F.count("*").alias("children"))
-    return (
-        warehouse.read(REGIS_DIM)
-        .join(children, "consumer_id", "left")
-        .join(_trade_by(warehouse.read(RTL_TXN_FACT), "regis_key"), "regis_key", "left")
+    consumers, children, fact = map(warehouse.read, (REGIS_DIM, CHILD_DIM, RTL_TXN_FACT))
+    families = children.groupBy("consumer_id").agg(F.count("*").alias("children"))
+    overview = (
+        consumers.join(families, "consumer_id", "left")
+        .join(_trade_by(fact, "regis_key"), "regis_key", "left")
         .groupBy("segment")
         .agg(
             F.count("*").alias("consumers"),
@@ -137,6 +137,7 @@ def segment_overview(warehouse: Warehouse) -> DataFrame:
             money_total("revenue").alias("revenue"),
         )
     )
+    return in_bounded_tasks(overview, [consumers, children, fact])
 
 
 def _trade_by(fact: DataFrame, *keys: str) -> DataFrame:

@@ -73,3 +73,8 @@ def test_tables_of_unknown_size_are_not_taken_for_large(spark, any_warehouse):
 def test_more_trade_is_summed_by_country_in_more_tasks(spark, star):
     expected = [("DE", "SB", 2 * CONSUMERS, 3 * CONSUMERS)]
     assert_widened_rows(spark, lambda: mart.revenue_by_country(star), expected)
+
+
+def test_more_consumers_are_summed_by_segment_in_more_tasks(spark, star):
+    expected = [("VALUE", CONSUMERS, CONSUMERS, 2 * CONSUMERS, 3 * CONSUMERS)]
+    assert_widened_rows(spark, lambda: mart.segment_overview(star), expected)
