@@ -15,7 +15,8 @@ from starload.retail.tables import (
     typed_registrations,
 )
 from starload.retail.typed_sql import FEED_FILES, READINGS, accepted_records, readings
-from starload.storage.scratch import materialize
+from starload.session import shuffles_sized_for
+from starload.storage.scratch import in_bounded_tasks, materialize
 from starload.storage.table import Layout
 from starload.storage.warehouse import ParquetWarehouse, publish
 
@@ -50,16 +51,18 @@ class RegistrationDimension:
         edits = current_profiles(registrations).withColumn("registered", F.lit(True)).to(self._schema)
         rank = ["registered", "updated_at", *PROFILE]
         outranks = F.struct(*rank) > F.struct(*(f"stored.{name}" for name in rank))
-        newer = with_stored(self.table, edits, ["consumer_id"]).where(outranks)
-        keyed = newer.withColumn("regis_key", F.expr("coalesce(stored.regis_key, uuid())"))
-        return upsert(self.table, keyed.drop("stored"), ["consumer_id"])
+        with shuffles_sized_for(registrations.sparkSession, [registrations, self.read()]):
+            newer = with_stored(self.table, edits, ["consumer_id"]).where(outranks)
+            keyed = newer.withColumn("regis_key", F.expr("coalesce(stored.regis_key, uuid())"))
+            return upsert(self.table, keyed.drop("stored"), ["consumer_id"])
 
     def add_placeholders(self, transactions: DataFrame) -> int:
         """Give each buyer whom the dimension lacks a row and a key, and return their number."""
-        buyers = transactions.select("consumer_id").dropna().distinct()
-        unknown = buyers.join(self.read(), "consumer_id", "left_anti")
+        buyers, stored = transactions.select("consumer_id").dropna().distinct(), self.read()
+        unknown = buyers.join(stored, "consumer_id", "left_anti")
         placeholders = unknown.selectExpr("uuid() AS regis_key", "consumer_id", "false AS registered")
-        return upsert(self.table, placeholders.to(self._schema), ["consumer_id"])
+        with shuffles_sized_for(transactions.sparkSession, [transactions, stored]):
+            return upsert(self.table, placeholders.to(self._schema), ["consumer_id"])
 
 
 def with_keys(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -90,7 +93,9 @@ def resolve_placeholders(warehouse: ParquetWarehouse, registrations: DataFrame)
     'new', with the number of fact rows that hold the consumer's key.
     """
     dimension = RegistrationDimension(warehouse)
-    before = materialize(dimension.read().selectExpr("consumer_id", "registered AS was_registered"))
+    earlier = dimension.read()
+    with shuffles_sized_for(warehouse.spark, [earlier]):
+        before = materialize(earlier.selectExpr("consumer_id", "registered AS was_registered"))
     dimension.merge(registrations)
     state = (
         F.when(F.col("was_registered").isNull(), "new")
@@ -99,12 +104,13 @@ def resolve_placeholders(warehouse: ParquetWarehouse, registrations: DataFrame)
         .otherwise("placeholder")
     )
     txns = F.coalesce("count", F.lit(0))
-    return (
-        dimension.read()
-        .join(before, "consumer_id", "left")
-        .join(warehouse.read(STORE_TXN_FACT).groupBy("regis_key").count(), "regis_key", "left")
+    consumers, fact = dimension.read(), warehouse.read(STORE_TXN_FACT)
+    report = (
+        consumers.join(before, "consumer_id", "left")
+        .join(fact.groupBy("regis_key").count(), "regis_key", "left")
         .select("consumer_id", state.alias("state"), "updated_at", txns.alias("txns"))
     )
+    return in_bounded_tasks(report, [consumers, fact])
 
 
 def profile_differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -133,7 +139,9 @@ def placeholder_fact_load(spark: SparkSession, data_dir: str, warehouse: Parquet
     sales = RetailTables(spark, data_dir).store().select(*TRANSACTION)
     dimension = RegistrationDimension(warehouse)
     dimension.add_placeholders(sales)
-    return publish(with_keys(sales, dimension.read()), STORE_TXN_FACT, warehouse)
+    consumers = dimension.read()
+    with shuffles_sized_for(spark, [sales, consumers]):
+        return publish(with_keys(sales, consumers), STORE_TXN_FACT, warehouse)
 
 
 def placeholder_resolution(spark: SparkSession, data_dir: str, warehouse: ParquetWarehouse) -> DataFrame:

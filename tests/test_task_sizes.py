@@ -2,6 +2,7 @@
 
 import pytest
 
+from starload.maintenance import dimension
 from starload.quality.keys import mart_key_audit
 from starload.retail import mart
 from starload.session import session_settings
@@ -78,3 +79,23 @@ def test_more_trade_is_summed_by_country_in_more_tasks(spark, star):
 def test_more_consumers_are_summed_by_segment_in_more_tasks(spark, star):
     expected = [("VALUE", CONSUMERS, CONSUMERS, 2 * CONSUMERS, 3 * CONSUMERS)]
     assert_widened_rows(spark, lambda: mart.segment_overview(star), expected)
+
+
+@pytest.fixture
+def sales(consumers):
+    """One sale for each consumer."""
+    ids = [f"consumer_id AS {name}" for name in ("txn_id", "consumer_id", "merchant_id", "product_id")]
+    return consumers.selectExpr(*ids, "DATE '2024-01-01' AS txn_date", "CAST(1 AS decimal(18,2)) AS amount")
+
+
+def test_more_placeholders_are_added_and_resolved_in_more_tasks(spark, warehouse, consumers, sales, tmp_path):
+    sales.write.parquet(str(tmp_path / "sb_txns.parquet"))
+    warehouse.replace("EDITS", consumers.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS updated_at"))
+    buyers = [row.consumer_id for row in consumers.collect()]
+
+    def load_and_resolve():
+        dimension.placeholder_fact_load(spark, str(tmp_path), warehouse)
+        return dimension.resolve_placeholders(warehouse, warehouse.read("EDITS").where("consumer_id > 0"))
+
+    expected = [(buyer, "resolved" if buyer > 0 else "placeholder", None, 1) for buyer in buyers]
+    assert_widened_rows(spark, load_and_resolve, expected)
