@@ -12,6 +12,7 @@ from starload.operators.joins import having_key
 from starload.operators.merge import append_once, upsert
 from starload.retail.mart import REGIS_DIM, with_registration
 from starload.retail.tables import PROFILE, TRANSACTION, typed_registrations
+from starload.session import shuffles_sized_for
 from starload.storage.table import Layout
 from starload.storage.warehouse import ParquetWarehouse
 from starload.streaming.batches import Progress, raw_table_stream
@@ -37,11 +38,13 @@ def start_fact_append(
     def append(rows: DataFrame, batch: str) -> None:
         if fact.has_batch(batch):
             return
-        keys = warehouse.read(dimension).select("consumer_id", "regis_key")
+        consumers = warehouse.read(dimension)
+        keys = consumers.select("consumer_id", "regis_key")
         if not is_broadcast_size(keys):
             # Narrowed to the batch's buyers, or every batch would shuffle the whole dimension.
             keys = having_key(keys, rows, ["consumer_id"])
-        append_once(fact, with_keys(rows.select(*TRANSACTION), keys), batch)
+        with shuffles_sized_for(rows.sparkSession, [rows, consumers]):
+            append_once(fact, with_keys(rows.select(*TRANSACTION), keys), batch)
 
     return progress.start(store, append)
 

@@ -6,6 +6,8 @@ from starload.maintenance import dimension
 from starload.quality.keys import mart_key_audit
 from starload.retail import mart
 from starload.session import session_settings
+from starload.streaming.batches import Progress
+from starload.streaming.live_tables import LIVE_FACT, start_fact_append
 from tests.support import assert_rows, job_group_of, jobs_of, stage_widths
 
 SESSION_TASKS = 11
@@ -99,3 +101,13 @@ def test_more_placeholders_are_added_and_resolved_in_more_tasks(spark, warehouse
 
     expected = [(buyer, "resolved" if buyer > 0 else "placeholder", None, 1) for buyer in buyers]
     assert_widened_rows(spark, load_and_resolve, expected)
+
+
+def test_a_stream_searches_a_larger_dimension_in_more_tasks(spark, star, consumers, sales, tmp_path):
+    sales.limit(50).write.parquet(str(tmp_path / "arrivals"))
+    store = spark.readStream.schema(sales.schema).parquet(str(tmp_path / "arrivals"))
+    stream = start_fact_append(store, star, Progress(str(tmp_path / "progress")))
+    stream.awaitTermination()
+    link = ["consumer_id", "regis_key"]
+    assert_rows(star.read(LIVE_FACT).select(*link), consumers.select(*link).take(50))
+    assert_widened(spark, str(stream.runId))
