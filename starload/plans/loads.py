@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from starload.plans.sources import Source
 from starload.plans.targets import Target
-from starload.session import shuffles_sized_for
+from starload.session import shuffles_sized_for, small_splits
 from starload.storage.increments import IncrementalExtract
 from starload.storage.staging import StagingArea, stamp
 from starload.storage.warehouse import Warehouse
@@ -89,8 +89,8 @@ class TargetLoad(Load):
         self.warehouse = warehouse
 
     def write(self, load_date: date) -> Written:
-        staged = self.target.staged_inputs(self.staging, load_date)
-        with shuffles_sized_for(self.staging.spark, staged.values()):
+        spark, inputs = self.staging.spark, self.target.inputs(self.staging, self.warehouse, load_date)
+        with shuffles_sized_for(spark, inputs.values()), small_splits(spark):
             rows = self.target.rows(self.staging, self.warehouse, load_date)
             row_count = self.warehouse.replace(self.target.destination, rows, self.target.partition_by)
         return Written(row_count, _schema_text(rows))

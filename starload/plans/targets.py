@@ -115,10 +115,13 @@ class Target:
             for view, name in self.staged_views.items()
         }
 
-    def _views(self, staging: StagingArea, warehouse: Warehouse, load_date: date) -> dict[str, DataFrame]:
+    def inputs(self, staging: StagingArea, warehouse: Warehouse, load_date: date) -> dict[str, DataFrame]:
         """The inputs by view name. Dimensions are read as stored; their queries would draw other keys."""
-        views = {view: warehouse.read(name) for view, name in self.stored_views.items()}
-        views |= self.staged_inputs(staging, load_date)
+        stored = {view: warehouse.read(name) for view, name in self.stored_views.items()}
+        return stored | self.staged_inputs(staging, load_date)
+
+    def _views(self, staging: StagingArea, warehouse: Warehouse, load_date: date) -> dict[str, DataFrame]:
+        views = self.inputs(staging, warehouse, load_date)
         if self.hot_keys:
             views[HOT_KEYS] = self.hot_keys.rows(staging.spark, views)
         return views

@@ -23,6 +23,7 @@ _UNKNOWN_BYTES = 2**55
 
 _MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+_ROW_GROUP_SIZE = "parquet.block.size"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -31,13 +32,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def compressing_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer of Parquet files that uses Zstandard, unless the session names a codec of its own.
+    """A writer of Parquet files with Zstandard and small row groups, unless the session has its own settings.
 
-    Spark's default, Snappy, cannot shorten random keys, and those are most of a fact's bytes.
+    Spark's default, Snappy, cannot shorten random keys, and those are most of a fact's bytes. A row group
+    is read by one task however small the splits are, so it holds about one task's share.
     """
-    if rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None):
-        return rows.write
-    return rows.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 1)
+    conf, writer = rows.sparkSession.conf, rows.write
+    if not (conf.get(_ROW_GROUP_SIZE, None) or conf.get(f"spark.hadoop.{_ROW_GROUP_SIZE}", None)):
+        writer = writer.option(_ROW_GROUP_SIZE, BYTES_PER_TASK)
+    if conf.get("spark.sql.parquet.compression.codec", None):
+        return writer
+    return writer.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 1)
 
 
 @contextmanager

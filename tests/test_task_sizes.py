@@ -3,12 +3,16 @@
 import pytest
 
 from starload.maintenance import dimension
+from starload.plans.plan import LoadPlan
+from starload.plans.targets import Target
 from starload.quality.keys import mart_key_audit
 from starload.retail import mart
-from starload.session import session_settings
+from starload.retail.tables import AS_OF
+from starload.session import session_settings, small_splits
+from starload.storage.scratch import materialize
 from starload.streaming.batches import Progress
 from starload.streaming.live_tables import LIVE_FACT, start_fact_append
-from tests.support import assert_rows, job_group_of, jobs_of, stage_widths
+from tests.support import assert_rows, job_group_of, jobs_of, largest_task_share, rows_of, stage_widths
 
 SESSION_TASKS = 11
 CONSUMERS = 20_000
@@ -111,3 +115,35 @@ def test_a_stream_searches_a_larger_dimension_in_more_tasks(spark, star, consume
     link = ["consumer_id", "regis_key"]
     assert_rows(star.read(LIVE_FACT).select(*link), consumers.select(*link).take(50))
     assert_widened(spark, str(stream.runId))
+
+
+def test_one_large_file_is_shared_among_tasks(spark, staging, warehouse, consumers):
+    staging.stage("CONSUMERS", consumers, AS_OF)
+    warehouse.replace("CONSUMERS", consumers)
+    for stored in (staging.read("CONSUMERS"), warehouse.read("CONSUMERS"), materialize(consumers)):
+        assert len(stored.inputFiles()) == 1 and stored.count() == CONSUMERS
+        with small_splits(spark):
+            assert largest_task_share(stored) < 0.05
+
+
+def test_the_sessions_own_row_group_size_is_kept(spark, consumers):
+    with session_settings(spark, {"parquet.block.size": str(2**27)}), small_splits(spark):
+        assert largest_task_share(materialize(consumers)) == 1
+
+
+def test_a_load_reads_more_staged_rows_in_more_tasks(staging, warehouse, consumers):
+    staging.stage("EDITS", consumers, AS_OF)
+    target = Target("READERS", "SELECT spark_partition_id() AS task FROM EDITS", staged="EDITS")
+    LoadPlan(staging, warehouse, targets=[target]).refresh_mart(AS_OF)
+    rows_by_task = rows_of(warehouse.read("READERS"))
+    assert rows_by_task.total() == CONSUMERS and max(rows_by_task.values()) < 0.05 * CONSUMERS
+
+
+def test_a_load_joins_a_larger_dimension_in_more_tasks(staging, warehouse, consumers, sales):
+    warehouse.replace("DIM", consumers)
+    staging.stage("SB", sales.limit(200).select("consumer_id"), AS_OF)
+    query = "SELECT regis_key, spark_partition_id() AS task FROM SB LEFT JOIN DIM USING (consumer_id)"
+    target = Target("KEYED", query, staged="SB", stored="DIM")
+    LoadPlan(staging, warehouse, targets=[target]).refresh_mart(AS_OF)
+    keyed_by_task = rows_of(warehouse.read("KEYED").dropna(), "task")
+    assert keyed_by_task.total() == 200 and len(keyed_by_task) > SESSION_TASKS
